@@ -1,0 +1,40 @@
+"""Decoding JPEG files on the JVM with Spark's image source."""
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pixelmill.functions.jpeg import probe_jpeg
+from pixelmill.operators.execution import map_cells, shuffle_partitions, spread
+from pixelmill.operators.images import SHAPE_COLUMNS
+from pixelmill.sources.folders import write_files
+from pixelmill.sources.storage import write_json
+
+_DECODED = f"{SHAPE_COLUMNS}, n_values int, channel_means array<double>, corner_means array<double>, pixels array<float>"
+
+
+def decode_jpegs(files: DataFrame, scratch: str) -> DataFrame:
+    """``file_id``, shape and flat float ``pixels`` of every whole JPEG, with the means of its channels.
+
+    ``corner_means`` cover the top left quarter. The image source would paint over the missing
+    part of a cut file and pass over names such as ``_DSC0001.JPG``. So the whole files are laid
+    out under their ids in the folder ``scratch``, which must outlive the result, and read from there.
+    """
+    spark = files.sparkSession
+    contents = spread(files.select("file_id", "content"), "file_id")
+    whole = map_cells(contents, "content", lambda content: probe_jpeg(content) and (content,), "content binary")
+    folder = F.pmod(F.xxhash64("file_id"), F.lit(shuffle_partitions(spark)))
+    write_files(whole.withColumns({"folder": folder.cast("string"), "file_name": F.col("file_id").cast("string")}), scratch)
+    write_json(spark, f"{scratch}/_SUCCESS", True)
+
+    images = spark.read.load(scratch, format="image", dropInvalid=True, recursiveFileLookup=True)
+    file_id = F.substring_index("image.origin", "/", -1).cast("bigint")
+    return map_cells(images.select(file_id.alias("file_id"), "image"), "image", _describe, _DECODED)
+
+
+def _describe(image: dict) -> tuple:
+    blue_first = np.frombuffer(image["data"], np.uint8).reshape(image["height"], image["width"], image["nChannels"])
+    picture = blue_first[..., ::-1].astype(np.float32, order="C")
+    corner = picture[: (image["height"] + 1) // 2, : (image["width"] + 1) // 2]
+    means = [part.mean(axis=0, dtype=np.float64).mean(axis=0) for part in (picture, corner)]
+    return *picture.shape, picture.size, *means, picture.ravel()
