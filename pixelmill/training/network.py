@@ -13,6 +13,9 @@ from pixelmill.training.layers import flatten, noise, patches, pool, relu, softm
 # Weights are broadcast to every executor, so their number is bounded.
 MAX_WEIGHTS = 50_000_000
 
+# The rough standard deviation of scaled pixels, which the first layer's starting weights make up for.
+_PIXEL_SPREAD = 0.25
+
 
 class Layer(NamedTuple):
     """One of ``dense``, ``conv``, ``pool``, ``flatten`` and ``noise``; the first two have a weight shape."""
@@ -172,8 +175,9 @@ def new_network(
     add(Layer("dense", "softmax", (*shape, classes)))
 
     network = Network(tuple(layers), input_shape, np.zeros(check_size(layers), np.float32))
-    random = np.random.default_rng(seed)
-    for weights in network.split(network.weights):
-        if weights.size:
-            weights[:-1] = random.normal(0, math.sqrt(1 / (len(weights) - 1)), weights[:-1].shape)
+    random, input_spread = np.random.default_rng(seed), _PIXEL_SPREAD
+    for weights in (part[:-1] for part in network.split(network.weights) if part.size):
+        drawn = random.standard_normal(weights.shape) / (input_spread * math.sqrt(len(weights)))
+        # Pixels and relu outputs are never negative; weights that sum to zero ignore their common level.
+        weights[:], input_spread = drawn - drawn.mean(axis=0), 1.0
     return network
