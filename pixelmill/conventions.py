@@ -1,12 +1,18 @@
 """The fixed facts of the picture classification task that all jobs agree on."""
 
+import math
 from fractions import Fraction
 
+# A picture's height and width, and the same followed by its channels.
+Size = tuple[int, int]
+Shape = tuple[int, int, int]
+
 CLASSES = 9
 
-# Height, width and channels of the pictures held in pixel lines and in CSV records.
+# Shapes of the pictures held in pixel lines and in CSV records.
 LINE_SHAPE = (64, 64, 3)
 CSV_SHAPE = (64, 64, 1)
+LINE_LENGTH = math.prod(LINE_SHAPE)
 
 # A thumbnail is an 8x8 grey picture, which models take flat.
 THUMBNAIL_SHAPE = (64,)

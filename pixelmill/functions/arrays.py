@@ -1,9 +1,5 @@
-"""Column expressions over feature vectors and flat pictures.
+"""Column expressions over labels and feature vectors."""
 
-A flat picture runs row by row from the top, then column by column, then channel by channel.
-"""
-
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
@@ -11,8 +7,6 @@ from pyspark.sql import functions as F
 
 from pixelmill.conventions import CLASSES, TABLE_RANGE
 
-Shape = tuple[int, int, int]
-
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row and hand it to ``body``.
@@ -69,47 +63,3 @@ def rescale(
     if not old_width:
         raise ValueError(f"the range {old} to scale from is empty")
     return F.transform(values, lambda value: (value - float(old[0])) * new_width / old_width + float(new[0]))
-
-
-def reshape(values: Column, shape: Shape, strict: bool = False) -> Column:
-    """Nest a flat picture as ``[row][column][channel]``.
-
-    A vector of another length is never padded or cut: it gives null, or fails if strict.
-    """
-    height, width, channels = shape
-    row_starts = constant_array(range(0, math.prod(shape), width * channels), "int")
-    pixel_starts = constant_array(range(0, width * channels, channels), "int")
-
-    def nest(flat: Column) -> Column:
-        def pixel(start: Column) -> Column:
-            return F.array(flat[start], *[flat[start + channel] for channel in range(1, channels)])
-
-        matrix = F.transform(row_starts, lambda row: F.transform(pixel_starts, lambda at: pixel(row + at)))
-        misfit = fail_with(f"length does not fit {height}x{width}x{channels}", F.size(flat))
-        return F.when(F.size(flat) == math.prod(shape), matrix).otherwise(misfit if strict else None)
-
-    return bind(values, nest)
-
-
-def flatten_picture(matrix: Column) -> Column:
-    """Undo :func:`reshape`."""
-    return F.flatten(F.flatten(matrix))
-
-
-def max_pool(values: Column, shape: Shape) -> Column:
-    """Halve a flat picture's height and width, keeping each channel's maximum over 2x2 blocks."""
-    height, width, channels = shape
-    down = width * channels
-    corners = [
-        row * down + column * channels + channel
-        for row in range(0, height - 1, 2)
-        for column in range(0, width - 1, 2)
-        for channel in range(channels)
-    ]
-    return bind(
-        values,
-        lambda flat: F.transform(
-            constant_array(corners, "int"),
-            lambda at: F.greatest(flat[at], *[flat[at + step] for step in (channels, down, down + channels)]),
-        ),
-    )

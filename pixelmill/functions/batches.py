@@ -1,36 +1,51 @@
 """Moving vectors between Arrow batches and NumPy inside a task, without per-value work."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 
 
-def to_matrix(vectors: pa.Array) -> np.ndarray:
-    """Stack a non-empty column of equally long vectors as one flat row each.
+def to_matrix(vectors: pa.Array, shape: tuple[int, ...] | None = None) -> np.ndarray:
+    """Stack a non-empty column of equally long vectors, each as a flat row or in the given shape.
 
-    The vectors may be arrays of numbers, nested to any depth, or binary with one byte per sample.
+    The vectors may be arrays of numbers, nested to any depth, or binary. Binary holds a byte per
+    sample or, if it is four times as long as ``shape`` needs, a little-endian 32-bit float.
     """
     if vectors.null_count:
         raise ValueError("a feature vector is null")
     if pa.types.is_binary(vectors.type) or pa.types.is_large_binary(vectors.type):
-        return np.stack([np.frombuffer(vector.as_buffer(), np.uint8) for vector in vectors])
-    values = vectors
+        matrix = np.stack([np.frombuffer(vector.as_buffer(), np.uint8) for vector in vectors])
+        if shape and matrix.shape[1] == 4 * math.prod(shape):
+            matrix = matrix.view("<f4")
+    else:
+        matrix = _leaves(vectors).reshape(len(vectors), -1)
+    if shape and matrix.shape[1] != math.prod(shape):
+        raise ValueError(f"a vector of {matrix.shape[1]} values does not fit the shape {shape}")
+    return matrix.reshape(-1, *shape) if shape else matrix
+
+
+def _leaves(values: pa.Array) -> np.ndarray:
     while pa.types.is_list(values.type):
         if np.ptp(np.diff(values.offsets.to_numpy())):
             raise ValueError("feature vectors differ in length")
         values = values.flatten()
     if values.null_count:
         raise ValueError("a feature vector holds a null")
-    return values.to_numpy().reshape(len(vectors), -1)
+    return values.to_numpy()
+
+
+def cut(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    """Cut values into consecutive arrays of the given lengths, without copying them."""
+    return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()).astype(np.int32), values)
 
 
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     """One array per row of a matrix."""
-    rows, width = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
+    return cut(matrix.ravel(), np.full(*matrix.shape))
 
 
-def joined_bytes(cells: pa.BinaryArray) -> pa.Buffer:
-    """The cells of a binary column back to back, which is how Arrow holds them already."""
-    _, offsets, data = cells.buffers()
-    ends = np.frombuffer(offsets, np.int64 if pa.types.is_large_binary(cells.type) else np.int32)
-    return data[ends[cells.offset] : ends[cells.offset + len(cells)]]
+def with_nulls_of(source: pa.Array, results: pa.Array) -> pa.Array:
+    """Put the results for the non-null cells of ``source`` in those cells' places, and nulls in the others."""
+    absent = source.is_null().to_numpy(zero_copy_only=False)
+    return results.take(pa.array((~absent).cumsum() - 1, mask=absent)) if source.null_count else results

@@ -17,8 +17,6 @@ INTEGER = r" *+[+-]?+[0-9]{1,9}+ *+"
 NUMBER = r" *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+"
 DIGITS = r"[0-9]{1,9}+"
 
-# Only an exponent or a run of 39 digits can take a number past the largest 32-bit float.
-_MAY_OVERFLOW = r"[eE]|[0-9]{39}"
 _ALL_THE_REST = 2**30
 
 
@@ -53,27 +51,32 @@ def line_label(line: Column) -> Column:
 
 
 def line_values(line: Column) -> Column:
-    """The fields after the first of a parsable line, as 32-bit floats."""
-    return F.slice(F.split(line, ",").try_cast("array<float>"), 2, _ALL_THE_REST)
+    """The fields after the first as 32-bit floats; null unless there are some and all are written as numbers.
+
+    Nearly all lines are bare digits and commas. Spark's JSON reader checks and converts those
+    in one pass, without making a string of each field; only the others are matched and split.
+    """
+    as_json = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<int>")
+    plain = F.when(line.rlike(r"\A[0-9]++,[0-9,]++\z"), as_json.cast("array<float>"))
+    general = F.when(line.rlike(rf"\A[^,]*+(?:,{NUMBER})++\z"), F.split(line, ",").try_cast("array<float>"))
+    return F.slice(F.coalesce(plain, general), 2, _ALL_THE_REST)
 
 
-def line_status(line: Column, length: int) -> Column:
+def line_status(line: Column, values: Column, length: int) -> Column:
     """The first thing wrong with a line that should hold ``length`` numbers, or ``good``.
 
     In order: ``empty``, ``header``, ``bad_label``, ``bad_number``, ``wrong_length`` and
-    ``unknown_class``. Lines of bare digits, the usual case, are settled by one cheap match.
+    ``unknown_class``. ``values`` are the line's :func:`line_values`.
     """
-    infinities = F.array(F.lit(math.inf), F.lit(-math.inf)).cast("array<float>")
-    overflows = line.rlike(_MAY_OVERFLOW) & F.arrays_overlap(line_values(line), infinities)
-    by_label = F.when(is_class(line_label(line)), "good").otherwise("unknown_class")
+    too_high, too_low = (F.array_contains(values, F.lit(limit).cast("float")) for limit in (math.inf, -math.inf))
     return (
         F.when(line.isNull() | (line == ""), "empty")
         .when(first_field(line) == LABEL_NAME, "header")
         .when(~is_integer(first_field(line)), "bad_label")
-        .when(line.rlike(rf"\A[^,]*+(?:,{DIGITS}){{{length}}}+\z"), by_label)
-        .when(~line.rlike(rf"\A[^,]*+(?:,{NUMBER})++\z") | overflows, "bad_number")
-        .when(field_count(line) != length + 1, "wrong_length")
-        .otherwise(by_label)
+        .when(values.isNull() | too_high | too_low, "bad_number")
+        .when(F.size(values) != length, "wrong_length")
+        .when(~is_class(line_label(line)), "unknown_class")
+        .otherwise("good")
     )
 
 

@@ -1,4 +1,4 @@
-"""Resizing and colour conversion of one ``height x width x channels`` array of bytes."""
+"""Resizing, pooling and colour conversion of pictures held as ``height x width x channels`` arrays."""
 
 import numpy as np
 
@@ -14,6 +14,12 @@ def resize(picture: np.ndarray, size: tuple[int, int]) -> np.ndarray:
     return picture.take(columns, axis=1).take(rows, axis=0)
 
 
+def halve(pictures: np.ndarray) -> np.ndarray:
+    """Each channel's maximum over disjoint 2x2 blocks, for a batch of pictures of even height and width."""
+    rows = np.maximum(pictures[:, 0::2], pictures[:, 1::2])
+    return np.maximum(rows[:, :, 0::2], rows[:, :, 1::2])
+
+
 def to_mode(picture: np.ndarray, mode: str) -> np.ndarray:
     """Convert to one of ``MODES``. Grey repeats, a missing alpha is 255, alpha never alters colours."""
     channels = picture.shape[2]

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pixelmill.conventions import NOISE_RATE, SEED
+from pixelmill.functions.arrays import bind
 
 DRAW_BITS = 60
 
@@ -24,10 +25,10 @@ def uniform(seed: int, purpose: str, *keys: Column | str) -> Column:
     return (draw(seed, purpose, *keys) + 1) / float(2**DRAW_BITS)
 
 
-def normal(seed: int, *keys: Column | str) -> Column:
-    """A standard normal double, by the Box-Muller transform."""
-    radius = F.sqrt(-2.0 * F.log(uniform(seed, "radius", *keys)))
-    return radius * F.cos(math.tau * uniform(seed, "angle", *keys))
+def _standard_normal(bits: Column) -> Column:
+    """The Box-Muller transform of the two halves of 64 random bits."""
+    radius = F.sqrt(-2.0 * F.log((F.shiftrightunsigned(bits, 32) + 1) / float(2**32)))
+    return radius * F.cos(bits.bitwiseAND(2**32 - 1) * (math.tau / 2**32))
 
 
 def gaussian_dropout(values: Column, key: Column, rate: float = NOISE_RATE, seed: int = SEED) -> Column:
@@ -35,4 +36,8 @@ def gaussian_dropout(values: Column, key: Column, rate: float = NOISE_RATE, seed
     if not 0 <= rate < 1:
         raise ValueError(f"the noise rate must be at least 0 and below 1, not {rate}")
     deviation = math.sqrt(rate / (1 - rate))
-    return F.transform(values, lambda value, place: value + value * deviation * normal(seed, key, place))
+
+    def with_noise(ticket: Column) -> Column:
+        return F.transform(values, lambda x, place: x + x * deviation * _standard_normal(F.xxhash64(ticket, place)))
+
+    return bind(draw(seed, "noise", key), with_noise)

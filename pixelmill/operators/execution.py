@@ -1,27 +1,9 @@
-"""Helpers that shape how a plan runs: its parallelism, its lookups, and its steps in Python."""
+"""Helpers that shape how a plan runs: over how many tasks, and where a costly column is computed."""
 
-from collections.abc import Callable, Iterator, Sequence
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from pixelmill.sources.storage import pin
-
-BROADCAST_BYTES = 64 * 2**20
-OUTPUT_BATCH_BYTES = 8 * 2**20
-
-
-def parallelism(spark: SparkSession) -> int:
-    """The number of tasks that the cluster runs at once."""
-    return spark.sparkContext.defaultParallelism
 
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session shuffles into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+from pixelmill.session import parallelism
 
 
 def spread(frame: DataFrame, *key: str, splits_per_core: float = 0.5) -> DataFrame:
@@ -43,59 +25,3 @@ def with_evaluated(frame: DataFrame, name: str, value: Column) -> DataFrame:
     :func:`spread`. Filters do not pass a generator.
     """
     return frame.select("*", F.explode(F.array(value)).alias(name))
-
-
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", salt_by: str | None = None
-) -> DataFrame:
-    """Join rows to a lookup with one row per key, without letting a frequent key overload a task.
-
-    The lookup is measured, and broadcast if it is small. Otherwise the rows of a key are split
-    by a hash of ``salt_by``, which tells them apart, and the key's lookup row is copied to just
-    those splits that occur. Leave ``salt_by`` out if no key can be frequent.
-    """
-    keys, lookup = list(keys), pin(lookup)
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(lookup), keys, how)
-    if salt_by is None:
-        return rows.join(lookup.hint("merge"), keys, how)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(shuffle_partitions(rows.sparkSession))))
-    copies = salted.select(*keys, "_salt").distinct().join(lookup.hint("merge"), keys)
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
-
-
-def map_cells(
-    frame: DataFrame, column: str, convert: Callable[[object], tuple | None], schema: str, keep_failed: bool = False
-) -> DataFrame:
-    """Replace ``column`` by the columns in ``schema``, which ``convert`` makes from each cell.
-
-    A cell for which it returns None drops its row, or gives nulls if ``keep_failed``. Unlike a
-    scalar UDF, this cuts output batches by size, so a kilobyte of PNG may become megabytes of
-    samples without the batch outgrowing memory.
-    """
-    added = StructType.fromDDL(schema)
-    fields = list(to_arrow_schema(added))
-
-    def emit(kept: pa.RecordBatch, places: list[int], results: list[tuple]) -> pa.RecordBatch:
-        old = [values.take(places) for values in kept.columns]
-        new = [pa.array(values, field.type) for field, values in zip(fields, zip(*results))]
-        return pa.record_batch(old + new, names=kept.schema.names + [field.name for field in fields])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept, places, results, size = batch.drop_columns(column), [], [], 0
-            for place, cell in enumerate(batch[column]):
-                result = convert(cell.as_py())
-                if result is None and not keep_failed:
-                    continue
-                places.append(place)
-                results.append(result or (None,) * len(fields))
-                size += sum(len(v) if isinstance(v, bytes) else getattr(v, "nbytes", 0) for v in results[-1])
-                if size >= OUTPUT_BATCH_BYTES:
-                    yield emit(kept, places, results)
-                    places, results, size = [], [], 0
-            if places:
-                yield emit(kept, places, results)
-
-    return frame.mapInArrow(run, StructType(frame.drop(column).schema.fields + added.fields))

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pixelmill.conventions import TABLE_RANGE
-from pixelmill.functions.arrays import Shape, divide, one_hot, reshape
+from pixelmill.conventions import TABLE_RANGE, Shape
+from pixelmill.functions.arrays import divide, one_hot
+from pixelmill.functions.tensors import reshape
 
 NON_FEATURES = ("example_id", "dataset", "label")
 
@@ -46,14 +47,11 @@ def encode(examples: DataFrame, shape: Shape | None = None, strict: bool = True)
             "features_normalized": divide(F.col("features"), TABLE_RANGE),
         }
     )
-    return encoded.withColumn("matrix", reshape(F.col("features_normalized"), shape, strict)) if shape else encoded
+    if shape is None:
+        return encoded
+    return encoded.withColumn("matrix", reshape(F.col("features_normalized"), [shape], strict=strict))
 
 
 def in_dataset(frame: DataFrame, dataset: str) -> DataFrame:
     """The rows of ``train`` or of ``test``."""
     return frame.where(F.col("dataset") == dataset)
-
-
-def count_by(frame: DataFrame, column: str) -> dict[str, int]:
-    """Row counts for a report, by a column of few values such as a dataset, side or reason."""
-    return dict(sorted(frame.where(F.col(column).isNotNull()).groupBy(column).count().collect()))

@@ -1,68 +1,72 @@
 """From raw pixel lines to typed examples. All steps work on streams as well as on batches."""
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelmill.conventions import LINE_SHAPE
+from pixelmill.conventions import LINE_LENGTH
 from pixelmill.functions.arrays import fail_with
 from pixelmill.functions.fields import category_of, first_field, line_label, line_status, line_values
 from pixelmill.operators.execution import spread, with_evaluated
 
-LINE_LENGTH = math.prod(LINE_SHAPE)
-
 # Statuses of lines that are an integer followed by numbers, whatever their length and label.
 PARSABLE = ("good", "wrong_length", "unknown_class")
 
+EXAMPLE_COLUMNS = ("category", "label", "features")
 
-def with_status(lines: DataFrame, length: int = LINE_LENGTH) -> DataFrame:
-    """Add each ``line``'s ``status``, as :func:`~pixelmill.functions.fields.line_status` defines it."""
-    key = ["line_id"] if "line_id" in lines.columns else []
-    return with_evaluated(spread(lines, *key), "status", line_status(F.col("line"), length))
 
+def with_parsed(frame: DataFrame, text: str, length: int) -> DataFrame:
+    """Add the ``status`` of the pixel line in column ``text``, and its ``category``, ``label`` and ``features``.
 
-def example_columns() -> dict[str, Column]:
-    """The ``category``, ``label`` and ``features`` of a parsable ``line``."""
-    line = F.col("line")
-    return {"category": category_of(first_field(line)), "label": line_label(line), "features": line_values(line)}
+    :func:`~pixelmill.functions.fields.line_status` defines the status. The other three only
+    mean something if it is one of ``PARSABLE``.
+    """
+    line = F.col(text)
+    parsed = with_evaluated(frame, "features", line_values(line))
+    judged = with_evaluated(parsed, "status", line_status(line, F.col("features"), length))
+    return judged.withColumns({"category": category_of(first_field(line)), "label": line_label(line)})
+
+
+def parse_lines(lines: DataFrame, length: int = LINE_LENGTH) -> DataFrame:
+    """:func:`with_parsed` for a scan with a ``line`` column, on all cores. No line is dropped."""
+    key = ["line_id"] if "line_id" in lines.columns else []
+    return with_parsed(spread(lines, *key), "line", length)
 
 
 def parsable_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
-    """Add :func:`example_columns` to lines of any length and label.
+    """Replace ``line`` by ``category``, ``label`` and ``features``, for lines of any length and label.
 
     Headers are dropped wherever they stand. Other unparsable lines are skipped, or fail if strict.
     """
-    return _examples(with_status(lines), PARSABLE, strict)
+    return _examples(parse_lines(lines), PARSABLE, strict)
 
 
 def good_lines(lines: DataFrame, length: int = LINE_LENGTH, strict: bool = False) -> DataFrame:
     """Like :func:`parsable_lines`, but only for lines with a known class and ``length`` numbers."""
-    return _examples(with_status(lines, length), ("good",), strict)
+    return _examples(parse_lines(lines, length), ("good",), strict)
 
 
-def _examples(lines: DataFrame, statuses: tuple[str, ...], strict: bool) -> DataFrame:
+def _examples(parsed: DataFrame, statuses: tuple[str, ...], strict: bool) -> DataFrame:
     status = F.col("status")
     keep = status.isin(*statuses)
     if strict:
-        where = F.to_json(F.struct(*[name for name in lines.columns if name != "line"]))
+        where = F.to_json(F.struct(*parsed.drop("line", *EXAMPLE_COLUMNS).columns))
         keep = F.when(keep | (status == "header"), keep).otherwise(fail_with("unusable pixel line", where))
-    return lines.where(keep).drop("status").withColumns(example_columns())
+    return parsed.where(keep).drop("status", "line")
 
 
-def triage(lines: DataFrame, stored: dict[str, Column]) -> DataFrame:
-    """Give lines with a status an ``outcome``, so that one write can both store and quarantine them.
+def triage(parsed: DataFrame) -> DataFrame:
+    """Give parsed lines an ``outcome``, so that one write can both store and quarantine them.
 
-    Headers are dropped. Good lines are ``stored`` and get the given columns in place of their
-    text. The others are ``quarantined`` and keep their ``line``, with the status as ``reason``.
+    Headers are dropped. Good lines are ``stored`` and keep their values in place of their text.
+    The others are ``quarantined`` and keep their ``line``, with the status as ``reason``.
     """
     good = F.col("status") == "good"
-    columns = {name: F.when(good, value) for name, value in stored.items()} | {
+    columns = {name: F.when(good, F.col(name)) for name in EXAMPLE_COLUMNS} | {
         "outcome": F.when(good, "stored").otherwise("quarantined"),
         "reason": F.when(~good, F.col("status")),
         "line": F.when(~good, F.col("line")),
     }
-    return lines.where(F.col("status") != "header").withColumns(columns).drop("status")
+    return parsed.where(F.col("status") != "header").withColumns(columns).drop("status")
 
 
 def stored_rows(table: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelmill.operators.execution import join_lookup, spread
+from pixelmill.operators.execution import spread
+from pixelmill.operators.joins import join_lookup
 from pixelmill.operators.positions import with_position
 
 PATH = ("folder", "file_name")

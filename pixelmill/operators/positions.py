@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pixelmill.conventions import SEED
 from pixelmill.functions.arrays import constant_array
 from pixelmill.functions.randomness import DRAW_BITS, draw
-from pixelmill.operators.execution import join_lookup, shuffle_partitions
+from pixelmill.operators.joins import join_lookup
+from pixelmill.session import shuffle_partitions
 from pixelmill.sources.storage import pin
 
 _MAX_SLICE_BITS = 18

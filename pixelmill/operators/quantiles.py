@@ -1,10 +1,13 @@
 """Exact quantiles of very many values per group."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pixelmill.functions.batches import to_matrix
 from pixelmill.sources.storage import pin
 
 # With 128 bands per doubling, a band holds fewer than 100,000 distinct 32-bit floats.
@@ -18,14 +21,32 @@ def _band(value: Column) -> Column:
     return F.when(value > 0, magnitude).when(value < 0, -magnitude).otherwise(0)
 
 
-def value_counts(values: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """For each finite 32-bit ``value`` of a group: its count ``n``, ``at_or_below`` and the group's ``total``.
+def channel_histogram(examples: DataFrame, group: str, channels: int) -> DataFrame:
+    """How often, ``n``, each ``value`` occurs in each ``channel`` of a group's flat pictures.
+
+    Pixels take few distinct values, so counting inside the tasks shrinks the data to almost nothing.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            pictures, groups = to_matrix(batch["features"]), batch[group].dictionary_encode("encode")
+            for number, channel in np.ndindex(len(groups.dictionary), channels):
+                members = pictures[groups.indices.to_numpy() == number, channel::channels]
+                values, counts = np.unique(members, return_counts=True)
+                keys = [pa.repeat(groups.dictionary[number], len(values)), np.full(len(values), channel, np.int32)]
+                yield pa.record_batch([*keys, values, counts], names=[group, "channel", "value", "n"])
+
+    rows = examples.select(group, F.col("features").cast("array<float>"))
+    schema = f"{group} {rows.schema[group].dataType.simpleString()}, channel int, value float, n bigint"
+    return rows.mapInArrow(count, schema).groupBy(group, "channel", "value").agg(F.sum("n").alias("n"))
+
+
+def with_running_totals(histogram: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Add to the count ``n`` of each finite 32-bit ``value`` the count ``at_or_below`` it, and the group's ``total``.
 
-    Pixels take few distinct values, so counting first shrinks the data to almost nothing.
     Running totals are taken over bands and inside each band, never over a whole group.
     """
-    counts = pin(values.groupBy(*groups, "value").agg(F.count("*").alias("n")))
-    counts = counts.withColumn("band", _band(F.col("value")))
+    counts = pin(histogram).withColumn("band", _band(F.col("value")))
     group, band = Window.partitionBy(*groups), [*groups, "band"]
     bands = counts.groupBy(band).agg(F.sum("n").alias("n"))
     bands = bands.select(
@@ -38,6 +59,6 @@ def value_counts(values: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 
 def quantiles_of(shares: Sequence[float]) -> Column:
-    """Aggregate :func:`value_counts` into the lowest value that reaches each share."""
+    """Aggregate :func:`with_running_totals` into the lowest value that reaches each share."""
     reached = F.col("at_or_below") / F.col("total")
     return F.array(*[F.min(F.when(reached >= share, F.col("value"))).cast("double") for share in shares])

@@ -6,30 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelmill.functions.arrays import bind, constant_array, fail_with
+from pixelmill.operators.statistics import position_statistics
 from pixelmill.sources.storage import read_json, write_json
 
 
-def position_statistics(examples: DataFrame) -> DataFrame:
-    """Count, extremes, mean and sample deviation of ``features`` at each ``pos``.
-
-    The values are folded into per-position totals as they are exploded, so each task
-    shuffles one row per position however many pictures it read.
-    """
-    value = F.col("value").cast("double")
-    return (
-        examples.select(F.posexplode_outer("features").alias("pos", "value"))
-        .groupBy("pos")
-        .agg(
-            F.count(value).alias("examples"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-            F.avg(value).alias("mean"),
-            F.stddev_samp(value).alias("std_dev"),
-        )
-        .where(F.col("examples") > 0)
-    )
-
-
 @dataclass(frozen=True)
 class Scaler:
     """The fitted statistics of every position; all lists are empty if there was nothing to fit on."""

@@ -5,10 +5,15 @@ from pyspark.sql import functions as F
 
 from pixelmill.conventions import CLASSES
 from pixelmill.functions.arrays import argmax, is_class
+from pixelmill.operators.joins import join_lookup
 from pixelmill.operators.metrics import cross_entropy
+from pixelmill.sources.storage import pin_and_measure
 
 CELL = ("run_id", "epoch", "label", "prediction_index")
 
+# How many copies per score a look at the head of the log allows for.
+_COPIES_ALLOWED_FOR = 4
+
 
 def _has_valid_probs() -> Column:
     in_range = " AND ".join(f"get(probs, {k}) BETWEEN 0 AND 1" for k in range(CLASSES))
@@ -48,12 +53,32 @@ def usable_scores(log: DataFrame, *columns: str) -> DataFrame:
     return once_each(interpret(log).where("usable"), *columns)
 
 
+def first_usable_scores(log: DataFrame, rows: int, *columns: str) -> DataFrame:
+    """The ``rows`` :func:`usable_scores` with the lowest ids.
+
+    They are nearly always among the few lowest rows of each task, which takes no shuffle. Only
+    if copies crowd them out there is the whole log freed of repeats.
+    """
+    lowest = interpret(log).where("usable").select("score_id", *columns).orderBy("score_id")
+    head, measured = pin_and_measure(lowest.limit(rows * _COPIES_ALLOWED_FOR).distinct(), scores=F.count("*"))
+    return (head if measured["scores"] >= rows else usable_scores(log, *columns)).orderBy("score_id").limit(rows)
+
+
+def last_epoch_rows(log: DataFrame) -> DataFrame:
+    """The logged rows of each run's highest epoch with a usable score.
+
+    Repeats do not change which epoch that is, so it is found first, and the earlier epochs never enter a shuffle.
+    """
+    last = interpret(log).where("usable").groupBy("run_id").agg(F.max("epoch").alias("epoch"))
+    return join_lookup(log, last, ["run_id", "epoch"], "left_semi", salt_by="score_id")
+
+
 def confusion_cells(log: DataFrame) -> DataFrame:
     """The number ``n`` of usable scores per run, epoch, label and prediction."""
     return usable_scores(log, *CELL).groupBy(*CELL).agg(F.count("*").alias("n"))
 
 
-def last_epoch(cells: DataFrame) -> DataFrame:
+def last_epoch_cells(cells: DataFrame) -> DataFrame:
     """Keep the cells of each run's highest epoch. Only counted cells, never scores, are grouped by run."""
     age = F.rank().over(Window.partitionBy("run_id").orderBy(F.desc("epoch")))
     return cells.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")

@@ -7,15 +7,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pixelmill.conventions import TABLE_RANGE
 from pixelmill.functions.arrays import argmax
-from pixelmill.functions.batches import from_matrix, to_matrix
+from pixelmill.functions.batches import from_matrix, to_matrix, with_nulls_of
 from pixelmill.training.layers import softmax
 from pixelmill.training.network import Network, check_size
 
-# Rows are scored in chunks whose widest layer output has about this many values.
-CHUNK_VALUES = 2**22
+# Rows are scored in chunks of up to this many rows and input values, which bounds a task's memory.
+CHUNK_ROWS = 512
+CHUNK_VALUES = 2**19
+
+_SCORES = "model_name string, logits array<double>, probs array<double>"
 
 
 def predict(frame: DataFrame, network: Network, features: str = "features", divisor: float = TABLE_RANGE) -> DataFrame:
@@ -26,30 +30,29 @@ def predict(frame: DataFrame, network: Network, features: str = "features", divi
 def predict_each(
     frame: DataFrame, networks: dict[str, Network], features: str = "features", divisor: float = TABLE_RANGE
 ) -> DataFrame:
-    """Score every row with each named network in one pass, giving one row per ``model_name``.
+    """Score every row with each named network in one pass, in double precision: one row per ``model_name``.
 
-    ``features`` is an array of numbers, or bytes, and is divided by ``divisor``; a null gives
+    ``features`` is an array of numbers, or packed pixels, and is divided by ``divisor``; a null gives
     null scores. All other columns are passed through, so select just those needed. Works on streams.
     """
+    shape, *other_shapes = {network.input_shape for network in networks.values()}
+    if other_shapes:
+        raise ValueError("networks that are scored together must take the same input")
     check_size([layer for network in networks.values() for layer in network.layers])
     weights = frame.sparkSession.sparkContext.broadcast({name: net.weights for name, net in networks.items()})
     outlines = {name: net.with_weights(np.empty(0)) for name, net in networks.items()}
-    widest = max(math.prod(line["output_shape"]) for net in networks.values() for line in net.summary())
-    chunk_rows = max(1, CHUNK_VALUES // widest)
+    chunk_rows = min(CHUNK_ROWS, math.ceil(CHUNK_VALUES / math.prod(shape)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        precise = {name: net.with_weights(weights.value[name].astype(np.float64)) for name, net in outlines.items()}
         for chunk in (batch.slice(at, chunk_rows) for batch in batches for at in range(0, len(batch), chunk_rows)):
-            present = chunk[features].is_valid().to_numpy(zero_copy_only=False)
-            places = pa.array(present.cumsum() - 1, mask=~present)
-            inputs = to_matrix(chunk[features].drop_null()) / np.float64(divisor) if present.any() else None
-            kept = chunk.drop_columns(features)
-            for name, outline in outlines.items():
-                network = outline.with_weights(weights.value[name])
-                logits = np.zeros((1, 1)) if inputs is None else network.logits(inputs).astype(np.float64)
-                scores = [from_matrix(matrix).take(places) for matrix in (logits, softmax(logits))]
+            kept, present = chunk.drop_columns(features), chunk[features].drop_null()
+            inputs = to_matrix(present, shape) / np.float64(divisor) if len(present) else None
+            for name, network in precise.items():
+                logits = np.empty((0, network.classes)) if inputs is None else network.logits(inputs)
+                scores = [with_nulls_of(chunk[features], from_matrix(matrix)) for matrix in (logits, softmax(logits))]
                 columns = [*kept.columns, pa.repeat(name, len(chunk)), *scores]
                 yield pa.record_batch(columns, names=[*kept.schema.names, "model_name", "logits", "probs"])
 
-    vector = F.lit(None).cast("array<double>")
-    schema = frame.drop(features).withColumns({"model_name": F.lit(""), "logits": vector, "probs": vector}).schema
+    schema = StructType([*frame.drop(features).schema, *StructType.fromDDL(_SCORES)])
     return frame.mapInArrow(score, schema).withColumn("prediction_index", argmax(F.col("probs")))

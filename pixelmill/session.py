@@ -1,5 +1,8 @@
 """A Spark session with the settings that suit these jobs. The library works on any other session too."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -11,7 +14,30 @@ SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create the session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("pixelmill").config(map=SETTINGS | (settings or {}))
+    builder = SparkSession.builder.appName("pixelmill").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def parallelism(spark: SparkSession) -> int:
+    """The number of tasks that the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those settings that the session's owner has left unset."""
+    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    try:
+        for name, value in unset.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -1,35 +1,41 @@
 """Decoding JPEG files on the JVM with Spark's image source."""
 
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelmill.functions.jpeg import probe_jpeg
-from pixelmill.operators.execution import map_cells, shuffle_partitions, spread
+from pixelmill.operators.cells import map_cells
+from pixelmill.operators.execution import spread
 from pixelmill.operators.images import SHAPE_COLUMNS
 from pixelmill.sources.folders import write_files
-from pixelmill.sources.storage import write_json
+from pixelmill.sources.storage import make_folder
+
+# The image source lists its files in one process, so it is given about this many at a time.
+FILES_PER_WAVE = 500_000
 
-_DECODED = f"{SHAPE_COLUMNS}, n_values int, channel_means array<double>, corner_means array<double>, pixels array<float>"
+_MEANS = "channel_means array<double>, corner_means array<double>"
+_DECODED = f"{SHAPE_COLUMNS}, n_values int, {_MEANS}, pixels array<float>"
 
 
-def decode_jpegs(files: DataFrame, scratch: str) -> DataFrame:
-    """``file_id``, shape and flat float ``pixels`` of every whole JPEG, with the means of its channels.
+def decode_jpegs(files: DataFrame, scratch: str) -> Iterator[DataFrame]:
+    """In one or more waves: ``file_id``, shape and flat float ``pixels`` of every whole JPEG, with its channels' means.
 
     ``corner_means`` cover the top left quarter. The image source would paint over the missing
     part of a cut file and pass over names such as ``_DSC0001.JPG``. So the whole files are laid
-    out under their ids in the folder ``scratch``, which must outlive the result, and read from there.
+    out under their ids in the folder ``scratch``, which must outlive the results, and read from there.
     """
-    spark = files.sparkSession
+    spark, waves = files.sparkSession, files.count() // FILES_PER_WAVE + 1
     contents = spread(files.select("file_id", "content"), "file_id")
     whole = map_cells(contents, "content", lambda content: probe_jpeg(content) and (content,), "content binary")
-    folder = F.pmod(F.xxhash64("file_id"), F.lit(shuffle_partitions(spark)))
-    write_files(whole.withColumns({"folder": folder.cast("string"), "file_name": F.col("file_id").cast("string")}), scratch)
-    write_json(spark, f"{scratch}/_SUCCESS", True)
-
-    images = spark.read.load(scratch, format="image", dropInvalid=True, recursiveFileLookup=True)
-    file_id = F.substring_index("image.origin", "/", -1).cast("bigint")
-    return map_cells(images.select(file_id.alias("file_id"), "image"), "image", _describe, _DECODED)
+    names = {"folder": F.pmod(F.xxhash64("file_id"), F.lit(waves)), "file_name": F.col("file_id")}
+    write_files(whole.withColumns({name: value.cast("string") for name, value in names.items()}), scratch)
+    for wave in range(waves):
+        images = spark.read.load(make_folder(spark, f"{scratch}/{wave}"), format="image", dropInvalid=True)
+        file_id = F.substring_index("image.origin", "/", -1).cast("bigint")
+        yield map_cells(images.select(file_id.alias("file_id"), "image"), "image", _describe, _DECODED)
 
 
 def _describe(image: dict) -> tuple:

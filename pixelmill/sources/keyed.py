@@ -1,4 +1,4 @@
-"""A stored table that holds the newest row of each key and takes upserts, on plain Parquet."""
+"""A stored table that holds the newest row of each key, on plain Parquet."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pixelmill.operators.joins import join_lookup
 from pixelmill.operators.listings import newest
 from pixelmill.sources.outputs import Version, committed, publish
 
@@ -15,9 +16,10 @@ from pixelmill.sources.outputs import Version, committed, publish
 class KeyedTable:
     """The row that is highest by ``recency`` for each of ``keys``.
 
-    An upsert commits only the rows that win, so its cost follows the load and not the table,
-    and stored pictures are never rewritten. Since recency decides, not arrival, loads may come
-    in any order and any number of times. There must be one writer at a time.
+    A load commits only its :meth:`winners`, so it does not rewrite the stored rows. Since recency
+    decides, not arrival, loads may come in any order and any number of times. After
+    ``max_commits`` commits the table is compacted. There must be one writer at a time.
+    ``row_bytes`` is the rough size of a row, for tables that hold whole pictures.
     """
 
     spark: SparkSession
@@ -26,36 +28,46 @@ class KeyedTable:
     keys: Sequence[str]
     recency: Sequence[str]
     row_bytes: int | None = None
+    max_commits: int = 256
 
     def read(self) -> DataFrame:
-        """The current rows. A key has at most one row per commit, so no key can crowd a task."""
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*map(F.desc, self.recency)))
-        return self._history().withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        """The current rows. A key has at most one row per commit, so no key can crowd a task.
+
+        In a table of pictures, the replaced rows are found from the keys alone and then left out of the scan.
+        """
+        history = self._history().withColumn("_file", F.col("_metadata.file_name"))
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*map(F.desc, self.recency), "_file"))
+        aged, identity = history.withColumn("_age", age), [*self.keys, "_file"]
+        if self.row_bytes:
+            current = join_lookup(history, aged.where(F.col("_age") > 1).select(identity), identity, "left_anti")
+        else:
+            current = aged.where(F.col("_age") == 1)
+        return current.select(history.drop("_file").columns)
 
     def winners(self, load: DataFrame) -> DataFrame:
         """The newest row of each key in a load, where it is newer than the stored one."""
-        recency = F.struct(*self.recency)
-        stored = self._history().groupBy(*self.keys).agg(F.max(recency).alias("_stored"))
-        compared = newest(load, self.keys, self.recency).join(stored, list(self.keys), "left")
+        offered, recency = newest(load, self.keys, self.recency), F.struct(*self.recency)
+        if not self._live():
+            return offered
+        rivals = join_lookup(self._history(), offered.select(*self.keys), self.keys, "left_semi")
+        compared = offered.join(rivals.groupBy(*self.keys).agg(F.max(recency).alias("_stored")), [*self.keys], "left")
         return compared.where(F.col("_stored").isNull() | (recency > F.col("_stored"))).select(*load.columns)
 
     def append(self, winners: DataFrame) -> None:
-        """Commit rows that are known to be one per key and no older than the stored ones."""
-        self._commit(winners, is_whole=False)
-
-    def upsert(self, load: DataFrame) -> None:
-        """Merge a load into the table."""
-        self.append(self.winners(load))
+        """Commit rows that are known to be one per key."""
+        live_commits = len(self._live()) + 1
+        self._commit(winners, live_commits)
+        if live_commits > self.max_commits:
+            self.compact()
 
     def compact(self) -> None:
         """Commit the current rows as a whole, after which readers skip all earlier commits."""
-        self._commit(self.read(), is_whole=True)
+        self._commit(self.read(), live_commits=1)
 
-    def _commit(self, rows: DataFrame, is_whole: bool) -> None:
-        live = 1 if is_whole else len(self._live()) + 1
+    def _commit(self, rows: DataFrame, live_commits: int) -> None:
         with publish(self.spark, self.path) as version:
             version.write("rows", rows.to(StructType.fromDDL(self.schema)), row_bytes=self.row_bytes)
-            version.report(live_commits=live)
+            version.report(live_commits=live_commits)
 
     def _live(self) -> list[Version]:
         versions = committed(self.spark, self.path)

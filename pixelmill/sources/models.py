@@ -12,7 +12,7 @@ from pixelmill.training.network import Layer, Network, check_size
 
 
 def load_models(model_layers: DataFrame, names: Sequence[str], input_shape: tuple[int, ...]) -> dict[str, Network]:
-    """Load the named models in double precision, for pictures of ``input_shape``.
+    """Load the named models for pictures of ``input_shape``.
 
     Their size and their fit to the pictures are checked from the layer shapes before any weight is read.
     """
@@ -24,7 +24,10 @@ def load_models(model_layers: DataFrame, names: Sequence[str], input_shape: tupl
     if missing := [name for name in names if not layers[name]]:
         raise ValueError(f"there is no saved model named {', '.join(missing)}")
     check_size([layer for own in layers.values() for layer in own])
-    networks = {name: Network(tuple(own), tuple(input_shape), np.empty(check_size(own))) for name, own in layers.items()}
+    networks = {
+        name: Network(tuple(own), tuple(input_shape), np.empty(check_size(own), np.float32))
+        for name, own in layers.items()
+    }
     for network in networks.values():
         network.summary()
 

@@ -18,9 +18,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pixelmill.sources.storage import child_names, new_folder, read_json, write_json
+from pixelmill.session import default_settings
+from pixelmill.sources.storage import child_names, new_folder, read_json, wide_row_options, write_json
 
-ROW_GROUP_BYTES = 32 * 2**20
+# With a file open per folder, a task need not sort, and spill, whole pictures by their folder first.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
+_SCHEMA_FILE = "_schema.json"
 
 logger = logging.getLogger("pixelmill")
 
@@ -30,20 +34,6 @@ def log_figures(job: str, **figures: object) -> None:
     logger.info("%s: %s", job, ", ".join(f"{name}={value}" for name, value in figures.items()))
 
 
-def wide_row_options(row_bytes: int | None) -> dict[str, int]:
-    """Parquet options that bound a row group by its decoded size.
-
-    Pictures compress so well that a group of the default size on disk would not fit a
-    reader's memory.
-    """
-    if not row_bytes:
-        return {}
-    return {
-        "parquet.block.row.count.limit": max(1, ROW_GROUP_BYTES // row_bytes),
-        "parquet.page.size.row.check.min": 1,
-    }
-
-
 @dataclass(frozen=True)
 class Version:
     """The tables and figures of one run of a job."""
@@ -58,17 +48,20 @@ class Version:
     def write(
         self, name: str, frame: DataFrame, partition_by: Sequence[str] = (), row_bytes: int | None = None
     ) -> DataFrame:
-        """Store a Parquet table with its schema and return the stored copy.
+        """Store a Parquet table with its schema, or add to one of this version, and return the stored copy.
 
         ``row_bytes`` is the rough size of a row, for tables that hold whole pictures.
         """
-        frame.write.options(**wide_row_options(row_bytes)).partitionBy(*partition_by).parquet(self.path(name))
-        write_json(self.spark, self.path(f"{name}/_schema.json"), frame.schema.jsonValue())
+        writer = frame.write.mode("append").options(**wide_row_options(row_bytes)).partitionBy(*partition_by)
+        with default_settings(frame.sparkSession, UNSORTED_WRITES):
+            writer.parquet(self.path(name))
+        if _SCHEMA_FILE not in child_names(self.spark, self.path(name)):
+            write_json(self.spark, self.path(f"{name}/{_SCHEMA_FILE}"), frame.schema.jsonValue())
         return self.spark.read.schema(frame.schema).parquet(self.path(name)).select(*frame.columns)
 
     def read(self, name: str) -> DataFrame:
         """A stored table, with the schema it was written with even if it has no rows."""
-        schema = StructType.fromJson(read_json(self.spark, self.path(f"{name}/_schema.json")))
+        schema = StructType.fromJson(read_json(self.spark, self.path(f"{name}/{_SCHEMA_FILE}")))
         return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
 
     def report(self, **figures: object) -> None:

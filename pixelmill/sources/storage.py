@@ -7,9 +7,10 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+ROW_GROUP_BYTES = 32 * 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,6 +48,42 @@ def pin(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def observed(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
+    """Have the named aggregates computed along the way when the frame is written or pinned."""
+    observation = Observation()
+    return frame.observe(observation, *[value.alias(name) for name, value in aggregates.items()]), observation
+
+
+def pin_and_measure(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """:func:`pin`, and the values of the named aggregates from the same pass."""
+    frame, observation = observed(frame, **aggregates)
+    return pin(frame), observation.get
+
+
+def wide_row_options(row_bytes: int | None) -> dict[str, int | str]:
+    """Parquet options for rows of about ``row_bytes``, which bound a row group by its decoded size.
+
+    Pictures compress so well that a group of the default size on disk would not fit a
+    reader's memory.
+    """
+    if not row_bytes:
+        return {}
+    return {
+        "compression": "zstd",
+        "parquet.block.row.count.limit": max(1, ROW_GROUP_BYTES // row_bytes),
+        "parquet.page.size.row.check.min": 1,
+    }
+
+
+@contextmanager
+def snapshot(frame: DataFrame, row_bytes: int | None = None) -> Iterator[DataFrame]:
+    """Like :func:`pin`, for wide rows: a compressed table that is read by column and lasts as long as the block."""
+    spark = frame.sparkSession
+    with scratch_folder(spark, "snapshot") as folder:
+        frame.write.options(**wide_row_options(row_bytes)).parquet(folder)
+        yield spark.read.schema(frame.schema).parquet(folder)
+
+
 def _hadoop(spark: SparkSession, path: str):
     """Hadoop's file system and path objects, which PySpark does not wrap."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
@@ -70,7 +107,19 @@ def require_apart(spark: SparkSession, sources: Iterable[str], output: str | Non
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names directly inside a small folder; none if it does not exist."""
     system, path = _hadoop(spark, folder)
-    return sorted(status.getPath().getName() for status in system.listStatus(path)) if system.exists(path) else []
+    if not system.exists(path):
+        return []
+    # Joined on the JVM's side, since fetching the names one by one costs two calls each.
+    children = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(path))
+    joined = spark._jvm.org.apache.commons.lang3.StringUtils.join(children, "\0")
+    return sorted(child.rpartition("/")[2] for child in joined.split("\0") if child)
+
+
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Make sure that a folder exists, so that reading it gives no rows rather than an error."""
+    system, path = _hadoop(spark, folder)
+    system.mkdirs(path)
+    return folder
 
 
 def write_json(spark: SparkSession, path: str, value: object) -> None:

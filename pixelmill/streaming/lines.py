@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from pixelmill.conventions import LINE_LENGTH
 from pixelmill.jobs.scoring import score_lines
 from pixelmill.operators.features import encode
-from pixelmill.operators.lines import LINE_LENGTH, example_columns, triage, with_status
-from pixelmill.sources.outputs import wide_row_options
+from pixelmill.operators.lines import parse_lines, triage
+from pixelmill.sources.storage import wide_row_options
 from pixelmill.streaming.runner import start
 from pixelmill.training.network import Network
 
@@ -24,7 +25,7 @@ PREDICTIONS = "line_id bigint, label int, probs array<double>, prediction_index
 
 def prepare_arriving_lines(lines: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Append good lines, encoded and scaled, to :func:`prepared_lines`; drop headers and quarantine the rest."""
-    prepared = encode(triage(with_status(lines), example_columns()), strict=False).to(StructType.fromDDL(EXAMPLES))
+    prepared = encode(triage(parse_lines(lines)), strict=False).to(StructType.fromDDL(EXAMPLES))
     writer = prepared.writeStream.format("parquet").partitionBy("outcome")
     writer = writer.options(path=f"{output}/examples", **wide_row_options(8 * LINE_LENGTH))
     return start(lines.sparkSession, writer, output, interval)
@@ -35,7 +36,9 @@ def prepared_lines(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(EXAMPLES).parquet(f"{output}/examples")
 
 
-def score_arriving_lines(lines: DataFrame, network: Network, output: str, interval: str | None = None) -> StreamingQuery:
+def score_arriving_lines(
+    lines: DataFrame, network: Network, output: str, interval: str | None = None
+) -> StreamingQuery:
     """Append the network's prediction for every good line to :func:`line_predictions`."""
     writer = score_lines(lines, network).writeStream.format("parquet").option("path", f"{output}/predictions")
     return start(lines.sparkSession, writer, output, interval)

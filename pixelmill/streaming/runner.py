@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from pixelmill.session import default_settings
+from pixelmill.sources.outputs import UNSORTED_WRITES
 from pixelmill.sources.tables import SCHEMAS
 
 # State that grows with the stream belongs on disk, not on the executors' heaps.
@@ -27,11 +29,5 @@ def start(spark: SparkSession, writer: DataStreamWriter, output: str, interval:
     caught up. State goes to RocksDB unless the session says otherwise.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    unset = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
-    try:
-        for name, value in unset.items():
-            spark.conf.set(name, value)
+    with default_settings(spark, _STATE_SETTINGS | UNSORTED_WRITES):
         return writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

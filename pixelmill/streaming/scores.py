@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pixelmill.operators.metrics import accuracy
-from pixelmill.operators.score_log import CELL, confusion_cells, last_epoch, usable_scores
+from pixelmill.operators.score_log import CELL, confusion_cells, last_epoch_cells, usable_scores
 from pixelmill.sources.keyed import KeyedTable
 from pixelmill.sources.outputs import committed, publish
 from pixelmill.streaming.runner import start
@@ -54,7 +54,7 @@ def follow_confusion_counts(log: DataFrame, output: str, interval: str | None =
         spark = changed.sparkSession
         merged = live_confusion(spark, output).unionByName(changed).groupBy(*CELL).agg(F.max("n").alias("n"))
         with publish(spark, f"{output}/confusion") as version:
-            version.write("cells", last_epoch(merged))
+            version.write("cells", last_epoch_cells(merged))
 
     writer = confusion_cells(log).writeStream.outputMode("update").foreachBatch(store)
     return start(log.sparkSession, writer, output, interval)

@@ -1,91 +1,16 @@
-"""Whole passes over the samples: measuring a network, and training it by full-batch gradient descent."""
-
-from collections.abc import Iterator
-from contextlib import contextmanager
-from typing import NamedTuple
+"""Training by full-batch gradient descent: one step, and one job, per epoch."""
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from pixelmill.conventions import MIN_PROBABILITY
-from pixelmill.functions.batches import joined_bytes
 from pixelmill.sources.outputs import committed, publish
 from pixelmill.sources.storage import read_json, write_json
-from pixelmill.sources.tables import small_table
-from pixelmill.training.layers import softmax
 from pixelmill.training.network import Network
-from pixelmill.training.samples import trainable_part, unpack_samples
-from pixelmill.training.summing import sum_over_tasks
-
-# Input values per step of a pass, which bounds a task's working memory.
-_CHUNK_VALUES = 2**19
-
-
-class Figures(NamedTuple):
-    """Mean cross-entropy and accuracy on the training and the held-out rows; None without such rows."""
-
-    loss: float | None
-    accuracy: float | None
-    val_loss: float | None
-    val_accuracy: float | None
-
-
-def history_table(spark: SparkSession, history: list[Figures]) -> DataFrame:
-    """One row of figures per epoch, from 1."""
-    schema = "epoch int, " + ", ".join(f"{name} double" for name in Figures._fields)
-    return small_table(spark, [(epoch, *figures) for epoch, figures in enumerate(history, 1)], schema)
-
-
-class Passes:
-    """Repeated passes over cached rows with a ``sample`` and a ``held_out`` flag."""
-
-    def __init__(self, samples: DataFrame):
-        self._samples = samples
-        self._tasks = samples.rdd.getNumPartitions()
-
-    def run(self, network: Network, with_gradient: bool = False) -> tuple[Figures, np.ndarray]:
-        """In one job: the figures of both sides and, if asked for, the training rows' mean gradient."""
-        length = 6 + (len(network.weights) if with_gradient else 0)
-
-        def compute(network: Network, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            vector = np.zeros(length)
-            for held_out, inputs, targets in _chunks(network, batches):
-                probs, labels = softmax(network.logits(inputs)), targets.argmax(axis=1)
-                losses = -np.log(np.maximum(probs[np.arange(len(labels)), labels], MIN_PROBABILITY))
-                vector[:6].reshape(2, 3)[held_out] += len(labels), losses.sum(), (probs.argmax(axis=1) == labels).sum()
-                if with_gradient and not held_out:
-                    vector[6:] += len(labels) * network.gradient(inputs, targets, None)
-            return vector
-
-        total = sum_over_tasks(self._samples, trainable_part(network), compute, length, np.float64, self._tasks)
-        means = [float(value / rows) if rows else None for rows, *sums in total[:6].reshape(2, 3) for value in sums]
-        return Figures(*means), total[6:] / max(total[0], 1)
-
-
-def _chunks(network: Network, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    for batch in batches:
-        inputs, targets = unpack_samples(joined_bytes(batch["sample"]), network)
-        flags = batch["held_out"].to_numpy(zero_copy_only=False)
-        step = max(1, _CHUNK_VALUES // inputs.shape[1])
-        for held_out in (0, 1):
-            rows = np.flatnonzero(flags == held_out)
-            for at in range(0, len(rows), step):
-                yield held_out, inputs[rows[at : at + step]], targets[rows[at : at + step]]
-
-
-@contextmanager
-def cached_passes(samples: DataFrame) -> Iterator[Passes]:
-    """Cache samples for as long as the block lasts. Partitions lost with an executor are recomputed."""
-    cached = samples.select("held_out", "sample").persist()
-    try:
-        yield Passes(cached)
-    finally:
-        cached.unpersist()
+from pixelmill.training.passes import Figures, cached_passes
 
 
 def descend(samples: DataFrame, network: Network, rate: float, epochs: int) -> tuple[Network, list[Figures]]:
-    """Take one full-batch step per epoch, and give the figures after each; none without training rows.
+    """Take one step per epoch, and give the figures after each; none without training rows.
 
     The pass that measures one epoch's weights also yields the next epoch's gradient.
     """
@@ -93,14 +18,20 @@ def descend(samples: DataFrame, network: Network, rate: float, epochs: int) -> t
     with cached_passes(samples) as passes:
         figures, gradient = passes.run(network, with_gradient=True)
         while figures.loss is not None and len(history) < epochs:
-            network = network.with_weights(network.weights - rate * gradient.astype(network.weights.dtype))
+            network = network.with_weights(network.weights - rate * gradient)
             figures, gradient = passes.run(network, with_gradient=True)
             history.append(figures)
     return network, history
 
 
-def descend_resumably(samples: DataFrame, network: Network, rate: float, epochs: int, saves: str) -> Network:
-    """Descend until ``epochs`` are done, saving after each and going on from the last whole save under ``saves``."""
+def descend_resumably(
+    samples: DataFrame, network: Network, rate: float, epochs: int, saves: str, save_every: int = 5
+) -> Network:
+    """Descend until ``epochs`` are done, going on from the last whole save under ``saves``.
+
+    Weights and epoch number are saved together, every few epochs and after the last. Epochs
+    that a stopped run did after its last save are simply done again.
+    """
     spark, done = samples.sparkSession, 0
     if versions := committed(spark, saves):
         state = read_json(spark, versions[-1].path("state.json"))
@@ -110,8 +41,9 @@ def descend_resumably(samples: DataFrame, network: Network, rate: float, epochs:
     with cached_passes(samples) as passes:
         for epoch in range(done + 1, epochs + 1):
             _, gradient = passes.run(network, with_gradient=True)
-            network = network.with_weights(network.weights - rate * gradient.astype(network.weights.dtype))
-            with publish(spark, saves) as version:
-                state = {"epoch": epoch, "rate": rate, "weights": network.weights.tolist()}
-                write_json(spark, version.path("state.json"), state)
+            network = network.with_weights(network.weights - rate * gradient)
+            if epoch % save_every == 0 or epoch == epochs:
+                with publish(spark, saves) as version:
+                    state = {"epoch": epoch, "rate": rate, "weights": network.weights.tolist()}
+                    write_json(spark, version.path("state.json"), state)
     return network

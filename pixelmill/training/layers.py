@@ -1,65 +1,109 @@
-"""The arithmetic of one layer on one mini-batch, as a worker's task runs it.
+"""The arithmetic of one layer on one mini-batch, as a task runs it.
 
-Each function returns the layer's output and a function that takes the gradient of that output
-back to the layer's input. Pictures are shaped ``batch x height x width x channels``.
+Each function returns the layer's output and a function that takes the error of that output back
+to the layer's input. Pictures are shaped ``batch x height x width x channels``. ``weights`` has
+a row per input and the bias as its last row; on the way back, ``gradient`` is filled likewise.
 """
 
 import math
 from collections.abc import Callable
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from pixelmill.conventions import NOISE_RATE
 
-Step = tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]
+Step = tuple[np.ndarray, Callable[[np.ndarray], np.ndarray | None]]
 
+# Pixels convolved at a time: enough for an efficient product, few enough to stay in the CPU's cache.
+_CHUNK_PIXELS = 2048
 
-def patches(x: np.ndarray) -> Step:
-    """Each pixel's 2x2 neighbourhood, zero past the edges, which makes convolution a matrix product."""
-    batch, height, width, channels = x.shape
-    out = np.zeros((batch, height, width, 2, 2, channels), x.dtype)
-    for down, right in np.ndindex(2, 2):
-        out[:, : height - down, : width - right, down, right] = x[:, down:, right:]
 
-    def back(gradient: np.ndarray) -> np.ndarray:
-        gradient = gradient.reshape(out.shape)
-        total = gradient[:, :, :, 0, 0].copy()
-        for down, right in ((0, 1), (1, 0), (1, 1)):
-            total[:, down:, right:] += gradient[:, : height - down, : width - right, down, right]
-        return total
+def dense(x: np.ndarray, weights: np.ndarray, gradient: np.ndarray | None, is_first: bool) -> Step:
+    """A fully connected layer."""
 
-    return out.reshape(batch, height, width, -1), back
+    def back(error: np.ndarray) -> np.ndarray | None:
+        np.matmul(x.T, error, out=gradient[:-1])
+        gradient[-1] = error.sum(axis=0)
+        return None if is_first else error @ weights[:-1].T
 
+    return x @ weights[:-1] + weights[-1], back
 
-def pool(x: np.ndarray) -> Step:
-    """Each channel's maximum over disjoint 2x2 blocks; the gradient goes to one winner per block."""
-    rows = np.maximum(x[:, 0::2], x[:, 1::2])
 
-    def back(gradient: np.ndarray) -> np.ndarray:
-        by_row, by_pixel = np.empty_like(rows), np.empty_like(x)
-        np.multiply(gradient, rows[:, :, 0::2] >= rows[:, :, 1::2], out=by_row[:, :, 0::2])
-        np.subtract(gradient, by_row[:, :, 0::2], out=by_row[:, :, 1::2])
-        np.multiply(by_row, x[:, 0::2] >= x[:, 1::2], out=by_pixel[:, 0::2])
-        np.subtract(by_row, by_pixel[:, 0::2], out=by_pixel[:, 1::2])
-        return by_pixel
+def convolve(x: np.ndarray, weights: np.ndarray, gradient: np.ndarray | None, is_first: bool, pool: int) -> Step:
+    """A size-keeping 2x2 convolution, of which only the maximum over blocks of side ``pool`` is kept."""
+    kernel, filters = weights[:-1], weights.shape[1]
+    padded = np.pad(x, ((0, 0), (0, 1), (0, 1), (0, 0)))
+    patches = _patches(padded, pool)
+    pictures = math.ceil(_CHUNK_PIXELS / math.prod(x.shape[1:3]))
+    chunks = [slice(at, at + pictures) for at in range(0, len(x), pictures)]
+    pooled, winners = np.empty((*patches.shape[2:5], filters), x.dtype), []
+    for chunk in chunks:
+        responses = (patches[:, :, chunk].reshape(-1, len(kernel)) @ kernel).reshape(-1, *pooled[chunk].shape)
+        responses.max(axis=0, out=pooled[chunk])
+        if gradient is not None:
+            winners.append(_first_only(responses == pooled[chunk]))
+    pooled += weights[-1]
 
-    return np.maximum(rows[:, :, 0::2], rows[:, :, 1::2]), back
+    def back(error: np.ndarray) -> np.ndarray | None:
+        gradient[:-1], gradient[-1] = 0, error.sum(axis=0).sum(axis=(0, 1))
+        blame = np.zeros_like(padded)
+        blamed_patches = _patches(blame, pool)
+        for chunk, won in zip(chunks, winners):
+            routed = (won * error[chunk]).reshape(-1, filters)
+            gradient[:-1] += patches[:, :, chunk].reshape(-1, len(kernel)).T @ routed
+            if not is_first:
+                targets = blamed_patches[:, :, chunk]
+                shares = (routed @ kernel.T).reshape(targets.shape)
+                for down, right in np.ndindex(2, 2):
+                    targets[..., down, right, :] += shares[..., down, right, :]
+        return None if is_first else blame[:, :-1, :-1]
+
+    return pooled, back
+
+
+def _patches(padded: np.ndarray, pool: int) -> np.ndarray:
+    """A view of each pixel's 2x2 neighbourhood, indexed first by the pixel's row and column in its block."""
+    windows = np.moveaxis(sliding_window_view(padded, (2, 2), axis=(1, 2), writeable=True), 3, -1)
+    batch, height, width, *patch = windows.shape
+    return np.moveaxis(windows.reshape(batch, height // pool, pool, width // pool, pool, *patch), (2, 4), (0, 1))
+
+
+def _first_only(flags: np.ndarray) -> np.ndarray:
+    """Keep the first true flag along the first axis, since areas of one colour tie in every block."""
+    taken = flags[0].copy()
+    for later in flags[1:]:
+        later &= ~taken
+        taken |= later
+    return flags
 
 
 def flatten(x: np.ndarray) -> Step:
     """One flat row per picture."""
-    return x.reshape(len(x), -1), lambda gradient: gradient.reshape(x.shape)
+    return x.reshape(len(x), -1), lambda error: error.reshape(x.shape)
 
 
 def relu(x: np.ndarray) -> Step:
     """Negative values become 0, in place."""
-    return np.maximum(x, 0, out=x), lambda gradient: np.multiply(gradient, x > 0, out=gradient)
+    return np.maximum(x, 0, out=x), lambda error: np.multiply(error, x > 0, out=error)
+
+
+class Noise:
+    """Multiplicative Gaussian noise of mean 1 (Srivastava et al., 2014).
+
+    Drawing anew for every value would cost more than the layers do, so the factors are read
+    from a random place in a table that is drawn once (Salimans et al., 2017).
+    """
 
+    def __init__(self, random: np.random.Generator, rate: float = NOISE_RATE):
+        self._random, self._deviation, self._table = random, math.sqrt(rate / (1 - rate)), np.empty(0)
 
-def noise(x: np.ndarray, random: np.random.Generator) -> Step:
-    """Multiplicative Gaussian noise of mean 1."""
-    factors = 1 + math.sqrt(NOISE_RATE / (1 - NOISE_RATE)) * random.standard_normal(x.shape, x.dtype)
-    return x * factors, lambda gradient: gradient * factors
+    def __call__(self, x: np.ndarray) -> Step:
+        if len(self._table) < 2 * x.size:
+            self._table = 1 + self._deviation * self._random.standard_normal(2 * x.size, x.dtype)
+        start = self._random.integers(len(self._table) - x.size)
+        factors = self._table[start : start + x.size].reshape(x.shape)
+        return x * factors, lambda error: error * factors
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:

@@ -3,12 +3,14 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import takewhile
 from typing import NamedTuple
 
 import numpy as np
 
 from pixelmill.conventions import CLASSES, SEED
-from pixelmill.training.layers import flatten, noise, patches, pool, relu, softmax
+from pixelmill.functions.pictures import halve
+from pixelmill.training.layers import Noise, convolve, dense, flatten, relu, softmax
 
 # Weights are broadcast to every executor, so their number is bounded.
 MAX_WEIGHTS = 50_000_000
@@ -52,6 +54,11 @@ def check_size(layers: Sequence[Layer]) -> int:
     return size
 
 
+def leading_pools(layers: Sequence[Layer]) -> int:
+    """How many pooling layers these layers start with."""
+    return len(list(takewhile(lambda layer: layer.kind == "pool", layers)))
+
+
 @dataclass(frozen=True, eq=False)
 class Network:
     """Layers that end in softmax, the shape of the pictures they take, and their weights."""
@@ -73,6 +80,8 @@ class Network:
             raise ValueError("a network needs softmax on its last layer, and relu only on layers with weights")
         shape, lines = self.input_shape, []
         for layer in self.layers:
+            if layer.kind == "pool" and lines and lines[-1]["kind"] not in ("conv", "pool"):
+                raise ValueError("pooling must come first or follow a convolution")
             shape = layer.output_shape(shape)
             lines.append({"kind": layer.kind, "output_shape": list(shape), "weights": layer.size})
         return lines
@@ -83,55 +92,51 @@ class Network:
 
     def split(self, vector: np.ndarray) -> list[np.ndarray]:
         """Views of a weight-shaped vector, one per layer: a row per input and the bias as the last row."""
-        parts = np.split(vector, np.cumsum([layer.size for layer in self.layers])[:-1])
-        return [part.reshape(-1, layer.shape[-1] if layer.shape else 1) for layer, part in zip(self.layers, parts)]
+        parts, start = [], 0
+        for layer in self.layers:
+            parts.append(vector[start : start + layer.size].reshape(-1, layer.shape[-1] if layer.shape else 1))
+            start += layer.size
+        return parts
 
     def logits(self, inputs: np.ndarray) -> np.ndarray:
         """Class scores before softmax, with the noise layers off."""
-        return self._forward(inputs, None, None)
-
-    def gradient(self, inputs: np.ndarray, targets: np.ndarray, random: np.random.Generator | None) -> np.ndarray:
-        """Gradient of the batch's mean cross-entropy; ``random`` feeds the noise layers."""
-        tape, gradient = [], np.empty_like(self.weights)
-        error = (softmax(self._forward(inputs, random, tape)) - targets).astype(gradient.dtype) / len(inputs)
-        pending = [pair for pair in zip(self.split(self.weights), self.split(gradient)) if pair[0].size]
-        while pending:
-            entry = tape.pop()
-            if callable(entry):
-                error = entry(error)
-                continue
-            weights, own = pending.pop()
-            error = error.reshape(-1, error.shape[-1])
-            np.matmul(entry.reshape(len(error), -1).T, error, out=own[:-1])
-            own[-1] = np.ones(len(error), error.dtype) @ error
-            if pending:
-                error = (error @ weights[:-1].T).reshape(entry.shape)
-        return gradient
-
-    def _forward(self, inputs: np.ndarray, random: np.random.Generator | None, tape: list | None) -> np.ndarray:
-        """Run the layers, noting on ``tape`` each product's input and each other step's way back."""
-
-        def noted(output: np.ndarray, entry: object) -> np.ndarray:
-            if tape is not None:
-                tape.append(entry)
+        return self._forward(inputs, None, None)[0]
+
+    def learn(self, inputs: np.ndarray, targets: np.ndarray, gradient: np.ndarray, noise: Noise | None) -> np.ndarray:
+        """Fill ``gradient`` with that of the batch's mean cross-entropy, and return the probabilities."""
+        logits, ways_back = self._forward(inputs, gradient, noise)
+        probs = softmax(logits)
+        error = (probs - targets) / len(inputs)
+        for back in reversed(ways_back):
+            if (error := back(error)) is None:
+                break
+        return probs
+
+    def _forward(self, inputs: np.ndarray, gradient: np.ndarray | None, noise: Noise | None) -> tuple[np.ndarray, list]:
+        """The last layer's output and, when learning, each step's way back. Convolutions do their own pooling."""
+        x, ways_back, is_first = inputs.astype(self.weights.dtype, copy=False).reshape(-1, *self.input_shape), [], True
+        gradients = [None] * len(self.layers) if gradient is None else self.split(gradient)
+
+        def noted(output: np.ndarray, back: object) -> np.ndarray:
+            if gradient is not None:
+                ways_back.append(back)
             return output
 
-        x = inputs.astype(self.weights.dtype, copy=False).reshape(-1, *self.input_shape)
-        for layer, weights in zip(self.layers, self.split(self.weights)):
+        for place, (layer, weights, own) in enumerate(zip(self.layers, self.split(self.weights), gradients)):
             if layer.kind == "conv":
-                x = noted(*patches(x))
-            elif layer.kind == "pool":
-                x = noted(*pool(x))
+                x = noted(*convolve(x, weights, own, is_first, 2 ** leading_pools(self.layers[place + 1 :])))
+            elif layer.kind == "dense":
+                x = noted(*dense(x, weights, own, is_first))
             elif layer.kind == "flatten":
                 x = noted(*flatten(x))
-            elif layer.kind == "noise" and random is not None:
-                x = noted(*noise(x, random))
-            if layer.shape:
-                x = noted((x.reshape(-1, x.shape[-1]) @ weights[:-1]).reshape(*x.shape[:-1], -1), x)
-                x += weights[-1]
+            elif layer.kind == "noise" and noise:
+                x = noted(*noise(x))
+            elif layer.kind == "pool" and is_first:
+                x = halve(x)
             if layer.activation == "relu":
                 x = noted(*relu(x))
-        return x
+            is_first = is_first and not layer.shape
+        return x, ways_back
 
 
 def softmax_regression(features: int, classes: int = CLASSES) -> Network:
@@ -146,18 +151,16 @@ def new_network(
     shrink: int = 0,
     filters: Sequence[int] = (),
     units: Sequence[int] = (),
-    noisy: bool = True,
     classes: int = CLASSES,
     seed: int = SEED,
 ) -> Network:
     """A single-precision network with random starting weights.
 
     The picture is pooled ``shrink`` times, passes one convolution and pooling block per entry of
-    ``filters`` and one relu layer per entry of ``units``, and ends in softmax. If ``noisy``,
-    Gaussian noise follows every block and hidden layer in training.
+    ``filters`` and one relu layer per entry of ``units``, and ends in softmax. In training,
+    Gaussian noise follows every block and hidden layer.
     """
     layers, shape = [], input_shape
-    after = [Layer("noise")] if noisy else []
 
     def add(*new: Layer) -> None:
         nonlocal shape
@@ -167,11 +170,11 @@ def new_network(
 
     add(*[Layer("pool")] * shrink)
     for count in filters:
-        add(Layer("conv", "relu", (2, 2, shape[-1], count)), Layer("pool"), *after)
+        add(Layer("conv", "relu", (2, 2, shape[-1], count)), Layer("pool"), Layer("noise"))
     if len(shape) > 1:
         add(Layer("flatten"))
     for count in units:
-        add(Layer("dense", "relu", (*shape, count)), *after)
+        add(Layer("dense", "relu", (*shape, count)), Layer("noise"))
     add(Layer("dense", "softmax", (*shape, classes)))
 
     network = Network(tuple(layers), input_shape, np.zeros(check_size(layers), np.float32))
