@@ -10,11 +10,10 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelmill.conventions import IMAGE_SIZE, LINE_SHAPE, SEED
+from pixelmill.conventions import IMAGE_SIZE, LINE_LENGTH, LINE_SHAPE, SEED, Size
 from pixelmill.functions.arrays import is_class, one_hot
 from pixelmill.functions.fields import LABEL_NAME, format_line, pixel_names
 from pixelmill.operators.images import (
-    Size,
     decode_to_array,
     decode_to_bytes,
     decode_to_unit_range,
@@ -22,7 +21,6 @@ from pixelmill.operators.images import (
     with_readability,
 )
 from pixelmill.operators.labels import labelled_files
-from pixelmill.operators.lines import LINE_LENGTH
 from pixelmill.operators.listings import PATH, current_files, with_content
 from pixelmill.operators.splits import split_exactly
 from pixelmill.sources.folders import snapshot_files, write_files
@@ -109,7 +107,8 @@ def store_jpeg_matrix(files: DataFrame, output: str | None = None) -> Version:
     """Store every whole JPEG, at its own size, as a row of ``matrix``, and list the other files as ``unreadable``."""
     spark = files.sparkSession
     with publish(spark, output) as version, scratch_folder(spark, "jpegs") as scratch:
-        matrix = version.write("matrix", decode_jpegs(files, scratch), row_bytes=12 * math.prod(IMAGE_SIZE))
+        for wave in decode_jpegs(files, scratch):
+            matrix = version.write("matrix", wave, row_bytes=12 * math.prod(IMAGE_SIZE))
         names = version.write("files", files.select("file_id", *PATH))
         unreadable = version.write("unreadable", names.join(matrix.select("file_id"), "file_id", "left_anti"))
         version.report(pictures=matrix.count(), unreadable=unreadable.count())

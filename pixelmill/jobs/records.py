@@ -3,14 +3,15 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pixelmill.conventions import CSV_SHAPE
-from pixelmill.operators.features import count_by, encode
-from pixelmill.operators.lines import example_columns, stored_rows, triage
-from pixelmill.operators.records import CSV_FEATURES, records_as_lines
+from pixelmill.operators.features import encode
+from pixelmill.operators.lines import triage
+from pixelmill.operators.records import CSV_FEATURES, parse_records
 from pixelmill.sources.outputs import Version, publish
-from pixelmill.sources.storage import require_apart
-from pixelmill.sources.text import read_csv_lines
+from pixelmill.sources.storage import observed, require_apart
+from pixelmill.sources.text import snapshot_csv_lines
 
 
 def prepare_records(lines: DataFrame, file_key: str, output: str | None = None) -> Version:
@@ -19,21 +20,22 @@ def prepare_records(lines: DataFrame, file_key: str, output: str | None = None)
     Good records land under ``outcome=stored`` in one folder per dataset, and all others under
     ``outcome=quarantined`` with their text and a reason.
     """
-    records = triage(records_as_lines(lines, file_key), example_columns())
-    prepared = encode(records, CSV_SHAPE, strict=False).drop("category", "features")
+    good, dataset = F.col("status") == "good", F.col("dataset")
+    records, counts = observed(
+        parse_records(lines, file_key),
+        train_rows=F.count_if(good & (dataset == "train")),
+        test_rows=F.count_if(good & (dataset == "test")),
+        skipped=F.count_if(~good),
+    )
+    prepared = encode(triage(records), CSV_SHAPE, strict=False).drop("category", "features")
     with publish(lines.sparkSession, output) as version:
-        table = version.write("examples", prepared, ["outcome", "dataset"], row_bytes=24 * len(CSV_FEATURES))
-        rows, reasons = count_by(stored_rows(table), "dataset"), count_by(table, "reason")
-        version.report(
-            train_rows=rows.get("train", 0),
-            test_rows=rows.get("test", 0),
-            skipped=sum(reasons.values()),
-            skipped_by_reason=reasons,
-        )
+        version.write("examples", prepared, ["outcome", "dataset"], row_bytes=24 * len(CSV_FEATURES))
+        version.report(**counts.get)
     return version
 
 
 def prepare_csv_files(spark: SparkSession, paths: Mapping[str, str], output: str | None = None) -> Version:
     """:func:`prepare_records` for a CSV file or folder per dataset."""
     require_apart(spark, paths.values(), output)
-    return prepare_records(read_csv_lines(spark, paths), "file_name", output)
+    with snapshot_csv_lines(spark, paths) as lines:
+        return prepare_records(lines, "file_name", output)

@@ -6,10 +6,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelmill.conventions import IMAGE_SIZE
+from pixelmill.conventions import IMAGE_SIZE, Size
 from pixelmill.jobs.scoring import classify_contents
 from pixelmill.operators.execution import spread
-from pixelmill.operators.images import Size, decode_to_bytes, with_readability
+from pixelmill.operators.images import decode_to_bytes, with_readability
 from pixelmill.operators.listings import PATH, RECENCY, with_content
 from pixelmill.sources.keyed import KeyedTable
 from pixelmill.sources.storage import pin

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelmill.conventions import IMAGE_SIZE
+from pixelmill.conventions import IMAGE_SIZE, Size
 from pixelmill.functions.arrays import array_sum
 from pixelmill.jobs.images import convert_to_jpegs, store_jpeg_matrix
 from pixelmill.operators.execution import spread
-from pixelmill.operators.images import Size, decode_to_array, decode_to_bytes, decode_to_modes, with_jpeg_shape
+from pixelmill.operators.images import decode_to_array, decode_to_bytes, decode_to_modes, with_jpeg_shape
 from pixelmill.operators.listings import PATH, RECENCY
 from pixelmill.plans.inputs import FILES_SQL
 from pixelmill.sources.folders import read_contents

@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelmill.conventions import CSV_SHAPE, LINE_SHAPE, TABLE_RANGE
-from pixelmill.functions.arrays import max_pool, reshape
-from pixelmill.functions.fields import field_count
-from pixelmill.operators.execution import with_evaluated
+from pixelmill.functions.tensors import pooled_levels, reshape
 from pixelmill.operators.features import in_dataset
-from pixelmill.operators.lines import good_lines, parsable_lines, with_status
-from pixelmill.operators.quantiles import quantiles_of, value_counts
-from pixelmill.operators.scalers import position_statistics
+from pixelmill.operators.lines import good_lines, parsable_lines, parse_lines
+from pixelmill.operators.quantiles import channel_histogram, quantiles_of, with_running_totals
+from pixelmill.operators.statistics import position_statistics
 from pixelmill.plans.inputs import LINES_SQL
 from pixelmill.sources.tables import read_table
 
@@ -31,7 +29,7 @@ PARSED_LINES_SQL = f"WITH {LINES_SQL} SELECT line_id, category, label, features
 
 def validate_pixel_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Per file, how many lines have each status and where the first of them stands."""
-    lines = with_status(read_table(spark, tables, "pixel_lines"))
+    lines = parse_lines(read_table(spark, tables, "pixel_lines"))
     return lines.groupBy("file_name", "status").agg(
         F.count("*").alias("n_lines"), F.min("line_no").alias("first_line_no")
     )
@@ -42,8 +40,8 @@ WITH {LINES_SQL} SELECT file_name, status, count(*) AS n_lines, min(line_no) AS
 
 
 def dataset_shape_summary(spark: SparkSession, tables: str) -> DataFrame:
-    """The row count, category count and vector lengths that size a model. No value is converted for it."""
-    lines = parsable_lines(read_table(spark, tables, "pixel_lines")).withColumn("length", field_count(F.col("line")) - 1)
+    """The row count, category count and vector lengths that size a model."""
+    lines = parsable_lines(read_table(spark, tables, "pixel_lines")).withColumn("length", F.size("features"))
     return lines.groupBy("dataset").agg(
         F.count("*").alias("examples"),
         F.count_distinct("category").alias("categories"),
@@ -69,7 +67,7 @@ def reshape_to_matrix(spark: SparkSession, tables: str, strict: bool = False) ->
         "line_id",
         F.size(features).alias("n_values"),
         F.when(is_colour, LINE_SHAPE[2]).when(is_grey, CSV_SHAPE[2]).alias("channels"),
-        F.when(is_grey, reshape(features, CSV_SHAPE)).otherwise(reshape(features, LINE_SHAPE, strict)).alias("matrix"),
+        reshape(features, [LINE_SHAPE, CSV_SHAPE], "float", strict).alias("matrix"),
     )
 
 
@@ -85,14 +83,11 @@ SELECT line_id, len(features) AS n_values, channels, matrix FROM sized LEFT JOIN
 
 def max_pool_images(spark: SparkSession, tables: str) -> DataFrame:
     """Each good line's picture after one to six 2x2 poolings, each level made from the one before."""
-    height, width, channels = LINE_SHAPE
-    pictures = good_lines(read_table(spark, tables, "pixel_lines")).select("line_id", F.col("features").alias("level_0"))
-    levels = []
-    for level in range(1, POOL_LEVELS + 1):
-        pooled = max_pool(F.col(f"level_{level - 1}"), (height, width, channels))
-        pictures, height, width = with_evaluated(pictures, f"level_{level}", pooled), height // 2, width // 2
-        levels.append(F.expr(f"struct({level} AS pool_level, {height} AS side, level_{level} AS pixels)"))
-    return pictures.select("line_id", F.inline(F.array(*levels)))
+    levels = pooled_levels(F.col("features"), LINE_SHAPE, POOL_LEVELS)
+    pooled = good_lines(read_table(spark, tables, "pixel_lines")).select("line_id", F.posexplode(levels))
+    level = F.col("pos") + 1
+    side = (LINE_SHAPE[0] / F.pow(2, level)).cast("int")
+    return pooled.select("line_id", level.alias("pool_level"), side.alias("side"), F.col("col").alias("pixels"))
 
 
 POOLED_PICTURES_SQL = f"""
@@ -121,8 +116,7 @@ def pixel_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """The spread of the good lines' values per dataset and channel, and how many exceed the scaling range."""
     groups = ["dataset", "channel"]
     examples = good_lines(read_table(spark, tables, "pixel_lines"))
-    values = examples.select("dataset", F.posexplode_outer("features").alias("pos", "value"))
-    counts = value_counts(values.withColumn("channel", F.col("pos") % LINE_SHAPE[2]), groups)
+    counts = with_running_totals(channel_histogram(examples, "dataset", LINE_SHAPE[2]), groups)
     return counts.groupBy(groups).agg(
         F.sum("n").alias("n_values"),
         F.sum(F.when(F.col("value") > TABLE_RANGE, F.col("n")).otherwise(0)).alias("above_range"),

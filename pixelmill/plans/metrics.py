@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelmill.operators.metrics import class_metrics, is_correct, overall_metrics
-from pixelmill.operators.score_log import CELL, confusion_cells, interpret, last_epoch, once_each, usable_scores
+from pixelmill.operators.score_log import (
+    CELL,
+    confusion_cells,
+    first_usable_scores,
+    interpret,
+    last_epoch_rows,
+    once_each,
+)
 from pixelmill.plans.inputs import SCORES_SQL
 from pixelmill.sources.outputs import publish
 from pixelmill.sources.tables import read_table
@@ -14,7 +21,7 @@ SKETCH_BITS = 14
 
 
 def _final_cells(spark: SparkSession, tables: str) -> DataFrame:
-    return last_epoch(confusion_cells(read_table(spark, tables, "score_log")))
+    return confusion_cells(last_epoch_rows(read_table(spark, tables, "score_log")))
 
 
 def predicted_class_index(spark: SparkSession, tables: str) -> DataFrame:
@@ -29,8 +36,7 @@ SELECT score_id, prediction_index, CASE WHEN is_valid THEN list_max(probs) END A
 
 def preview_predictions(spark: SparkSession, tables: str, rows: int = 100) -> DataFrame:
     """The true and predicted class of the first usable scores, for a check by eye."""
-    scores = usable_scores(read_table(spark, tables, "score_log"), "run_id", "label", "prediction_index")
-    return scores.orderBy("score_id").limit(rows)
+    return first_usable_scores(read_table(spark, tables, "score_log"), rows, "run_id", "label", "prediction_index")
 
 
 PREDICTION_PREVIEW_SQL = f"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelmill.functions.arrays import array_sum
+from pixelmill.functions.tensors import pixel_sum
 from pixelmill.jobs.images import export_lines, prepare_images, write_pixel_table
 from pixelmill.jobs.resumable import ResumablePreparation
 from pixelmill.jobs.text import prepare_lines, shuffle_lines
@@ -36,7 +36,7 @@ def resume_stopped_preparation(spark: SparkSession, tables: str, output: str | N
     restarted = ResumablePreparation(spark, output)
     restarted.run(lines, waves=1)
 
-    sums = restarted.examples().select("file_name", array_sum(F.col("features_normalized")).alias("pixel_sum"))
+    sums = restarted.examples().select("file_name", pixel_sum(F.col("features_normalized")).alias("pixel_sum"))
     return (
         restarted.finished()
         .unionByName(sums, allowMissingColumns=True)

@@ -109,10 +109,7 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     system, path = _hadoop(spark, folder)
     if not system.exists(path):
         return []
-    # Joined on the JVM's side, since fetching the names one by one costs two calls each.
-    children = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(path))
-    joined = spark._jvm.org.apache.commons.lang3.StringUtils.join(children, "\0")
-    return sorted(child.rpartition("/")[2] for child in joined.split("\0") if child)
+    return sorted(child.getPath().getName() for child in system.listStatus(path))
 
 
 def make_folder(spark: SparkSession, folder: str) -> str:
