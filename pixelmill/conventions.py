@@ -17,8 +17,9 @@ LINE_LENGTH = math.prod(LINE_SHAPE)
 # A thumbnail is an 8x8 grey picture, which models take flat.
 THUMBNAIL_SHAPE = (64,)
 
-# Height and width that source images are converted to.
+# Height and width that source images are converted to, and their shape as RGB.
 IMAGE_SIZE = (256, 256)
+IMAGE_SHAPE = (*IMAGE_SIZE, 3)
 
 # Pixel values that scale to 1: for tables and text, and for decoded images.
 TABLE_RANGE = 250.0

@@ -1,4 +1,4 @@
-"""Decoding one PNG held in a table cell, which Spark's file-based image source cannot do.
+"""Reading and writing one PNG held in a table cell, which Spark's file-based image source cannot do.
 
 Readable means complete, valid and non-interlaced, with 8-bit grey, RGB, palette or RGBA samples.
 """
@@ -14,6 +14,7 @@ SIGNATURE = b"\x89PNG\r\n\x1a\n"
 # Bytes per pixel for each supported colour type: grey, RGB, palette and RGBA.
 _PIXEL_BYTES = {0: 1, 2: 3, 3: 1, 6: 4}
 _PALETTE = 3
+_COLOUR_TYPES = {size: colour_type for colour_type, size in _PIXEL_BYTES.items() if colour_type != _PALETTE}
 _SUB, _UP, _AVERAGE, _PAETH = 1, 2, 3, 4
 
 
@@ -27,6 +28,19 @@ def decode_png(content: bytes | None) -> np.ndarray | None:
         return None
 
 
+def encode_png(picture: np.ndarray) -> bytes:
+    """A lightly compressed PNG of a grey, RGB or RGBA picture."""
+    height, width, channels = picture.shape
+    unfiltered_rows = np.pad(picture.reshape(height, -1), ((0, 0), (1, 0)))
+    chunks = [
+        b"IHDR" + struct.pack(">IIBBBBB", width, height, 8, _COLOUR_TYPES[channels], 0, 0, 0),
+        b"IDAT" + zlib.compress(unfiltered_rows.tobytes(), 1),
+        b"IEND",
+    ]
+    framed = [(len(chunk) - 4).to_bytes(4) + chunk + zlib.crc32(chunk).to_bytes(4) for chunk in chunks]
+    return SIGNATURE + b"".join(framed)
+
+
 def _chunks(content: bytes) -> dict[bytes, bytes]:
     """The checksummed payload of each chunk type, through the end chunk."""
     parts, at = defaultdict(list), len(SIGNATURE)

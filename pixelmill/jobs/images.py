@@ -1,19 +1,21 @@
 """Jobs that turn deliveries of image files into pixel tables, pixel lines and JPEG folders.
 
 ``deliveries`` are rows in the layout of ``image_files``, such as those that
-:func:`~pixelmill.sources.folders.snapshot_files` makes of a folder, and ``ranges`` are rows in
-the layout of ``label_ranges``.
+:func:`~pixelmill.sources.jpegs.snapshot_pictures` makes of a folder. ``ranges`` give the labels,
+as in :func:`~pixelmill.operators.labels.labelled_files`.
 """
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelmill.conventions import IMAGE_SIZE, LINE_LENGTH, LINE_SHAPE, SEED, Size
+from pixelmill.conventions import IMAGE_SHAPE, IMAGE_SIZE, LINE_LENGTH, LINE_SHAPE, SEED, Size
 from pixelmill.functions.arrays import is_class, one_hot
 from pixelmill.functions.fields import LABEL_NAME, format_line, pixel_names
 from pixelmill.operators.images import (
+    SHAPE_COLUMNS,
     decode_to_array,
     decode_to_bytes,
     decode_to_unit_range,
@@ -24,58 +26,68 @@ from pixelmill.operators.labels import labelled_files
 from pixelmill.operators.listings import PATH, current_files, with_content
 from pixelmill.operators.splits import split_exactly
 from pixelmill.sources.folders import snapshot_files, write_files
-from pixelmill.sources.jpegs import decode_jpegs
+from pixelmill.sources.jpegs import map_jpegs, snapshot_pictures
 from pixelmill.sources.outputs import Version, publish
-from pixelmill.sources.storage import pin, require_apart, scratch_folder
+from pixelmill.sources.storage import observed, pin_and_measure, require_apart, scratch_folder
 from pixelmill.sources.text import write_with_header
 
+_MATRIX_ROW = (
+    f"{SHAPE_COLUMNS}, n_values int, channel_means array<double>, corner_means array<double>, pixels array<float>"
+)
+
 
 def prepare_images(
-    deliveries: DataFrame, ranges: DataFrame, output: str | None = None, size: Size = IMAGE_SIZE, seed: int = SEED
+    deliveries: DataFrame,
+    ranges: DataFrame | None,
+    output: str | None = None,
+    size: Size = IMAGE_SIZE,
+    seed: int = SEED,
 ) -> Version:
     """Store the readable files of known class as ``examples``, in a train and a test folder.
 
     An exact split must know which files are readable. That is found first, from the compressed
     files, so that the far larger pixel rows are made once and go straight to their table.
     """
-    files = pin(with_readability(with_content(labelled_files(deliveries, ranges), deliveries)))
     readable, label = F.col("readable"), F.col("label")
+    files, counts = pin_and_measure(
+        with_readability(with_content(labelled_files(deliveries, ranges), deliveries)),
+        files=F.count("*"),
+        unreadable=F.count_if(~readable),
+        default_label=F.count_if(F.col("range_id").isNull()),
+        unknown_class=F.count_if(~is_class(label)),
+    )
     chosen = split_exactly(files.where(readable & is_class(label)).select("file_id", "label"), "file_id", seed=seed)
     examples = decode_to_unit_range(with_content(chosen, deliveries), size).withColumn("label_encoded", one_hot(label))
     with publish(deliveries.sparkSession, output) as version:
         version.write("examples", examples, ["side"], row_bytes=12 * math.prod(size))
         version.write("unreadable", files.where(~readable).select("file_id", *PATH))
-        counts = files.agg(
-            F.count("*").alias("files"),
-            F.count_if(~readable).alias("unreadable"),
-            F.count_if(F.col("range_id").isNull()).alias("default_label"),
-            F.count_if(~is_class(label)).alias("unknown_class"),
-        )
-        version.report(**counts.first().asDict())
+        version.report(**counts)
     return version
 
 
 def write_pixel_table(
-    deliveries: DataFrame, ranges: DataFrame, output: str | None = None, size: Size = IMAGE_SIZE
+    deliveries: DataFrame, ranges: DataFrame | None, output: str | None = None, size: Size = IMAGE_SIZE
 ) -> Version:
     """Store the readable files as RGBA ``pixels``, one folder per label, so that a class can be read alone."""
     files = with_content(labelled_files(deliveries, ranges).select("file_id", *PATH, "label"), deliveries)
+    pictures, counts = observed(decode_to_bytes(files, size, "rgba"), images=F.count("*"))
     with publish(deliveries.sparkSession, output) as version:
-        table = version.write("pixels", decode_to_bytes(files, size, "rgba"), ["label"], row_bytes=4 * math.prod(size))
-        version.report(images=table.count())
+        version.write("pixels", pictures, ["label"], row_bytes=4 * math.prod(size))
+        version.report(**counts.get)
     return version
 
 
-def export_lines(deliveries: DataFrame, ranges: DataFrame, output: str | None = None) -> Version:
+def export_lines(deliveries: DataFrame, ranges: DataFrame | None, output: str | None = None) -> Version:
     """Write the readable files of known class as pixel lines: headed files in ``text``, and the table ``lines``."""
     label = F.col("label")
-    files = with_content(labelled_files(deliveries, ranges).where(is_class(label)).select("file_id", label), deliveries)
-    pictures = decode_to_array(files, LINE_SHAPE[:2], "rgb")
-    lines = pictures.select("file_id", format_line(label, F.col("pixels")).alias("line"))
+    files = labelled_files(deliveries, ranges).where(is_class(label)).select("file_id", label)
+    pictures = decode_to_array(with_content(files, deliveries), LINE_SHAPE[:2], "rgb")
+    line = format_line(label, F.col("pixels"))
+    lines, counts = observed(pictures.select("file_id", line.alias("line")), lines=F.count("*"))
     with publish(deliveries.sparkSession, output) as version:
         stored = version.write("lines", lines, row_bytes=4 * LINE_LENGTH)
         write_with_header(stored, ",".join([LABEL_NAME, *pixel_names(LINE_LENGTH)]), version.path("text"))
-        version.report(lines=stored.count())
+        version.report(**counts.get)
     return version
 
 
@@ -85,36 +97,49 @@ def convert_to_jpegs(deliveries: DataFrame, target: str, output: str | None = No
     ``target`` gets nothing but pictures, and a second run replaces them. The tables ``converted``
     and ``unreadable`` are published under ``output``.
     """
-    files = write_files(recode_as_jpeg(with_content(current_files(deliveries), deliveries), size), target)
-    written = F.col("path").isNotNull()
+    jpegs = recode_as_jpeg(with_content(current_files(deliveries), deliveries), size)
+    readable = F.col("height").isNotNull()
+    jpegs, counts = observed(jpegs, converted=F.count_if(readable), unreadable=F.count_if(~readable))
+    files = write_files(jpegs, target)
     with publish(deliveries.sparkSession, output) as version:
-        version.write("converted", files.where(written))
-        version.write("unreadable", files.where(~written).select("file_id", *PATH))
-        counts = files.agg(F.count_if(written).alias("converted"), F.count_if(~written).alias("unreadable"))
-        version.report(**counts.first().asDict())
+        version.write("converted", files.where(readable))
+        version.write("unreadable", files.where(~readable).select("file_id", *PATH))
+        version.report(**counts.get)
     return version
 
 
-def convert_folders(spark: SparkSession, source: str, target: str, output: str | None = None) -> Version:
-    """:func:`convert_to_jpegs` for a tree of folders, which is left untouched."""
+def convert_folders(
+    spark: SparkSession, source: str, target: str, output: str | None = None, size: Size = IMAGE_SIZE
+) -> Version:
+    """:func:`convert_to_jpegs` for a tree of PNG and JPEG files, which is left untouched."""
     require_apart(spark, [source], target)
     require_apart(spark, [source, target], output)
-    with snapshot_files(spark, source) as deliveries:
-        return convert_to_jpegs(deliveries, target, output)
+    with snapshot_pictures(spark, source, size) as deliveries:
+        return convert_to_jpegs(deliveries, target, output, size)
 
 
 def store_jpeg_matrix(files: DataFrame, output: str | None = None) -> Version:
-    """Store every whole JPEG, at its own size, as a row of ``matrix``, and list the other files as ``unreadable``."""
+    """Store every whole JPEG, at its own size, as a row of ``matrix``, and list the other files as ``unreadable``.
+
+    A row has the flat float ``pixels``, and their means per channel over the picture and its top left quarter.
+    """
     spark = files.sparkSession
     with publish(spark, output) as version, scratch_folder(spark, "jpegs") as scratch:
-        for wave in decode_jpegs(files, scratch):
-            matrix = version.write("matrix", wave, row_bytes=12 * math.prod(IMAGE_SIZE))
+        for wave in map_jpegs(files, _matrix_row, _MATRIX_ROW, scratch):
+            matrix = version.write("matrix", wave, row_bytes=4 * math.prod(IMAGE_SHAPE))
         names = version.write("files", files.select("file_id", *PATH))
         unreadable = version.write("unreadable", names.join(matrix.select("file_id"), "file_id", "left_anti"))
         version.report(pictures=matrix.count(), unreadable=unreadable.count())
     return version
 
 
+def _matrix_row(picture: np.ndarray) -> tuple:
+    values, (height, width, _) = picture.astype(np.float32, order="C"), picture.shape
+    corner = values[: (height + 1) // 2, : (width + 1) // 2]
+    means = [part.mean(axis=0, dtype=np.float64).mean(axis=0) for part in (values, corner)]
+    return *values.shape, values.size, *means, values.ravel()
+
+
 def load_jpeg_folders(spark: SparkSession, source: str, output: str | None = None) -> Version:
     """:func:`store_jpeg_matrix` for a tree of folders."""
     require_apart(spark, [source], output)

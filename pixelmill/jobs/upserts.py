@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelmill.conventions import IMAGE_SIZE, Size
+from pixelmill.conventions import IMAGE_SIZE, TABLE_RANGE, Size
 from pixelmill.jobs.scoring import classify_contents
 from pixelmill.operators.execution import spread
 from pixelmill.operators.images import decode_to_bytes, with_readability
@@ -57,8 +57,7 @@ def converted_images(spark: SparkSession, output: str, size: Size = IMAGE_SIZE)
     return ImageTable(spark, output, convert, "rgba_sha256 string, pixels binary", 4 * math.prod(size))
 
 
-def classified_images(spark: SparkSession, output: str, network: Network) -> ImageTable:
+def classified_images(spark: SparkSession, output: str, network: Network, divisor: float = TABLE_RANGE) -> ImageTable:
     """The table of each path's ``prediction_index`` and ``confidence``."""
-    return ImageTable(
-        spark, output, lambda files: classify_contents(files, network), "prediction_index int, confidence double"
-    )
+    columns = "prediction_index int, confidence double"
+    return ImageTable(spark, output, lambda files: classify_contents(files, network, divisor), columns)

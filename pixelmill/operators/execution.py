@@ -21,7 +21,7 @@ def spread(frame: DataFrame, *key: str, splits_per_core: float = 0.5) -> DataFra
 def with_evaluated(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is computed exactly once per row, at this point of the plan.
 
-    After ``withColumn``, a filter would get its own copy of the expression, pushed below any
+    After ``withColumn`` alone, a filter would get its own copy of the expression, pushed below any
     :func:`spread`. Filters do not pass a generator.
     """
-    return frame.select("*", F.explode(F.array(value)).alias(name))
+    return frame.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

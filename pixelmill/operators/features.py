@@ -17,15 +17,13 @@ def feature_names(frame: DataFrame, exclude: Sequence[str] = NON_FEATURES) -> li
     return [name for name in frame.columns if name not in exclude]
 
 
-def vector_of(names: Sequence[str]) -> Column:
-    """The named columns as one array, nulls included."""
-    quoted = ("`" + name.replace("`", "``") + "`" for name in names)
-    return F.expr(f"array({', '.join(quoted)})")
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
-def is_complete(names: Sequence[str]) -> Column:
-    """Whether none of the named columns is null."""
-    return F.forall(vector_of(names), lambda value: value.isNotNull())
+def vector_of(names: Sequence[str]) -> Column:
+    """The named columns as one array, nulls included."""
+    return F.expr(f"array({', '.join(map(_quoted, names))})")
 
 
 def assemble(frame: DataFrame, names: Sequence[str] | None = None) -> DataFrame:

@@ -20,6 +20,11 @@ def labelled_thumbnails(spark: SparkSession, tables: str) -> DataFrame:
     return complete_thumbnails(spark, tables).where(is_class(F.col("label")))
 
 
+def images_and_ranges(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    """The deliveries of image files, and the ranges that label them."""
+    return read_table(spark, tables, "image_files"), read_table(spark, tables, "label_ranges")
+
+
 def saved_model(spark: SparkSession, tables: str, name: str, input_shape: tuple[int, ...]) -> Network:
     """A model from the table ``model_layers``."""
     return load_model(read_table(spark, tables, "model_layers"), name, input_shape)

@@ -8,17 +8,13 @@ from pixelmill.jobs.images import export_lines, prepare_images, write_pixel_tabl
 from pixelmill.jobs.resumable import ResumablePreparation
 from pixelmill.jobs.text import prepare_lines, shuffle_lines
 from pixelmill.operators.features import in_dataset
-from pixelmill.plans.inputs import LINES_SQL
+from pixelmill.plans.inputs import LINES_SQL, images_and_ranges
 from pixelmill.sources.storage import new_folder
 from pixelmill.sources.tables import read_table
 
 RGBA_CHANNELS = 4
 
 
-def _images_and_ranges(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, tables, "image_files"), read_table(spark, tables, "label_ranges")
-
-
 def prepare_text_examples(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Turn the pixel lines into stored train and test sets: indexed, one-hot encoded, scaled and shaped."""
     return prepare_lines(read_table(spark, tables, "pixel_lines"), output).read("examples").drop("features_normalized")
@@ -58,13 +54,13 @@ FROM judged GROUP BY file_name"""
 
 def prepare_image_examples(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Turn the image folders into stored train and test sets, and return each picture's side, label and checksums."""
-    examples = prepare_images(*_images_and_ranges(spark, tables), output).read("examples")
+    examples = prepare_images(*images_and_ranges(spark, tables), output).read("examples")
     return examples.select("file_id", "side", "label", "label_encoded", "pixel_sum", "weighted_sum")
 
 
 def write_pixel_table_by_label(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Store the converted images in one folder per label, and total each label."""
-    table = write_pixel_table(*_images_and_ranges(spark, tables), output).read("pixels")
+    table = write_pixel_table(*images_and_ranges(spark, tables), output).read("pixels")
     return table.groupBy("label").agg(
         F.count("*").alias("images"),
         F.count_distinct("folder").alias("folders"),
@@ -74,4 +70,4 @@ def write_pixel_table_by_label(spark: SparkSession, tables: str, output: str | N
 
 def export_images_as_lines(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write the labelled images as text files of pixel lines, and return each file's line."""
-    return export_lines(*_images_and_ranges(spark, tables), output).read("lines")
+    return export_lines(*images_and_ranges(spark, tables), output).read("lines")

@@ -1,8 +1,9 @@
-"""Checking CSV files before they are loaded: their column types and their headers."""
+"""Checking CSV files before they are loaded: their column types, their headers and their records."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pixelmill.operators.records import compare_headers, infer_column_types, training_features
+from pixelmill.operators.records import compare_headers, csv_lines, infer_column_types, parse_records, training_features
 from pixelmill.plans.inputs import RECORDS_SQL
 from pixelmill.sources.tables import read_table
 
@@ -37,3 +38,29 @@ SELECT file_id, len(names) AS n_columns, list_position(names, 'label') - 1 AS la
     len(features) - len(list_intersect(features, offered)) AS n_missing,
     len(list_distinct(offered)) - len(list_intersect(features, offered)) AS n_extra, offered = features AS same_order
 FROM offers"""
+
+
+def validate_csv_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Per file, how many records have each status and the number of the first: why records get skipped, and where."""
+    lines = csv_lines(read_table(spark, tables, "csv_files").select("file_id", "dataset", "content"))
+    statuses = parse_records(lines, "file_id").groupBy("file_id", "status")
+    return statuses.agg(F.count("*").alias("n_records"), F.min("record_no").alias("first_record_no"))
+
+
+RECORD_STATUS_COUNTS_SQL = f"""
+WITH {RECORDS_SQL},
+wanted AS (SELECT 'px' || k AS column_name FROM range(4096) AS pixels(k) UNION ALL SELECT 'label'),
+offered AS (SELECT file_id, count(*) AS n_offered FROM places JOIN wanted USING (column_name) GROUP BY file_id),
+checked AS (
+    SELECT file_id, record_no, bool_and(is_number) AS all_numbers,
+        max(try_cast(field AS INTEGER)) FILTER (column_name = 'label' AND is_integer) AS label
+    FROM named_fields JOIN wanted USING (column_name) GROUP BY ALL)
+SELECT file_id,
+    CASE WHEN n_offered IS DISTINCT FROM 4097 THEN 'missing_columns'
+         WHEN len(fields) <> len(names) THEN 'field_count'
+         WHEN label IS NULL THEN 'bad_label'
+         WHEN NOT all_numbers THEN 'bad_number'
+         WHEN label NOT BETWEEN 0 AND 8 THEN 'unknown_class' ELSE 'good' END AS status,
+    count(*) AS n_records, min(record_no) AS first_record_no
+FROM records JOIN headers USING (file_id) LEFT JOIN offered USING (file_id) LEFT JOIN checked USING (file_id, record_no)
+GROUP BY ALL"""

@@ -1,31 +1,34 @@
 """Decoding JPEG files on the JVM with Spark's image source."""
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelmill.functions.jpeg import probe_jpeg
+from pixelmill.conventions import Size
+from pixelmill.functions.jpeg import SIGNATURE, probe_jpeg
+from pixelmill.functions.pictures import resize
+from pixelmill.functions.png import encode_png
 from pixelmill.operators.cells import map_cells
 from pixelmill.operators.execution import spread
-from pixelmill.operators.images import SHAPE_COLUMNS
-from pixelmill.sources.folders import write_files
-from pixelmill.sources.storage import make_folder
+from pixelmill.sources.folders import snapshot_files, write_files
+from pixelmill.sources.storage import make_folder, scratch_folder, snapshot, wide_row_options
 
 # The image source lists its files in one process, so it is given about this many at a time.
 FILES_PER_WAVE = 500_000
 
-_MEANS = "channel_means array<double>, corner_means array<double>"
-_DECODED = f"{SHAPE_COLUMNS}, n_values int, {_MEANS}, pixels array<float>"
 
+def map_jpegs(
+    files: DataFrame, describe: Callable[[np.ndarray], tuple], schema: str, scratch: str
+) -> Iterator[DataFrame]:
+    """In one or more waves: every whole JPEG's ``file_id`` and the columns that ``describe`` makes of its picture.
 
-def decode_jpegs(files: DataFrame, scratch: str) -> Iterator[DataFrame]:
-    """In one or more waves: ``file_id``, shape and flat float ``pixels`` of every whole JPEG, with its channels' means.
-
-    ``corner_means`` cover the top left quarter. The image source would paint over the missing
-    part of a cut file and pass over names such as ``_DSC0001.JPG``. So the whole files are laid
-    out under their ids in the folder ``scratch``, which must outlive the results, and read from there.
+    The image source would paint over the missing part of a cut file and pass over names such as
+    ``_DSC0001.JPG``. So the whole files are laid out under their ids in the folder ``scratch``,
+    which must outlive the results, and read from there.
     """
     spark, waves = files.sparkSession, files.count() // FILES_PER_WAVE + 1
     contents = spread(files.select("file_id", "content"), "file_id")
@@ -34,13 +37,39 @@ def decode_jpegs(files: DataFrame, scratch: str) -> Iterator[DataFrame]:
     write_files(whole.withColumns({name: value.cast("string") for name, value in names.items()}), scratch)
     for wave in range(waves):
         images = spark.read.load(make_folder(spark, f"{scratch}/{wave}"), format="image", dropInvalid=True)
-        file_id = F.substring_index("image.origin", "/", -1).cast("bigint")
-        yield map_cells(images.select(file_id.alias("file_id"), "image"), "image", _describe, _DECODED)
+        images = images.select(F.substring_index("image.origin", "/", -1).cast("bigint").alias("file_id"), "image")
+        yield map_cells(images, "image", lambda image: describe(_picture(image)), schema)
+
+
+def _picture(image: dict) -> np.ndarray:
+    """The samples of a row of the image source, which puts blue first, with red first."""
+    shape = image["height"], image["width"], image["nChannels"]
+    return np.frombuffer(image["data"], np.uint8).reshape(shape)[..., ::-1]
+
+
+@contextmanager
+def jpegs_as_png(files: DataFrame, size: Size) -> Iterator[DataFrame]:
+    """The same files, with the ``content`` of every whole JPEG replaced by a PNG of ``size``, for the block's length.
+
+    This lets every image job take both formats. ``size`` is the one that the job resizes to anyway,
+    so it sees the same pixels, and large photographs are never stored at full size.
+    """
+    spark, schema = files.sparkSession, "png binary"
+    if files.where(F.startswith("content", F.lit(SIGNATURE))).isEmpty():
+        yield files
+        return
+    with scratch_folder(spark, "jpegs") as scratch:
+        row_bytes = 3 * math.prod(size)
+        for wave in map_jpegs(files, lambda picture: (encode_png(resize(picture, size)),), schema, f"{scratch}/files"):
+            wave.write.mode("append").options(**wide_row_options(row_bytes)).parquet(f"{scratch}/decoded")
+        decoded = spark.read.schema(f"file_id bigint, {schema}").parquet(f"{scratch}/decoded")
+        both = files.join(decoded.hint("merge"), "file_id", "left").withColumn("content", F.coalesce("png", "content"))
+        with snapshot(both.select(files.columns), row_bytes) as pictures:
+            yield pictures
 
 
-def _describe(image: dict) -> tuple:
-    blue_first = np.frombuffer(image["data"], np.uint8).reshape(image["height"], image["width"], image["nChannels"])
-    picture = blue_first[..., ::-1].astype(np.float32, order="C")
-    corner = picture[: (image["height"] + 1) // 2, : (image["width"] + 1) // 2]
-    means = [part.mean(axis=0, dtype=np.float64).mean(axis=0) for part in (picture, corner)]
-    return *picture.shape, picture.size, *means, picture.ravel()
+@contextmanager
+def snapshot_pictures(spark: SparkSession, root: str, size: Size) -> Iterator[DataFrame]:
+    """A tree of folders with PNG and JPEG files, as the deliveries of a job that works at ``size``."""
+    with snapshot_files(spark, root) as files, jpegs_as_png(files, size) as pictures:
+        yield pictures

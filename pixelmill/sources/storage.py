@@ -9,6 +9,8 @@ from contextlib import contextmanager
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from pixelmill.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 ROW_GROUP_BYTES = 32 * 2**20
 
@@ -18,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pixelmill-"))
     return spark.sparkContext.getCheckpointDir()

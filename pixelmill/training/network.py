@@ -15,8 +15,9 @@ from pixelmill.training.layers import Noise, convolve, dense, flatten, relu, sof
 # Weights are broadcast to every executor, so their number is bounded.
 MAX_WEIGHTS = 50_000_000
 
-# The rough standard deviation of scaled pixels, which the first layer's starting weights make up for.
+# The rough spreads of scaled pixels and of relu outputs, which the starting weights make up for.
 _PIXEL_SPREAD = 0.25
+_RELU_SPREAD = math.sqrt(0.5)
 
 
 class Layer(NamedTuple):
@@ -98,6 +99,11 @@ class Network:
             start += layer.size
         return parts
 
+    def step_sizes(self, rate: float, full_rate_inputs: int | None) -> list[tuple[int, float]]:
+        """Each layer's number of weights and its step size, lowered where units have more than ``full_rate_inputs``."""
+        limit = full_rate_inputs or math.inf
+        return [(layer.size, rate * min(1, limit / math.prod(layer.shape[:-1]))) for layer in self.layers]
+
     def logits(self, inputs: np.ndarray) -> np.ndarray:
         """Class scores before softmax, with the noise layers off."""
         return self._forward(inputs, None, None)[0]
@@ -151,6 +157,7 @@ def new_network(
     shrink: int = 0,
     filters: Sequence[int] = (),
     units: Sequence[int] = (),
+    copies: int = 1,
     classes: int = CLASSES,
     seed: int = SEED,
 ) -> Network:
@@ -159,6 +166,9 @@ def new_network(
     The picture is pooled ``shrink`` times, passes one convolution and pooling block per entry of
     ``filters`` and one relu layer per entry of ``units``, and ends in softmax. In training,
     Gaussian noise follows every block and hidden layer.
+
+    Filters and hidden units start in groups of about ``copies`` equal ones (Chen, Goodfellow and
+    Shlens, 2016). The next layer takes a group's mean, which damps the noise until that has driven them apart.
     """
     layers, shape = [], input_shape
 
@@ -178,9 +188,22 @@ def new_network(
     add(Layer("dense", "softmax", (*shape, classes)))
 
     network = Network(tuple(layers), input_shape, np.zeros(check_size(layers), np.float32))
-    random, input_spread = np.random.default_rng(seed), _PIXEL_SPREAD
-    for weights in (part[:-1] for part in network.split(network.weights) if part.size):
-        drawn = random.standard_normal(weights.shape) / (input_spread * math.sqrt(len(weights)))
-        # Pixels and relu outputs are never negative; weights that sum to zero ignore their common level.
-        weights[:], input_spread = drawn - drawn.mean(axis=0), 1.0
+    random, input_spread, input_copies = np.random.default_rng(seed), _PIXEL_SPREAD, 1
+    for layer, part in zip(layers, network.split(network.weights)):
+        if layer.shape:
+            own_copies = 1 if layer.activation == "softmax" else copies
+            part[:-1] = _starting_weights(random, layer.shape, input_copies, own_copies) / input_spread
+            input_spread, input_copies = _RELU_SPREAD, own_copies
     return network
+
+
+def _starting_weights(random: np.random.Generator, shape: tuple[int, ...], input_copies: int, copies: int) -> np.ndarray:
+    """A row per input, drawn so that inputs of unit spread give outputs of unit spread."""
+    *window, inputs, units = shape
+    input_group = np.arange(inputs) % math.ceil(inputs / input_copies)
+    unit_group = np.arange(units) % math.ceil(units / copies)
+    members = np.bincount(input_group)
+    drawn = random.standard_normal((math.prod(window), len(members), unit_group.max() + 1))
+    # Pixels and relu outputs are never negative; weights that sum to zero ignore their common level.
+    drawn = (drawn - drawn.mean(axis=(0, 1))) / math.sqrt(math.prod(drawn.shape[:2]))
+    return (drawn / members[:, None])[:, input_group][..., unit_group].reshape(-1, units)
