@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Rows hold whole pictures, so far fewer than the default 4,096 make a comfortable batch.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Over TCP, every Python task waits some 40 ms for an acknowledgement, and training runs thousands in a row.
+    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 

@@ -12,8 +12,8 @@ def _with_vector(examples: DataFrame) -> DataFrame:
     return examples.withColumn("features", array_to_vector("features"))
 
 
-def fit_stages(training: DataFrame, iterations: int = 20, penalty: float = 0.01) -> PipelineModel:
-    """Fit the three stages on rows with a ``category`` and ``features``.
+def fit_stages(training: DataFrame, iterations: int = 20, penalty: float = 0.01) -> PipelineModel | None:
+    """Fit the three stages on rows with a ``category`` and ``features``; None if there are no rows.
 
     The classifier learns the category number itself, so predictions and ``index_category`` are
     in one numbering, which the first stage's ``labels`` map back.
@@ -32,6 +32,8 @@ def fit_stages(training: DataFrame, iterations: int = 20, penalty: float = 0.01)
     ]
     rows = _with_vector(training.select("category", "features")).persist()
     try:
+        if not rows.count():
+            return None
         model = Pipeline(stages=stages).fit(rows)
     finally:
         rows.unpersist()
