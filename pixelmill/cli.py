@@ -229,7 +229,8 @@ def stream_predictions(spark: SparkSession, args: Namespace) -> Outcome:
 @command("--models", "--model", "--shape", "--divisor", *_STREAM)
 def stream_classes(spark: SparkSession, args: Namespace) -> Outcome:
     """Keep the class of every path's newest readable picture while image files arrive."""
-    network, files = read_model(spark, args.models, args.model, args.shape), read_stream(spark, args.inbox, "image_files")
+    network = read_model(spark, args.models, args.model, args.shape)
+    files = read_stream(spark, args.inbox, "image_files")
     return classify_arriving_images(files, network, args.output, args.interval, args.divisor)
 
 
@@ -264,7 +265,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("pixelmill").setLevel(logging.INFO)
     spark, given = build_session(), vars(args)
-    require_apart(spark, [given[name] for name in ("train", "test", "source", "inbox") if name in given], given.get("output"))
+    sources = [given[name] for name in ("train", "test", "source", "inbox") if name in given]
+    require_apart(spark, sources, given.get("output"))
     match args.run(spark, args):
         case Version() as version:
             print(json.dumps({"folder": version.folder, **version.figures}))

@@ -8,6 +8,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+from numpy.lib.stride_tricks import as_strided
 
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
@@ -15,7 +16,13 @@ SIGNATURE = b"\x89PNG\r\n\x1a\n"
 _PIXEL_BYTES = {0: 1, 2: 3, 3: 1, 6: 4}
 _PALETTE = 3
 _COLOUR_TYPES = {size: colour_type for colour_type, size in _PIXEL_BYTES.items() if colour_type != _PALETTE}
-_SUB, _UP, _AVERAGE, _PAETH = 1, 2, 3, 4
+_NONE, _SUB, _UP, _AVERAGE, _PAETH = range(5)
+
+# For each filter, the halves of the left and of the upper neighbour that make up its guess.
+_HALVES = np.array([(0, 0), (2, 0), (0, 2), (1, 1), (0, 0)], np.int16)
+
+# Rows unfiltered at a time, which bounds the working space for very tall pictures.
+_BAND_ROWS = 1024
 
 
 def decode_png(content: bytes | None) -> np.ndarray | None:
@@ -64,37 +71,41 @@ def _decode(chunks: dict[bytes, bytes]) -> np.ndarray:
     inflater = zlib.decompressobj()
     inflated = inflater.decompress(chunks[b"IDAT"], height * row_bytes + 1)
     rows = np.frombuffer(inflated, np.uint8).reshape(height, row_bytes)
-    filters, residuals = rows[:, 0], rows[:, 1:].reshape(height, width, -1)
+    filters, samples = rows[:, 0].copy(), rows[:, 1:].reshape(height, width, -1).copy()
     if not inflater.eof or filters.max() > _PAETH:
         raise ValueError("damaged picture data")
-    samples = (_by_rows if filters.max() < _AVERAGE else _by_diagonals)(filters, residuals)
+    for top in range(0, height, _BAND_ROWS):
+        band = slice(max(top - 1, 0), top + _BAND_ROWS)
+        (_by_rows if filters[band].max() < _AVERAGE else _by_diagonals)(filters[band], samples[band])
+        filters[band] = _NONE
     if colour_type == _PALETTE:
         return np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)[samples[..., 0]]
     return samples
 
 
-def _by_rows(filters: np.ndarray, residuals: np.ndarray) -> np.ndarray:
-    """Undo the filters that are running sums."""
-    samples = residuals.copy()
-    samples[filters == _SUB] = residuals[filters == _SUB].cumsum(axis=1, dtype=np.uint8)
+def _by_rows(filters: np.ndarray, samples: np.ndarray) -> None:
+    """Undo, in place, the filters that are running sums."""
+    samples[filters == _SUB] = samples[filters == _SUB].cumsum(axis=1, dtype=np.uint8)
     for above in np.flatnonzero(filters[1:] == _UP):
         samples[above + 1] += samples[above]
-    return samples
 
 
-def _by_diagonals(filters: np.ndarray, residuals: np.ndarray) -> np.ndarray:
-    """Undo any filters. A pixel needs only its left and upper neighbours, so a diagonal goes at once."""
-    height, width, channels = residuals.shape
-    padded = np.pad(residuals, ((1, 0), (1, 0), (0, 0))).astype(np.int16)
-    flat = padded.reshape(-1, channels)
-    for diagonal in range(height + width - 1):
-        top, bottom = max(0, diagonal - width + 1), min(height - 1, diagonal)
-        first, last = top * width + diagonal, bottom * width + diagonal
-        corner, up, left, here = (flat[first + at : last + at + 1 : width] for at in (0, 1, width + 1, width + 2))
-        rise, run = up - corner, left - corner
-        from_left, from_up, from_corner = abs(rise), abs(run), abs(rise + run)
-        nearest = np.where(from_up <= from_corner, up, corner)
-        nearest = np.where(from_left <= np.minimum(from_up, from_corner), left, nearest)
-        guess = filters[top : bottom + 1, None].choose((0, left, up, (left + up) >> 1, nearest))
-        here[:] = (here + guess) & 255
-    return padded[1:, 1:].astype(np.uint8)
+def _by_diagonals(filters: np.ndarray, samples: np.ndarray) -> None:
+    """Undo any filters in place. A pixel needs only its left and upper neighbours, so a diagonal goes at once."""
+    height, width, channels = samples.shape
+    diagonals = np.zeros((height + width + 1, (height + 1) * channels), np.int16)
+    own, above, (across, along) = diagonals[:, channels:], diagonals[:, :-channels], diagonals.strides
+    picture = as_strided(own[2:], samples.shape, (across + channels * along, across, along))
+    picture[:] = samples
+    of_left, of_up = _HALVES[filters].T.repeat(channels, axis=1)
+    is_paeth = (filters == _PAETH).repeat(channels)
+    any_paeth = is_paeth.any()
+    for corner, up, left, here in zip(above, above[1:], own[1:], own[2:]):
+        guess = (left * of_left + up * of_up) >> 1
+        if any_paeth:
+            # Whichever of the three neighbours is nearest to left + up - corner.
+            low, high, pivot = np.minimum(left, up), np.maximum(left, up), 3 * corner - left - up
+            np.putmask(guess, is_paeth, np.where(pivot <= low, high, np.where(high <= pivot, low, corner)))
+        here += guess
+        here &= 255
+    samples[:] = picture

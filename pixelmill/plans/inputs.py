@@ -36,7 +36,8 @@ ONE_HOT_SQL = "[(k = label)::DOUBLE FOR k IN range(9)]"
 
 THUMBNAILS_SQL = f"""
 assembled AS (SELECT example_id, dataset, label, [{", ".join(f"px{k}" for k in range(64))}] AS pixels FROM thumbnails),
-complete AS (SELECT example_id, dataset, label, pixels::DOUBLE[] AS features FROM assembled WHERE list_count(pixels) = 64),
+complete AS (
+    SELECT example_id, dataset, label, pixels::DOUBLE[] AS features FROM assembled WHERE list_count(pixels) = 64),
 labelled AS (SELECT * FROM complete WHERE label BETWEEN 0 AND 8)"""
 
 LINES_SQL = f"""
@@ -49,8 +50,8 @@ judged AS (
             WHEN fields[1] = 'label' THEN 'header'
             WHEN NOT regexp_full_match(fields[1], {INTEGER_SQL}) THEN 'bad_label'
             WHEN len(fields) = 1 OR list_contains(
-                [regexp_full_match(f, {NUMBER_SQL}) AND coalesce(isfinite(try_cast(f AS FLOAT)), false) FOR f IN fields],
-                false) THEN 'bad_number'
+                [regexp_full_match(f, {NUMBER_SQL}) AND coalesce(isfinite(try_cast(f AS FLOAT)), false)
+                 FOR f IN fields], false) THEN 'bad_number'
             WHEN len(fields) <> 12289 THEN 'wrong_length'
             WHEN label NOT BETWEEN 0 AND 8 THEN 'unknown_class'
             ELSE 'good'
@@ -79,23 +80,28 @@ current_files AS (
 listed AS (SELECT *, row_number() OVER (PARTITION BY folder ORDER BY file_name) - 1 AS pos FROM current_files),
 covered AS (
     SELECT f.file_id, f.folder, f.pos, r.range_id, r.cls
-    FROM listed f LEFT JOIN label_ranges r ON r.folder = f.folder AND r.lo <= f.pos AND f.pos < r.hi AND r.cls IS NOT NULL)"""
+    FROM listed f LEFT JOIN label_ranges r
+        ON r.folder = f.folder AND r.lo <= f.pos AND f.pos < r.hi AND r.cls IS NOT NULL)"""
 
 RECORDS_SQL = r"""
-file_lines AS (SELECT file_id, dataset, [l FOR l IN regexp_split_to_array(content, '\r?\n') IF l <> ''] AS lines FROM csv_files),
+file_lines AS (
+    SELECT file_id, dataset, [l FOR l IN regexp_split_to_array(content, '\r?\n') IF l <> ''] AS lines FROM csv_files),
 headers AS (SELECT file_id, dataset, coalesce(string_split(lines[1], ','), []) AS names FROM file_lines),
 records AS (
     SELECT file_id, generate_subscripts(lines[2:], 1) AS record_no, string_split(unnest(lines[2:]), ',') AS fields
     FROM file_lines),
 places AS (
     SELECT file_id, dataset, column_name, min(place) AS place, any_value(width) AS width
-    FROM (SELECT file_id, dataset, len(names) AS width, unnest(names) AS column_name, generate_subscripts(names, 1) AS place
-          FROM headers)
+    FROM (
+        SELECT file_id, dataset, len(names) AS width,
+            unnest(names) AS column_name, generate_subscripts(names, 1) AS place
+        FROM headers)
     GROUP BY ALL),
 named_fields AS (
     SELECT file_id, dataset, record_no, column_name, field,
         regexp_full_match(field, {integer}) AS is_integer,
         regexp_full_match(field, {number}) AND coalesce(isfinite(try_cast(field AS FLOAT)), false) AS is_number
     FROM places LEFT JOIN (
-        SELECT file_id, record_no, len(fields) AS width, unnest(fields) AS field, generate_subscripts(fields, 1) AS place
+        SELECT file_id, record_no, len(fields) AS width,
+            unnest(fields) AS field, generate_subscripts(fields, 1) AS place
         FROM records) USING (file_id, width, place))""".format(integer=INTEGER_SQL, number=NUMBER_SQL)

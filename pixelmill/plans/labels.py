@@ -34,7 +34,8 @@ def label_by_range_table(spark: SparkSession, tables: str) -> DataFrame:
 
 RANGE_LABELS_SQL = f"""
 WITH {FILES_SQL}
-SELECT file_id, pos, max(range_id) AS range_id, coalesce(arg_max(cls, range_id), 1) AS label FROM covered GROUP BY ALL"""
+SELECT file_id, pos, max(range_id) AS range_id, coalesce(arg_max(cls, range_id), 1) AS label
+FROM covered GROUP BY ALL"""
 
 
 def audit_label_ranges(spark: SparkSession, tables: str) -> DataFrame:

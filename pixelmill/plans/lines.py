@@ -36,7 +36,8 @@ def validate_pixel_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 LINE_STATUS_COUNTS_SQL = f"""
-WITH {LINES_SQL} SELECT file_name, status, count(*) AS n_lines, min(line_no) AS first_line_no FROM judged GROUP BY ALL"""
+WITH {LINES_SQL}
+SELECT file_name, status, count(*) AS n_lines, min(line_no) AS first_line_no FROM judged GROUP BY ALL"""
 
 
 def dataset_shape_summary(spark: SparkSession, tables: str) -> DataFrame:
@@ -75,7 +76,8 @@ PICTURE_MATRICES_SQL = f"""
 WITH {LINES_SQL},
 sized AS (SELECT *, CASE len(features) WHEN 12288 THEN 3 WHEN 4096 THEN 1 END AS channels FROM parsable),
 samples AS (SELECT line_id, channels, unnest(features) AS x, generate_subscripts(features, 1) - 1 AS i FROM sized),
-pixels AS (SELECT line_id, i // channels AS p, list(x ORDER BY i) AS pixel FROM samples WHERE channels > 0 GROUP BY ALL),
+pixels AS (
+    SELECT line_id, i // channels AS p, list(x ORDER BY i) AS pixel FROM samples WHERE channels > 0 GROUP BY ALL),
 picture_rows AS (SELECT line_id, p // 64 AS r, list(pixel ORDER BY p) AS picture_row FROM pixels GROUP BY ALL),
 pictures AS (SELECT line_id, list(picture_row ORDER BY r) AS matrix FROM picture_rows GROUP BY line_id)
 SELECT line_id, len(features) AS n_values, channels, matrix FROM sized LEFT JOIN pictures USING (line_id)"""
@@ -107,7 +109,9 @@ def pixel_position_statistics(spark: SparkSession, tables: str) -> DataFrame:
 
 POSITION_STATISTICS_SQL = f"""
 WITH {LINES_SQL},
-samples AS (SELECT unnest(features)::DOUBLE AS x, generate_subscripts(features, 1) - 1 AS pos FROM good WHERE dataset = 'train')
+samples AS (
+    SELECT unnest(features)::DOUBLE AS x, generate_subscripts(features, 1) - 1 AS pos
+    FROM good WHERE dataset = 'train')
 SELECT pos, count(*) AS examples, min(x) AS min_value, max(x) AS max_value, avg(x) AS mean, stddev_samp(x) AS std_dev
 FROM samples GROUP BY pos"""
 
@@ -126,7 +130,8 @@ def pixel_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 
 PIXEL_QUANTILES_SQL = f"""
 WITH {LINES_SQL},
-samples AS (SELECT dataset, unnest(features)::DOUBLE AS x, (generate_subscripts(features, 1) - 1) % 3 AS channel FROM good)
+samples AS (
+    SELECT dataset, unnest(features)::DOUBLE AS x, (generate_subscripts(features, 1) - 1) % 3 AS channel FROM good)
 SELECT dataset, channel, count(*) AS n_values, count(*) FILTER (x > 250) AS above_range,
     quantile_disc(x, [0.01, 0.25, 0.5, 0.75, 0.99]) AS quantiles
 FROM samples GROUP BY ALL"""

@@ -33,7 +33,8 @@ WITH {RECORDS_SQL},
 expected AS (
     SELECT coalesce(list(column_name ORDER BY place), []) AS features FROM places
     WHERE column_name <> 'label' AND file_id = (SELECT min(file_id) FROM places WHERE dataset = 'train')),
-offers AS (SELECT *, [n FOR n IN names IF n <> 'label'] AS offered, (SELECT features FROM expected) AS features FROM headers)
+offers AS (
+    SELECT *, [n FOR n IN names IF n <> 'label'] AS offered, (SELECT features FROM expected) AS features FROM headers)
 SELECT file_id, len(names) AS n_columns, list_position(names, 'label') - 1 AS label_position,
     len(features) - len(list_intersect(features, offered)) AS n_missing,
     len(list_distinct(offered)) - len(list_intersect(features, offered)) AS n_extra, offered = features AS same_order

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Over TCP, every Python task waits some 40 ms for an acknowledgement, and training runs thousands in a row.
     "spark.python.unix.domain.socket.enabled": "true",
+    # Recording where each column expression was written doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -14,11 +14,17 @@ from pixelmill.functions.pictures import resize
 from pixelmill.functions.png import encode_png
 from pixelmill.operators.cells import map_cells
 from pixelmill.operators.execution import spread
+from pixelmill.session import default_settings
 from pixelmill.sources.folders import snapshot_files, write_files
 from pixelmill.sources.storage import make_folder, scratch_folder, snapshot, wide_row_options
 
-# The image source lists its files in one process, so it is given about this many at a time.
+# The image source holds its list of files in one process, so it is given about this many at a time,
+# in enough folders for Spark to list them with tasks.
 FILES_PER_WAVE = 500_000
+_FILES_PER_FOLDER = 5_000
+
+# At the default cost of opening a file, a task would get only 32 pictures.
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": str(2**18)}
 
 
 def map_jpegs(
@@ -30,15 +36,19 @@ def map_jpegs(
     ``_DSC0001.JPG``. So the whole files are laid out under their ids in the folder ``scratch``,
     which must outlive the results, and read from there.
     """
-    spark, waves = files.sparkSession, files.count() // FILES_PER_WAVE + 1
-    contents = spread(files.select("file_id", "content"), "file_id")
+    spark, count, key = files.sparkSession, files.count(), F.col("file_id")
+    waves = count // FILES_PER_WAVE + 1
+    folder = F.pmod(F.xxhash64(key), F.lit(waves * (count // waves // _FILES_PER_FOLDER + 1)))
+    names = {"folder": F.format_string("%d/%d", folder % waves, folder), "file_name": key.cast("string")}
+    contents = spread(files.select(key, "content"), "file_id")
     whole = map_cells(contents, "content", lambda content: probe_jpeg(content) and (content,), "content binary")
-    names = {"folder": F.pmod(F.xxhash64("file_id"), F.lit(waves)), "file_name": F.col("file_id")}
-    write_files(whole.withColumns({name: value.cast("string") for name, value in names.items()}), scratch)
-    for wave in range(waves):
-        images = spark.read.load(make_folder(spark, f"{scratch}/{wave}"), format="image", dropInvalid=True)
-        images = images.select(F.substring_index("image.origin", "/", -1).cast("bigint").alias("file_id"), "image")
-        yield map_cells(images, "image", lambda image: describe(_picture(image)), schema)
+    write_files(whole.withColumns(names), scratch)
+    reader = spark.read.format("image").options(dropInvalid=True, recursiveFileLookup=True)
+    file_id = F.substring_index("image.origin", "/", -1).cast("bigint").alias("file_id")
+    with default_settings(spark, _SMALL_FILES):
+        for wave in range(waves):
+            images = reader.load(make_folder(spark, f"{scratch}/{wave}")).select(file_id, "image")
+            yield map_cells(images, "image", lambda image: describe(_picture(image)), schema)
 
 
 def _picture(image: dict) -> np.ndarray:

@@ -9,7 +9,11 @@ from pyspark.sql.types import StructType
 
 from pixelmill.operators.joins import join_lookup
 from pixelmill.operators.listings import newest
-from pixelmill.sources.outputs import Version, committed, publish
+from pixelmill.sources.outputs import committed, publish
+from pixelmill.sources.storage import read_json, write_json
+
+# Each version names the versions, itself included, whose rows make up the table.
+_LIVE_FILE = "live.json"
 
 
 @dataclass(frozen=True)
@@ -55,23 +59,23 @@ class KeyedTable:
 
     def append(self, winners: DataFrame) -> None:
         """Commit rows that are known to be one per key."""
-        live_commits = len(self._live()) + 1
-        self._commit(winners, live_commits)
-        if live_commits > self.max_commits:
+        live = self._live()
+        self._commit(winners, live)
+        if len(live) >= self.max_commits:
             self.compact()
 
     def compact(self) -> None:
         """Commit the current rows as a whole, after which readers skip all earlier commits."""
-        self._commit(self.read(), live_commits=1)
+        self._commit(self.read(), earlier=[])
 
-    def _commit(self, rows: DataFrame, live_commits: int) -> None:
+    def _commit(self, rows: DataFrame, earlier: list[str]) -> None:
         with publish(self.spark, self.path) as version:
             version.write("rows", rows.to(StructType.fromDDL(self.schema)), row_bytes=self.row_bytes)
-            version.report(live_commits=live_commits)
+            write_json(self.spark, version.path(_LIVE_FILE), [*earlier, version.name])
 
-    def _live(self) -> list[Version]:
-        versions = committed(self.spark, self.path)
-        return versions[-versions[-1].figures["live_commits"] :] if versions else []
+    def _live(self) -> list[str]:
+        versions = committed(self.spark, self.path, last=1)
+        return read_json(self.spark, versions[0].path(_LIVE_FILE)) if versions else []
 
     def _history(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*[version.path("rows") for version in self._live()])
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{name}/rows" for name in self._live()])

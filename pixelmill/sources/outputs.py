@@ -5,12 +5,13 @@ marker. Readers follow the markers, so a run that stops halfway never counts, a
 replaces the first in one step, and nothing that was there before is ever deleted::
 
     output/
-      _commits/v000000001-3fa94c1e
+      _commits/1.json
       v000000001-3fa94c1e/{examples/, report.json}
 """
 
 import logging
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pixelmill.session import default_settings
-from pixelmill.sources.storage import child_names, new_folder, read_json, wide_row_options, write_json
+from pixelmill.sources.storage import exists, new_folder, read_json, wide_row_options, write_json
 
 # With a file open per folder, a task need not sort, and spill, whole pictures by their folder first.
 UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
@@ -41,6 +42,11 @@ class Version:
     spark: SparkSession
     folder: str
 
+    @property
+    def name(self) -> str:
+        """The name of this version's folder under the output path."""
+        return self.folder.rpartition("/")[2]
+
     def path(self, name: str) -> str:
         """Where this version keeps ``name``."""
         return f"{self.folder}/{name}"
@@ -55,8 +61,9 @@ class Version:
         writer = frame.write.mode("append").options(**wide_row_options(row_bytes)).partitionBy(*partition_by)
         with default_settings(frame.sparkSession, UNSORTED_WRITES):
             writer.parquet(self.path(name))
-        if _SCHEMA_FILE not in child_names(self.spark, self.path(name)):
-            write_json(self.spark, self.path(f"{name}/{_SCHEMA_FILE}"), frame.schema.jsonValue())
+        schema_file = self.path(f"{name}/{_SCHEMA_FILE}")
+        if not exists(self.spark, schema_file):
+            write_json(self.spark, schema_file, frame.schema.jsonValue())
         return self.spark.read.schema(frame.schema).parquet(self.path(name)).select(*frame.columns)
 
     def read(self, name: str) -> DataFrame:
@@ -75,25 +82,44 @@ class Version:
         return read_json(self.spark, self.path("report.json"))
 
 
-def committed(spark: SparkSession, output: str) -> list[Version]:
-    """The finished versions under an output path, oldest first."""
-    return [Version(spark, f"{output}/{name}") for name in child_names(spark, f"{output}/_commits")]
+def _marker(output: str, number: int) -> str:
+    return f"{output}/_commits/{number}.json"
+
+
+def _commit_count(spark: SparkSession, output: str) -> int:
+    """Markers are numbered from 1 without gaps, so a few probes find the last, however long a stream has run."""
+
+    def is_free(number: int) -> bool:
+        return not exists(spark, _marker(output, number))
+
+    free = 1
+    while not is_free(free):
+        free *= 2
+    return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+
+
+def committed(spark: SparkSession, output: str, last: int | None = None) -> list[Version]:
+    """The finished versions under an output path, or the ``last`` so many of them, oldest first."""
+    numbers = range(_commit_count(spark, output), 0, -1)[:last]
+    return [Version(spark, f"{output}/{read_json(spark, _marker(output, number))}") for number in reversed(numbers)]
 
 
 def latest(spark: SparkSession, output: str) -> Version:
     """The newest finished version under an output path."""
-    versions = committed(spark, output)
+    versions = committed(spark, output, last=1)
     if not versions:
         raise FileNotFoundError(f"no finished run under {output}")
-    return versions[-1]
+    return versions[0]
 
 
 @contextmanager
 def publish(spark: SparkSession, output: str | None) -> Iterator[Version]:
-    """A new version that is committed if the block succeeds. Without ``output``, it goes to the shared folder."""
+    """A new version that is committed if the block succeeds. Without ``output``, it goes to the shared folder.
+
+    If another run commits to the same output meanwhile, this one fails rather than replacing it unseen.
+    """
     output = output or new_folder(spark, "output")
-    earlier = child_names(spark, f"{output}/_commits")
-    number = int(earlier[-1][1:].partition("-")[0]) + 1 if earlier else 1
-    name = f"v{number:09d}-{uuid.uuid4().hex[:8]}"
-    yield Version(spark, f"{output}/{name}")
-    write_json(spark, f"{output}/_commits/{name}", number)
+    number = _commit_count(spark, output) + 1
+    version = Version(spark, f"{output}/v{number:09d}-{uuid.uuid4().hex[:8]}")
+    yield version
+    write_json(spark, _marker(output, number), version.name)

@@ -106,12 +106,10 @@ def require_apart(spark: SparkSession, sources: Iterable[str], output: str | Non
             raise ValueError(f"the output {output} overlaps the source {source}")
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names directly inside a small folder; none if it does not exist."""
-    system, path = _hadoop(spark, folder)
-    if not system.exists(path):
-        return []
-    return sorted(child.getPath().getName() for child in system.listStatus(path))
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at this path."""
+    system, hadoop_path = _hadoop(spark, path)
+    return system.exists(hadoop_path)
 
 
 def make_folder(spark: SparkSession, folder: str) -> str:
@@ -122,13 +120,16 @@ def make_folder(spark: SparkSession, folder: str) -> str:
 
 
 def write_json(spark: SparkSession, path: str, value: object) -> None:
-    """Write a small new JSON file; an existing file is an error."""
+    """Write a small new JSON file that readers only ever see whole; an existing file is an error."""
     system, hadoop_path = _hadoop(spark, path)
-    stream = system.create(hadoop_path, False)
+    attempt = hadoop_path.suffix(f".{uuid.uuid4().hex}.attempt")
+    stream = system.create(attempt, False)
     try:
         stream.write((json.dumps(value) + "\n").encode())
     finally:
         stream.close()
+    if system.exists(hadoop_path) or not system.rename(attempt, hadoop_path):
+        raise FileExistsError(path)
 
 
 def read_json(spark: SparkSession, path: str):

@@ -43,7 +43,7 @@ def follow_hourly_accuracy(log: DataFrame, output: str, interval: str | None = N
 
 def live_confusion(spark: SparkSession, output: str) -> DataFrame:
     """The confusion cells of each run's newest epoch so far."""
-    newest = committed(spark, f"{output}/confusion")[-1:]
+    newest = committed(spark, f"{output}/confusion", last=1)
     return spark.read.schema(CELLS).parquet(*[version.path("cells") for version in newest])
 
 

@@ -33,8 +33,8 @@ def descend_resumably(
     that a stopped run did after its last save are simply done again.
     """
     spark, done = samples.sparkSession, 0
-    if versions := committed(spark, saves):
-        state = read_json(spark, versions[-1].path("state.json"))
+    if versions := committed(spark, saves, last=1):
+        state = read_json(spark, versions[0].path("state.json"))
         if state["rate"] != rate or state["epoch"] > epochs or len(state["weights"]) != len(network.weights):
             raise ValueError(f"the saves under {saves} belong to a run with other settings")
         done, network = state["epoch"], network.with_weights(np.array(state["weights"], network.weights.dtype))

@@ -165,7 +165,8 @@ def new_network(
 
     The picture is pooled ``shrink`` times, passes one convolution and pooling block per entry of
     ``filters`` and one relu layer per entry of ``units``, and ends in softmax. In training,
-    Gaussian noise follows every block and hidden layer.
+    Gaussian noise follows every block and hidden layer. The last layer starts at zero, so there
+    is no random preference among the classes to unlearn.
 
     Filters and hidden units start in groups of about ``copies`` equal ones (Chen, Goodfellow and
     Shlens, 2016). The next layer takes a group's mean, which damps the noise until that has driven them apart.
@@ -189,15 +190,16 @@ def new_network(
 
     network = Network(tuple(layers), input_shape, np.zeros(check_size(layers), np.float32))
     random, input_spread, input_copies = np.random.default_rng(seed), _PIXEL_SPREAD, 1
-    for layer, part in zip(layers, network.split(network.weights)):
+    for layer, part in zip(layers[:-1], network.split(network.weights)):
         if layer.shape:
-            own_copies = 1 if layer.activation == "softmax" else copies
-            part[:-1] = _starting_weights(random, layer.shape, input_copies, own_copies) / input_spread
-            input_spread, input_copies = _RELU_SPREAD, own_copies
+            part[:-1] = _starting_weights(random, layer.shape, input_copies, copies) / input_spread
+            input_spread, input_copies = _RELU_SPREAD, copies
     return network
 
 
-def _starting_weights(random: np.random.Generator, shape: tuple[int, ...], input_copies: int, copies: int) -> np.ndarray:
+def _starting_weights(
+    random: np.random.Generator, shape: tuple[int, ...], input_copies: int, copies: int
+) -> np.ndarray:
     """A row per input, drawn so that inputs of unit spread give outputs of unit spread."""
     *window, inputs, units = shape
     input_group = np.arange(inputs) % math.ceil(inputs / input_copies)

@@ -26,6 +26,12 @@ def test_png_decodes_under_any_mix_of_filters(picture, filters):
     np.testing.assert_array_equal(decode_png(write_png(picture, filters)), picture)
 
 
+@pytest.mark.parametrize("filters", [[4], [3], [2], [1, 4, 2]])
+def test_tall_png_with_many_ties_between_neighbours(filters):
+    picture = noise(2100, 5, 3) % 7
+    np.testing.assert_array_equal(decode_png(write_png(picture, filters)), picture)
+
+
 @repeatably
 @given(pictures)
 def test_written_png_reads_back(picture):
@@ -42,7 +48,9 @@ def test_png_that_is_cut_or_altered_anywhere_is_unreadable():
 
 # Made-up files with sound checksums around data that does not match the header.
 @pytest.mark.parametrize(
-    ("side", "data"), [(1, b"\0"), (1, b"\0\1\2"), (1, b"\5\1"), (0, b""), (2**31 - 1, b"\0\1"), (1, bytes(10**7))], ids=range(6)
+    ("side", "data"),
+    [(1, b"\0"), (1, b"\0\1\2"), (1, b"\5\1"), (0, b""), (2**31 - 1, b"\0\1"), (1, bytes(10**7))],
+    ids=["too short", "too long", "unknown filter", "no pixels", "vast header", "vast data"],
 )
 def test_png_with_inconsistent_data_is_unreadable(side, data):
     header = chunk(b"IHDR", struct.pack(">IIBBBBB", side, side, 8, 0, 0, 0, 0))

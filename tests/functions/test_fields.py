@@ -22,7 +22,9 @@ def test_random_lines_get_the_status_and_values_of_a_plain_parser(spark):
     choose = random.Random(1)
 
     def field():
-        return choose.choice(PIECES[:4]) if choose.random() < 0.6 else "".join(choose.choices(PIECES, k=choose.randint(1, 3)))
+        if choose.random() < 0.6:
+            return choose.choice(PIECES[:4])
+        return "".join(choose.choices(PIECES, k=choose.randint(1, 3)))
 
     lines = [",".join(field() for _ in range(choose.randint(1, 4))) for _ in range(20_000)]
     rows = parse_lines(frame_of(spark, lines), length=2).collect()

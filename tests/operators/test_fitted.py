@@ -65,7 +65,8 @@ def test_quantiles_are_exact_for_values_of_any_sign_and_size(spark):
 
 
 def test_overall_metrics_agree_with_spark_ml(spark):
-    cells = small_table(spark, [(0, 0, 1), (1, 1, 1), (1, 2, 1), (2, 2, 1)], "label int, prediction_index int, n bigint")
+    counts = [(0, 0, 1), (1, 1, 1), (1, 2, 1), (2, 2, 1)]
+    cells = small_table(spark, counts, "label int, prediction_index int, n bigint")
     pairs = cells.withColumn("prediction", F.col("prediction_index").cast("double"))
     f1 = MulticlassClassificationEvaluator(metricName="f1").evaluate(pairs)
     assert_rows(overall_metrics(class_metrics(cells, []), []), [(4, 0.75, 0.875, f1)])

@@ -62,7 +62,7 @@ def test_splits_store_every_row_and_favour_no_group(spark, tables, tmp_path, pla
 
 
 def test_noise_touches_only_training_rows_and_has_the_right_spread(spark, tables):
-    noisy = {row.example_id: np.array(row.noisy) for row in features.gaussian_dropout_noise(spark, tables.path).collect()}
+    noisy = {key: np.array(own) for key, _, own in features.gaussian_dropout_noise(spark, tables.path).collect()}
     rows, factors = complete_thumbnails(tables), []
     assert sorted(noisy) == [row.example_id for row in rows]
     for row in rows:

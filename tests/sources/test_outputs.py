@@ -6,7 +6,7 @@ import pytest
 
 from pixelmill.sources.keyed import KeyedTable
 from pixelmill.sources.models import load_model, model_table, read_model
-from pixelmill.sources.outputs import latest, publish
+from pixelmill.sources.outputs import committed, latest, publish
 from pixelmill.sources.storage import pin, require_apart, scratch_folder, shared_folder
 from pixelmill.sources.tables import small_table
 from pixelmill.training import network
@@ -26,6 +26,21 @@ def test_readers_see_the_last_finished_run(spark, tmp_path):
     assert_rows(latest(spark, output).read("rows"), [(0,), (1,)])
 
 
+def test_versions_are_found_however_many_there_are(spark, tmp_path):
+    versions = []
+    for _ in range(20):
+        assert committed(spark, str(tmp_path)) == versions
+        assert committed(spark, str(tmp_path), last=2) == versions[-2:]
+        with publish(spark, str(tmp_path)) as version:
+            versions.append(version)
+
+
+def test_of_two_overlapping_runs_the_second_to_finish_fails(spark, tmp_path):
+    with pytest.raises(FileExistsError), publish(spark, str(tmp_path)), publish(spark, str(tmp_path)) as quicker:
+        pass
+    assert committed(spark, str(tmp_path)) == [quicker]
+
+
 @pytest.mark.parametrize("row_bytes", [None, 1000])
 def test_keyed_table_keeps_the_newest_through_replays_and_compaction(spark, tmp_path, row_bytes):
     schema = "key string, at int, value string"
@@ -64,6 +79,7 @@ def test_output_may_not_overlap_a_source(spark, output):
 
 def test_a_model_table_reads_back_exactly(spark):
     original = network.new_network((8, 8, 3), shrink=1, filters=[4], units=[5])
+    original.weights[:] = np.arange(len(original.weights))
     loaded = load_model(model_table(spark, original, "small"), "small", (8, 8, 3))
     assert loaded.layers == original.layers
     np.testing.assert_array_equal(loaded.weights, original.weights)

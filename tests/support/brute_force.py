@@ -70,7 +70,8 @@ def labelled_files(tables: Tables) -> list[SimpleNamespace]:
     ranges = [span for span in tables.rows("label_ranges") if None not in (span.lo, span.hi, span.cls)]
     for file in files:
         pos = sum(other.folder == file.folder and other.file_name < file.file_name for other in files)
-        claims = [(span.range_id, span.cls) for span in ranges if span.folder == file.folder and span.lo <= pos < span.hi]
+        own = [span for span in ranges if span.folder == file.folder]
+        claims = [(span.range_id, span.cls) for span in own if span.lo <= pos < span.hi]
         labelled.append(SimpleNamespace(**vars(file), label=max(claims)[1] if claims else 1, is_default=not claims))
     return labelled
 

@@ -24,7 +24,8 @@ def test_gradient_matches_finite_differences(flat_areas):
 
     gradient, spare = np.empty((2, len(weights)))
     loss(weights, gradient)
-    slopes = [(loss(weights + step, spare) - loss(weights - step, spare)) / 2e-7 for step in 1e-7 * np.eye(len(weights))]
+    steps = 1e-7 * np.eye(len(weights))
+    slopes = [(loss(weights + step, spare) - loss(weights - step, spare)) / 2e-7 for step in steps]
     np.testing.assert_allclose(gradient, slopes, atol=1e-6)
 
 
