@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pixelmill.conventions import CSV_SHAPE, IMAGE_SIZE, LINE_SHAPE, SEED, TABLE_RANGE, Shape
-from pixelmill.jobs import images, records, scoring, text, training
+from pixelmill.functions.arrays import is_class
+from pixelmill.jobs import descent, images, records, scoring, text, training
 from pixelmill.jobs.resumable import ResumablePreparation
 from pixelmill.jobs.upserts import converted_images
+from pixelmill.operators.features import assemble, encode, feature_names
 from pixelmill.plans.catalogue import PLANS
 from pixelmill.session import build_session
 from pixelmill.sources.jpegs import snapshot_pictures
 from pixelmill.sources.models import read_model
-from pixelmill.sources.outputs import Version
+from pixelmill.sources.outputs import Version, latest
 from pixelmill.sources.storage import require_apart
 from pixelmill.sources.tables import SCHEMAS
 from pixelmill.sources.text import snapshot_lines
@@ -50,6 +52,8 @@ OPTIONS = {
     "--workers": dict(type=int, default=1, help="number of workers (%(default)s)"),
     "--executors": dict(type=int, default=1, help="number of executors (%(default)s)"),
     "--processes": dict(type=int, default=3, help="workers per executor (%(default)s)"),
+    "--channels": dict(type=int, default=CSV_SHAPE[2], help="channels of the 64x64 pictures (%(default)s)"),
+    "--any-names": dict(action="store_true", help="take the features from the first training header, not px0, px1..."),
     "--network": dict(choices=RECIPES, default="compact", help="the network to train (%(default)s)"),
     "--epochs": dict(type=int, help="passes over the training set"),
     "--batch-size": dict(type=int, help="rows per step"),
@@ -83,10 +87,14 @@ def _table(spark: SparkSession, path: str | None, layout: str) -> DataFrame | No
     return spark.read.schema(SCHEMAS[layout]).parquet(path) if path else None
 
 
+def _given(args: Namespace, *names: str) -> dict:
+    """Those of the named options that the subcommand has and that have a value."""
+    return {name: value for name, value in vars(args).items() if name in names and value is not None}
+
+
 def _recipe(args: Namespace, shape: Shape, workers: int) -> Recipe:
-    given = {name: vars(args).get(name) for name in ("epochs", "batch_size", "window", "rate", "asynchronous")}
-    recipe = RECIPES[args.network](shape, workers, args.seed)
-    return recipe.adjusted(**{name: value for name, value in given.items() if value is not None})
+    settings = _given(args, "epochs", "batch_size", "window", "rate", "asynchronous")
+    return RECIPES[args.network](shape, workers, args.seed).adjusted(**settings)
 
 
 @command("name", "--tables", "--save")
@@ -180,11 +188,12 @@ def train_text(spark: SparkSession, args: Namespace) -> Outcome:
     return training.train_on_text_files(spark, args.train, args.test, args.output, recipe=recipe, strict=args.strict)
 
 
-@command("--train", "--test", "--executors", "--processes", "--asynchronous", *_TRAINING)
+@command("--train", "--test", "--executors", "--processes", "--channels", "--any-names", "--asynchronous", *_TRAINING)
 def train_csv(spark: SparkSession, args: Namespace) -> Outcome:
     """Train on CSV files with one column per pixel and report the test accuracy."""
-    recipe = _recipe(args, CSV_SHAPE, args.executors * args.processes)
-    return training.train_on_csv_files(spark, args.train, args.test, args.output, recipe=recipe)
+    recipe = _recipe(args, (*CSV_SHAPE[:2], args.channels), args.executors * args.processes)
+    paths = args.train, args.test, args.output
+    return training.train_on_csv_files(spark, *paths, recipe=recipe, any_names=args.any_names)
 
 
 @command("--source", "--ranges", "--size", "--workers", *_TRAINING)
@@ -201,6 +210,15 @@ def fit_stages(spark: SparkSession, args: Namespace) -> Outcome:
         return training.fit_staged_model(lines, args.output, origins)
 
 
+@command("--source", "--output", "--epochs", "--rate")
+def fit_resumably(spark: SparkSession, args: Namespace) -> Outcome:
+    """Fit softmax regression to a Parquet table with one column per pixel, going on from an earlier run's saves."""
+    table = spark.read.parquet(args.source)
+    examples = encode(assemble(table).where(is_class(table["label"])))
+    descent.fit_resumably(examples, len(feature_names(table)), args.output, **_given(args, "rate", "epochs"))
+    return latest(spark, args.output)
+
+
 @command("--models", "--model", "--test")
 def evaluate(spark: SparkSession, args: Namespace) -> Outcome:
     """Give a saved model's accuracy on text files of pixel lines."""
@@ -264,9 +282,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("pixelmill").setLevel(logging.INFO)
-    spark, given = build_session(), vars(args)
-    sources = [given[name] for name in ("train", "test", "source", "inbox") if name in given]
-    require_apart(spark, sources, given.get("output"))
+    spark = build_session()
+    require_apart(spark, _given(args, "train", "test", "source", "inbox").values(), getattr(args, "output", None))
     match args.run(spark, args):
         case Version() as version:
             print(json.dumps({"folder": version.folder, **version.figures}))

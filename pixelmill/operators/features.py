@@ -26,6 +26,11 @@ def vector_of(names: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(map(_quoted, names))})")
 
 
+def incomplete_rows(frame: DataFrame) -> DataFrame:
+    """The rows that :func:`assemble` skips. The scan passes over row groups whose statistics show no null."""
+    return frame.where(" OR ".join(f"{_quoted(name)} IS NULL" for name in feature_names(frame)))
+
+
 def assemble(frame: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """Replace the feature columns by one ``features`` vector of doubles, skipping rows with a null among them."""
     names = feature_names(frame) if names is None else list(names)

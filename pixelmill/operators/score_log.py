@@ -1,5 +1,9 @@
 """Reading predictions out of a log of class probabilities, in which rows repeat and some are broken."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,10 +46,19 @@ def once_each(scores: DataFrame, *columns: str) -> DataFrame:
     """``score_id`` and the given columns, once per id.
 
     Rows with one id are copies, so a distinct over these few scalars does it, folding repeats
-    inside each task. A stream remembers the id alone.
+    inside each task. A stream remembers the id alone, but would send all copies of an id to one
+    task, so they are folded here first.
     """
     narrow = scores.select("score_id", *columns)
-    return narrow.dropDuplicates(["score_id"]) if narrow.isStreaming else narrow.distinct()
+    if narrow.isStreaming:
+        return narrow.mapInArrow(_fold_copies, narrow.schema).dropDuplicates(["score_id"])
+    return narrow.distinct()
+
+
+def _fold_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, firsts = np.unique(batch["score_id"].to_numpy(), return_index=True)
+        yield batch.take(firsts)
 
 
 def usable_scores(log: DataFrame, *columns: str) -> DataFrame:

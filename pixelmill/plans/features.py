@@ -10,7 +10,7 @@ from pixelmill.functions.randomness import gaussian_dropout
 from pixelmill.functions.sparse import densify, is_valid_sparse
 from pixelmill.operators.categories import fit_category_index, with_category_index
 from pixelmill.operators.execution import spread
-from pixelmill.operators.features import assemble, in_dataset
+from pixelmill.operators.features import assemble, in_dataset, incomplete_rows
 from pixelmill.operators.scalers import Scaler
 from pixelmill.plans.inputs import ONE_HOT_SQL, THUMBNAILS_SQL, complete_thumbnails
 from pixelmill.sources.outputs import log_figures, publish
@@ -20,9 +20,8 @@ from pixelmill.sources.tables import read_table
 def assemble_features(spark: SparkSession, tables: str) -> DataFrame:
     """Gather each thumbnail's pixel columns into one vector, and log how many rows a null pixel rules out."""
     thumbnails = read_table(spark, tables, "thumbnails")
-    examples = assemble(thumbnails)
-    log_figures("assemble_features", skipped=thumbnails.count() - examples.count())
-    return examples
+    log_figures("assemble_features", skipped=incomplete_rows(thumbnails).count())
+    return assemble(thumbnails)
 
 
 ASSEMBLED_FEATURES_SQL = f"WITH {THUMBNAILS_SQL} SELECT * FROM complete"

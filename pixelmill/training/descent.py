@@ -8,6 +8,8 @@ from pixelmill.sources.storage import read_json, write_json
 from pixelmill.training.network import Network
 from pixelmill.training.passes import Figures, cached_passes
 
+EPOCHS_BETWEEN_SAVES = 5
+
 
 def descend(samples: DataFrame, network: Network, rate: float, epochs: int) -> tuple[Network, list[Figures]]:
     """Take one step per epoch, and give the figures after each; none without training rows.
@@ -25,12 +27,12 @@ def descend(samples: DataFrame, network: Network, rate: float, epochs: int) -> t
 
 
 def descend_resumably(
-    samples: DataFrame, network: Network, rate: float, epochs: int, saves: str, save_every: int = 5
-) -> Network:
-    """Descend until ``epochs`` are done, going on from the last whole save under ``saves``.
+    samples: DataFrame, network: Network, rate: float, epochs: int, saves: str, stop_after: int | None = None
+) -> tuple[Network, int]:
+    """Go on from the last whole save under ``saves`` until ``epochs`` are done, or for ``stop_after`` epochs.
 
-    Weights and epoch number are saved together, every few epochs and after the last. Epochs
-    that a stopped run did after its last save are simply done again.
+    Weights and epoch number are saved together, every few epochs and at the end of a run, and
+    both are returned. Epochs that a crashed run did after its last save are simply done again.
     """
     spark, done = samples.sparkSession, 0
     if versions := committed(spark, saves, last=1):
@@ -38,12 +40,13 @@ def descend_resumably(
         if state["rate"] != rate or state["epoch"] > epochs or len(state["weights"]) != len(network.weights):
             raise ValueError(f"the saves under {saves} belong to a run with other settings")
         done, network = state["epoch"], network.with_weights(np.array(state["weights"], network.weights.dtype))
+    last = epochs if stop_after is None else min(epochs, done + stop_after)
     with cached_passes(samples) as passes:
-        for epoch in range(done + 1, epochs + 1):
+        for epoch in range(done + 1, last + 1):
             _, gradient = passes.run(network, with_gradient=True)
             network = network.with_weights(network.weights - rate * gradient)
-            if epoch % save_every == 0 or epoch == epochs:
+            if epoch % EPOCHS_BETWEEN_SAVES == 0 or epoch == last:
                 with publish(spark, saves) as version:
                     state = {"epoch": epoch, "rate": rate, "weights": network.weights.tolist()}
                     write_json(spark, version.path("state.json"), state)
-    return network
+    return network, last

@@ -1,5 +1,6 @@
 """Category indexing, standardising and a classifier, fitted and saved as one Spark ML model."""
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, StringIndexer
@@ -7,6 +8,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Enough rows for an efficient product. Much larger blocks fill the heap faster than Spark measures it.
+_BLOCK_MB = 1.8
+
 
 def _with_vector(examples: DataFrame) -> DataFrame:
     return examples.withColumn("features", array_to_vector("features"))
@@ -27,10 +31,11 @@ def fit_stages(training: DataFrame, iterations: int = 20, penalty: float = 0.01)
             family="multinomial",
             maxIter=iterations,
             regParam=penalty,
-            maxBlockSizeInMB=8.0,
+            maxBlockSizeInMB=_BLOCK_MB,
         ),
     ]
-    rows = _with_vector(training.select("category", "features")).persist()
+    # On disk, because the classifier keeps a copy of its own in memory.
+    rows = _with_vector(training.select("category", "features")).persist(StorageLevel.DISK_ONLY)
     try:
         if not rows.count():
             return None

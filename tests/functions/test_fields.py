@@ -11,7 +11,8 @@ from tests.support.tables import assert_rows
 
 # Made-up fields, sound and corrupted, on which number parsers tend to disagree.
 PIECES = ["0", "1", "7", "25", "00", "2147483648", "9" * 39, "3.4028235e38", "3.4028236e38", "1e-50", "16777217"]
-PIECES += ["", " ", "+", "-", ".", "e", "E2", "f", "d", "_", '"', "]", "\t", " ", "NaN", "Infinity", "label"]
+PIECES += ["", " ", "+", "-", ".", "e", "E2", "f", "d", "_", '"', "]", "\t", "\xa0", "NaN", "Infinity", "label"]
+PIECES += ["\r", "\n", "\0", "\f", "\ufeff", "null", "true", '""', "'1'", "[", "{}", "/**/", "#"]
 
 
 def frame_of(spark, lines):
@@ -26,7 +27,7 @@ def test_random_lines_get_the_status_and_values_of_a_plain_parser(spark):
             return choose.choice(PIECES[:4])
         return "".join(choose.choices(PIECES, k=choose.randint(1, 3)))
 
-    lines = [",".join(field() for _ in range(choose.randint(1, 4))) for _ in range(20_000)]
+    lines = [",".join(field() for _ in range(choose.randint(1, 4))) for _ in range(40_000)]
     rows = parse_lines(frame_of(spark, lines), length=2).collect()
     assert len(rows) == len(lines) and len({row.status for row in rows}) == 7
     for row in rows:

@@ -63,6 +63,21 @@ def test_csv_files_are_prepared_and_trained_on(run, tmp_path):
     assert (report["train_rows"], report["updates"], report["test_accuracy"]) == (30, 4 * 3, 1)
 
 
+def test_csv_features_may_have_any_names_but_must_fit_the_shape(run, tmp_path):
+    names = header(12288).replace("px", "pixel ")
+    write_tree(tmp_path, {name: "\n".join([names, *toy_lines(range(6))]) for name in ("train", "test")})
+    paths = {name: tmp_path / name for name in ("train", "test", "output")}
+    report = run("train-csv", "--any-names", **paths, channels=3, epochs=1)
+    assert (report["train_rows"], report["test_rows"]) == (6, 6)
+    with pytest.raises(ValueError, match="12288 features of the training header do not fit"):
+        run("train-csv", "--any-names", **paths)
+
+
+def test_descent_goes_on_from_an_earlier_run(run, odd, tmp_path):
+    for epochs in (1, 2):
+        assert run("fit-resumably", source=odd.file("thumbnails"), output=tmp_path, epochs=epochs)["epochs"] == epochs
+
+
 def test_a_model_trained_on_png_and_jpeg_folders_classifies_them(spark, run, folders, tmp_path):
     report = run("train-images", "--size", "64", "64", **folders, **BRIEFLY, output=tmp_path / "trained")
     assert (report["files"], report["unreadable"], report["test_rows"], report["test_accuracy"]) == (31, 1, 6, 1)
