@@ -7,6 +7,7 @@ import pytest
 
 from pixelmill.cli import COMMANDS, main
 from pixelmill.sources.tables import SCHEMAS, small_table
+from tests.support.brute_force import good_lines
 from tests.support.toy_pictures import TOY_CLASSES, header, toy_image_files, toy_lines, write_tree
 
 BRIEFLY = {"epochs": 3, "batch-size": 4, "rate": 0.003}
@@ -118,4 +119,4 @@ def test_a_stream_stops_when_it_has_caught_up(spark, run, odd, tmp_path):
     shutil.copy(odd.file("pixel_lines"), tmp_path / "inbox")
     model = {"models": odd.file("model_layers"), "model": "colour_linear"}
     run("stream-predictions", **model, inbox=tmp_path / "inbox", output=tmp_path / "out")
-    assert spark.read.parquet(str(tmp_path / "out" / "predictions")).count() == 14
+    assert spark.read.parquet(str(tmp_path / "out" / "predictions")).count() == len(good_lines(odd))
