@@ -72,6 +72,7 @@ def wide_row_options(row_bytes: int | None) -> dict[str, int | str]:
         return {}
     return {
         "compression": "zstd",
+        "parquet.block.size": ROW_GROUP_BYTES,
         "parquet.block.row.count.limit": max(1, ROW_GROUP_BYTES // row_bytes),
         "parquet.page.size.row.check.min": 1,
     }
