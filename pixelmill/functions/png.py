@@ -24,17 +24,28 @@ _HALVES = np.array([(0, 0), (2, 0), (0, 2), (1, 1), (0, 0)], np.int16)
 # Rows unfiltered at a time, which bounds the working space for very tall pictures.
 _BAND_ROWS = 1024
 
+_DAMAGE = (ValueError, LookupError, OverflowError, struct.error, zlib.error)
+
 
 def decode_png(content: bytes | None) -> np.ndarray | None:
     """The ``height x width x channels`` samples of a readable PNG, or None for anything else."""
-    if not content or not content.startswith(SIGNATURE):
-        return None
     try:
-        return _decode(_chunks(content))
-    except (ValueError, LookupError, OverflowError, struct.error, zlib.error):
+        return _decode(*_filtered_rows(content))
+    except _DAMAGE:
         return None
 
 
+def is_readable_png(content: bytes | None) -> bool:
+    """Whether :func:`decode_png` would succeed. Only a palette can still go wrong once the rows are at hand."""
+    try:
+        filters, samples, palette = _filtered_rows(content)
+        if palette is not None:
+            _decode(filters, samples, palette)
+    except _DAMAGE:
+        return False
+    return True
+
+
 def encode_png(picture: np.ndarray) -> bytes:
     """A lightly compressed PNG of a grey, RGB or RGBA picture."""
     height, width, channels = picture.shape
@@ -63,7 +74,11 @@ def _chunks(content: bytes) -> dict[bytes, bytes]:
     return {kind: b"".join(payloads) for kind, payloads in parts.items()}
 
 
-def _decode(chunks: dict[bytes, bytes]) -> np.ndarray:
+def _filtered_rows(content: bytes | None) -> tuple[np.ndarray, np.ndarray, bytes | None]:
+    """Each row's filter, the samples as those filters left them, and the palette if they index one."""
+    if not content or not content.startswith(SIGNATURE):
+        raise ValueError("not a PNG")
+    chunks = _chunks(content)
     width, height, depth, colour_type, *methods = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
     if depth != 8 or any(methods) or not width or not height:
         raise ValueError("unsupported layout")
@@ -74,13 +89,15 @@ def _decode(chunks: dict[bytes, bytes]) -> np.ndarray:
     filters, samples = rows[:, 0].copy(), rows[:, 1:].reshape(height, width, -1).copy()
     if not inflater.eof or filters.max() > _PAETH:
         raise ValueError("damaged picture data")
-    for top in range(0, height, _BAND_ROWS):
+    return filters, samples, chunks[b"PLTE"] if colour_type == _PALETTE else None
+
+
+def _decode(filters: np.ndarray, samples: np.ndarray, palette: bytes | None) -> np.ndarray:
+    for top in range(0, len(samples), _BAND_ROWS):
         band = slice(max(top - 1, 0), top + _BAND_ROWS)
         (_by_rows if filters[band].max() < _AVERAGE else _by_diagonals)(filters[band], samples[band])
         filters[band] = _NONE
-    if colour_type == _PALETTE:
-        return np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)[samples[..., 0]]
-    return samples
+    return samples if palette is None else np.frombuffer(palette, np.uint8).reshape(-1, 3)[samples[..., 0]]
 
 
 def _by_rows(filters: np.ndarray, samples: np.ndarray) -> None:

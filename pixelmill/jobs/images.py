@@ -28,7 +28,7 @@ from pixelmill.operators.splits import split_exactly
 from pixelmill.sources.folders import snapshot_files, write_files
 from pixelmill.sources.jpegs import map_jpegs, snapshot_pictures
 from pixelmill.sources.outputs import Version, publish
-from pixelmill.sources.storage import observed, pin_and_measure, require_apart, scratch_folder
+from pixelmill.sources.storage import observed, pin_and_measure, require_apart
 from pixelmill.sources.text import write_with_header
 
 _MATRIX_ROW = (
@@ -123,9 +123,8 @@ def store_jpeg_matrix(files: DataFrame, output: str | None = None) -> Version:
 
     A row has the flat float ``pixels``, and their means per channel over the picture and its top left quarter.
     """
-    spark = files.sparkSession
-    with publish(spark, output) as version, scratch_folder(spark, "jpegs") as scratch:
-        for wave in map_jpegs(files, _matrix_row, _MATRIX_ROW, scratch):
+    with publish(files.sparkSession, output) as version:
+        for wave in map_jpegs(files, _matrix_row, _MATRIX_ROW):
             matrix = version.write("matrix", wave, row_bytes=4 * math.prod(IMAGE_SHAPE))
         names = version.write("files", files.select("file_id", *PATH))
         unreadable = version.write("unreadable", names.join(matrix.select("file_id"), "file_id", "left_anti"))

@@ -12,7 +12,7 @@ from pixelmill.operators.execution import spread
 from pixelmill.operators.images import decode_to_bytes, with_readability
 from pixelmill.operators.listings import PATH, RECENCY, with_content
 from pixelmill.sources.keyed import KeyedTable
-from pixelmill.sources.storage import pin
+from pixelmill.sources.storage import pin_and_measure
 from pixelmill.training.network import Network
 
 _DELIVERY = "folder string, file_name string, file_id bigint, modified_at timestamp_ntz"
@@ -42,10 +42,16 @@ class ImageTable:
         The winners are chosen from names and times alone, and only they are converted, so no
         pixels are shuffled.
         """
-        judged = pin(with_readability(spread(load.select(*PATH, *RECENCY, "content"), "file_id")))
-        winners = self.rows.winners(judged.where("readable").drop("readable"))
-        self.rows.append(self._convert(with_content(winners, load)))
-        self.quarantine.append(judged.where(~F.col("readable")))
+        judged, counts = pin_and_measure(
+            with_readability(spread(load.select(*PATH, *RECENCY, "content"), "file_id")),
+            readable=F.count_if("readable"),
+            unreadable=F.count_if(~F.col("readable")),
+        )
+        if counts["readable"]:
+            winners = self.rows.winners(judged.where("readable").drop("readable"))
+            self.rows.append(self._convert(with_content(winners, load)))
+        if counts["unreadable"]:
+            self.quarantine.append(judged.where(~F.col("readable")))
 
 
 def converted_images(spark: SparkSession, output: str, size: Size = IMAGE_SIZE) -> ImageTable:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pixelmill.conventions import IMAGE_RANGE, Size
 from pixelmill.functions.jpeg import encode_jpeg, probe_jpeg
 from pixelmill.functions.pictures import MODES, resize, to_mode
-from pixelmill.functions.png import decode_png
+from pixelmill.functions.png import decode_png, is_readable_png
 from pixelmill.operators.cells import map_cells
 
 SHAPE_COLUMNS = "height int, width int, channels int"
@@ -46,7 +46,7 @@ def map_pictures(
 
 def with_readability(files: DataFrame) -> DataFrame:
     """Replace ``content`` by ``readable``: whether it is a PNG that decodes."""
-    return map_cells(files, "content", lambda content: (decode_png(content) is not None,), "readable boolean")
+    return map_cells(files, "content", lambda content: (is_readable_png(content),), "readable boolean")
 
 
 def decode_to_bytes(
@@ -106,6 +106,11 @@ def recode_as_jpeg(files: DataFrame, size: Size) -> DataFrame:
     return map_pictures(files, describe, schema, size, "rgb", keep_unreadable=True)
 
 
+def whole_jpegs(files: DataFrame) -> DataFrame:
+    """The files whose ``content`` is a JPEG that is whole through its end marker."""
+    return map_cells(files, "content", lambda content: (content,) if probe_jpeg(content) else None, "content binary")
+
+
 def with_jpeg_shape(files: DataFrame) -> DataFrame:
     """Replace ``content`` by the shape of a whole JPEG, without decoding it; nulls for anything else."""
     return map_cells(files, "content", probe_jpeg, SHAPE_COLUMNS, keep_failed=True)

@@ -8,12 +8,14 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelmill.conventions import Size
-from pixelmill.functions.jpeg import SIGNATURE, probe_jpeg
+from pixelmill.conventions import SEED, Size
+from pixelmill.functions.jpeg import SIGNATURE
 from pixelmill.functions.pictures import resize
 from pixelmill.functions.png import encode_png
+from pixelmill.functions.randomness import draw
 from pixelmill.operators.cells import map_cells
 from pixelmill.operators.execution import spread
+from pixelmill.operators.images import whole_jpegs
 from pixelmill.session import default_settings
 from pixelmill.sources.folders import snapshot_files, write_files
 from pixelmill.sources.storage import make_folder, scratch_folder, snapshot, wide_row_options
@@ -27,30 +29,38 @@ _FILES_PER_FOLDER = 5_000
 _SMALL_FILES = {"spark.sql.files.openCostInBytes": str(2**18)}
 
 
-def map_jpegs(
-    files: DataFrame, describe: Callable[[np.ndarray], tuple], schema: str, scratch: str
-) -> Iterator[DataFrame]:
+def map_jpegs(files: DataFrame, describe: Callable[[np.ndarray], tuple], schema: str) -> Iterator[DataFrame]:
     """In one or more waves: every whole JPEG's ``file_id`` and the columns that ``describe`` makes of its picture.
 
     The image source would paint over the missing part of a cut file and pass over names such as
-    ``_DSC0001.JPG``. So the whole files are laid out under their ids in the folder ``scratch``,
-    which must outlive the results, and read from there.
+    ``_DSC0001.JPG``. So the whole files are laid out under their ids in a scratch folder, and read
+    from there. A wave must be stored before the next is asked for, which removes its files.
     """
     spark, count, key = files.sparkSession, files.count(), F.col("file_id")
-    waves = count // FILES_PER_WAVE + 1
-    folder = F.pmod(F.xxhash64(key), F.lit(waves * (count // waves // _FILES_PER_FOLDER + 1)))
-    names = {"folder": F.format_string("%d/%d", folder % waves, folder), "file_name": key.cast("string")}
-    contents = spread(files.select(key, "content"), "file_id")
-    whole = map_cells(contents, "content", lambda content: probe_jpeg(content) and (content,), "content binary")
-    write_files(whole.withColumns(names), scratch)
+    folders = min(count, FILES_PER_WAVE) // _FILES_PER_FOLDER + 1
+    names = {"folder": (draw(SEED, "folder", key) % folders).cast("string"), "file_name": key.cast("string")}
     reader = spark.read.format("image").options(dropInvalid=True, recursiveFileLookup=True)
     file_id = F.substring_index("image.origin", "/", -1).cast("bigint").alias("file_id")
-    with default_settings(spark, _SMALL_FILES):
-        for wave in range(waves):
-            images = reader.load(make_folder(spark, f"{scratch}/{wave}")).select(file_id, "image")
+    for wave in _in_waves(files.select(key, "content"), count // FILES_PER_WAVE + 1):
+        with scratch_folder(spark, "jpegs") as scratch, default_settings(spark, _SMALL_FILES):
+            write_files(whole_jpegs(spread(wave, "file_id")).withColumns(names), scratch)
+            images = reader.load(make_folder(spark, scratch)).select(file_id, "image")
             yield map_cells(images, "image", lambda image: describe(_picture(image)), schema)
 
 
+def _in_waves(files: DataFrame, waves: int) -> Iterator[DataFrame]:
+    """About equal parts of the files. Several are sorted out in one pass, rather than one scan each."""
+    spark = files.sparkSession
+    if waves == 1:
+        yield files
+        return
+    with scratch_folder(spark, "waves") as folder:
+        numbered = files.withColumn("wave", draw(SEED, "wave", "file_id") % waves)
+        numbered.repartitionByRange("wave", "file_id").write.partitionBy("wave").parquet(folder)
+        for wave in range(waves):
+            yield spark.read.schema(files.schema).parquet(make_folder(spark, f"{folder}/wave={wave}"))
+
+
 def _picture(image: dict) -> np.ndarray:
     """The samples of a row of the image source, which puts blue first, with red first."""
     shape = image["height"], image["width"], image["nChannels"]
@@ -68,11 +78,11 @@ def jpegs_as_png(files: DataFrame, size: Size) -> Iterator[DataFrame]:
     if files.where(F.startswith("content", F.lit(SIGNATURE))).isEmpty():
         yield files
         return
-    with scratch_folder(spark, "jpegs") as scratch:
-        row_bytes = 3 * math.prod(size)
-        for wave in map_jpegs(files, lambda picture: (encode_png(resize(picture, size)),), schema, f"{scratch}/files"):
-            wave.write.mode("append").options(**wide_row_options(row_bytes)).parquet(f"{scratch}/decoded")
-        decoded = spark.read.schema(f"file_id bigint, {schema}").parquet(f"{scratch}/decoded")
+    row_bytes = 3 * math.prod(size)
+    with scratch_folder(spark, "decoded") as folder:
+        for wave in map_jpegs(files, lambda picture: (encode_png(resize(picture, size)),), schema):
+            wave.write.mode("append").options(**wide_row_options(row_bytes)).parquet(folder)
+        decoded = spark.read.schema(f"file_id bigint, {schema}").parquet(folder)
         both = files.join(decoded.hint("merge"), "file_id", "left").withColumn("content", F.coalesce("png", "content"))
         with snapshot(both.select(files.columns), row_bytes) as pictures:
             yield pictures

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from pixelmill.functions.jpeg import encode_jpeg, probe_jpeg
-from pixelmill.functions.png import decode_png, encode_png
+from pixelmill.functions.png import decode_png, encode_png, is_readable_png
 from tests.support.jpeg_files import read_jpeg
 from tests.support.png_files import SIGNATURE, chunk, read_png, write_png
 
@@ -20,9 +20,14 @@ def noise(*shape):
     return np.random.default_rng(0).integers(0, 256, shape, np.uint8)
 
 
+def assert_unreadable(content):
+    assert decode_png(content) is None and not is_readable_png(content)
+
+
 @repeatably
 @given(pictures, st.lists(st.integers(0, 4), min_size=1))
 def test_png_decodes_under_any_mix_of_filters(picture, filters):
+    assert is_readable_png(write_png(picture, filters))
     np.testing.assert_array_equal(decode_png(write_png(picture, filters)), picture)
 
 
@@ -42,8 +47,8 @@ def test_png_that_is_cut_or_altered_anywhere_is_unreadable():
     # The damage is made up for the test.
     whole = write_png(noise(3, 4, 3))
     for at in range(len(whole)):
-        assert decode_png(whole[:at]) is None
-        assert decode_png(whole[:at] + bytes([whole[at] ^ 1]) + whole[at + 1 :]) is None
+        assert_unreadable(whole[:at])
+        assert_unreadable(whole[:at] + bytes([whole[at] ^ 1]) + whole[at + 1 :])
 
 
 # Made-up files with sound checksums around data that does not match the header.
@@ -54,11 +59,11 @@ def test_png_that_is_cut_or_altered_anywhere_is_unreadable():
 )
 def test_png_with_inconsistent_data_is_unreadable(side, data):
     header = chunk(b"IHDR", struct.pack(">IIBBBBB", side, side, 8, 0, 0, 0, 0))
-    assert decode_png(SIGNATURE + header + chunk(b"IDAT", zlib.compress(data)) + chunk(b"IEND")) is None
+    assert_unreadable(SIGNATURE + header + chunk(b"IDAT", zlib.compress(data)) + chunk(b"IEND"))
 
 
 def test_png_with_an_index_beyond_its_palette_is_unreadable():
-    assert decode_png(write_png(np.full((1, 1, 1), 2, np.uint8), palette=noise(2, 3))) is None
+    assert_unreadable(write_png(np.full((1, 1, 1), 2, np.uint8), palette=noise(2, 3)))
 
 
 @pytest.mark.parametrize(

@@ -49,6 +49,7 @@ def test_strict_parsing_lets_headers_pass_wherever_they_stand(spark):
     assert_rows(examples.select("category", "label", "features"), [("class_3", 3, [1, 2]), ("class_0", 0, [5, 6])])
 
 
+# The broken lines are made up for the test.
 @pytest.mark.parametrize(("parse", "line"), [(parsable_lines, "x,1,2"), (parsable_lines, None), (good_lines, "3,1")])
 def test_strict_parsing_names_the_bad_line(spark, parse, line):
     with pytest.raises(PySparkException, match='unusable pixel line.*"line_id":0'):

@@ -97,9 +97,9 @@ def test_shuffled_files_hold_each_line_at_its_reported_place(spark, tables, tmp_
 
 
 def test_distinct_counts_are_close(spark, tables):
-    query = "SELECT run_id, count(DISTINCT picture_id), count(DISTINCT label) FROM score_log GROUP BY 1 ORDER BY 1"
-    estimates = sorted(metrics.approx_distinct_counts(spark, tables.path).collect())
-    for estimate, exact in zip(estimates, tables.sql(query).to_pylist(), strict=True):
-        run_id, *counts = exact.values()
-        assert estimate.run_id == run_id
-        assert [estimate.pictures, estimate.classes] == pytest.approx(counts, rel=0.05, abs=2)
+    log, estimates = tables.rows("score_log"), metrics.approx_distinct_counts(spark, tables.path).collect()
+    assert sorted(estimate.run_id for estimate in estimates) == sorted({row.run_id for row in log})
+    for estimate in estimates:
+        own = [row for row in log if row.run_id == estimate.run_id]
+        exact = len({row.picture_id for row in own}), len({row.label for row in own} - {None})
+        assert (estimate.pictures, estimate.classes) == pytest.approx(exact, rel=0.05, abs=2)

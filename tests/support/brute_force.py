@@ -53,6 +53,12 @@ def labelled_thumbnails(tables: Tables, dataset: str) -> list[SimpleNamespace]:
     return [row for row in complete_thumbnails(tables) if row.dataset == dataset and row.label in range(9)]
 
 
+def usable_scores(tables: Tables) -> list[SimpleNamespace]:
+    """Each logged score once, if its label is a class and it has nine probabilities."""
+    scores = {row.score_id: row for row in tables.rows("score_log") if len(row.probs or ()) == 9}.values()
+    return [row for row in scores if row.label in range(9) and all(p is not None and 0 <= p <= 1 for p in row.probs)]
+
+
 def newest_per_path(files: list[SimpleNamespace]) -> list[SimpleNamespace]:
     ordered = sorted(files, key=lambda file: (file.modified_at, file.file_id))
     return list({(file.folder, file.file_name): file for file in ordered}.values())
