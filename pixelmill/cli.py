@@ -2,7 +2,7 @@
 
 import json
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawTextHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from pixelmill.jobs import descent, images, records, scoring, text, training
 from pixelmill.jobs.resumable import ResumablePreparation
 from pixelmill.jobs.upserts import converted_images
 from pixelmill.operators.features import assemble, encode, feature_names
-from pixelmill.plans.catalogue import PLANS
+from pixelmill.plans.catalogue import PLANS, describe_plans
 from pixelmill.session import build_session
 from pixelmill.sources.jpegs import snapshot_pictures
 from pixelmill.sources.models import read_model
@@ -32,7 +32,7 @@ Outcome = Version | DataFrame | StreamingQuery | dict
 Command = Callable[[SparkSession, Namespace], Outcome]
 
 OPTIONS = {
-    "name": dict(choices=sorted(PLANS), metavar="NAME", help="one of: %(choices)s"),
+    "name": dict(choices=sorted(PLANS), metavar="NAME", help=describe_plans()),
     "--tables": dict(required=True, help="folder of the standard Parquet tables"),
     "--save": dict(help="write the result as a new Parquet table instead of showing its first rows"),
     "--train": dict(required=True, help="file or folder of the training set"),
@@ -270,7 +270,9 @@ def build_parser() -> ArgumentParser:
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for function, options in COMMANDS.items():
         name = function.__name__.replace("_", "-")
-        subcommand = subcommands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        subcommand = subcommands.add_parser(
+            name, help=function.__doc__, description=function.__doc__, formatter_class=RawTextHelpFormatter
+        )
         subcommand.set_defaults(run=function)
         for option in options:
             subcommand.add_argument(option, **OPTIONS[option])

@@ -23,7 +23,7 @@ class ResumablePreparation:
 
     A wave's examples and its record of finished files are committed together, so a wave that
     was cut short counts for nothing and a finished file is never read into the table again.
-    All state is in ``output``.
+    All state is in ``output``, on which there must be one run at a time.
     """
 
     spark: SparkSession

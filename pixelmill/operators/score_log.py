@@ -11,13 +11,9 @@ from pixelmill.conventions import CLASSES
 from pixelmill.functions.arrays import argmax, is_class
 from pixelmill.operators.joins import join_lookup
 from pixelmill.operators.metrics import cross_entropy
-from pixelmill.sources.storage import pin_and_measure
 
 CELL = ("run_id", "epoch", "label", "prediction_index")
 
-# How many copies per score a look at the head of the log allows for.
-_COPIES_ALLOWED_FOR = 4
-
 
 def _has_valid_probs() -> Column:
     in_range = " AND ".join(f"get(probs, {k}) BETWEEN 0 AND 1" for k in range(CLASSES))
@@ -51,14 +47,14 @@ def once_each(scores: DataFrame, *columns: str) -> DataFrame:
     """
     narrow = scores.select("score_id", *columns)
     if narrow.isStreaming:
-        return narrow.mapInArrow(_fold_copies, narrow.schema).dropDuplicates(["score_id"])
+        return narrow.mapInArrow(lambda batches: map(_in_id_order, batches), narrow.schema).dropDuplicates(["score_id"])
     return narrow.distinct()
 
 
-def _fold_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        _, firsts = np.unique(batch["score_id"].to_numpy(), return_index=True)
-        yield batch.take(firsts)
+def _in_id_order(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """One row for each ``score_id``, lowest first."""
+    _, firsts = np.unique(batch["score_id"].to_numpy(), return_index=True)
+    return batch.take(firsts)
 
 
 def usable_scores(log: DataFrame, *columns: str) -> DataFrame:
@@ -69,12 +65,17 @@ def usable_scores(log: DataFrame, *columns: str) -> DataFrame:
 def first_usable_scores(log: DataFrame, rows: int, *columns: str) -> DataFrame:
     """The ``rows`` :func:`usable_scores` with the lowest ids.
 
-    They are nearly always among the few lowest rows of each task, which takes no shuffle. Only
-    if copies crowd them out there is the whole log freed of repeats.
+    Each of them is also among its own task's lowest, so only those are shuffled, however many copies there are.
     """
-    lowest = interpret(log).where("usable").select("score_id", *columns).orderBy("score_id")
-    head, measured = pin_and_measure(lowest.limit(rows * _COPIES_ALLOWED_FOR).distinct(), scores=F.count("*"))
-    return (head if measured["scores"] >= rows else usable_scores(log, *columns)).orderBy("score_id").limit(rows)
+
+    def lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = []
+        for batch in batches:
+            kept = [_in_id_order(pa.concat_batches([*kept, batch]))[:rows]]
+        yield from kept
+
+    scores = interpret(log).where("usable").select("score_id", *columns)
+    return scores.mapInArrow(lowest, scores.schema).distinct().orderBy("score_id").limit(rows)
 
 
 def last_epoch_rows(log: DataFrame) -> DataFrame:

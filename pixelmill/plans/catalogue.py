@@ -10,3 +10,8 @@ PLANS = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+
+def describe_plans() -> str:
+    """One line per plan, with its name and what it gives."""
+    return "\n".join(f"{name}: {plan.__doc__.splitlines()[0].replace('``', '')}" for name, plan in PLANS.items())

@@ -59,19 +59,20 @@ class KeyedTable:
 
     def append(self, winners: DataFrame) -> None:
         """Commit rows that are known to be one per key."""
-        live = self._live()
-        self._commit(winners, live)
-        if len(live) >= self.max_commits:
+        if self._commit(winners, keep_earlier=True) > self.max_commits:
             self.compact()
 
     def compact(self) -> None:
         """Commit the current rows as a whole, after which readers skip all earlier commits."""
-        self._commit(self.read(), earlier=[])
+        self._commit(self.read(), keep_earlier=False)
 
-    def _commit(self, rows: DataFrame, earlier: list[str]) -> None:
+    def _commit(self, rows: DataFrame, keep_earlier: bool) -> int:
+        """Commit rows, and return the number of commits that now make up the table."""
         with publish(self.spark, self.path) as version:
+            live = [*self._live(), version.name] if keep_earlier else [version.name]
             version.write("rows", rows.to(StructType.fromDDL(self.schema)), row_bytes=self.row_bytes)
-            write_json(self.spark, version.path(_LIVE_FILE), [*earlier, version.name])
+            write_json(self.spark, version.path(_LIVE_FILE), live)
+        return len(live)
 
     def _live(self) -> list[str]:
         versions = committed(self.spark, self.path, last=1)

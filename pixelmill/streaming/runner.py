@@ -7,12 +7,14 @@ from pixelmill.session import default_settings
 from pixelmill.sources.outputs import UNSORTED_WRITES
 from pixelmill.sources.tables import SCHEMAS
 
-# State that grows with the stream belongs on disk, not on the executors' heaps.
+# State that grows with the stream belongs on disk, not on the executors' heaps. Counting its rows,
+# which only feeds a metric, would cost a second lookup for every write.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
