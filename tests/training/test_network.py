@@ -63,6 +63,12 @@ def test_windows_shrink_to_what_a_task_can_hold():
     assert schedule.stint_batches * schedule.batch_size * sample_bytes(network) <= MAX_STINT_BYTES
 
 
+@pytest.mark.parametrize(("rows", "epochs"), [(0, 1), (10, 5), (4000, 3), (10**6, 1)])
+def test_a_long_window_runs_through_several_epochs_but_never_most_of_them(rows, epochs):
+    assert Schedule(window=120, averaged=True).epochs_per_sweep(rows) == epochs
+    assert Schedule(window=120).epochs_per_sweep(rows) == 1
+
+
 @pytest.mark.parametrize("settings", [{"workers": 0}, {"rate": 0}, {"averaged": True, "asynchronous": True}])
 def test_impossible_schedules_are_refused(settings):
     with pytest.raises(ValueError):
