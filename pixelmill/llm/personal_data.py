@@ -65,8 +65,8 @@ def _is_phone(match: Column) -> Column:
 KINDS = (
     Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@"),
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", "[0-9]", _is_address),
-    Kind("card", r"[0-9](?:[\x20-]?[0-9])++", "", _is_card),
-    Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "", _is_phone),
+    Kind("card", r"[0-9](?:[\x20-]?[0-9])++", valid=_is_card),
+    Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", valid=_is_phone),
 )
 
 
@@ -131,12 +131,13 @@ def _contexts(texts: DataFrame, kinds: Sequence[Kind], reach: int) -> DataFrame:
 
 
 def revealing_terms(
-    documents: DataFrame, kinds: Sequence[Kind] = KINDS, threshold: float = 0.95, reach: int = 10, min_support: int = 2
+    documents: DataFrame, kinds: Sequence[Kind] = KINDS, threshold: float = 0.95, reach: int = 10, min_support: int = 1
 ) -> DataFrame:
     """The terms that give away an entity, as (term, disclosure, replacement), from counts over all documents.
 
-    A term and an entity co-occur in a document if at most ``reach`` terms apart. Any word seen once would seem to
-    reveal its neighbours, so they must do that in ``min_support`` different texts; exact copies count as one.
+    A term and an entity co-occur in a document if at most ``reach`` terms apart, and must do so in
+    ``min_support`` different texts. One is enough by default, since a name may be written just once, beside its
+    owner's address; more spares the rare words that stand there by chance.
     """
     texts = documents.select(text_or_empty().alias("text"))
     contexts = _contexts(texts, kinds, reach)
