@@ -35,17 +35,19 @@ _CALIBRATION_FOLDS = 10
 # Bits per character by which the next language must be behind for a choice to be beyond doubt.
 _CLEAR_LEAD = 2.0
 _DEFAULT_CALIBRATION = Calibration((-1.0, 2.0), 1.0)
+# Digits, punctuation and layout say nothing about the language, so ASCII other than letters becomes a space.
+_TO_SPACES = bytes(code if code > 127 or chr(code).isalpha() else 32 for code in range(256))
 
 
 def _windows(texts: list[str], order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The n-gram that ends at each character of the lower-cased texts, for about a million characters at a time.
+    """The n-gram that ends at each character of the texts' lower-cased words, for about a million at a time.
 
     Yields the distinct n-grams, then for each character its n-gram's number and its text's. A text starts as if
-    after line breaks; a long one is cut into pieces that overlap by the context.
+    after spaces; a long one is cut into pieces that overlap by the context.
     """
     pieces, owners = [], []
     for number, text in enumerate(texts):
-        padded = "\n" * (order - 1) + text.lower()
+        padded = " " * (order - 1) + b" ".join(text.lower().encode().translate(_TO_SPACES).split()).decode() + " "
         for start in range(0, len(padded) - order + 1, _PIECE_CHARACTERS):
             pieces.append(padded[start : start + _PIECE_CHARACTERS + order - 1])
             owners.append(number)
@@ -71,14 +73,14 @@ class LanguageModel:
     calibration: Calibration = _DEFAULT_CALIBRATION
 
     def entropies(self, texts: list[str]) -> np.ndarray:
-        """Bits per character, with a row per text and a column per language. An empty text has 0."""
+        """Bits per character, with a row per text and a column per language."""
         bits, lengths = np.zeros((len(texts), len(self.models))), np.zeros(len(texts))
         for grams, numbers, owners in _windows(texts, self.order):
             lengths += np.bincount(owners, minlength=len(texts))
             starts = np.flatnonzero(np.diff(owners, prepend=-1))
             for column, costs in enumerate(surprisals(self.models, grams)):
                 bits[owners[starts], column] += np.add.reduceat(costs[numbers], starts)
-        return bits / np.maximum(lengths, 1)[:, None]
+        return bits / lengths[:, None]
 
     def measure(self, entropies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each text's best language, and a row of its excess entropy and its lead over the next language."""

@@ -2,8 +2,9 @@
 
 One Zstandard dictionary is built from good texts and one from bad. A text that resembles the good ones compresses
 better with theirs, so the normalised difference of its two compressed sizes measures quality; a logistic curve,
-fitted on texts that the dictionaries never saw, makes that a probability. Texts are compressed in short blocks,
-because in a long stream the text's own history would drown out the dictionary.
+fitted on texts that the dictionaries never saw, makes that a probability. The curve also allows for how far the
+text shrinks at all, since one that only repeats itself needs neither dictionary. Texts are compressed in short
+blocks, because in a long stream their own history would drown out the dictionary.
 """
 
 from collections.abc import Callable
@@ -23,7 +24,8 @@ from pixelmill.llm.samples import bounded_sample
 BLOCK_BYTES = 1024
 _LEVEL = 3
 _CALIBRATION_FOLDS = 3
-_DEFAULT_CALIBRATION = Calibration((50.0,), 0.0)
+_MEASUREMENTS = ("size_difference", "compression_ratio")
+_DEFAULT_CALIBRATION = Calibration((50.0, 0.0), 0.0)
 
 
 @dataclass(frozen=True)
@@ -35,19 +37,19 @@ class QualityModel:
     calibration: Calibration = _DEFAULT_CALIBRATION
 
     def start(self) -> Callable[[list[str]], np.ndarray]:
-        """A task's function from texts to (bad size - good size) / (bad size + good size), which is 0 if empty."""
+        """A task's function from texts to rows of their normalised difference in size and their best ratio."""
         good, bad = (
             zstandard.ZstdCompressor(_LEVEL, zstandard.ZstdCompressionDict(own), write_dict_id=False).compress
             for own in (self.good, self.bad)
         )
 
-        def difference(text: str) -> float:
+        def measure(text: str) -> tuple[float, float]:
             data = memoryview(text.encode())
             blocks = [data[start : start + BLOCK_BYTES] for start in range(0, len(data), BLOCK_BYTES)]
             as_good, as_bad = sum(map(len, map(good, blocks))), sum(map(len, map(bad, blocks)))
-            return (as_bad - as_good) / max(1, as_bad + as_good)
+            return (as_bad - as_good) / max(1, as_bad + as_good), min(as_good, as_bad, len(data)) / max(1, len(data))
 
-        return lambda texts: np.array([difference(text) for text in texts])
+        return lambda texts: np.array([measure(text) for text in texts])
 
 
 def _dictionary(examples: DataFrame, size: int, max_blocks: int) -> bytes:
@@ -75,27 +77,28 @@ def fit_quality_model(examples: DataFrame, dictionary_bytes: int = 2**16, max_bl
         for label in (1, 0)
     )
     model = QualityModel(good, bad)
-    measured = score_quality(examples.where(reserved), model).select("size_difference", "label")
-    differences, labels = np.array(sorted(measured.collect())).reshape(-1, 2).T
-    return replace(model, calibration=calibrate(differences, labels, _DEFAULT_CALIBRATION))
+    measured = score_quality(examples.where(reserved), model).select(*_MEASUREMENTS, "label")
+    rows = np.array(sorted(measured.collect())).reshape(-1, 3)
+    return replace(model, calibration=calibrate(rows[:, :-1], rows[:, -1], _DEFAULT_CALIBRATION))
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Compress every whole text with both dictionaries, without a shuffle.
 
-    Adds ``size_difference`` and ``quality_score``, the probability that the text is good. Columns of those names are
-    replaced and others kept. A null or empty text has a difference of 0 and the score that goes with it. Rows are
-    treated one by one, so repeats stay and no rows give no rows.
+    Adds ``size_difference``, which is (bad size - good size) / (bad size + good size), ``compression_ratio`` and
+    ``quality_score``, the probability that the text is good. Columns of those names are replaced and others kept.
+    A null or empty text measures 0 on both counts and gets the score that goes with that. Rows are treated one by
+    one, so repeats stay and no rows give no rows.
     """
+    names = [*_MEASUREMENTS, "quality_score"]
 
     def start() -> Callable[[list[str]], pa.Array]:
-        differences = model.start()
+        measure = model.start()
 
         def score(texts: list[str]) -> pa.Array:
-            found = differences(texts)
-            fields = [pa.array(found), pa.array(model.calibration.probability(found[:, None]))]
-            return pa.StructArray.from_arrays(fields, ["size_difference", "quality_score"])
+            found = measure(texts)
+            return pa.StructArray.from_arrays([*found.T, model.calibration.probability(found)], names)
 
         return score
 
-    return with_fields(documents, map_texts(start, "size_difference double, quality_score double"))
+    return with_fields(documents, map_texts(start, ", ".join(f"{name} double" for name in names)))
