@@ -27,7 +27,6 @@ _SHORTEST_STEM, _LONGEST_STEM = 3, 12
 _MIN_RATE_RATIO = 6.0
 _MIN_EVIDENCE = 8.0
 _VOTES_PER_TEXT = 3
-_MIN_VOTE_SHARE = 0.05
 _DEFAULT_CALIBRATION = Calibration((4.0, 1.0), -5.0)
 
 
@@ -98,7 +97,7 @@ def _learn_insults(examples: DataFrame, max_insults: int) -> dict[str, float]:
     """Find the words and stems that are far commoner in toxic texts, weighted by the share of their uses there.
 
     Near copies of one toxic text make all its rare words look guilty. So each toxic text votes only for the few
-    cues that explain it best, and a cue needs the votes of a fair share of the texts that use it.
+    cues that explain it best, and a cue must still stand out when just its uses in those texts are counted.
     """
 
     def distinct_words(texts: list[str]) -> pa.Array:
@@ -116,23 +115,27 @@ def _learn_insults(examples: DataFrame, max_insults: int) -> dict[str, float]:
     toxic, clean, share = F.col("toxic"), F.col("clean"), total["toxic"] / (total["toxic"] + total["clean"])
     precision = toxic / (toxic + clean)
     evidence = toxic * F.log(precision / share) + F.coalesce(clean * F.log((1 - precision) / (1 - share)), F.lit(0))
+    stands_out = (toxic / share >= _MIN_RATE_RATIO * clean / (1 - share)) & (evidence >= _MIN_EVIDENCE)
     cues = (
         counts.withColumn("cue", F.explode(_cues(F.col("word"))))
         .groupBy("cue")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .where((toxic / share >= _MIN_RATE_RATIO * clean / (1 - share)) & (evidence >= _MIN_EVIDENCE))
-        .select("cue", evidence.alias("evidence"), precision.alias("weight"))
+        .where(stands_out)
+        .select("cue", "clean", evidence.alias("evidence"), precision.alias("weight"))
     )
 
     # On equal evidence, the narrower cue wins: a word before a stem, a longer stem before a shorter.
-    merit = F.struct("evidence", ~F.col("cue").endswith("*"), F.length("cue"), "cue", "weight")
+    merit = F.struct("evidence", ~F.col("cue").endswith("*"), F.length("cue"), "cue", "clean", "weight")
     offered = uses.where(is_toxic).withColumn("cue", F.explode(_cues(F.col("word"))))
     offered = join_lookup(offered, cues, ["cue"], salt_by="example").repartition("example")
-    best = offered.groupBy("example", "word").agg(F.max(merit).alias("best")).select("example", "best").distinct()
-    place = F.row_number().over(Window.partitionBy("example").orderBy(F.desc("best")))
-    votes = best.withColumn("vote", place <= _VOTES_PER_TEXT).groupBy("best.cue", "best.weight")
-    votes = votes.agg(F.count_if("vote").alias("votes"), F.count("*").alias("texts"))
-    elected = votes.where((F.col("votes") >= 2) & (F.col("votes") >= _MIN_VOTE_SHARE * F.col("texts")))
+    best = offered.groupBy("example", "word").agg(F.max(merit).alias("best")).groupBy("example", "best").count()
+    ranked = best.withColumn("place", F.row_number().over(Window.partitionBy("example").orderBy(F.desc("best"))))
+    elected = (
+        ranked.where(F.col("place") <= _VOTES_PER_TEXT)
+        .groupBy("best.cue", "best.clean", "best.weight")
+        .agg(F.count("*").alias("votes"), F.sum("count").alias("toxic"))
+        .where((F.col("votes") > 1) & stands_out)
+    )
     return dict(elected.orderBy(F.desc("votes"), "cue").limit(max_insults).select("cue", "weight").collect())
 
 
