@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pixelmill.conventions import CSV_SHAPE, IMAGE_SIZE, LINE_SHAPE, SEED, TABLE_RANGE, Shape
+from pixelmill.conventions import CSV_SHAPE, IMAGE_SIZE, LINE_SHAPE, SEED, Shape
 from pixelmill.functions.arrays import is_class
 from pixelmill.jobs import descent, images, records, scoring, text, training
 from pixelmill.jobs.resumable import ResumablePreparation
@@ -16,12 +16,12 @@ from pixelmill.jobs.upserts import converted_images
 from pixelmill.operators.features import assemble, encode, feature_names
 from pixelmill.plans.catalogue import PLANS, describe_plans
 from pixelmill.session import build_session
-from pixelmill.sources.jpegs import snapshot_pictures
 from pixelmill.sources.models import read_model
 from pixelmill.sources.outputs import Version, latest
+from pixelmill.sources.pictures import snapshot_pictures
 from pixelmill.sources.storage import require_apart
 from pixelmill.sources.tables import SCHEMAS
-from pixelmill.sources.text import snapshot_lines
+from pixelmill.sources.text import snapshot_lines, unread_files
 from pixelmill.streaming.images import classify_arriving_images
 from pixelmill.streaming.lines import prepare_arriving_lines, score_arriving_lines
 from pixelmill.streaming.runner import read_stream
@@ -38,6 +38,7 @@ OPTIONS = {
     "--train": dict(required=True, help="file or folder of the training set"),
     "--test": dict(required=True, help="file or folder of the test set"),
     "--source": dict(required=True, help="file or folder to read; it is left untouched"),
+    "--sources": dict(required=True, nargs="+", help="folders to read; they are left untouched"),
     "--target": dict(required=True, help="folder that gets the JPEG files"),
     "--output": dict(required=True, help="folder under which tables and the report are published"),
     "--strict": dict(action="store_true", help="fail on a bad line instead of skipping it"),
@@ -47,8 +48,8 @@ OPTIONS = {
     "--waves": dict(type=int, default=8, help="number of steps in which the files are committed (%(default)s)"),
     "--models": dict(required=True, help="Parquet table of model layers"),
     "--model": dict(default=training.MODEL_NAME, help="name of the model in that table (%(default)s)"),
-    "--shape": dict(type=int, nargs=3, default=LINE_SHAPE, help="height, width and channels that the model takes"),
-    "--divisor": dict(type=float, default=TABLE_RANGE, help="what the model's pixels are divided by (%(default)s)"),
+    "--shape": dict(type=int, nargs=3, help="height, width and channels, for a model that does not store its own"),
+    "--divisor": dict(type=float, help="what pixels are divided by, for a model that does not store its own"),
     "--workers": dict(type=int, default=1, help="number of workers (%(default)s)"),
     "--executors": dict(type=int, default=1, help="number of executors (%(default)s)"),
     "--processes": dict(type=int, default=3, help="workers per executor (%(default)s)"),
@@ -59,7 +60,7 @@ OPTIONS = {
     "--batch-size": dict(type=int, help="rows per step"),
     "--window": dict(type=int, help="batches per commit"),
     "--rate": dict(type=float, help="step size of the optimiser"),
-    "--asynchronous": dict(action="store_true", help="let every worker commit and fetch at its own pace"),
+    "--any-format": dict(action="store_true", help="also take JPEG, GIF, BMP and every kind of PNG"),
     "--inbox": dict(required=True, help="folder in which Parquet files arrive"),
     "--interval": dict(help="keep running, with a batch every so often, such as '1 minute'; else stop when caught up"),
 }
@@ -93,7 +94,7 @@ def _given(args: Namespace, *names: str) -> dict:
 
 
 def _recipe(args: Namespace, shape: Shape, workers: int) -> Recipe:
-    settings = _given(args, "epochs", "batch_size", "window", "rate", "asynchronous")
+    settings = _given(args, "epochs", "batch_size", "window", "rate")
     return RECIPES[args.network](shape, workers, args.seed).adjusted(**settings)
 
 
@@ -145,6 +146,12 @@ def convert_images(spark: SparkSession, args: Namespace) -> Outcome:
     return images.convert_folders(spark, args.source, args.target, args.output, tuple(args.size))
 
 
+@command("--sources", "--output", "--size")
+def ingest_images(spark: SparkSession, args: Namespace) -> Outcome:
+    """Store folders that mix JPEG, GIF, BMP and PNG files as one table of colour pictures of one size."""
+    return images.ingest_picture_folders(spark, args.sources, args.output, tuple(args.size))
+
+
 @command("--source", "--output")
 def load_jpegs(spark: SparkSession, args: Namespace) -> Outcome:
     """Store folders of JPEG files as a matrix with one row of floats per picture."""
@@ -173,22 +180,22 @@ def export_lines(spark: SparkSession, args: Namespace) -> Outcome:
         return images.export_lines(files, _table(spark, args.ranges, "label_ranges"), args.output)
 
 
-@command("--source", "--output", "--size")
+@command("--source", "--output", "--size", "--any-format")
 def merge_images(spark: SparkSession, args: Namespace) -> Outcome:
     """Merge a Parquet table of image deliveries into the table of each path's newest picture."""
-    table = converted_images(spark, args.output, args.size)
+    table = converted_images(spark, args.output, args.size, args.any_format)
     table.merge(_table(spark, args.source, "image_files"))
     return {"images": table.rows.read().count(), "quarantined": table.quarantine.read().count()}
 
 
-@command("--train", "--test", "--workers", "--asynchronous", "--strict", *_TRAINING)
+@command("--train", "--test", "--workers", "--strict", *_TRAINING)
 def train_text(spark: SparkSession, args: Namespace) -> Outcome:
     """Train on text files of pixel lines and report the test accuracy."""
     recipe = _recipe(args, LINE_SHAPE, args.workers)
     return training.train_on_text_files(spark, args.train, args.test, args.output, recipe=recipe, strict=args.strict)
 
 
-@command("--train", "--test", "--executors", "--processes", "--channels", "--any-names", "--asynchronous", *_TRAINING)
+@command("--train", "--test", "--executors", "--processes", "--channels", "--any-names", *_TRAINING)
 def train_csv(spark: SparkSession, args: Namespace) -> Outcome:
     """Train on CSV files with one column per pixel and report the test accuracy."""
     recipe = _recipe(args, (*CSV_SHAPE[:2], args.channels), args.executors * args.processes)
@@ -203,11 +210,25 @@ def train_images(spark: SparkSession, args: Namespace) -> Outcome:
     return training.train_on_image_folders(spark, args.source, args.output, ranges, recipe=recipe)
 
 
+@command("--source", "--ranges", "--size", "--workers", *_TRAINING)
+def train_jpegs(spark: SparkSession, args: Namespace) -> Outcome:
+    """Train on folders of JPEG files, validating after every epoch, and predict both sides."""
+    ranges, recipe = _table(spark, args.ranges, "label_ranges"), _recipe(args, (*args.size, 3), args.workers)
+    return training.train_on_jpeg_folders(spark, args.source, args.output, ranges, recipe)
+
+
+@command("--source", "--ranges", "--size", "--workers", *_TRAINING)
+def convert_and_train(spark: SparkSession, args: Namespace) -> Outcome:
+    """Save image folders as JPEG files of one size, load those back and train on them."""
+    ranges, recipe = _table(spark, args.ranges, "label_ranges"), _recipe(args, (*args.size, 3), args.workers)
+    return training.convert_folders_and_train(spark, args.source, args.output, ranges, recipe)
+
+
 @command("--train", "--test", "--output")
 def fit_stages(spark: SparkSession, args: Namespace) -> Outcome:
     """Fit indexing, standardising and a classifier on text files as one Spark ML model."""
     with snapshot_lines(spark, _datasets(args)) as (lines, origins):
-        return training.fit_staged_model(lines, args.output, origins)
+        return training.fit_staged_model(lines, args.output, origins, **unread_files(spark, _datasets(args)))
 
 
 @command("--source", "--output", "--epochs", "--rate")
@@ -222,7 +243,8 @@ def fit_resumably(spark: SparkSession, args: Namespace) -> Outcome:
 @command("--models", "--model", "--test")
 def evaluate(spark: SparkSession, args: Namespace) -> Outcome:
     """Give a saved model's accuracy on text files of pixel lines."""
-    return scoring.evaluate_text_files(spark, args.models, args.model, args.test).first().asDict()
+    figures = scoring.evaluate_text_files(spark, args.models, args.model, args.test).first().asDict()
+    return figures | unread_files(spark, {"test": args.test})
 
 
 @command("--models", "--model", "--source", "--output", "--shape", "--divisor")
@@ -244,12 +266,12 @@ def stream_predictions(spark: SparkSession, args: Namespace) -> Outcome:
     return score_arriving_lines(read_stream(spark, args.inbox, "pixel_lines"), network, args.output, args.interval)
 
 
-@command("--models", "--model", "--shape", "--divisor", *_STREAM)
+@command("--models", "--model", "--shape", "--divisor", "--any-format", *_STREAM)
 def stream_classes(spark: SparkSession, args: Namespace) -> Outcome:
     """Keep the class of every path's newest readable picture while image files arrive."""
-    network = read_model(spark, args.models, args.model, args.shape)
+    network = read_model(spark, args.models, args.model, args.shape, args.divisor)
     files = read_stream(spark, args.inbox, "image_files")
-    return classify_arriving_images(files, network, args.output, args.interval, args.divisor)
+    return classify_arriving_images(files, network, args.output, args.interval, args.any_format)
 
 
 @command(*_STREAM)

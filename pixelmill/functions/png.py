@@ -16,6 +16,9 @@ SIGNATURE = b"\x89PNG\r\n\x1a\n"
 _PIXEL_BYTES = {0: 1, 2: 3, 3: 1, 6: 4}
 _PALETTE = 3
 _COLOUR_TYPES = {size: colour_type for colour_type, size in _PIXEL_BYTES.items() if colour_type != _PALETTE}
+_PLAIN_LAYOUTS = [bytes([8, colour_type, 0, 0, 0]) for colour_type in _PIXEL_BYTES]
+# Depth and colour type of 16-bit grey, without and with alpha, and of the 8-bit layouts with as many bytes per pixel.
+_DEEP_GREY_AS_BYTES = {bytes([16, 0]): bytes([8, 4]), bytes([16, 4]): bytes([8, 6])}
 _NONE, _SUB, _UP, _AVERAGE, _PAETH = range(5)
 
 # For each filter, the halves of the left and of the upper neighbour that make up its guess.
@@ -50,13 +53,38 @@ def encode_png(picture: np.ndarray) -> bytes:
     """A lightly compressed PNG of a grey, RGB or RGBA picture."""
     height, width, channels = picture.shape
     unfiltered_rows = np.pad(picture.reshape(height, -1), ((0, 0), (1, 0)))
-    chunks = [
-        b"IHDR" + struct.pack(">IIBBBBB", width, height, 8, _COLOUR_TYPES[channels], 0, 0, 0),
-        b"IDAT" + zlib.compress(unfiltered_rows.tobytes(), 1),
-        b"IEND",
-    ]
-    framed = [(len(chunk) - 4).to_bytes(4) + chunk + zlib.crc32(chunk).to_bytes(4) for chunk in chunks]
-    return SIGNATURE + b"".join(framed)
+    header = struct.pack(">IIBBBBB", width, height, 8, _COLOUR_TYPES[channels], 0, 0, 0)
+    return _framed(header, zlib.compress(unfiltered_rows.tobytes(), 1))
+
+
+def is_plain_png(content: bytes | None) -> bool:
+    """Whether a file's header announces a layout that :func:`decode_png` reads."""
+    return bool(content) and content.startswith(SIGNATURE) and content[24:29] in _PLAIN_LAYOUTS
+
+
+def is_whole_png(content: bytes) -> bool:
+    """Whether a plain PNG is readable, or one of another layout has intact chunks through its end."""
+    if is_plain_png(content):
+        return is_readable_png(content)
+    try:
+        return content.startswith(SIGNATURE) and b"IDAT" in _chunks(content)
+    except _DAMAGE:
+        return False
+
+
+def deep_grey_as_bytes(content: bytes) -> bytes | None:
+    """A whole 16-bit grey PNG, relabelled as 8-bit so that its high bytes are the first channel; None for other files.
+
+    Spark's image source would keep the low bytes of such a picture.
+    """
+    if not content.startswith(SIGNATURE) or not (layout := _DEEP_GREY_AS_BYTES.get(content[24:26])):
+        return None
+    return _framed(content[16:24] + layout + content[26:29], _chunks(content)[b"IDAT"])
+
+
+def _framed(header: bytes, data: bytes) -> bytes:
+    chunks = [b"IHDR" + header, b"IDAT" + data, b"IEND"]
+    return SIGNATURE + b"".join((len(chunk) - 4).to_bytes(4) + chunk + zlib.crc32(chunk).to_bytes(4) for chunk in chunks)
 
 
 def _chunks(content: bytes) -> dict[bytes, bytes]:

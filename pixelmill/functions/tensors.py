@@ -74,6 +74,29 @@ def pixel_sum(values: Column) -> Column:
     return add_up(values)
 
 
+def channel_sums(pixels: Column, channels: int) -> Column:
+    """The total of each channel of a flat picture that is held as one byte per sample."""
+
+    @F.arrow_udf("array<bigint>")
+    def add_up(cells: pa.Array) -> pa.Array:
+        pictures = (np.frombuffer(cell.as_buffer(), np.uint8) for cell in cells.drop_null())
+        sums = [[int(samples[own::channels].sum()) for own in range(channels)] for samples in pictures]
+        return with_nulls_of(cells, pa.array(sums, pa.list_(pa.int64())))
+
+    return add_up(pixels)
+
+
+def pack_pixels(values: Column) -> Column:
+    """A flat picture as a binary cell of little-endian 32-bit floats, which is far quicker to store than an array."""
+
+    @F.arrow_udf("binary")
+    def pack(vectors: pa.Array) -> pa.Array:
+        cells = [vector.values.to_numpy().astype("<f4").tobytes() for vector in vectors.drop_null()]
+        return with_nulls_of(vectors, pa.array(cells, pa.binary()))
+
+    return pack(values)
+
+
 def unpack_pixels(packed: Column, sample_type: str = "<f4") -> Column:
     """The samples in a binary cell as an array of floats. ``sample_type`` is NumPy's name, ``u1`` for bytes."""
 

@@ -6,7 +6,6 @@ Both jobs start from zero weights, learn from the ``train`` rows alone, and publ
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelmill.conventions import TABLE_RANGE
 from pixelmill.jobs.training import store_model
 from pixelmill.operators.features import in_dataset
 from pixelmill.sources.outputs import Version, publish
@@ -22,7 +21,7 @@ DESCENT_EPOCHS = 50
 def _samples(examples: DataFrame, network: Network) -> DataFrame:
     dataset = F.col("dataset")
     rows = examples.where(dataset.isin("train", "test")).withColumn("held_out", dataset == "test")
-    return pack_samples(rows.select("held_out", "label_encoded", "features"), network, "features", TABLE_RANGE)
+    return pack_samples(rows.select("held_out", "label_encoded", "features"), network)
 
 
 def fit_with_validation(

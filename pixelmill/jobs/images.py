@@ -1,11 +1,13 @@
 """Jobs that turn deliveries of image files into pixel tables, pixel lines and JPEG folders.
 
 ``deliveries`` are rows in the layout of ``image_files``, such as those that
-:func:`~pixelmill.sources.jpegs.snapshot_pictures` makes of a folder. ``ranges`` give the labels,
+:func:`~pixelmill.sources.pictures.snapshot_pictures` makes of a folder. ``ranges`` give the labels,
 as in :func:`~pixelmill.operators.labels.labelled_files`.
 """
 
 import math
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,8 @@ from pyspark.sql import functions as F
 from pixelmill.conventions import IMAGE_SHAPE, IMAGE_SIZE, LINE_LENGTH, LINE_SHAPE, SEED, Size
 from pixelmill.functions.arrays import is_class, one_hot
 from pixelmill.functions.fields import LABEL_NAME, format_line, pixel_names
+from pixelmill.functions.pictures import resize, to_mode
+from pixelmill.operators.execution import spread
 from pixelmill.operators.images import (
     SHAPE_COLUMNS,
     decode_to_array,
@@ -23,17 +27,15 @@ from pixelmill.operators.images import (
     with_readability,
 )
 from pixelmill.operators.labels import labelled_files
-from pixelmill.operators.listings import PATH, current_files, with_content
+from pixelmill.operators.listings import PATH, current_contents, with_content
 from pixelmill.operators.splits import split_exactly
-from pixelmill.sources.folders import snapshot_files, write_files
-from pixelmill.sources.jpegs import map_jpegs, snapshot_pictures
+from pixelmill.sources.folders import write_files
 from pixelmill.sources.outputs import Version, publish
+from pixelmill.sources.pictures import Decoding, PictureFiles, snapshot_pictures
 from pixelmill.sources.storage import observed, pin_and_measure, require_apart
 from pixelmill.sources.text import write_with_header
 
-_MATRIX_ROW = (
-    f"{SHAPE_COLUMNS}, n_values int, channel_means array<double>, corner_means array<double>, pixels array<float>"
-)
+_MEANS = "channel_means array<double>, corner_means array<double>"
 
 
 def prepare_images(
@@ -45,12 +47,13 @@ def prepare_images(
 ) -> Version:
     """Store the readable files of known class as ``examples``, in a train and a test folder.
 
-    An exact split must know which files are readable. That is found first, from the compressed
+    An exact split must know which files are readable. That is found first, in the scan of the compressed
     files, so that the far larger pixel rows are made once and go straight to their table.
     """
     readable, label = F.col("readable"), F.col("label")
+    flags = with_readability(spread(deliveries.select("file_id", "content"), "file_id"))
     files, counts = pin_and_measure(
-        with_readability(with_content(labelled_files(deliveries, ranges), deliveries)),
+        labelled_files(deliveries, ranges).join(flags, "file_id"),
         files=F.count("*"),
         unreadable=F.count_if(~readable),
         default_label=F.count_if(F.col("range_id").isNull()),
@@ -97,7 +100,7 @@ def convert_to_jpegs(deliveries: DataFrame, target: str, output: str | None = No
     ``target`` gets nothing but pictures, and a second run replaces them. The tables ``converted``
     and ``unreadable`` are published under ``output``.
     """
-    jpegs = recode_as_jpeg(with_content(current_files(deliveries), deliveries), size)
+    jpegs = recode_as_jpeg(current_contents(deliveries), size)
     readable = F.col("height").isNotNull()
     jpegs, counts = observed(jpegs, converted=F.count_if(readable), unreadable=F.count_if(~readable))
     files = write_files(jpegs, target)
@@ -111,36 +114,73 @@ def convert_to_jpegs(deliveries: DataFrame, target: str, output: str | None = No
 def convert_folders(
     spark: SparkSession, source: str, target: str, output: str | None = None, size: Size = IMAGE_SIZE
 ) -> Version:
-    """:func:`convert_to_jpegs` for a tree of PNG and JPEG files, which is left untouched."""
+    """:func:`convert_to_jpegs` for a tree of picture files, which is left untouched."""
     require_apart(spark, [source], target)
     require_apart(spark, [source, target], output)
     with snapshot_pictures(spark, source, size) as deliveries:
         return convert_to_jpegs(deliveries, target, output, size)
 
 
-def store_jpeg_matrix(files: DataFrame, output: str | None = None) -> Version:
-    """Store every whole JPEG, at its own size, as a row of ``matrix``, and list the other files as ``unreadable``.
+def _means(picture: np.ndarray) -> list[np.ndarray]:
+    """The means per channel over a picture and over its top left quarter."""
+    corner = picture[: (picture.shape[0] + 1) // 2, : (picture.shape[1] + 1) // 2]
+    return [part.mean(axis=0, dtype=np.float64).mean(axis=0) for part in (picture, corner)]
+
+
+def store_jpeg_matrix(files: PictureFiles, output: str | None = None) -> Version:
+    """Store every readable JPEG, at its own size, as a row of ``matrix``, and list the other files as ``unreadable``.
 
     A row has the flat float ``pixels``, and their means per channel over the picture and its top left quarter.
     """
-    with publish(files.sparkSession, output) as version:
-        for wave in map_jpegs(files, _matrix_row, _MATRIX_ROW):
-            matrix = version.write("matrix", wave, row_bytes=4 * math.prod(IMAGE_SHAPE))
-        names = version.write("files", files.select("file_id", *PATH))
-        unreadable = version.write("unreadable", names.join(matrix.select("file_id"), "file_id", "left_anti"))
-        version.report(pictures=matrix.count(), unreadable=unreadable.count())
-    return version
 
+    def describe(picture: np.ndarray) -> tuple:
+        return *picture.shape, picture.size, *_means(picture), picture.ravel().astype(np.float32)
 
-def _matrix_row(picture: np.ndarray) -> tuple:
-    values, (height, width, _) = picture.astype(np.float32, order="C"), picture.shape
-    corner = values[: (height + 1) // 2, : (width + 1) // 2]
-    means = [part.mean(axis=0, dtype=np.float64).mean(axis=0) for part in (values, corner)]
-    return *values.shape, values.size, *means, values.ravel()
+    how = Decoding(describe, f"{SHAPE_COLUMNS}, n_values int, {_MEANS}, pixels array<float>", ["jpeg"])
+    with publish(files.listing.sparkSession, output) as version:
+        matrix = files.decode(how, partial(version.write, "matrix", row_bytes=4 * math.prod(IMAGE_SHAPE)))
+        version.write("files", files.listing.select("file_id", *PATH))
+        unreadable = version.write("unreadable", files.missing_from(matrix).select("file_id", *PATH))
+        version.report(pictures=matrix.count(), unreadable=unreadable.count())
+    return version
 
 
 def load_jpeg_folders(spark: SparkSession, source: str, output: str | None = None) -> Version:
     """:func:`store_jpeg_matrix` for a tree of folders."""
     require_apart(spark, [source], output)
-    with snapshot_files(spark, source) as files:
-        return store_jpeg_matrix(files, output)
+    return store_jpeg_matrix(PictureFiles.in_folder(spark, source), output)
+
+
+def ingest_pictures(
+    spark: SparkSession, sources: Mapping[str, PictureFiles], output: str | None = None, size: Size = IMAGE_SIZE
+) -> Version:
+    """Store the pictures of one or more named sources, whatever their formats, as the one table ``pictures``.
+
+    A row has its ``source``, ``file_id`` and ``format``, the picture's own height and width, and its RGB ``pixels``
+    at ``size`` with their means. ``files`` lists every file, and ``unreadable`` those that are no whole picture.
+    """
+
+    def describe(picture: np.ndarray) -> tuple:
+        resized = to_mode(resize(picture, size), "rgb")
+        return *picture.shape[:2], *_means(resized), resized.tobytes()
+
+    def append(table: str, source: str, rows: DataFrame, row_bytes: int | None = None) -> DataFrame:
+        stored = version.write(table, rows.select(F.lit(source).alias("source"), "*"), row_bytes=row_bytes)
+        return stored.where(F.col("source") == source)
+
+    how = Decoding(describe, f"height int, width int, {_MEANS}, pixels binary")
+    with publish(spark, output) as version:
+        for name, files in sources.items():
+            pictures = files.decode(how, partial(append, "pictures", name, row_bytes=3 * math.prod(size)))
+            append("files", name, files.listing.select("file_id", *PATH))
+            append("unreadable", name, files.missing_from(pictures).select("file_id", *PATH))
+        version.report(**{table: version.read(table).count() for table in ("files", "pictures", "unreadable")})
+    return version
+
+
+def ingest_picture_folders(
+    spark: SparkSession, sources: Sequence[str], output: str | None = None, size: Size = IMAGE_SIZE
+) -> Version:
+    """:func:`ingest_pictures` for trees of folders, which are left untouched. Each is named by its path."""
+    require_apart(spark, sources, output)
+    return ingest_pictures(spark, {root: PictureFiles.in_folder(spark, root) for root in sources}, output, size)

@@ -2,40 +2,40 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from pixelmill.conventions import CSV_SHAPE
-from pixelmill.operators.features import encode
+from pixelmill.operators.features import encode, with_split
 from pixelmill.operators.lines import triage
-from pixelmill.operators.records import CSV_FEATURES, parse_records
+from pixelmill.operators.records import CSV_FEATURES, CsvRecords, parse_records
 from pixelmill.sources.outputs import Version, publish
 from pixelmill.sources.storage import observed, require_apart
-from pixelmill.sources.text import snapshot_csv_lines
+from pixelmill.sources.text import snapshot_records, unread_files
 
 
-def prepare_records(lines: DataFrame, file_key: str, output: str | None = None) -> Version:
-    """Store the records among CSV lines as ``examples``: one-hot encoded, scaled and shaped.
+def prepare_records(files: CsvRecords, output: str | None = None, **figures: object) -> Version:
+    """Store the records as ``examples``: one-hot encoded, scaled and shaped. ``figures`` join the report.
 
-    Good records land under ``outcome=stored`` in one folder per dataset, and all others under
+    Good records land under ``outcome=stored`` in one folder per ``split``, and all others under
     ``outcome=quarantined`` with their text and a reason.
     """
     good, dataset = F.col("status") == "good", F.col("dataset")
     records, counts = observed(
-        parse_records(lines, file_key),
+        parse_records(files),
         train_rows=F.count_if(good & (dataset == "train")),
         test_rows=F.count_if(good & (dataset == "test")),
         skipped=F.count_if(~good),
     )
     prepared = encode(triage(records), CSV_SHAPE, strict=False).drop("category", "features")
-    with publish(lines.sparkSession, output) as version:
-        version.write("examples", prepared, ["outcome", "dataset"], row_bytes=24 * len(CSV_FEATURES))
-        version.report(**counts.get)
+    with publish(records.sparkSession, output) as version:
+        version.write("examples", with_split(prepared), ["outcome", "split"], row_bytes=24 * len(CSV_FEATURES))
+        version.report(**counts.get, **figures)
     return version
 
 
 def prepare_csv_files(spark: SparkSession, paths: Mapping[str, str], output: str | None = None) -> Version:
     """:func:`prepare_records` for a CSV file or folder per dataset."""
     require_apart(spark, paths.values(), output)
-    with snapshot_csv_lines(spark, paths) as lines:
-        return prepare_records(lines, "file_name", output)
+    with snapshot_records(spark, paths) as files:
+        return prepare_records(files, output, **unread_files(spark, paths))

@@ -2,16 +2,18 @@
 
 import math
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelmill.conventions import IMAGE_SIZE, TABLE_RANGE, Size
+from pixelmill.conventions import IMAGE_SIZE, Size
 from pixelmill.jobs.scoring import classify_contents
 from pixelmill.operators.execution import spread
 from pixelmill.operators.images import decode_to_bytes, with_readability
 from pixelmill.operators.listings import PATH, RECENCY, with_content
 from pixelmill.sources.keyed import KeyedTable
+from pixelmill.sources.pictures import PictureFiles
 from pixelmill.sources.storage import pin_and_measure
 from pixelmill.training.network import Network
 
@@ -19,51 +21,58 @@ _DELIVERY = "folder string, file_name string, file_id bigint, modified_at timest
 
 
 class ImageTable:
-    """What ``convert`` makes of the ``content`` of each path's newest readable delivery.
+    """Columns made from the ``content`` of each path's newest readable delivery.
 
-    ``rows`` holds the results, with the added ``columns``; ``quarantine`` lists unreadable deliveries.
+    ``rows`` holds the results; ``quarantine`` lists unreadable deliveries. ``judge`` replaces the content of every
+    delivery, in its scan, by ``readable`` and any narrow columns. Wide ones are left to ``convert``, which is given
+    the content of the winners alone. Only plain PNGs are readable, unless pictures are first ``recoded_at`` a size.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         output: str,
-        convert: Callable[[DataFrame], DataFrame],
         columns: str,
+        judge: Callable[[DataFrame], DataFrame] = with_readability,
+        convert: Callable[[DataFrame], DataFrame] | None = None,
         row_bytes: int | None = None,
+        recoded_at: Size | None = None,
     ):
         self.rows = KeyedTable(spark, f"{output}/rows", f"{_DELIVERY}, {columns}", PATH, RECENCY, row_bytes)
         self.quarantine = KeyedTable(spark, f"{output}/quarantine", _DELIVERY, ["file_id"], ["modified_at"])
-        self._convert = convert
+        self._judge, self._convert, self._recoded_at = judge, convert, recoded_at
 
     def merge(self, load: DataFrame) -> None:
-        """Apply a load of deliveries. Late, older and replayed ones change nothing.
-
-        The winners are chosen from names and times alone, and only they are converted, so no
-        pixels are shuffled.
-        """
-        judged, counts = pin_and_measure(
-            with_readability(spread(load.select(*PATH, *RECENCY, "content"), "file_id")),
-            readable=F.count_if("readable"),
-            unreadable=F.count_if(~F.col("readable")),
-        )
-        if counts["readable"]:
-            winners = self.rows.winners(judged.where("readable").drop("readable"))
-            self.rows.append(self._convert(with_content(winners, load)))
+        """Apply a load of deliveries. Late, older and replayed ones change nothing. No pixels are shuffled."""
+        load = load.select(*PATH, *RECENCY, "content")
+        with PictureFiles.in_table(load).as_png(self._recoded_at) if self._recoded_at else nullcontext(load) as files:
+            judged, counts = pin_and_measure(
+                self._judge(spread(files, "file_id")),
+                readable=F.count_if("readable"),
+                unreadable=F.count_if(~F.col("readable")),
+            )
+            if counts["readable"]:
+                winners = self.rows.winners(judged.where("readable").drop("readable"))
+                self.rows.append(self._convert(with_content(winners, files)) if self._convert else winners)
         if counts["unreadable"]:
             self.quarantine.append(judged.where(~F.col("readable")))
 
 
-def converted_images(spark: SparkSession, output: str, size: Size = IMAGE_SIZE) -> ImageTable:
+def converted_images(spark: SparkSession, output: str, size: Size = IMAGE_SIZE, any_format: bool = False) -> ImageTable:
     """The table of each path's RGBA ``pixels`` at ``size``, with their ``rgba_sha256``."""
 
     def convert(files: DataFrame) -> DataFrame:
         return decode_to_bytes(files, size, "rgba").withColumn("rgba_sha256", F.sha2("pixels", 256))
 
-    return ImageTable(spark, output, convert, "rgba_sha256 string, pixels binary", 4 * math.prod(size))
+    columns, recoded_at = "rgba_sha256 string, pixels binary", size if any_format else None
+    return ImageTable(spark, output, columns, convert=convert, row_bytes=4 * math.prod(size), recoded_at=recoded_at)
 
 
-def classified_images(spark: SparkSession, output: str, network: Network, divisor: float = TABLE_RANGE) -> ImageTable:
+def classified_images(spark: SparkSession, output: str, network: Network, any_format: bool = False) -> ImageTable:
     """The table of each path's ``prediction_index`` and ``confidence``."""
-    columns = "prediction_index int, confidence double"
-    return ImageTable(spark, output, lambda files: classify_contents(files, network, divisor), columns)
+
+    def judge(files: DataFrame) -> DataFrame:
+        return classify_contents(files, network).withColumn("readable", F.col("prediction_index").isNotNull())
+
+    recoded_at = network.input_shape[:2] if any_format else None
+    return ImageTable(spark, output, "prediction_index int, confidence double", judge, recoded_at=recoded_at)

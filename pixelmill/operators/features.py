@@ -55,6 +55,15 @@ def encode(examples: DataFrame, shape: Shape | None = None, strict: bool = True)
     return encoded.withColumn("matrix", reshape(F.col("features_normalized"), [shape], strict=strict))
 
 
+def with_split(frame: DataFrame) -> DataFrame:
+    """Add ``split``, the folder for a row's dataset: ``train``, ``test`` or ``other``.
+
+    The dataset itself stays a data column, because a folder's name cannot hold every string.
+    """
+    dataset = F.col("dataset")
+    return frame.withColumn("split", F.when(dataset.isin("train", "test"), dataset).otherwise("other"))
+
+
 def in_dataset(frame: DataFrame, dataset: str) -> DataFrame:
     """The rows of ``train`` or of ``test``."""
     return frame.where(F.col("dataset") == dataset)

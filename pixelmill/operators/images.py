@@ -106,11 +106,6 @@ def recode_as_jpeg(files: DataFrame, size: Size) -> DataFrame:
     return map_pictures(files, describe, schema, size, "rgb", keep_unreadable=True)
 
 
-def whole_jpegs(files: DataFrame) -> DataFrame:
-    """The files whose ``content`` is a JPEG that is whole through its end marker."""
-    return map_cells(files, "content", lambda content: (content,) if probe_jpeg(content) else None, "content binary")
-
-
 def with_jpeg_shape(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by the shape of a whole JPEG, without decoding it; nulls for anything else."""
+    """Replace ``content`` by the shape of a readable JPEG, without decoding it; nulls for anything else."""
     return map_cells(files, "content", probe_jpeg, SHAPE_COLUMNS, keep_failed=True)

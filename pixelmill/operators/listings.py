@@ -28,9 +28,21 @@ def current_files(deliveries: DataFrame) -> DataFrame:
     return newest(deliveries.select(*PATH, *RECENCY)).select("file_id", *PATH)
 
 
+def with_folder_position(files: DataFrame) -> DataFrame:
+    """Add ``pos``, a file's rank by name and then by id in its folder, and that folder's ``group_size``."""
+    return with_position(files, ["file_name", "file_id"], within=["folder"])
+
+
 def folder_listing(deliveries: DataFrame) -> DataFrame:
-    """The current files with ``pos``, their rank by name in their folder, and that folder's ``group_size``."""
-    return with_position(current_files(deliveries), ["file_name"], within=["folder"])
+    """:func:`with_folder_position` of the current files."""
+    return with_folder_position(current_files(deliveries))
+
+
+def current_contents(deliveries: DataFrame) -> DataFrame:
+    """The current files with their ``content``. It stays in its scan unless very many deliveries are superseded."""
+    superseded = deliveries.select("file_id").join(current_files(deliveries), "file_id", "left_anti")
+    contents = spread(deliveries.select("file_id", *PATH, "content"), "file_id")
+    return join_lookup(contents, superseded, ["file_id"], "left_anti")
 
 
 def with_content(listing: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pixelmill.conventions import TABLE_RANGE
 from pixelmill.functions.arrays import argmax
 from pixelmill.functions.batches import from_matrix, to_matrix, with_nulls_of
 from pixelmill.training.layers import softmax
@@ -22,18 +21,16 @@ CHUNK_VALUES = 2**19
 _SCORES = "model_name string, logits array<double>, probs array<double>"
 
 
-def predict(frame: DataFrame, network: Network, features: str = "features", divisor: float = TABLE_RANGE) -> DataFrame:
+def predict(frame: DataFrame, network: Network, features: str = "features") -> DataFrame:
     """Replace ``features`` by ``logits``, ``probs`` and ``prediction_index``; see :func:`predict_each`."""
-    return predict_each(frame, {"": network}, features, divisor).drop("model_name")
+    return predict_each(frame, {"": network}, features).drop("model_name")
 
 
-def predict_each(
-    frame: DataFrame, networks: dict[str, Network], features: str = "features", divisor: float = TABLE_RANGE
-) -> DataFrame:
+def predict_each(frame: DataFrame, networks: dict[str, Network], features: str = "features") -> DataFrame:
     """Score every row with each named network in one pass, in double precision: one row per ``model_name``.
 
-    ``features`` is an array of numbers, or packed pixels, and is divided by ``divisor``; a null gives
-    null scores. All other columns are passed through, so select just those needed. Works on streams.
+    ``features`` is an array of numbers, or packed pixels, and is divided by each network's divisor; a null
+    gives null scores. All other columns are passed through, so select just those needed. Works on streams.
     """
     shape, *other_shapes = {network.input_shape for network in networks.values()}
     if other_shapes:
@@ -47,9 +44,9 @@ def predict_each(
         precise = {name: net.with_weights(weights.value[name].astype(np.float64)) for name, net in outlines.items()}
         for chunk in (batch.slice(at, chunk_rows) for batch in batches for at in range(0, len(batch), chunk_rows)):
             kept, present = chunk.drop_columns(features), chunk[features].drop_null()
-            inputs = to_matrix(present, shape) / np.float64(divisor) if len(present) else None
+            inputs = to_matrix(present, shape).astype(np.float64) if len(present) else None
             for name, network in precise.items():
-                logits = np.empty((0, network.classes)) if inputs is None else network.logits(inputs)
+                logits = np.empty((0, network.classes)) if inputs is None else network.logits(inputs / network.divisor)
                 scores = [with_nulls_of(chunk[features], from_matrix(matrix)) for matrix in (logits, softmax(logits))]
                 columns = [*kept.columns, pa.repeat(name, len(chunk)), *scores]
                 yield pa.record_batch(columns, names=[*kept.schema.names, "model_name", "logits", "probs"])

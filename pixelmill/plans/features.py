@@ -13,14 +13,15 @@ from pixelmill.operators.execution import spread
 from pixelmill.operators.features import assemble, in_dataset, incomplete_rows
 from pixelmill.operators.scalers import Scaler
 from pixelmill.plans.inputs import ONE_HOT_SQL, THUMBNAILS_SQL, complete_thumbnails
-from pixelmill.sources.outputs import log_figures, publish
+from pixelmill.sources.outputs import publish
 from pixelmill.sources.tables import read_table
 
 
-def assemble_features(spark: SparkSession, tables: str) -> DataFrame:
-    """Gather each thumbnail's pixel columns into one vector, and log how many rows a null pixel rules out."""
+def assemble_features(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Gather each thumbnail's pixel columns into one vector, and report how many rows a null pixel rules out."""
     thumbnails = read_table(spark, tables, "thumbnails")
-    log_figures("assemble_features", skipped=incomplete_rows(thumbnails).count())
+    with publish(spark, output) as version:
+        version.report(skipped=incomplete_rows(thumbnails).count())
     return assemble(thumbnails)
 
 

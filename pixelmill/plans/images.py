@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from pixelmill.conventions import IMAGE_SIZE, Size
 from pixelmill.functions.arrays import array_sum
-from pixelmill.jobs.images import convert_to_jpegs, store_jpeg_matrix
+from pixelmill.jobs.images import convert_to_jpegs, ingest_pictures, store_jpeg_matrix
 from pixelmill.operators.execution import spread
 from pixelmill.operators.images import decode_to_array, decode_to_bytes, decode_to_modes, with_jpeg_shape
-from pixelmill.operators.listings import PATH, RECENCY
+from pixelmill.operators.listings import PATH, RECENCY, current_contents, current_files
 from pixelmill.plans.inputs import FILES_SQL
 from pixelmill.sources.folders import read_contents
-from pixelmill.sources.storage import new_folder
+from pixelmill.sources.outputs import default_output
+from pixelmill.sources.pictures import PictureFiles
 from pixelmill.sources.tables import read_table
 
 
@@ -90,11 +91,24 @@ def convert_colour_modes(spark: SparkSession, tables: str) -> DataFrame:
 
 def convert_image_folders(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Save the current images as 256x256 JPEGs in the folder ``output``, and return the files as written."""
-    target = output or new_folder(spark, "converted")
+    target = output or default_output(spark, "converted")
     converted = convert_to_jpegs(read_table(spark, tables, "image_files"), target).read("converted")
     return read_contents(converted, target)
 
 
 def jpeg_folders_to_matrix(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Store the readable JPEGs as a matrix of floats, and return each stored picture's shape and means."""
-    return store_jpeg_matrix(read_table(spark, tables, "jpeg_files"), output).read("matrix").drop("pixels")
+    files = PictureFiles.in_table(read_table(spark, tables, "jpeg_files"))
+    return store_jpeg_matrix(files, output).read("matrix").drop("pixels", "format")
+
+
+def ingest_mixed_image_folders(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Store both collections of pictures as one table, telling formats by content, and describe every file."""
+    deliveries = read_table(spark, tables, "image_files")
+    sources = {
+        "image_files": PictureFiles(current_files(deliveries), current_contents(deliveries).drop(*PATH)),
+        "jpeg_files": PictureFiles.in_table(read_table(spark, tables, "jpeg_files")),
+    }
+    version = ingest_pictures(spark, sources, output)
+    described = version.read("pictures").unionByName(version.read("unreadable"), allowMissingColumns=True)
+    return described.select("source", "file_id", "format", "height", "width", "channel_means", "corner_means")

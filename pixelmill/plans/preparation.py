@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelmill.functions.tensors import pixel_sum
+from pixelmill.functions.tensors import channel_sums, pixel_sum
 from pixelmill.jobs.images import export_lines, prepare_images, write_pixel_table
 from pixelmill.jobs.resumable import ResumablePreparation
 from pixelmill.jobs.text import prepare_lines, shuffle_lines
 from pixelmill.operators.features import in_dataset
 from pixelmill.plans.inputs import LINES_SQL, images_and_ranges
-from pixelmill.sources.storage import new_folder
+from pixelmill.sources.outputs import default_output
 from pixelmill.sources.tables import read_table
 
 RGBA_CHANNELS = 4
@@ -17,7 +17,8 @@ RGBA_CHANNELS = 4
 
 def prepare_text_examples(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Turn the pixel lines into stored train and test sets: indexed, one-hot encoded, scaled and shaped."""
-    return prepare_lines(read_table(spark, tables, "pixel_lines"), output).read("examples").drop("features_normalized")
+    examples = prepare_lines(read_table(spark, tables, "pixel_lines"), output).read("examples")
+    return examples.drop("features_normalized", "split")
 
 
 def shuffle_training_files(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -27,7 +28,7 @@ def shuffle_training_files(spark: SparkSession, tables: str, output: str | None
 
 def resume_stopped_preparation(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Prepare half of the text files, stop, finish from the stored state alone, and total each file."""
-    lines, output = read_table(spark, tables, "pixel_lines"), output or new_folder(spark, "prepared")
+    lines, output = read_table(spark, tables, "pixel_lines"), output or default_output(spark, "prepared")
     ResumablePreparation(spark, output).run(lines, waves=2, stop_after=1)
     restarted = ResumablePreparation(spark, output)
     restarted.run(lines, waves=1)
@@ -59,8 +60,9 @@ def prepare_image_examples(spark: SparkSession, tables: str, output: str | None
 
 
 def write_pixel_table_by_label(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Store the converted images in one folder per label, and total each label."""
+    """Store the converted images in one folder per label, and total each label's stored pixels."""
     table = write_pixel_table(*images_and_ranges(spark, tables), output).read("pixels")
+    table = table.withColumn("channel_sums", channel_sums(F.col("pixels"), RGBA_CHANNELS))
     return table.groupBy("label").agg(
         F.count("*").alias("images"),
         F.count_distinct("folder").alias("folders"),

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelmill.operators.records import compare_headers, csv_lines, infer_column_types, parse_records, training_features
+from pixelmill.operators.records import (
+    CsvRecords,
+    compare_headers,
+    infer_column_types,
+    parse_records,
+    training_features,
+)
 from pixelmill.plans.inputs import RECORDS_SQL
 from pixelmill.sources.tables import read_table
 
@@ -43,8 +49,7 @@ FROM offers"""
 
 def validate_csv_records(spark: SparkSession, tables: str) -> DataFrame:
     """Per file, how many records have each status and the number of the first: why records get skipped, and where."""
-    lines = csv_lines(read_table(spark, tables, "csv_files").select("file_id", "dataset", "content"))
-    statuses = parse_records(lines, "file_id").groupBy("file_id", "status")
+    statuses = parse_records(CsvRecords.of_files(read_table(spark, tables, "csv_files"))).groupBy("file_id", "status")
     return statuses.agg(F.count("*").alias("n_records"), F.min("record_no").alias("first_record_no"))
 
 

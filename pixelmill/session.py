@@ -11,7 +11,7 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Rows hold whole pictures, so far fewer than the default 4,096 make a comfortable batch.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
-    # Over TCP, every Python task waits some 40 ms for an acknowledgement, and training runs thousands in a row.
+    # Over TCP, every Python task waits some 40 ms for an acknowledgement, and training runs hundreds in a row.
     "spark.python.unix.domain.socket.enabled": "true",
     # Recording where each column expression was written doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -34,6 +34,12 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks the present executors can hold, which bounds a barrier stage. PySpark does not wrap this."""
+    context = spark.sparkContext._jsc.sc()
+    return context.maxNumConcurrentTasks(context.resourceProfileManager().defaultResourceProfile())
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,15 +1,20 @@
 """Saved models: a table with one row per layer, in the layout of ``model_layers``."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixelmill.conventions import LINE_SHAPE, TABLE_RANGE
+from pixelmill.sources.storage import exists, read_json, write_json
 from pixelmill.sources.tables import SCHEMAS
 from pixelmill.training.network import Layer, Network, check_size
 
+_INPUT_FILE = "_input.json"
+
 
 def load_models(model_layers: DataFrame, names: Sequence[str], input_shape: tuple[int, ...]) -> dict[str, Network]:
     """Load the named models for pictures of ``input_shape``.
@@ -46,9 +51,22 @@ def load_model(model_layers: DataFrame, name: str, input_shape: tuple[int, ...])
     return load_models(model_layers, [name], input_shape)[name]
 
 
-def read_model(spark: SparkSession, path: str, name: str, input_shape: tuple[int, ...]) -> Network:
-    """:func:`load_model` from a Parquet table of layers."""
-    return load_model(spark.read.schema(SCHEMAS["model_layers"]).parquet(path), name, input_shape)
+def read_model(
+    spark: SparkSession, path: str, name: str, input_shape: tuple[int, ...] | None = None, divisor: float | None = None
+) -> Network:
+    """:func:`load_model` from a Parquet table of layers.
+
+    Unless given, the shape and the divisor are those that :func:`describe_input` stored, else those of pixel lines.
+    """
+    described = f"{path}/{_INPUT_FILE}"
+    own = read_json(spark, described) if exists(spark, described) else {"shape": LINE_SHAPE, "divisor": TABLE_RANGE}
+    network = load_model(spark.read.schema(SCHEMAS["model_layers"]).parquet(path), name, input_shape or own["shape"])
+    return replace(network, divisor=divisor or own["divisor"])
+
+
+def describe_input(spark: SparkSession, path: str, network: Network) -> None:
+    """Store, inside the folder of a network's table of layers, the shape and the divisor that it learned with."""
+    write_json(spark, f"{path}/{_INPUT_FILE}", {"shape": network.input_shape, "divisor": network.divisor})
 
 
 def model_table(spark: SparkSession, network: Network, name: str) -> DataFrame:

@@ -25,6 +25,8 @@ from pixelmill.sources.storage import exists, new_folder, read_json, wide_row_op
 # With a file open per folder, a task need not sort, and spill, whole pictures by their folder first.
 UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
+OUTPUT_FOLDER_SETTING = "spark.pixelmill.output.dir"
+
 _SCHEMA_FILE = "_schema.json"
 
 logger = logging.getLogger("pixelmill")
@@ -112,13 +114,19 @@ def latest(spark: SparkSession, output: str) -> Version:
     return versions[0]
 
 
+def default_output(spark: SparkSession, purpose: str) -> str:
+    """A new path for results: under ``spark.pixelmill.output.dir`` or, as scratch, in the shared folder."""
+    root = spark.conf.get(OUTPUT_FOLDER_SETTING, None)
+    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}" if root else new_folder(spark, purpose)
+
+
 @contextmanager
 def publish(spark: SparkSession, output: str | None) -> Iterator[Version]:
-    """A new version that is committed if the block succeeds. Without ``output``, it goes to the shared folder.
+    """A new version that is committed if the block succeeds. ``output`` defaults to :func:`default_output`.
 
     If another run commits to the same output meanwhile, this one fails rather than replacing it unseen.
     """
-    output = output or new_folder(spark, "output")
+    output = output or default_output(spark, "output")
     number = _commit_count(spark, output) + 1
     version = Version(spark, f"{output}/v{number:09d}-{uuid.uuid4().hex[:8]}")
     yield version

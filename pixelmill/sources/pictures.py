@@ -1,51 +1,176 @@
-"""Decoding JPEG files on the JVM with Spark's image source."""
+"""Decoding JPEG, GIF, BMP and PNG files with Spark's image source.
+
+That source reads only files, passes over names such as ``_DSC0001.JPG``, and paints over the missing part of a cut
+picture. So the content decides which files are whole, a folder is decoded where it lies, and only table cells and
+the files that the source missed are laid out, under their ids, in a scratch folder.
+"""
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import re
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelmill.conventions import SEED, Size
-from pixelmill.functions.jpeg import SIGNATURE
+from pixelmill.functions.formats import FORMATS, picture_format
 from pixelmill.functions.pictures import resize
-from pixelmill.functions.png import encode_png
+from pixelmill.functions.png import deep_grey_as_bytes, encode_png, is_plain_png
 from pixelmill.functions.randomness import draw
 from pixelmill.operators.cells import map_cells
 from pixelmill.operators.execution import spread
-from pixelmill.operators.images import whole_jpegs
+from pixelmill.operators.images import map_pictures
+from pixelmill.operators.joins import join_lookup
 from pixelmill.session import default_settings
-from pixelmill.sources.folders import snapshot_files, write_files
-from pixelmill.sources.storage import make_folder, scratch_folder, snapshot, wide_row_options
+from pixelmill.sources.folders import list_files, path_below, read_contents, relative_path, scattered, write_files
+from pixelmill.sources.outputs import Version
+from pixelmill.sources.storage import make_folder, pin, pin_and_measure, qualified, scratch_folder
 
-# The image source holds its list of files in one process, so it is given about this many at a time,
+# The image source holds its list of files in one process, so it is given at most about this many at a time,
 # in enough folders for Spark to list them with tasks.
 FILES_PER_WAVE = 500_000
 _FILES_PER_FOLDER = 5_000
 
 # At the default cost of opening a file, a task would get only 32 pictures.
 _SMALL_FILES = {"spark.sql.files.openCostInBytes": str(2**18)}
+_FIRST_CHANNEL = ".grey"
+
+
+@dataclass(frozen=True)
+class Decoding:
+    """Which ``formats`` to decode, and the columns of ``schema`` that ``describe`` makes of each picture."""
 
+    describe: Callable[[np.ndarray], tuple]
+    schema: str
+    formats: Collection[str] = FORMATS
 
-def map_jpegs(files: DataFrame, describe: Callable[[np.ndarray], tuple], schema: str) -> Iterator[DataFrame]:
-    """In one or more waves: every whole JPEG's ``file_id`` and the columns that ``describe`` makes of its picture.
 
-    The image source would paint over the missing part of a cut file and pass over names such as
-    ``_DSC0001.JPG``. So the whole files are laid out under their ids in a scratch folder, and read
-    from there. A wave must be stored before the next is asked for, which removes its files.
+@dataclass(frozen=True)
+class PictureFiles:
+    """A narrow ``listing`` with a ``file_id`` for each file, and the ``source`` of their bytes.
+
+    That is a table of the same ids with ``content``, or a folder in which the listing gives each file's ``path``.
+    """
+
+    listing: DataFrame
+    source: DataFrame | str
+
+    @classmethod
+    def in_table(cls, files: DataFrame) -> "PictureFiles":
+        """The rows of a table with ``file_id`` and ``content``."""
+        return cls(files.drop("content"), files.select("file_id", "content"))
+
+    @classmethod
+    def in_folder(cls, spark: SparkSession, root: str) -> "PictureFiles":
+        """All files in a tree of folders, which is only read."""
+        return cls(list_files(spark, root).withColumn("path", relative_path()), root)
+
+    def decode(self, how: Decoding, append: Callable[[DataFrame], DataFrame], keep: Sequence[str] = ()) -> DataFrame:
+        """Store ``file_id``, ``format``, the described columns and the listing's columns to ``keep``, and return them.
+
+        ``append`` adds rows to a table and returns all of it. Files that are not whole pictures give no row.
+        """
+        contents, count = self.source, self.listing.count()
+        if isinstance(self.source, str):
+            rest = self.listing
+            if 0 < count <= FILES_PER_WAVE:
+                with default_settings(rest.sparkSession, _SMALL_FILES):
+                    stored = append(_decode_in_place(rest.select("file_id", "path", *keep), self.source, how))
+                rest, found = pin_and_measure(self.missing_from(stored), files=F.count("*"))
+                if not (count := found["files"]):
+                    return stored
+            contents = read_contents(scattered(rest.select("file_id", "path")), self.source)
+        for wave in _decode_cells(contents, count, how):
+            stored = append(join_lookup(wave, self.listing.select("file_id", *keep), ["file_id"]) if keep else wave)
+        return stored
+
+    def missing_from(self, decoded: DataFrame) -> DataFrame:
+        """The rows of the listing that were not decoded."""
+        return self.listing.join(decoded.select("file_id"), "file_id", "left_anti")
+
+    @contextmanager
+    def as_png(self, size: Size, formats: Collection[str] = FORMATS) -> Iterator[DataFrame]:
+        """For the block's length, the listing with each picture's ``content`` as a PNG of ``size``, or null.
+
+        This lets every image job take every format. ``size`` is the one that the job resizes to anyway,
+        so it sees the same pixels, and large photographs are never stored at full size.
+        """
+        spark, columns = self.listing.sparkSession, self.listing.drop("file_id", "path").columns
+        how = Decoding(lambda picture: (encode_png(resize(picture, size)),), "content binary", formats)
+        with scratch_folder(spark, "decoded") as folder:
+            append = partial(Version(spark, folder).write, "pictures", row_bytes=3 * math.prod(size))
+            decoded = self.decode(how, append, columns)
+            both = decoded.unionByName(pin(self.missing_from(decoded)), allowMissingColumns=True)
+            yield both.select("file_id", *columns, "content")
+
+
+def snapshot_pictures(spark: SparkSession, root: str, size: Size) -> AbstractContextManager[DataFrame]:
+    """A tree of folders with pictures of any format, as the deliveries of a job that works at ``size``."""
+    return PictureFiles.in_folder(spark, root).as_png(size)
+
+
+def _read_images(spark: SparkSession, folder: str, how: Decoding, in_place: bool = False) -> DataFrame:
+    """The ``origin`` and the described columns of every picture that the image source finds under a folder.
+
+    In place, a file that it cannot open by name is passed over, to be laid out under its id afterwards.
     """
-    spark, count, key = files.sparkSession, files.count(), F.col("file_id")
-    folders = min(count, FILES_PER_WAVE) // _FILES_PER_FOLDER + 1
-    names = {"folder": (draw(SEED, "folder", key) % folders).cast("string"), "file_name": key.cast("string")}
+
+    def describe(image: dict) -> tuple:
+        shape = image["height"], image["width"], image["nChannels"]
+        samples = np.frombuffer(image["data"], np.uint8).reshape(shape)
+        red_first = samples.take([2, 1, 0, 3][: shape[2]], axis=2) if shape[2] > 1 else samples
+        return how.describe(red_first[..., :1] if image["first_channel"] else red_first)
+
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
     reader = spark.read.format("image").options(dropInvalid=True, recursiveFileLookup=True)
-    file_id = F.substring_index("image.origin", "/", -1).cast("bigint").alias("file_id")
-    for wave in _in_waves(files.select(key, "content"), count // FILES_PER_WAVE + 1):
-        with scratch_folder(spark, "jpegs") as scratch, default_settings(spark, _SMALL_FILES):
-            write_files(whole_jpegs(spread(wave, "file_id")).withColumns(names), scratch)
-            images = reader.load(make_folder(spark, scratch)).select(file_id, "image")
-            yield map_cells(images, "image", lambda image: describe(_picture(image)), schema)
+    images = reader.load(literal, ignoreCorruptFiles=in_place, ignoreMissingFiles=in_place)
+    origin = F.col("image.origin")
+    image = F.col("image").withField("first_channel", origin.endswith(_FIRST_CHANNEL) & F.lit(not in_place))
+    return map_cells(images.select(origin, image.alias("image")), "image", describe, how.schema)
+
+
+def _decode_in_place(listing: DataFrame, root: str, how: Decoding) -> DataFrame:
+    """Decode the whole pictures that the image source can open by their own names, and gets right."""
+    spark, formats = listing.sparkSession, how.formats
+
+    def inspect(content: bytes) -> tuple[str] | None:
+        found = picture_format(content)
+        return (found,) if found in formats and not deep_grey_as_bytes(content) else None
+
+    contents = read_contents(scattered(listing.withColumn("origin", F.col("path"))), root)
+    images = _read_images(spark, root, how, in_place=True)
+    images = images.withColumn("origin", path_below(F.col("origin"), qualified(spark, root)))
+    return join_lookup(images, map_cells(contents, "content", inspect, "format string"), ["origin"]).drop("origin")
+
+
+def _decode_cells(contents: DataFrame, count: int, how: Decoding) -> Iterator[DataFrame]:
+    """Decode ``count`` cells, in waves. A wave must be stored before the next is asked for, which removes its files.
+
+    Plain PNGs need no file, and are decoded in the scan.
+    """
+    spark, formats, key = contents.sparkSession, how.formats, F.col("file_id")
+
+    def staged(content: bytes | None) -> tuple[str, bytes] | None:
+        if is_plain_png(content) or (found := picture_format(content)) not in formats:
+            return None
+        relabelled = deep_grey_as_bytes(content)
+        return (found + _FIRST_CHANNEL, relabelled) if relabelled else (found, content)
+
+    if "png" in formats:
+        yield map_pictures(spread(contents, "file_id"), how.describe, how.schema).withColumn("format", F.lit("png"))
+    folder = draw(SEED, "folder", key) % (min(count, FILES_PER_WAVE) // _FILES_PER_FOLDER + 1)
+    names = {"folder": folder.cast("string"), "file_name": F.concat_ws(".", key, "ending")}
+    name = F.split(F.substring_index("origin", "/", -1), r"\.")
+    for wave in _in_waves(contents, count // FILES_PER_WAVE + 1):
+        with scratch_folder(spark, "pictures") as scratch, default_settings(spark, _SMALL_FILES):
+            files = map_cells(spread(wave, "file_id"), "content", staged, "ending string, content binary")
+            write_files(files.withColumns(names), scratch)
+            images = _read_images(spark, make_folder(spark, scratch), how)
+            yield images.select(name[0].cast("bigint").alias("file_id"), "*", name[1].alias("format")).drop("origin")
 
 
 def _in_waves(files: DataFrame, waves: int) -> Iterator[DataFrame]:
@@ -59,37 +184,3 @@ def _in_waves(files: DataFrame, waves: int) -> Iterator[DataFrame]:
         numbered.repartitionByRange("wave", "file_id").write.partitionBy("wave").parquet(folder)
         for wave in range(waves):
             yield spark.read.schema(files.schema).parquet(make_folder(spark, f"{folder}/wave={wave}"))
-
-
-def _picture(image: dict) -> np.ndarray:
-    """The samples of a row of the image source, which puts blue first, with red first."""
-    shape = image["height"], image["width"], image["nChannels"]
-    return np.frombuffer(image["data"], np.uint8).reshape(shape)[..., ::-1]
-
-
-@contextmanager
-def jpegs_as_png(files: DataFrame, size: Size) -> Iterator[DataFrame]:
-    """The same files, with the ``content`` of every whole JPEG replaced by a PNG of ``size``, for the block's length.
-
-    This lets every image job take both formats. ``size`` is the one that the job resizes to anyway,
-    so it sees the same pixels, and large photographs are never stored at full size.
-    """
-    spark, schema = files.sparkSession, "png binary"
-    if files.where(F.startswith("content", F.lit(SIGNATURE))).isEmpty():
-        yield files
-        return
-    row_bytes = 3 * math.prod(size)
-    with scratch_folder(spark, "decoded") as folder:
-        for wave in map_jpegs(files, lambda picture: (encode_png(resize(picture, size)),), schema):
-            wave.write.mode("append").options(**wide_row_options(row_bytes)).parquet(folder)
-        decoded = spark.read.schema(f"file_id bigint, {schema}").parquet(folder)
-        both = files.join(decoded.hint("merge"), "file_id", "left").withColumn("content", F.coalesce("png", "content"))
-        with snapshot(both.select(files.columns), row_bytes) as pictures:
-            yield pictures
-
-
-@contextmanager
-def snapshot_pictures(spark: SparkSession, root: str, size: Size) -> Iterator[DataFrame]:
-    """A tree of folders with PNG and JPEG files, as the deliveries of a job that works at ``size``."""
-    with snapshot_files(spark, root) as files, jpegs_as_png(files, size) as pictures:
-        yield pictures

@@ -1,6 +1,8 @@
 """The shared folder that all executors reach, and small file operations on any Hadoop file system."""
 
+import atexit
 import json
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
@@ -16,13 +18,18 @@ ROW_GROUP_BYTES = 32 * 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave it unset, and then gets a temporary folder that lasts as long as the process.
+    """
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pixelmill-"))
+    temporary = tempfile.mkdtemp(prefix="pixelmill-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    spark.sparkContext.setCheckpointDir(temporary)
     return spark.sparkContext.getCheckpointDir()
 
 
@@ -113,6 +120,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(hadoop_path)
 
 
+def hidden_entries(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The non-empty files and the folders, at or below a path, whose names make Spark's readers pass over them."""
+    system, path = _hadoop(spark, pattern)
+    found = system.globStatus(path) if path.getName().startswith(("_", ".")) else []
+    while system.globStatus(path):
+        yield from (entry.getPath().toString() for entry in found or () if entry.isDirectory() or entry.getLen())
+        found, path = system.globStatus(path.suffix("/[_.]*")), path.suffix("/*")
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Make sure that a folder exists, so that reading it gives no rows rather than an error."""
     system, path = _hadoop(spark, folder)

@@ -16,6 +16,7 @@ SCHEMAS = {
     "image_files": "file_id bigint, folder string, file_name string, modified_at timestamp_ntz, content binary",
     "jpeg_files": "file_id bigint, folder string, file_name string, modified_at timestamp_ntz, content binary",
     "label_ranges": "range_id bigint, folder string, lo bigint, hi bigint, cls int",
+    "jpeg_label_ranges": "range_id bigint, folder string, lo bigint, hi bigint, cls int",
     "score_log": (
         "score_id bigint, run_id bigint, epoch int, picture_id bigint, label int, probs array<double>, "
         "scored_at timestamp_ntz"

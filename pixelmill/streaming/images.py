@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from pixelmill.conventions import TABLE_RANGE
 from pixelmill.jobs.upserts import classified_images
 from pixelmill.streaming.runner import start
 from pixelmill.training.network import Network
 
 
 def classify_arriving_images(
-    deliveries: DataFrame, network: Network, output: str, interval: str | None = None, divisor: float = TABLE_RANGE
+    deliveries: DataFrame, network: Network, output: str, interval: str | None = None, any_format: bool = False
 ) -> StreamingQuery:
     """Keep :func:`~pixelmill.jobs.upserts.classified_images` current under ``output``.
 
@@ -19,6 +18,6 @@ def classify_arriving_images(
     """
 
     def merge(batch: DataFrame, _: int) -> None:
-        classified_images(batch.sparkSession, output, network, divisor).merge(batch)
+        classified_images(batch.sparkSession, output, network, any_format).merge(batch)
 
     return start(deliveries.sparkSession, deliveries.writeStream.foreachBatch(merge), output, interval)

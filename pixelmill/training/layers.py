@@ -30,6 +30,13 @@ def dense(x: np.ndarray, weights: np.ndarray, gradient: np.ndarray | None, is_fi
     return x @ weights[:-1] + weights[-1], back
 
 
+def weigh_tiles(x: np.ndarray, weights: np.ndarray, gradient: np.ndarray | None, side: int) -> Step:
+    """A first layer that applies the same units to every square tile: a convolution whose stride is its side."""
+    tiles = x.reshape(len(x), x.shape[1] // side, side, x.shape[2] // side, -1).swapaxes(2, 3)
+    output, back = dense(tiles.reshape(-1, len(weights) - 1), weights, gradient, is_first=True)
+    return output.reshape(*tiles.shape[:3], -1), lambda error: back(error.reshape(output.shape))
+
+
 def convolve(x: np.ndarray, weights: np.ndarray, gradient: np.ndarray | None, is_first: bool, pool: int) -> Step:
     """A size-keeping 2x2 convolution, of which only the maximum over blocks of side ``pool`` is kept."""
     kernel, filters = weights[:-1], weights.shape[1]
@@ -89,20 +96,13 @@ def relu(x: np.ndarray) -> Step:
 
 
 class Noise:
-    """Multiplicative Gaussian noise of mean 1 (Srivastava et al., 2014).
-
-    Drawing anew for every value would cost more than the layers do, so the factors are read
-    from a random place in a table that is drawn once (Salimans et al., 2017).
-    """
+    """Multiplicative Gaussian noise of mean 1 (Srivastava et al., 2014), drawn anew for every value."""
 
     def __init__(self, random: np.random.Generator, rate: float = NOISE_RATE):
-        self._random, self._deviation, self._table = random, math.sqrt(rate / (1 - rate)), np.empty(0)
+        self._random, self._deviation = random, math.sqrt(rate / (1 - rate))
 
     def __call__(self, x: np.ndarray) -> Step:
-        if len(self._table) < 2 * x.size:
-            self._table = 1 + self._deviation * self._random.standard_normal(2 * x.size, x.dtype)
-        start = self._random.integers(len(self._table) - x.size)
-        factors = self._table[start : start + x.size].reshape(x.shape)
+        factors = 1 + self._deviation * self._random.standard_normal(x.shape, x.dtype)
         return x * factors, lambda error: error * factors
 
 

@@ -8,9 +8,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from pixelmill.conventions import CLASSES, SEED
-from pixelmill.functions.pictures import halve
-from pixelmill.training.layers import Noise, convolve, dense, flatten, relu, softmax
+from pixelmill.conventions import CLASSES, SEED, TABLE_RANGE
+from pixelmill.training.layers import Noise, convolve, dense, flatten, relu, softmax, weigh_tiles
 
 # Weights are broadcast to every executor, so their number is bounded.
 MAX_WEIGHTS = 50_000_000
@@ -21,7 +20,7 @@ _RELU_SPREAD = math.sqrt(0.5)
 
 
 class Layer(NamedTuple):
-    """One of ``dense``, ``conv``, ``pool``, ``flatten`` and ``noise``; the first two have a weight shape."""
+    """One of ``dense``, ``conv``, ``tile``, ``pool``, ``flatten`` and ``noise``; the first three have a weight shape."""
 
     kind: str
     activation: str = "none"
@@ -42,6 +41,8 @@ class Layer(NamedTuple):
             return (shape[0] // 2, shape[1] // 2, shape[2])
         if self.kind == "conv" and len(shape) == 3 and self.shape[:3] == (2, 2, shape[2]):
             return (*shape[:2], self.shape[3])
+        if self.kind == "tile" and shape[2:] == self.shape[2:3] and not math.gcd(*shape[:2]) % self.shape[0]:
+            return (shape[0] // self.shape[0], shape[1] // self.shape[0], self.shape[3])
         if self.kind == "dense" and shape == self.shape[:1]:
             return self.shape[1:]
         raise ValueError(f"an input of shape {shape} does not fit {self}")
@@ -55,18 +56,19 @@ def check_size(layers: Sequence[Layer]) -> int:
     return size
 
 
-def leading_pools(layers: Sequence[Layer]) -> int:
+def _leading_pools(layers: Sequence[Layer]) -> int:
     """How many pooling layers these layers start with."""
     return len(list(takewhile(lambda layer: layer.kind == "pool", layers)))
 
 
 @dataclass(frozen=True, eq=False)
 class Network:
-    """Layers that end in softmax, the shape of the pictures they take, and their weights."""
+    """Layers that end in softmax, the shape of the pictures they take, their weights, and what pixels are divided by."""
 
     layers: tuple[Layer, ...]
     input_shape: tuple[int, ...]
     weights: np.ndarray
+    divisor: float = TABLE_RANGE
 
     @property
     def classes(self) -> int:
@@ -81,8 +83,9 @@ class Network:
             raise ValueError("a network needs softmax on its last layer, and relu only on layers with weights")
         shape, lines = self.input_shape, []
         for layer in self.layers:
-            if layer.kind == "pool" and lines and lines[-1]["kind"] not in ("conv", "pool"):
-                raise ValueError("pooling must come first or follow a convolution")
+            before = lines[-1]["kind"] if lines else None
+            if (layer.kind == "pool" and before not in ("conv", "pool")) or (layer.kind == "tile" and before):
+                raise ValueError("pooling must follow a convolution, and tiles must come first")
             shape = layer.output_shape(shape)
             lines.append({"kind": layer.kind, "output_shape": list(shape), "weights": layer.size})
         return lines
@@ -130,15 +133,15 @@ class Network:
 
         for place, (layer, weights, own) in enumerate(zip(self.layers, self.split(self.weights), gradients)):
             if layer.kind == "conv":
-                x = noted(*convolve(x, weights, own, is_first, 2 ** leading_pools(self.layers[place + 1 :])))
+                x = noted(*convolve(x, weights, own, is_first, 2 ** _leading_pools(self.layers[place + 1 :])))
             elif layer.kind == "dense":
                 x = noted(*dense(x, weights, own, is_first))
             elif layer.kind == "flatten":
                 x = noted(*flatten(x))
             elif layer.kind == "noise" and noise:
                 x = noted(*noise(x))
-            elif layer.kind == "pool" and is_first:
-                x = halve(x)
+            elif layer.kind == "tile":
+                x = noted(*weigh_tiles(x, weights, own, layer.shape[0]))
             if layer.activation == "relu":
                 x = noted(*relu(x))
             is_first = is_first and not layer.shape
@@ -154,7 +157,7 @@ def softmax_regression(features: int, classes: int = CLASSES) -> Network:
 def new_network(
     input_shape: tuple[int, ...],
     *,
-    shrink: int = 0,
+    tiles: tuple[int, int] | None = None,
     filters: Sequence[int] = (),
     units: Sequence[int] = (),
     copies: int = 1,
@@ -163,8 +166,8 @@ def new_network(
 ) -> Network:
     """A single-precision network with random starting weights.
 
-    The picture is pooled ``shrink`` times, passes one convolution and pooling block per entry of
-    ``filters`` and one relu layer per entry of ``units``, and ends in softmax. In training,
+    The picture passes a layer on ``tiles``, given as their side and units, then one convolution and pooling block
+    per entry of ``filters`` and one relu layer per entry of ``units``, and ends in softmax. In training,
     Gaussian noise follows every block and hidden layer. The last layer starts at zero, so there
     is no random preference among the classes to unlearn.
 
@@ -179,7 +182,8 @@ def new_network(
             layers.append(layer)
             shape = layer.output_shape(shape)
 
-    add(*[Layer("pool")] * shrink)
+    if tiles:
+        add(Layer("tile", "relu", (tiles[0], tiles[0], shape[-1], tiles[1])), Layer("noise"))
     for count in filters:
         add(Layer("conv", "relu", (2, 2, shape[-1], count)), Layer("pool"), Layer("noise"))
     if len(shape) > 1:

@@ -35,6 +35,11 @@ def sample() -> Tables:
     return Tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def larger_sample() -> Tables:
+    return Tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def odd(sample: Tables, tmp_path_factory: pytest.TempPathFactory) -> Tables:
     return sample.with_rows(tmp_path_factory.mktemp("odd"), odd_rows())

@@ -4,6 +4,8 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 
+from pixelmill.plans.features import assemble_features
+from pixelmill.session import default_settings
 from pixelmill.sources.keyed import KeyedTable
 from pixelmill.sources.models import load_model, model_table, read_model
 from pixelmill.sources.outputs import committed, latest, publish
@@ -103,3 +105,10 @@ def test_a_model_too_large_to_broadcast_is_refused(spark, sample, monkeypatch):
     monkeypatch.setattr(network, "MAX_WEIGHTS", 100)
     with pytest.raises(ValueError, match="exceeds"):
         read_model(spark, sample.file("model_layers"), "thumb_linear", (64,))
+
+
+def test_results_without_a_path_go_to_the_configured_folder(spark, odd, tmp_path):
+    with default_settings(spark, {"spark.pixelmill.output.dir": str(tmp_path)}):
+        assemble_features(spark, odd.path)
+    (output,) = tmp_path.iterdir()
+    assert latest(spark, str(output)).figures == {"skipped": 2}

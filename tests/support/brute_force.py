@@ -2,6 +2,8 @@
 
 import math
 import re
+from collections.abc import Callable
+from itertools import product
 from types import SimpleNamespace
 
 import numpy as np
@@ -38,6 +40,18 @@ def good_lines(tables: Tables) -> list[SimpleNamespace]:
     return [SimpleNamespace(**vars(row), label=int(own[0]), values=own[1:]) for row, own in zip(rows, numbers)]
 
 
+def good_record_labels(tables: Tables, dataset: str) -> dict[tuple[int, int], int]:
+    """The label of each good CSV record, by its file's id and its number."""
+    wanted, labels = ["label", *[f"px{place}" for place in range(4096)]], {}
+    for file in tables.rows("csv_files"):
+        rows = [line.split(",") for line in re.split(r"\r?\n", file.content or "") if line and file.dataset == dataset]
+        for number, fields in enumerate(rows[1:], 1):
+            named = dict(zip(rows[0][::-1], fields[::-1])) if len(fields) == len(rows[0]) else {}
+            if line_status(",".join(named.get(name, "") for name in wanted), 4096) == "good":
+                labels[file.file_id, number] = int(named["label"])
+    return labels
+
+
 def thumbnail_pixels(row: SimpleNamespace) -> list[int | None]:
     return [getattr(row, f"px{place}") for place in range(64)]
 
@@ -72,10 +86,14 @@ def readable(files: list[SimpleNamespace]) -> list[SimpleNamespace]:
 
 def labelled_files(tables: Tables) -> list[SimpleNamespace]:
     """The current files, each with its ``label`` and whether it ``is_default``."""
-    files, labelled = newest_per_path(tables.rows("image_files")), []
-    ranges = [span for span in tables.rows("label_ranges") if None not in (span.lo, span.hi, span.cls)]
+    return with_range_labels(newest_per_path(tables.rows("image_files")), tables.rows("label_ranges"))
+
+
+def with_range_labels(files: list[SimpleNamespace], ranges: list[SimpleNamespace]) -> list[SimpleNamespace]:
+    ranges, labelled = [span for span in ranges if None not in (span.lo, span.hi, span.cls)], []
     for file in files:
-        pos = sum(other.folder == file.folder and other.file_name < file.file_name for other in files)
+        siblings = [(other.file_name, other.file_id) for other in files if other.folder == file.folder]
+        pos = sorted(siblings).index((file.file_name, file.file_id))
         own = [span for span in ranges if span.folder == file.folder]
         claims = [(span.range_id, span.cls) for span in own if span.lo <= pos < span.hi]
         labelled.append(SimpleNamespace(**vars(file), label=max(claims)[1] if claims else 1, is_default=not claims))
@@ -152,14 +170,20 @@ def descent(inputs: np.ndarray, labels: np.ndarray, epochs: int = 50) -> list[np
 
 
 def accumulated_training(
-    inputs: np.ndarray, labels: np.ndarray, workers: int = 20, batch_size: int = 100, window: int = 5, epochs: int = 50
+    inputs: np.ndarray,
+    labels: np.ndarray,
+    workers: int = 20,
+    batch_size: int = 100,
+    window: int = 5,
+    epochs: int = 50,
+    rate_in: Callable[[int], float] = lambda epoch: 0.001,
 ) -> tuple[np.ndarray, int]:
     """The final weights and the number of commits, with every worker taking its turn in one process."""
     shares = [list(range(worker, len(labels), workers)) for worker in range(workers)]
     batches = [[share[at : at + batch_size] for at in range(0, len(share), batch_size)] for share in shares]
     shared, commits = np.zeros((65, 9)), 0
     first, second, steps = [0.0] * workers, [0.0] * workers, [0] * workers
-    for start in list(range(0, len(batches[0]), window)) * epochs:
+    for epoch, start in product(range(epochs), range(0, len(batches[0]), window)):
         changes = []
         for k in range(workers):
             own, turn = shared, batches[k][start : start + window]
@@ -167,7 +191,7 @@ def accumulated_training(
                 gradient, steps[k] = regression_gradient(own, inputs[batch], labels[batch]), steps[k] + 1
                 first[k], second[k] = 0.9 * first[k] + 0.1 * gradient, 0.999 * second[k] + 0.001 * gradient**2
                 mean, mean_square = first[k] / (1 - 0.9 ** steps[k]), second[k] / (1 - 0.999 ** steps[k])
-                own = own - 0.001 * mean / (np.sqrt(mean_square) + 1e-8)
+                own = own - rate_in(epoch) * mean / (np.sqrt(mean_square) + 1e-8)
             if turn:
                 changes.append((own - shared) / len(turn))
         shared, commits = shared + sum(changes), commits + len(changes)

@@ -6,6 +6,7 @@ import shutil
 import pytest
 
 from pixelmill.cli import COMMANDS, main
+from pixelmill.sources.models import read_model
 from pixelmill.sources.tables import SCHEMAS, small_table
 from tests.support.brute_force import good_lines
 from tests.support.toy_pictures import TOY_CLASSES, header, toy_image_files, toy_lines, write_tree
@@ -80,14 +81,28 @@ def test_descent_goes_on_from_an_earlier_run(run, odd, tmp_path):
 
 
 def test_a_model_trained_on_png_and_jpeg_folders_classifies_them(spark, run, folders, tmp_path):
-    report = run("train-images", "--size", "64", "64", **folders, **BRIEFLY, output=tmp_path / "trained")
+    report = run("train-images", "--size", "48", "48", **folders, **BRIEFLY, output=tmp_path / "trained")
     assert (report["files"], report["unreadable"], report["test_rows"], report["test_accuracy"]) == (31, 1, 6, 1)
-    model = {"models": f"{report['folder']}/model", "divisor": 255}
+    model = {"models": f"{report['folder']}/model"}
+    saved = read_model(spark, model["models"], "trained")
+    assert (saved.input_shape, saved.divisor) == ((48, 48, 3), 255)
     classified = run("classify", **model, source=folders["source"], output=tmp_path / "classes")
     rows = spark.read.parquet(f"{classified['folder']}/predictions").select("folder", "prediction_index").collect()
     assert set(rows) == {("", None), ("class 0", 0), ("class 1", 1), ("class 2", 2)}
 
 
+@pytest.mark.parametrize(("name", "unreadable"), [("train-jpegs", 16), ("convert-and-train", 1)])
+def test_training_from_jpeg_files(run, folders, tmp_path, name, unreadable):
+    report = run(name, "--size", "32", "32", **folders, **BRIEFLY, output=tmp_path)
+    assert (report["files"], report["unreadable"]) == (31, unreadable)
+    assert report["train_rows"] + report["test_rows"] == 31 - unreadable
+
+
+def test_several_folders_are_ingested_as_one_table(run, folders, tmp_path):
+    sources = [f"{folders['source']}/class {label}" for label in range(2)]
+    assert run("ingest-images", "--sources", *sources, output=tmp_path)["pictures"] == 20
+
+
 @pytest.mark.parametrize(
     ("name", "figures"),
     [("ingest-text", {"stored": 39, "headers": 1, "quarantined": 1}), ("prepare-text", {"train_rows": 30})],

@@ -5,18 +5,18 @@ from pixelmill.training import recipes
 from pixelmill.training.adam import Adam
 from pixelmill.training.layers import Noise, softmax
 from pixelmill.training.network import new_network
-from pixelmill.training.samples import sample_bytes
-from pixelmill.training.schedule import MAX_STINT_BYTES, Schedule
+from pixelmill.training.schedule import Schedule
 
 
 @pytest.mark.parametrize("flat_areas", [False, True])
-def test_gradient_matches_finite_differences(flat_areas):
+@pytest.mark.parametrize("tiles", [None, (2, 3)])
+def test_gradient_matches_finite_differences(flat_areas, tiles):
     random = np.random.default_rng(0)
-    network = new_network((32, 48, 2), shrink=1, filters=[3, 4], units=[6], classes=3)
+    network = new_network((16, 24, 2), tiles=tiles, filters=[3, 4], units=[6], classes=3)
     weights = network.weights + random.normal(0, 0.05, len(network.weights))
-    inputs, targets = random.random((9, 32, 48, 2)), np.eye(3)[random.integers(0, 3, 9)]
+    inputs, targets = random.random((9, 16, 24, 2)), np.eye(3)[random.integers(0, 3, 9)]
     if flat_areas:
-        inputs[:, :16] = 0.5
+        inputs[:, :8] = 0.5
 
     def loss(at, gradient):
         probs = network.with_weights(at).learn(inputs, targets, gradient, Noise(np.random.default_rng(1)))
@@ -48,6 +48,11 @@ def test_noise_has_mean_one_and_the_variance_of_its_rate():
     assert (factors.mean(), factors.var()) == pytest.approx((1, 0.3 / 0.7), abs=0.01)
 
 
+def test_noise_never_uses_a_factor_twice():
+    noise = Noise(np.random.default_rng(0))
+    assert len(np.unique([noise(np.ones(1000))[0] for _ in range(10)])) == 10_000
+
+
 def test_softmax_stays_finite():
     assert softmax(np.array([[1e5, -1e5, 1e5]])).tolist() == [[0.5, 0, 0.5]]
 
@@ -58,18 +63,20 @@ def test_summary_counts_the_weights_of_the_full_network():
     assert [layer["output_shape"] for layer in summary if layer["kind"] == "flatten"] == [[1024]]
 
 
-def test_windows_shrink_to_what_a_task_can_hold():
-    network, schedule = recipes.full_conv((256, 256, 3), 1)
-    assert schedule.stint_batches * schedule.batch_size * sample_bytes(network) <= MAX_STINT_BYTES
+@pytest.mark.parametrize("recipe", [recipes.compact_conv, recipes.full_conv])
+def test_the_schedule_does_not_depend_on_the_picture_size(recipe):
+    assert recipe((64, 64, 1), 3).schedule == recipe((256, 256, 3), 3).schedule
 
 
-@pytest.mark.parametrize(("rows", "epochs"), [(0, 1), (10, 5), (4000, 3), (10**6, 1)])
-def test_a_long_window_runs_through_several_epochs_but_never_most_of_them(rows, epochs):
-    assert Schedule(window=120, averaged=True).epochs_per_sweep(rows) == epochs
-    assert Schedule(window=120).epochs_per_sweep(rows) == 1
+def test_every_pixel_of_a_large_picture_reaches_the_compact_network_s_weights():
+    random, network = np.random.default_rng(0), recipes.compact_conv((256, 256, 3), 1).network
+    network = network.with_weights(np.abs(random.normal(size=len(network.weights))))
+    pictures = np.ones((41, 256 * 256 * 3))
+    pictures[np.arange(1, 41), random.choice(pictures.shape[1], 40, replace=False)] = 0
+    assert network.layers[0].size and len(np.unique(network.logits(pictures)[:, 0])) == 41
 
 
-@pytest.mark.parametrize("settings", [{"workers": 0}, {"rate": 0}, {"averaged": True, "asynchronous": True}])
+@pytest.mark.parametrize("settings", [{"workers": 0}, {"rate": 0}, {"window": 0}])
 def test_impossible_schedules_are_refused(settings):
     with pytest.raises(ValueError):
         Schedule(**settings)
