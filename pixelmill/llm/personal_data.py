@@ -100,7 +100,7 @@ def _term_spans(text: Column, kinds: Sequence[Kind]) -> Column:
 
 
 def _terms(text: Column) -> Column:
-    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM), 0), lambda term: F.lower(term)))
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), 0))
 
 
 def _stem(term: Column) -> Column:
