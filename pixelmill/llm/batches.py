@@ -1,6 +1,6 @@
 """Running Python on a column in Arrow batches, with bounded memory."""
 
-from collections.abc import Callable, Hashable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,18 +12,23 @@ from pixelmill.llm.columns import text_or_empty
 
 CHUNK_BYTES = 2 * 2**20
 
+# A memo holds about 250,000 words, and fewer keys if they are long.
+_MEMO_LOAD, _ENTRY_LOAD = 6_000_000, 16
+
 
 class Memo(dict):
-    """The values of a function, forgotten all at once when there are too many. A hit runs no Python code."""
+    """The values of a function of sequences, forgotten all at once when they grow large. A hit runs no Python code."""
 
-    def __init__(self, function: Callable, capacity: int = 300_000):
+    def __init__(self, function: Callable):
         super().__init__()
-        self.function, self.capacity = function, capacity
+        self._function, self._load = function, 0
 
-    def __missing__(self, key: Hashable):
-        if len(self) >= self.capacity:
+    def __missing__(self, key: Sequence):
+        if self._load > _MEMO_LOAD:
             self.clear()
-        value = self[key] = self.function(key)
+            self._load = 0
+        self._load += _ENTRY_LOAD + len(key)
+        value = self[key] = self._function(key)
         return value
 
 

@@ -11,7 +11,8 @@ re-encoded window form such a pair with the token outside, no token outside can
 import base64
 import os
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import chain, pairwise
+from heapq import heappop, heappush
+from itertools import chain
 
 import pyarrow as pa
 import regex
@@ -29,7 +30,6 @@ MAX_VOCABULARY_BYTES = 64 * 2**20
 _LEAF_BYTES = 4
 _LEAF_TOKENS = 512
 _REMEMBERED_BYTES = 16
-_NO_MERGE = 2**63
 
 Tokens = tuple[int, ...]
 
@@ -54,8 +54,8 @@ class Codec:
         self._bytes_of = {rank: token for token, rank in ranks.items()}.__getitem__
         self._split = regex.compile(pattern).findall
         self._pieces = Memo(self._encode_piece)
-        self._short_halves = Memo(self._reduce, 100_000)
-        self._short_windows = Memo(self._reencode, 200_000)
+        self._short_halves = Memo(self._reduce)
+        self._short_windows = Memo(self._reencode)
 
     def encode(self, text: str) -> list[int]:
         """The ids of a whole text, without special tokens."""
@@ -75,7 +75,8 @@ class Codec:
     def _reduce(self, data: bytes) -> Tokens:
         if len(data) <= _LEAF_BYTES:
             return self._merge(data)
-        middle = len(data) // 2
+        # The power of two nearest the middle. A long run of one byte breaks into such lengths, so its seams hold.
+        middle = 1 << (2 * len(data) // 3).bit_length() - 1
         if middle <= _REMEMBERED_BYTES:
             return self._join(self._short_halves[data[:middle]], self._short_halves[data[middle:]])
         return self._join(self._reduce(data[:middle]), self._reduce(data[middle:]))
@@ -100,19 +101,28 @@ class Codec:
         return self._merge(self.decode(window))
 
     def _merge(self, data: bytes) -> Tokens:
-        """Plain BPE, for leaves and windows: merge the neighbours of lowest rank, leftmost first, while any have one."""
-        rank_of = self._ranks.get
-        parts = [data[place : place + 1] for place in range(len(data))]
-        merges = [rank_of(first + second, _NO_MERGE) for first, second in pairwise(parts)]
-        while merges and (lowest := min(merges)) != _NO_MERGE:
-            place = merges.index(lowest)
-            parts[place] += parts.pop(place + 1)
-            del merges[place]
-            if place:
-                merges[place - 1] = rank_of(parts[place - 1] + parts[place], _NO_MERGE)
-            if place < len(merges):
-                merges[place] = rank_of(parts[place] + parts[place + 1], _NO_MERGE)
-        return tuple(map(rank_of, parts))
+        """Plain BPE, for leaves and windows: merge the neighbours of lowest rank, leftmost first, until none has one.
+
+        ``ends`` and ``starts`` link each part's two borders; a merge whose parts have since changed is skipped.
+        """
+        rank_of, size, merges = self._ranks.get, len(data), []
+        ends, starts = list(range(1, size + 1)), list(range(-1, size))
+
+        def offer(start: int, middle: int, end: int) -> None:
+            if (rank := rank_of(data[start:end])) is not None:
+                heappush(merges, (rank, start, middle, end))
+
+        for start in range(size - 1):
+            offer(start, start + 1, start + 2)
+        while merges:
+            _, start, middle, end = heappop(merges)
+            if ends[start] == middle and ends[middle] == end:
+                ends[start], ends[middle], starts[end] = end, 0, start
+                if start:
+                    offer(starts[start], start, end)
+                if end < size:
+                    offer(start, end, ends[end])
+        return tuple([rank_of(data[start:end]) for start, end in enumerate(ends) if end])
 
 
 def encode(

@@ -9,7 +9,8 @@ from tests.llm.corpora import ODD_ROWS, in_order, numbered, sha256
 
 
 def library_encoder(ranks):
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +32,10 @@ def test_any_text_encodes_as_in_the_library(encoders, text):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=25), st.text("ab", min_size=10, max_size=80))
+@given(
+    tokens=st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=25),
+    text=st.text("ab", min_size=10, max_size=80),
+)
 def test_joins_are_exact_for_any_ranks_however_far_a_change_ripples(tokens, text):
     ranks = {bytes([value]): value for value in range(256)} | {own.encode(): 256 + n for n, own in enumerate(tokens)}
     assert bpe.Codec(ranks).encode(text) == library_encoder(ranks)(text)
@@ -43,10 +47,16 @@ def test_a_very_long_piece(encoders, unit):
     assert codec.encode(unit * 20_001) == expected(unit * 20_001)
 
 
+def test_a_change_that_ripples_through_half_a_million_bytes(encoders):
+    codec, expected = encoders
+    head, repeated = expected(" " + "a" * 1001)[:2]
+    assert codec.encode(" " + "a" * 500_001)[:1000] == [head] + [repeated] * 999
+
+
 def test_the_query_equals_the_library(spark, sample, texts, encoders):
     ids = {doc_id: encoders[1](text) for doc_id, text in texts.items()}
-    expected = [(key, len(own), sha256(",".join(map(str, own))), sha256(texts[key])) for key, own in sorted(ids.items())]
-    assert sorted(map(tuple, queries.token_round_trip(spark, sample.path).collect())) == expected
+    expected = [(key, len(own), sha256(",".join(map(str, own))), sha256(texts[key])) for key, own in ids.items()]
+    assert sorted(map(tuple, queries.token_round_trip(spark, sample.path).collect())) == sorted(expected)
 
 
 def test_odd_texts_survive_a_round_trip(spark, ranks):
