@@ -30,20 +30,39 @@ def indexes(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
 
 
+def _powers_of_two(limit: Column) -> Column:
+    return F.transform(indexes(F.length(F.bin(limit))), lambda exponent: F.pow(2, exponent).cast("int"))
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Running totals of an array of integers, under an associative operation for which 0 is neutral.
 
     The reach doubles with every pass, so n values take n log n steps. Appending totals one by one would take n².
     """
 
-    def widen(totals: Column, level: Column) -> Column:
-        shifted = F.concat(F.array_repeat(F.lit(0), F.pow(2, level).cast("int")), totals)
-        return F.zip_with(F.slice(shifted, 1, F.size(totals)), totals, lambda before, own: combine(before, own))
+    def widen(totals: Column, reach: Column) -> Column:
+        shifted = F.slice(F.concat(F.array_repeat(F.lit(0), reach), totals), 1, F.size(totals))
+        return F.zip_with(shifted, totals, lambda before, own: combine(before, own))
+
+    return bind(values, lambda array: F.aggregate(_powers_of_two(F.size(array)), array, widen))
+
+
+def with_search(values: Column, body: Callable[[Callable[[Column], Column]], Column]) -> Column:
+    """``body(place_of)``, where ``place_of`` finds by binary search how many of the sorted values lie below one."""
+
+    def searcher(array: Column, steps: Column) -> Callable[[Column], Column]:
+        def place_of(target: Column) -> Column:
+            def advance(below: Column, step: Column) -> Column:
+                return F.when(F.get(array, below + step - 1) < target, below + step).otherwise(below)
+
+            return F.aggregate(steps, F.lit(0), advance)
+
+        return place_of
 
-    def passes(array: Column) -> Column:
-        return indexes(F.length(F.bin(F.size(array))))
+    def searching(array: Column) -> Column:
+        return bind(F.reverse(_powers_of_two(F.size(array))), lambda steps: body(searcher(array, steps)))
 
-    return bind(values, lambda array: F.aggregate(passes(array), array, widen))
+    return bind(values, searching)
 
 
 def with_fields(frame: DataFrame, result: Column) -> DataFrame:

@@ -17,7 +17,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pixelmill.llm.columns import bind, indexes, running, text_or_empty, unpacked
+from pixelmill.llm.columns import bind, indexes, running, text_or_empty, unpacked, with_search
 from pixelmill.operators.execution import with_evaluated
 from pixelmill.operators.joins import join_lookup
 from pixelmill.sources.storage import pin
@@ -184,20 +184,26 @@ def _without_covered_terms(spans: Column) -> Column:
     return bind(F.sort_array(spans), uncovered)
 
 
-def _all_spans(text: Column, replacements: Column, kinds: Sequence[Kind]) -> Column:
-    """The entities and the terms that have a replacement, as (kind, start, end, replacement)."""
+def _all_spans(text: Column, revealing: Column, kinds: Sequence[Kind]) -> Column:
+    """The entities, and the uses of the sorted ``revealing`` terms, as (kind, start, end, replacement)."""
 
-    def replacement(span: Column) -> Column:
-        mask = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        return F.when(span["kind"] == TERM_KIND, F.try_element_at(replacements, F.lower(span["value"]))).otherwise(mask)
+    def masked(span: Column) -> Column:
+        return span.withField("value", F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
+
+    def replaced_terms(place_of: Callable[[Column], Column]) -> Column:
+        def entry(span: Column) -> Column:
+            return F.get(revealing, place_of(F.lower(span["value"])))
+
+        uses = F.filter(_term_spans(text, kinds), lambda span: entry(span)["term"] == F.lower(span["value"]))
+        return F.transform(uses, lambda span: span.withField("value", entry(span)["replacement"]))
 
     def described(span: Column) -> Column:
         fields = [span[name].alias(name) for name in ("kind", "start", "end")]
-        return F.struct(*fields, replacement(span).alias("replacement"))
+        return F.struct(*fields, span["value"].alias("replacement"))
 
-    terms = _term_spans(F.when(replacements.isNotNull(), text).otherwise(""), kinds)
-    revealing = F.filter(terms, lambda span: replacement(span).isNotNull())
-    return F.transform(_without_covered_terms(F.concat(entity_spans(text, kinds), revealing)), described)
+    terms = F.when(revealing.isNotNull(), with_search(revealing["term"], replaced_terms)).otherwise(F.array())
+    spans = F.concat(F.transform(entity_spans(text, kinds), masked), terms)
+    return F.transform(_without_covered_terms(spans), described)
 
 
 def _rewritten(text: Column, spans: Column) -> Column:
@@ -230,7 +236,7 @@ def sanitise(documents: DataFrame, terms: DataFrame | None = None, kinds: Sequen
     )
     uses = rows.select("document", F.explode(_terms(F.col("text"))).alias("term"))
     uses = join_lookup(uses, terms.select("term", "replacement"), ["term"], salt_by="document")
-    own_terms = F.map_from_entries(F.collect_set(F.struct("term", "replacement"))).alias("replacements")
+    own_terms = F.sort_array(F.collect_set(F.struct("term", "replacement"))).alias("revealing")
     rows = join_lookup(rows, uses.groupBy("document").agg(own_terms), ["document"], "left")
-    rows = with_evaluated(rows, "spans", _all_spans(F.col("text"), F.col("replacements"), kinds))
+    rows = with_evaluated(rows, "spans", _all_spans(F.col("text"), F.col("revealing"), kinds))
     return unpacked(rows, {"spans": F.col("spans"), "sanitised": _rewritten(F.col("text"), F.col("spans"))})

@@ -51,6 +51,11 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed_everywhere(reque
     assert sanitised[2:5] == ["find mar*  at [EMAIL]", "then mar* left", "write reach find at the market then left"]
 
 
+def test_a_long_text_full_of_entities_and_revealing_terms(spark):
+    rows = numbered(spark, [" ".join(f"name{n} at{n}@example.com" for n in range(5000)), "names"])
+    assert in_order(personal_data.sanitise(rows), "sanitised") == [" ".join(["nam* [EMAIL]"] * 5000), "names"]
+
+
 def test_copies_are_not_independent_support(spark):
     rows = numbered(spark, ["Zubrin 10.0.0.1"] * 3 + ["other"] * 5)
     assert personal_data.revealing_terms(rows, min_support=2).collect() == []
