@@ -69,7 +69,7 @@ def fit_quality_model(examples: DataFrame, dictionary_bytes: int = 2**16, max_bl
     """Learn from a bounded sample of ``text`` and ``label`` (1 is good), such as ``samples.labelled_sample`` gives.
 
     Two thirds of the texts supply at most ``max_blocks`` blocks to each dictionary, and the rest calibrate. If those
-    lack one of the labels, a default curve applies; without any examples, every text scores 0.5.
+    lack one of the labels, a default curve applies. Empty texts teach nothing; without others, every text scores 0.5.
     """
     reserved = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
     good, bad = (
@@ -77,8 +77,8 @@ def fit_quality_model(examples: DataFrame, dictionary_bytes: int = 2**16, max_bl
         for label in (1, 0)
     )
     model = QualityModel(good, bad)
-    measured = score_quality(examples.where(reserved), model).select(*_MEASUREMENTS, "label")
-    rows = np.array(sorted(measured.collect())).reshape(-1, 3)
+    measured = score_quality(examples.where(reserved & (F.col("text") != "")), model)
+    rows = np.array(sorted(measured.select(*_MEASUREMENTS, "label").collect())).reshape(-1, 3)
     return replace(model, calibration=calibrate(rows[:, :-1], rows[:, -1], _DEFAULT_CALIBRATION))
 
 
