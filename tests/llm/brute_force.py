@@ -13,8 +13,8 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 def winnow(text: str, k: int, window: int) -> list[tuple[int, int]]:
     """(hash, position) pairs, from a hash that drops one token and takes in one at every step."""
     base, modulus = 32_749, 2**48 - 59
-    signed = [int.from_bytes(xxhash.xxh64_digest(word.encode(), 42), signed=True) for word in WORD.findall(text.lower())]
-    codes, hashes, rolling = [value % modulus for value in signed], [], 0
+    digests = [xxhash.xxh64_digest(word.encode(), 42) for word in WORD.findall(text.lower())]
+    codes, hashes, rolling = [int.from_bytes(digest, signed=True) % modulus for digest in digests], [], 0
     for place, code in enumerate(codes):
         leaving = codes[place - k] * base ** (k - 1) if place >= k else 0
         rolling = ((rolling - leaving) * base + code) % modulus

@@ -64,4 +64,5 @@ def test_cutting_a_long_text_into_pieces_changes_nothing(without_spanish, texts,
 
 def test_ties_go_to_the_first_name_and_unlabelled_rows_teach_nothing(spark):
     rows = table(spark, [(0, "same words", "zz", None), (1, "same words", "aa", None), (2, "other", None, None)])
-    assert in_order(language.identify_language(rows, language.fit_language_model(rows)), "nearest_language") == ["aa"] * 3
+    identified = language.identify_language(rows, language.fit_language_model(rows))
+    assert in_order(identified, "nearest_language") == ["aa"] * 3

@@ -34,7 +34,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, sample, texts, tmp_
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_extra_columns(spark, odd_corpus, name, stage):
-    docs = table(spark, ODD_ROWS).withColumns({column: F.lit(1) for column in ("size", "kept", "token_ids", "toxicity")})
+    docs = table(spark, ODD_ROWS).withColumns(dict.fromkeys(["size", "kept", "token_ids", "toxicity"], F.lit(1)))
     result = stage(spark, docs, odd_corpus.path)
     if name == "byte_bpe":
         assert Counter(row.decoded_sha256 for row in result.collect()) == Counter(sha256(r[1] or "") for r in ODD_ROWS)

@@ -43,7 +43,8 @@ def test_likeness(spark):
     chinese = "".join(map(chr, range(0x4E00, 0x4EC8)))
     pairs = [(0, "", ""), (1, "", "a"), (2, "One two", "one\ttwo"), (3, chinese, "序" + chinese)]
     own, other = (winnowing.fingerprint(F.col(name)) for name in "ab")
-    rows = small_table(spark, pairs, "doc_id int, a string, b string").withColumn("near", winnowing.likeness(own, other))
+    rows = small_table(spark, pairs, "doc_id int, a string, b string")
+    rows = rows.withColumn("near", winnowing.likeness(own, other))
     assert in_order(rows, "near") == [1, 0, 1, pytest.approx(1, abs=0.05)]
 
 
