@@ -5,10 +5,13 @@ All but the last return rows of their input with its columns unchanged. Null tex
 null source is a source of its own, repeated rows are reduced to one, and no rows give no rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pixelmill.llm import bpe, exact_dedup, mixing, queries, simhash, toxicity
 from pixelmill.operators.execution import spread
+from pixelmill.session import build_session
 from pixelmill.sources.storage import new_folder
 from pixelmill.sources.tables import read_table
 
@@ -58,3 +61,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the tokenised mix")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
