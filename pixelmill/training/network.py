@@ -20,7 +20,7 @@ _RELU_SPREAD = math.sqrt(0.5)
 
 
 class Layer(NamedTuple):
-    """One of ``dense``, ``conv``, ``tile``, ``pool``, ``flatten`` and ``noise``; the first three have a weight shape."""
+    """``dense``, ``conv`` or ``tile``, which have a weight shape, or else ``pool``, ``flatten`` or ``noise``."""
 
     kind: str
     activation: str = "none"
@@ -63,7 +63,7 @@ def _leading_pools(layers: Sequence[Layer]) -> int:
 
 @dataclass(frozen=True, eq=False)
 class Network:
-    """Layers that end in softmax, the shape of the pictures they take, their weights, and what pixels are divided by."""
+    """Layers that end in softmax, the shape of their pictures, their weights, and what pixels are divided by."""
 
     layers: tuple[Layer, ...]
     input_shape: tuple[int, ...]
@@ -198,6 +198,11 @@ def new_network(
         if layer.shape:
             part[:-1] = _starting_weights(random, layer.shape, input_copies, copies) / input_spread
             input_spread, input_copies = _RELU_SPREAD, copies
+        if layer.kind == "tile":
+            # Most tiles are of one colour, so the units also start out answering to light and to dark, in turn.
+            lightness = np.resize([-1, 1], layer.shape[-1]) / _PIXEL_SPREAD
+            part[:-1] += lightness / (len(part) - 1)
+            part[-1] = -lightness / 2
     return network
 
 

@@ -80,7 +80,7 @@ def test_output_may_not_overlap_a_source(spark, output):
 
 
 def test_a_model_table_reads_back_exactly(spark):
-    original = network.new_network((8, 8, 3), shrink=1, filters=[4], units=[5])
+    original = network.new_network((8, 8, 3), tiles=(2, 3), filters=[4], units=[5])
     original.weights[:] = np.arange(len(original.weights))
     loaded = load_model(model_table(spark, original, "small"), "small", (8, 8, 3))
     assert loaded.layers == original.layers

@@ -81,11 +81,11 @@ def test_descent_goes_on_from_an_earlier_run(run, odd, tmp_path):
 
 
 def test_a_model_trained_on_png_and_jpeg_folders_classifies_them(spark, run, folders, tmp_path):
-    report = run("train-images", "--size", "48", "48", **folders, **BRIEFLY, output=tmp_path / "trained")
+    report = run("train-images", "--size", "64", "64", **folders, **BRIEFLY, output=tmp_path / "trained")
     assert (report["files"], report["unreadable"], report["test_rows"], report["test_accuracy"]) == (31, 1, 6, 1)
     model = {"models": f"{report['folder']}/model"}
     saved = read_model(spark, model["models"], "trained")
-    assert (saved.input_shape, saved.divisor) == ((48, 48, 3), 255)
+    assert (saved.input_shape, saved.divisor) == ((64, 64, 3), 255)
     classified = run("classify", **model, source=folders["source"], output=tmp_path / "classes")
     rows = spark.read.parquet(f"{classified['folder']}/predictions").select("folder", "prediction_index").collect()
     assert set(rows) == {("", None), ("class 0", 0), ("class 1", 1), ("class 2", 2)}
