@@ -20,6 +20,7 @@ from pixelmill.llm.batches import map_texts
 from pixelmill.llm.calibration import Calibration, calibrate
 from pixelmill.llm.columns import indexes, with_fields
 from pixelmill.llm.samples import bounded_sample
+from pixelmill.sources.storage import pin
 
 BLOCK_BYTES = 1024
 _LEVEL = 3
@@ -52,30 +53,36 @@ class QualityModel:
         return lambda texts: np.array([measure(text) for text in texts])
 
 
-def _dictionary(examples: DataFrame, size: int, max_blocks: int) -> bytes:
-    """Train on a sample of the texts' blocks. Too few to train on serve as the dictionary themselves."""
-    data = F.col("data")
-    cut = examples.select(F.col("text").cast("binary").alias("data"))
-    cut = cut.withColumn("number", F.explode(indexes(F.ceil(F.length(data) / BLOCK_BYTES).cast("int"))))
-    cut = cut.select(F.substring(data, F.col("number") * BLOCK_BYTES + 1, BLOCK_BYTES).alias("block"))
-    blocks = [bytes(block) for (block,) in bounded_sample(cut, max_blocks).collect()]
+def _telling_blocks(examples: DataFrame) -> DataFrame:
+    """The distinct lines, cut into blocks, that occur under one label only.
+
+    Boilerplate that both sides share would land in either dictionary by chance, and then decide short texts.
+    """
+    lines = examples.select("label", F.explode(F.split("text", "(?<=\n)").cast("array<binary>")).alias("line"))
+    numbered = lines.withColumn("number", F.explode(indexes(F.ceil(F.length("line") / BLOCK_BYTES).cast("int"))))
+    block = F.substring("line", F.col("number") * BLOCK_BYTES + 1, BLOCK_BYTES).alias("block")
+    labelled = numbered.groupBy(block).agg(F.min("label").alias("label"), F.max("label").alias("highest"))
+    return pin(labelled.where("label = highest").drop("highest"))
+
+
+def _dictionary(candidates: DataFrame, size: int, max_blocks: int) -> bytes:
+    """Train on a sample of blocks. Too few to train on serve as the dictionary themselves."""
+    blocks = [bytes(block) for (block,) in bounded_sample(candidates.select("block"), max_blocks).collect()]
     try:
         return zstandard.train_dictionary(size, blocks, k=200, d=6, level=_LEVEL).as_bytes()
     except zstandard.ZstdError:
         return b"".join(blocks)[:size]
 
 
-def fit_quality_model(examples: DataFrame, dictionary_bytes: int = 2**16, max_blocks: int = 8000) -> QualityModel:
+def fit_quality_model(examples: DataFrame, dictionary_bytes: int = 2**16, max_blocks: int = 20_000) -> QualityModel:
     """Learn from a bounded sample of ``text`` and ``label`` (1 is good), such as ``samples.labelled_sample`` gives.
 
     Two thirds of the texts supply at most ``max_blocks`` blocks to each dictionary, and the rest calibrate. If those
     lack one of the labels, a default curve applies. Empty texts teach nothing; without others, every text scores 0.5.
     """
     reserved = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
-    good, bad = (
-        _dictionary(examples.where(~reserved & (F.col("label") == label)), dictionary_bytes, max_blocks)
-        for label in (1, 0)
-    )
+    blocks = _telling_blocks(examples.where(~reserved))
+    good, bad = (_dictionary(blocks.where(F.col("label") == label), dictionary_bytes, max_blocks) for label in (1, 0))
     model = QualityModel(good, bad)
     measured = score_quality(examples.where(reserved & (F.col("text") != "")), model)
     rows = np.array(sorted(measured.select(*_MEASUREMENTS, "label").collect())).reshape(-1, 3)
