@@ -27,7 +27,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A vocabulary is sent to every executor.
 MAX_VOCABULARY_BYTES = 64 * 2**20
 
-_LEAF_BYTES = 4
+_LEAF_BYTES = 2
 _LEAF_TOKENS = 512
 _REMEMBERED_BYTES = 16
 
@@ -59,7 +59,7 @@ class Codec:
 
     def encode(self, text: str) -> list[int]:
         """The ids of a whole text, without special tokens."""
-        return list(chain.from_iterable(map(self._pieces.__getitem__, self._split(text))))
+        return list(chain.from_iterable(map(self._pieces.__getitem__, self._split(text, concurrent=False))))
 
     def decode(self, ids: Sequence[int]) -> bytes:
         """The bytes of the ids, concatenated up a tree. An id outside the vocabulary raises KeyError."""
@@ -87,6 +87,8 @@ class Codec:
         while True:
             window = left[start:] + right[:stop]
             seam = windows[window] if len(window) <= 4 else self._reencode(window)
+            if seam == window:
+                return left + right
             left_stable = start == 0 or windows[pair := (left[start - 1], seam[0])] == pair
             right_stable = stop >= len(right) or windows[pair := (seam[-1], right[stop])] == pair
             if left_stable and right_stable:
