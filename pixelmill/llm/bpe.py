@@ -10,6 +10,7 @@ re-encoded window form such a pair with the token outside, no token outside can
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from heapq import heappop, heappush
 from itertools import chain
@@ -27,6 +28,21 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A vocabulary is sent to every executor.
 MAX_VOCABULARY_BYTES = 64 * 2**20
 
+# The letters and digits that Unicode added after version 16. To tiktoken they are neither, but to ``regex`` they are.
+_NEWER_CHARACTERS = (
+    "\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD\uA7E2\uA7F1\uAB6C-\uAB6D"
+    "\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE\U00011B0A"
+    "\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1\U0001246F\U00012475-\U0001247F\U00012550-\U00012686"
+    "\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA"
+    "\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2\U0001B123-\U0001B128"
+    "\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF"
+    "\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4"
+    "\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD\U000323B0-\U00033479"
+    "\U0003D000-\U0003FC3F"
+)
+# The first class rules out most characters faster than the full list could.
+_NEWER = re.compile(f"[{_NEWER_CHARACTERS[0]}-{_NEWER_CHARACTERS[-1]}](?<=[{_NEWER_CHARACTERS}])")
+
 _LEAF_BYTES = 2
 _LEAF_TOKENS = 512
 _REMEMBERED_BYTES = 16
@@ -52,14 +68,14 @@ class Codec:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         self._ranks = ranks
         self._bytes_of = {rank: token for token, rank in ranks.items()}.__getitem__
-        self._split = regex.compile(pattern).findall
+        self._pattern = regex.compile(pattern)
         self._pieces = Memo(self._encode_piece)
         self._short_halves = Memo(self._reduce)
         self._short_windows = Memo(self._reencode)
 
     def encode(self, text: str) -> list[int]:
         """The ids of a whole text, without special tokens."""
-        return list(chain.from_iterable(map(self._pieces.__getitem__, self._split(text, concurrent=False))))
+        return list(chain.from_iterable(map(self._pieces.__getitem__, self._split(text))))
 
     def decode(self, ids: Sequence[int]) -> bytes:
         """The bytes of the ids, concatenated up a tree. An id outside the vocabulary raises KeyError."""
@@ -68,6 +84,12 @@ class Codec:
         middle = len(ids) // 2
         return self.decode(ids[:middle]) + self.decode(ids[middle:])
 
+    def _split(self, text: str) -> list[str]:
+        if text.isascii() or not _NEWER.search(text):
+            return self._pattern.findall(text, concurrent=False)
+        masked = _NEWER.sub("\N{REPLACEMENT CHARACTER}", text)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+
     def _encode_piece(self, piece: str) -> Tokens:
         data = piece.encode()
         return (self._ranks[data],) if data in self._ranks else self._reduce(data)

@@ -1,4 +1,7 @@
+import sys
+
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -24,13 +27,20 @@ def encoders(ranks):
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(text=st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text(" \n\t'stdlr1.-é\x1c ", max_size=60))
+@given(text=st.text(st.characters(exclude_categories=["Cs"])) | st.text(" \n\t'stdlr1.-é\x1c ", max_size=60))
 def test_any_text_encodes_as_in_the_library(encoders, text):
     codec, expected = encoders
     assert codec.encode(text) == expected(text)
     assert codec.decode(codec.encode(text)) == text.encode()
 
 
+def test_recent_letters_and_digits_split_as_in_the_library(encoders):
+    codec, expected = encoders
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    text = " ".join(f"{character}'s" for character in known if not character.isalnum())
+    assert codec.encode(text) == expected(text)
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(
     tokens=st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=25),
