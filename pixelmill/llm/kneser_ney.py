@@ -1,15 +1,36 @@
-"""An interpolated Kneser-Ney character model (Chen and Goodman, 1999), stored in sorted arrays of n-gram hashes."""
+"""Interpolated Kneser-Ney character models (Chen and Goodman, 1999), stored in sorted arrays of n-gram hashes.
 
+Spark estimates the parameters from all counts, and nothing is pruned. The chance of a character after a context is::
+
+    (kept(context + character) + spare(context) * its chance after a context one shorter) / total(context)
+
+Every task holds the parameters. If there are too many for that, it holds those of the frequent n-grams, and the
+rare ones are joined to theirs. Both ways give the same chances.
+
+In tables, n-grams are UTF-32 bytes. Shorter ones are padded on the left with U+0000, which texts must not contain.
+"""
+
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pixelmill.operators.joins import join_lookup
+from pixelmill.sources.storage import pin, pin_and_measure
 
 CODE_POINTS = 0x110000
+_CHARACTER_BYTES = 4
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_VALUES = ("kept", "spare", "total")
 
 
 def gram_hashes(grams: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each row of code points. Rows without any hash to 0."""
+    """A 64-bit hash of each row of code points, on which padding has no effect."""
     hashes = np.zeros(len(grams), np.uint64)
     for column in grams.T:
         hashes += column
@@ -18,53 +39,130 @@ def gram_hashes(grams: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def pack(grams: np.ndarray) -> pa.Array:
+    """Rows of code points as a binary column."""
+    fixed = pa.binary(_CHARACTER_BYTES * grams.shape[1])
+    return pa.Array.from_buffers(fixed, len(grams), [None, pa.py_buffer(grams.tobytes())]).cast(pa.binary())
+
+
+def _unpack(grams: pa.Array | pa.ChunkedArray, order: int) -> np.ndarray:
+    return np.array(grams.to_pylist(), f"S{_CHARACTER_BYTES * order}").view("<u4").reshape(-1, order)
+
+
 @dataclass(frozen=True)
 class HashArray:
-    """Values by n-gram hash, found by binary search."""
+    """One language's rows of (kept, spare, total) by n-gram hash, found by binary search."""
 
     hashes: np.ndarray
     values: np.ndarray
 
-    def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
+    @classmethod
+    def of(cls, parameters: pa.Table, order: int) -> "HashArray":
+        """Sort rows of :func:`estimate`, which may repeat, by their hashes."""
+        hashes, first = np.unique(gram_hashes(_unpack(parameters["gram"], order)), return_index=True)
+        return cls(hashes, np.column_stack([parameters[name].to_numpy()[first] for name in _VALUES]))
+
+    def get(self, hashes: np.ndarray) -> np.ndarray:
+        """The row of each hash, or zeros for one that the language never had."""
+        if not len(self.hashes):
+            return np.zeros((len(hashes), len(_VALUES)))
         places = np.searchsorted(self.hashes, hashes).clip(max=len(self.hashes) - 1)
-        return np.where(self.hashes[places] == hashes, self.values[places], default)
+        return self.values[places] * (self.hashes[places] == hashes)[:, None]
 
 
 @dataclass(frozen=True)
-class CharacterModel:
-    """For each order from 1 up: the discounted probability of every n-gram, and what every context leaves over."""
+class CharacterModels:
+    """The models of all languages as a task holds them. Unless ``complete``, they serve only their own n-grams."""
 
-    discounted: tuple[HashArray, ...]
-    left_over: tuple[HashArray, ...]
+    order: int
+    languages: list[str]
+    arrays: list[HashArray]
+    complete: bool
 
     @classmethod
-    def estimate(cls, grams: np.ndarray, counts: np.ndarray) -> "CharacterModel":
-        """Build the model from the distinct n-grams of the highest order, one per row, and their counts.
-
-        A shorter n-gram counts once for every character that it is seen after, however often.
-        """
-        discounted, left_over = [], []
-        while grams.shape[1]:
-            hashes, first, same = np.unique(gram_hashes(grams), return_index=True, return_inverse=True)
-            grams, counts = grams[first], np.bincount(same, counts)
-            once, twice = (counts == 1).sum(), (counts == 2).sum()
-            discount = np.clip(once / max(1, once + 2 * twice), 0.1, 0.9)
-            contexts, context = np.unique(gram_hashes(grams[:, :-1]), return_inverse=True)
-            totals = np.bincount(context, counts)
-            discounted.insert(0, HashArray(hashes, ((counts - discount) / totals[context]).astype(np.float32)))
-            left_over.insert(0, HashArray(contexts, (discount * np.bincount(context) / totals).astype(np.float32)))
-            grams, counts = grams[:, 1:], np.ones(len(grams))
-        return cls(tuple(discounted), tuple(left_over))
-
-
-def surprisals(models: list[CharacterModel], grams: np.ndarray) -> np.ndarray:
-    """For each model and each row of code points, the bits that its last character costs after the others."""
-    chances = np.full((len(models), len(grams)), 1 / CODE_POINTS)
-    for level in range(grams.shape[1]):
-        suffixes = grams[:, -level - 1 :]
-        hashes, gram = np.unique(gram_hashes(suffixes), return_inverse=True)
-        contexts, context = np.unique(gram_hashes(suffixes[:, :-1]), return_inverse=True)
-        for chance, model in zip(chances, models):
-            chance *= model.left_over[level].get(contexts, 1.0)[context]
-            chance += model.discounted[level].get(hashes, 0.0)[gram]
-    return -np.log2(chances)
+    def of(cls, parameters: pa.Table, order: int, languages: list[str], complete: bool) -> "CharacterModels":
+        """Deal rows of :func:`estimate` to their languages."""
+        arrays = [HashArray.of(parameters.filter(pc.equal(parameters["lang"], name)), order) for name in languages]
+        return cls(order, languages, arrays, complete)
+
+    def serve(self, grams: np.ndarray) -> np.ndarray:
+        """For each row of code points, whether all that its chances depend on is at hand."""
+        served = np.full(len(grams), self.complete)
+        if not self.complete:
+            hashes = gram_hashes(grams)
+            for array in self.arrays:
+                served |= array.get(hashes)[:, 0] > 0
+        return served
+
+    def surprisals(self, grams: np.ndarray) -> np.ndarray:
+        """For each language and each row of code points, the bits that its last character costs after the others."""
+        chances = np.full((len(self.arrays), len(grams)), 1 / CODE_POINTS)
+        for length in range(1, self.order + 1):
+            hashes, gram = np.unique(gram_hashes(grams[:, -length:]), return_inverse=True)
+            contexts, context = np.unique(gram_hashes(grams[:, -length:-1]), return_inverse=True)
+            for chance, array in zip(chances, self.arrays):
+                kept, (_, spare, total) = array.get(hashes)[gram, 0], array.get(contexts)[context].T
+                np.divide(kept + spare * chance, total, out=chance, where=total > 0)
+        return -np.log2(chances)
+
+
+def _part(start: Column | int, stop: int, order: int) -> Column:
+    """Some characters of ``gram``, as a padded n-gram of their own."""
+    characters = F.substring("gram", _CHARACTER_BYTES * start + 1, _CHARACTER_BYTES * (stop - start))
+    return F.lpad(characters, _CHARACTER_BYTES * order, F.lit(b"\0"))
+
+
+def estimate(counts: DataFrame, order: int) -> DataFrame:
+    """(lang, gram, uses, kept, spare, total) at every length, from the (lang, gram, count) of the longest n-grams.
+
+    A shorter n-gram counts once for every character that it is seen after, however often. ``uses`` ranks the rows
+    by how often they are needed; no n-gram has more than any of its suffixes and their contexts.
+    """
+    count, discount, uses = F.col("count"), F.col("discount"), F.sum("uses").alias("uses")
+    levels = [counts.select("lang", "gram", "count", count.alias("uses"), F.lit(0).alias("padding"))]
+    for padding in range(1, order):
+        shorter = levels[-1].groupBy("lang", _part(padding, order, order).alias("gram"))
+        levels.append(shorter.agg(F.count("*").alias("count"), uses, F.lit(padding).alias("padding")))
+    grams = pin(reduce(DataFrame.union, levels))
+
+    once, twice = F.count_if(count == 1), F.count_if(count == 2)
+    estimated = F.least(F.greatest(F.try_divide(once, once + 2 * twice), F.lit(0.1)), F.lit(0.9))
+    discounts = grams.groupBy("lang", "padding").agg(estimated.alias("discount"))
+    grams = join_lookup(grams, discounts, ["lang", "padding"], salt_by="gram")
+    as_grams = grams.select("lang", "gram", "uses", count - discount, F.lit(0), F.lit(0))
+    as_contexts = grams.select("lang", _part(F.col("padding"), order - 1, order), "uses", F.lit(0), discount, count)
+    roles = as_grams.union(as_contexts).toDF("lang", "gram", "uses", *_VALUES)
+    return roles.groupBy("lang", "gram").agg(uses, *[F.sum(name).cast("float").alias(name) for name in _VALUES])
+
+
+def load(parameters: DataFrame, order: int, max_held: int) -> tuple[CharacterModels, DataFrame | None]:
+    """Models of at most ``max_held`` rows of :func:`estimate` and, if those are not all, a table of all by n-gram."""
+    parameters, found = pin_and_measure(parameters, n=F.count("*"))
+    if found["n"] <= max_held:
+        held = parameters.drop("uses").toArrow()
+        return CharacterModels.of(held, order, sorted(held["lang"].unique().to_pylist()), complete=True), None
+
+    entries = F.collect_list(F.struct("lang", "gram", *_VALUES)).alias("entries")
+    table = pin(parameters.groupBy("gram").agg(F.floor(F.log2(F.sum("uses"))).alias("magnitude"), entries))
+    sizes = table.groupBy("magnitude").agg(F.sum(F.size("entries"))).collect()
+    fitting = [least for least, _ in sizes if sum(size for other, size in sizes if other >= least) <= max_held]
+    held = table.where(F.col("magnitude").isin(fitting)).select(F.inline("entries")).toArrow()
+    languages = sorted(name for (name,) in parameters.select("lang").distinct().collect())
+    return CharacterModels.of(held, order, languages, complete=False), table.drop("magnitude")
+
+
+def joined_surprisals(grams: DataFrame, table: DataFrame, order: int, languages: list[str]) -> DataFrame:
+    """(gram, bits by language) for distinct n-grams, which each fetch the few rows of the table that they need."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fetched = pa.Table.from_struct_array(batch["entries"].flatten())
+            models = CharacterModels.of(fetched, order, languages, complete=False)
+            bits = models.surprisals(_unpack(batch["gram"], order))
+            yield pa.record_batch({"gram": batch["gram"], "bits": pa.array(bits.T.tolist(), pa.list_(pa.float64()))})
+
+    parts = F.array(*[_part(start, stop, order) for start in range(order) for stop in (order - 1, order)])
+    needs = grams.select("gram", F.explode(parts).alias("part"))
+    met = join_lookup(needs, table.withColumnRenamed("gram", "part"), ["part"], salt_by="gram")
+    supplied = met.groupBy("gram").agg(F.flatten(F.collect_list("entries")).alias("entries"))
+    return supplied.mapInArrow(score, "gram binary, bits array<double>")

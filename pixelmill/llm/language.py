@@ -16,18 +16,19 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pixelmill.llm.batches import map_texts, runs, text_chunks
+from pixelmill.llm import kneser_ney
+from pixelmill.llm.batches import runs, text_chunks
 from pixelmill.llm.calibration import Calibration, calibrate
-from pixelmill.llm.columns import text_or_empty, with_fields
-from pixelmill.llm.kneser_ney import CharacterModel, gram_hashes, surprisals
+from pixelmill.llm.columns import text_or_empty, unpacked
+from pixelmill.llm.kneser_ney import CharacterModels, gram_hashes, pack
 from pixelmill.llm.samples import bounded_sample
 from pixelmill.operators.joins import join_lookup
 from pixelmill.session import parallelism
-from pixelmill.sources.storage import pin, pin_and_measure
+from pixelmill.sources.storage import pin
 
 UNDETERMINED = "und"
-# The models are sent to every executor, at about 20 bytes per n-gram.
-MAX_MODEL_GRAMS = 10_000_000
+# How many n-grams are sent to every executor, at 20 bytes each.
+MAX_HELD_GRAMS = 3_000_000
 
 _PIECE_CHARACTERS = 2**20
 _PENDING_COUNTS = 2**20
@@ -62,26 +63,24 @@ def _windows(texts: list[str], order: int) -> Iterator[tuple[np.ndarray, np.ndar
         yield windows[example], numbers, np.repeat(owners[run], counts)
 
 
+def _entropies(models: CharacterModels, texts: list[str], rare_bits: np.ndarray) -> np.ndarray:
+    """Bits per character by text and language, given the total bits of the n-grams that the models do not serve."""
+    bits, lengths = rare_bits.copy(), np.zeros(len(texts))
+    for grams, numbers, owners in _windows(texts, models.order):
+        lengths += np.bincount(owners, minlength=len(texts))
+        starts = np.flatnonzero(np.diff(owners, prepend=-1))
+        for column, costs in enumerate(models.surprisals(grams) * models.serve(grams)):
+            bits[owners[starts], column] += np.add.reduceat(costs[numbers], starts)
+    return bits / lengths[:, None]
+
+
 @dataclass(frozen=True)
-class LanguageModel:
-    """A character model per language, sorted by name, with the usual entropy of that language's own texts."""
+class Confidence:
+    """The usual entropy of each language's own texts, and the curve that says when the best language is right."""
 
-    order: int
-    languages: list[str]
-    models: list[CharacterModel]
     usual_entropy: np.ndarray
     calibration: Calibration = _DEFAULT_CALIBRATION
 
-    def entropies(self, texts: list[str]) -> np.ndarray:
-        """Bits per character, with a row per text and a column per language."""
-        bits, lengths = np.zeros((len(texts), len(self.models))), np.zeros(len(texts))
-        for grams, numbers, owners in _windows(texts, self.order):
-            lengths += np.bincount(owners, minlength=len(texts))
-            starts = np.flatnonzero(np.diff(owners, prepend=-1))
-            for column, costs in enumerate(surprisals(self.models, grams)):
-                bits[owners[starts], column] += np.add.reduceat(costs[numbers], starts)
-        return bits / lengths[:, None]
-
     def measure(self, entropies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each text's best language, and a row of its excess entropy and its lead over the next language."""
         best = entropies.argmin(axis=1)
@@ -90,6 +89,15 @@ class LanguageModel:
         return best, np.column_stack([excess, np.minimum(ranked[:, 1] - ranked[:, 0], _CLEAR_LEAD)])
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """A character model per language, sorted by name. ``table`` has all parameters if not all are ``held``."""
+
+    held: CharacterModels
+    table: DataFrame | None
+    confidence: Confidence
+
+
 def _count_grams(examples: DataFrame, order: int) -> DataFrame:
     """(lang, gram, count, reserved): how often each n-gram occurs, and how often in texts reserved for calibration."""
 
@@ -102,11 +110,8 @@ def _count_grams(examples: DataFrame, order: int) -> DataFrame:
         for (lang, reserved), rows in groups.items():
             for texts in text_chunks(batch["text"].take(rows)):
                 for grams, numbers, _ in _windows(texts, order):
-                    packed = pa.FixedSizeBinaryArray.from_buffers(
-                        pa.binary(4 * order), len(grams), [None, pa.py_buffer(grams.tobytes())]
-                    )
                     keys = {"lang": pa.repeat(lang, len(grams)), "reserved": pa.repeat(bool(reserved), len(grams))}
-                    yield pa.table(keys | {"gram": packed.cast(pa.binary()), "count": np.bincount(numbers)})
+                    yield pa.table(keys | {"gram": pack(grams), "count": np.bincount(numbers)})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
@@ -124,78 +129,110 @@ def _count_grams(examples: DataFrame, order: int) -> DataFrame:
     return counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"), reserved.alias("reserved"))
 
 
-def _frequent_grams(counts: DataFrame, min_share: float) -> pa.Table:
-    """The n-grams with at least that share of their language's characters, of which there are at most 1/share."""
-    counts = pin(counts)
-    totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
-    frequent = join_lookup(counts, totals, ["lang"], salt_by="gram").where(F.col("count") >= F.col("total") * min_share)
-    frequent, found = pin_and_measure(frequent.drop("total"), n=F.count("*"))
-    if found["n"] > MAX_MODEL_GRAMS:
-        raise ValueError(f"{found['n']} n-grams are too many for one model; raise min_share or lower the order")
-    return frequent.toArrow()
+def _rare_grams(texts: DataFrame, models: CharacterModels) -> DataFrame:
+    """(digest, gram, times) for the n-grams of each distinct text that the models do not serve."""
+
+    def in_chunk(chunk: list[str]) -> pa.Table:
+        found = []
+        for grams, numbers, owners in _windows(chunk, models.order):
+            rare = ~models.serve(grams)[numbers]
+            found.append(pa.table({"text": owners[rare], "gram": pack(grams[numbers[rare]])}))
+        return pa.concat_tables(found).group_by(["text", "gram"], use_threads=False).aggregate([([], "count_all")])
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digests = batch["digest"]
+            for chunk in text_chunks(batch["text"]):
+                rare = in_chunk(chunk)
+                columns = {"digest": digests.take(rare["text"]), "gram": rare["gram"], "times": rare["count_all"]}
+                yield from pa.table(columns).to_batches()
+                digests = digests[len(chunk) :]
+
+    return texts.select("digest", "text").mapInArrow(find, "digest binary, gram binary, times long").distinct()
+
+
+def _with_rare_bits(rows: DataFrame, model: LanguageModel, salt_by: str) -> DataFrame:
+    """Add ``rare_bits``: for each language, what the n-grams of ``text`` cost whose parameters no task holds."""
+    held, places = model.held, range(len(model.held.languages))
+    nothing = F.array_repeat(F.lit(0.0), len(places))
+    if model.table is None:
+        return rows.withColumn("rare_bits", nothing)
+    rows = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    rare = pin(_rare_grams(rows, held))
+    costs = kneser_ney.joined_surprisals(rare.select("gram").distinct(), model.table, held.order, held.languages)
+    totals = F.array(*[F.sum(F.col("times") * F.col("bits")[place]) for place in places]).alias("rare_bits")
+    by_text = join_lookup(rare, costs, ["gram"], salt_by="digest").groupBy("digest").agg(totals)
+    rows = join_lookup(rows, by_text, ["digest"], "left", salt_by)
+    return rows.withColumn("rare_bits", F.coalesce("rare_bits", nothing))
+
+
+def _from_entropies(models: CharacterModels, judge: Callable[[list[str], np.ndarray], pa.Array], schema: str) -> Column:
+    """What ``judge`` makes of the texts and their entropies, on rows from :func:`_with_rare_bits`."""
+
+    def apply(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for batch, rare_bits in batches:
+            waiting = rare_bits.flatten().to_numpy().reshape(len(batch), len(models.languages))
+            for texts in text_chunks(batch):
+                own, waiting = np.split(waiting, [len(texts)])
+                yield judge(texts, _entropies(models, texts, own))
+
+    return F.arrow_udf(apply, schema)("text", "rare_bits")
 
 
-def _estimate(table: pa.Table, counts: np.ndarray, order: int) -> LanguageModel:
-    table, counts = table.filter(counts > 0), counts[counts > 0]
-    grams = np.frombuffer(b"".join(table["gram"].to_pylist()), "<u4").reshape(-1, order)
-    owner, names = pd.factorize(table["lang"].to_numpy(), sort=True)
-    models = [CharacterModel.estimate(grams[owner == number], counts[owner == number]) for number in range(len(names))]
-    return LanguageModel(order, list(names), models, np.full(len(names), np.nan))
+def _estimate(counts: DataFrame, order: int, max_held_grams: int) -> LanguageModel:
+    held, table = kneser_ney.load(kneser_ney.estimate(counts.where("count > 0"), order), order, max_held_grams)
+    return LanguageModel(held, table, Confidence(np.full(len(held.languages), np.nan)))
 
 
-def _calibrated(model: LanguageModel, trial: LanguageModel, reserved: DataFrame) -> LanguageModel:
-    """Give the model the usual entropies and the curve that ``trial``, which never saw these texts, shows on them."""
+def _fit_confidence(languages: list[str], trial: LanguageModel, reserved: DataFrame) -> Confidence:
+    """The usual entropies and the curve that ``trial``, which never saw these texts, shows on them."""
 
-    def start() -> Callable[[list[str]], pa.Array]:
-        return lambda texts: pa.array(trial.entropies(texts).tolist(), pa.list_(pa.float64()))
+    def listed(_: list[str], entropies: np.ndarray) -> pa.Array:
+        return pa.array(entropies.tolist(), pa.list_(pa.float64()))
 
-    scored = sorted(reserved.select("lang", map_texts(start, "array<double>")).collect())
-    if not scored:
-        return model
-    truth = np.array([trial.languages.index(lang) for lang, _ in scored])
+    rows, tried = _with_rare_bits(reserved, trial, salt_by="lang"), trial.held.languages
+    scored = sorted(rows.select("lang", _from_entropies(trial.held, listed, "array<double>")).collect())
+    truth = np.array([tried.index(lang) for lang, _ in scored])
     entropies = np.array([own for _, own in scored])
-    usual = {trial.languages[own]: np.median(entropies[truth == own, own]) for own in np.unique(truth)}
-    trial, model = (
-        replace(own, usual_entropy=np.array([usual.get(name, np.nan) for name in own.languages]))
-        for own in (trial, model)
-    )
-    if len(trial.languages) < 2:
-        return model
-    best, known = trial.measure(entropies)
+    usual = {tried[own]: np.median(entropies[truth == own, own]) for own in np.unique(truth)}
+    on_trial, fitted = (Confidence(np.array([usual.get(name, np.nan) for name in own])) for own in (tried, languages))
+    if not scored or len(tried) < 2:
+        return fitted
+    best, known = on_trial.measure(entropies)
     entropies[np.arange(len(truth)), truth] = np.inf
-    _, unknown = trial.measure(entropies)
+    _, unknown = on_trial.measure(entropies)
     right = np.concatenate([best == truth, np.zeros(len(truth), bool)])
-    return replace(model, calibration=calibrate(np.vstack([known, unknown]), right, _DEFAULT_CALIBRATION))
+    return replace(fitted, calibration=calibrate(np.vstack([known, unknown]), right, _DEFAULT_CALIBRATION))
 
 
 def fit_language_model(
-    examples: DataFrame, order: int = 4, min_share: float = 1e-6, max_calibration_texts: int = 4000
+    examples: DataFrame, order: int = 4, max_calibration_texts: int = 4000, max_held_grams: int = MAX_HELD_GRAMS
 ) -> LanguageModel:
-    """Learn from all rows of ``text`` and ``lang``; those with a null in either, or without a letter, are ignored.
+    """Learn from every n-gram of all rows of ``text`` and ``lang``; rows with a null or without a letter are ignored.
 
-    N-grams with less than ``min_share`` of their language's characters are pruned, which bounds the model. The
-    confidence is fitted on at most ``max_calibration_texts`` texts; if there are too few, a default curve applies.
+    ``max_held_grams`` bounds what a task holds in memory, and has no effect on scores. The confidence is fitted on at
+    most ``max_calibration_texts`` texts; if there are too few, a default curve applies.
     """
     reserved = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
     examples = examples.select(text_or_empty().alias("text"), F.col("lang").cast("string"))
     examples = examples.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    table = _frequent_grams(_count_grams(examples.withColumn("reserved", reserved), order), min_share)
-    counts = table["count"].to_numpy()
-    model, trial = _estimate(table, counts, order), _estimate(table, counts - table["reserved"].to_numpy(), order)
-    sample = bounded_sample(examples.where(reserved & F.col("lang").isin(trial.languages)), max_calibration_texts)
-    return _calibrated(model, trial, sample.repartition(parallelism(examples.sparkSession)))
+    counts = pin(_count_grams(examples.withColumn("reserved", reserved), order))
+    model = _estimate(counts, order, max_held_grams)
+    trial = _estimate(counts.withColumn("count", F.col("count") - F.col("reserved")), order, max_held_grams)
+    sample = bounded_sample(examples.where(reserved & F.col("lang").isin(trial.held.languages)), max_calibration_texts)
+    sample = sample.repartition(parallelism(examples.sparkSession))
+    return replace(model, confidence=_fit_confidence(model.held.languages, trial, sample))
 
 
-def _verdicts(model: LanguageModel, min_confidence: float) -> Column:
-    def identify(texts: list[str]) -> pa.Array:
+def _verdicts(models: CharacterModels, curve: Confidence, min_confidence: float) -> Column:
+    def identify(texts: list[str], entropies: np.ndarray) -> pa.Array:
         names = np.full(len(texts), UNDETERMINED, object)
         entropy, confidence = np.full(len(texts), np.nan), np.zeros(len(texts))
         rows = [number for number, text in enumerate(texts) if any(map(str.isalpha, text))]
-        if rows and model.languages:
-            entropies = model.entropies([texts[number] for number in rows])
-            best, measurements = model.measure(entropies)
-            names[rows], entropy[rows] = np.array(model.languages, object)[best], entropies.min(axis=1)
-            confidence[rows] = model.calibration.probability(measurements)
+        if rows and models.languages:
+            best, measurements = curve.measure(entropies[rows])
+            names[rows], entropy[rows] = np.array(models.languages, object)[best], entropies[rows, best]
+            confidence[rows] = curve.calibration.probability(measurements)
         fields = {
             "language": pa.array(np.where(confidence >= min_confidence, names, UNDETERMINED), pa.string()),
             "nearest_language": pa.array(names, pa.string()),
@@ -205,15 +242,18 @@ def _verdicts(model: LanguageModel, min_confidence: float) -> Column:
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
     schema = "language string, nearest_language string, confidence double, cross_entropy double"
-    return map_texts(lambda: identify, schema)
+    return _from_entropies(models, identify, schema)
 
 
 def identify_language(documents: DataFrame, model: LanguageModel, min_confidence: float = 0.5) -> DataFrame:
-    """Score every whole text against every language, without a shuffle.
+    """Score every whole text against every language, without a shuffle if the tasks hold the whole model.
 
     Adds ``nearest_language`` (on a tie, the first by name), its ``cross_entropy`` in bits per character, the
     ``confidence`` that it is right, and ``language``, which is ``und`` below ``min_confidence``. Columns of those
     names are replaced and others kept. A null text, one without a letter, and any text if no language was learned,
     has ``und``, confidence 0 and no entropy. Rows are treated one by one, so repeats stay and no rows give no rows.
     """
-    return with_fields(documents, _verdicts(model, min_confidence))
+    rows = documents.select(F.struct("*").alias("row"), text_or_empty().alias("text"))
+    rows = _with_rare_bits(rows, model, salt_by="row.doc_id")
+    judged = rows.select("row", _verdicts(model.held, model.confidence, min_confidence).alias("verdict"))
+    return unpacked(judged, {name: F.col("verdict")[name] for name in judged.schema["verdict"].dataType.names})

@@ -4,21 +4,31 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from pixelmill.llm import language, queries
-from pixelmill.llm.kneser_ney import CODE_POINTS, CharacterModel, surprisals
+from pixelmill.llm import kneser_ney, language, queries
+from pixelmill.llm.kneser_ney import CODE_POINTS
+from pixelmill.sources.tables import small_table
 from tests.llm import brute_force
-from tests.llm.corpora import in_order, numbered, table
+from tests.llm.corpora import ODD_ROWS, in_order, numbered, table
 
 TRAINING = "the cat sat on the mat and the rat sat on the cat"
 COUNTS = Counter(TRAINING[start : start + 3] for start in range(len(TRAINING) - 2))
+SEEN_AND_UNSEEN = [*COUNTS, "tha", "xat", "xxt", "thx", "😀😀😀"]
 
 
-def chances(grams):
-    def rows(texts):
-        return np.array([list(map(ord, text)) for text in texts], np.uint32)
+def code_points(grams):
+    return np.array([list(map(ord, gram)) for gram in grams], np.uint32)
 
-    model = CharacterModel.estimate(rows(COUNTS), np.array(list(COUNTS.values())))
-    return 2 ** -surprisals([model], rows(grams))[0]
+
+@pytest.fixture(scope="module")
+def parameters(spark):
+    rows = [("en", gram.encode("utf-32-le"), count) for gram, count in COUNTS.items()]
+    return kneser_ney.estimate(small_table(spark, rows, "lang string, gram binary, count long"), 3)
+
+
+@pytest.fixture(scope="module")
+def chances(parameters):
+    models, _ = kneser_ney.load(parameters, 3, max_held=1000)
+    return lambda grams: 2 ** -models.surprisals(code_points(grams))[0]
 
 
 @pytest.fixture(scope="module")
@@ -26,13 +36,20 @@ def without_spanish(spark, sample):
     return language.fit_language_model(spark.read.parquet(sample.file("documents")).where("lang != 'es'"))
 
 
-def test_probabilities_follow_the_recursive_definition():
-    grams = [*COUNTS, "tha", "xat", "xxt", "thx", "😀😀😀"]
-    np.testing.assert_allclose(chances(grams), [brute_force.kneser_ney(COUNTS, gram) for gram in grams], rtol=1e-5)
+def test_probabilities_follow_the_recursive_definition(chances):
+    expected = [brute_force.kneser_ney(COUNTS, gram) for gram in SEEN_AND_UNSEEN]
+    np.testing.assert_allclose(chances(SEEN_AND_UNSEEN), expected, rtol=1e-5)
+
+
+def test_a_bounded_part_of_the_model_is_exact_for_the_grams_that_it_serves(parameters, chances):
+    models, _ = kneser_ney.load(parameters, 3, max_held=50)
+    served = [gram for gram, is_served in zip(SEEN_AND_UNSEEN, models.serve(code_points(SEEN_AND_UNSEEN))) if is_served]
+    assert len(models.arrays[0].hashes) <= 50 and "at " in served and "mat" not in served
+    np.testing.assert_allclose(2 ** -models.surprisals(code_points(served))[0], chances(served))
 
 
 @pytest.mark.parametrize("context", ["th", "xt", "xx"])
-def test_probabilities_sum_to_one(context):
+def test_probabilities_sum_to_one(chances, context):
     *seen, unseen = chances([context + letter for letter in [*set(TRAINING), "?"]])
     assert sum(seen) + unseen * (CODE_POINTS - len(seen)) == pytest.approx(1, abs=1e-5)
 
@@ -56,10 +73,26 @@ def test_texts_without_a_letter_are_undetermined(spark, without_spanish):
 
 
 def test_cutting_a_long_text_into_pieces_changes_nothing(without_spanish, texts, monkeypatch):
-    chosen = list(texts.values())[:5]
-    whole = without_spanish.entropies(chosen)
+    arguments = without_spanish.held, list(texts.values())[:5], np.zeros((5, len(without_spanish.held.languages)))
+    whole = language._entropies(*arguments)
     monkeypatch.setattr(language, "_PIECE_CHARACTERS", 97)
-    np.testing.assert_allclose(without_spanish.entropies(chosen), whole)
+    np.testing.assert_allclose(language._entropies(*arguments), whole)
+
+
+def test_a_model_too_large_for_the_tasks_gives_the_same_scores(spark, sample, as_if_large):
+    prose = [(row.doc_id, row.text, row.lang, None) for row in sample.rows("documents")[:80]]
+    training, rows = table(spark, prose[:60]), table(spark, prose[50:] + ODD_ROWS)
+    models = [language.fit_language_model(training, max_held_grams=limit) for limit in (10**6, 5000)]
+    assert [model.held.complete for model in models] == [True, False]
+    whole, joined = (sorted(language.identify_language(rows, model).collect(), key=str) for model in models)
+    assert [row[:-2] for row in joined] == [row[:-2] for row in whole]
+    np.testing.assert_allclose(*[np.array([row[-2:] for row in own], float) for own in (joined, whole)], atol=1e-6)
+
+
+def test_a_word_seen_once_among_millions_of_characters_still_tells(spark):
+    rows = table(spark, [(0, "ab " * 10**6, "aa", None), (1, "ab " * 10**6 + "quux", "zz", None)])
+    identified = language.identify_language(numbered(spark, ["quux"]), language.fit_language_model(rows))
+    assert in_order(identified, "nearest_language") == ["zz"]
 
 
 def test_ties_go_to_the_first_name_and_unlabelled_rows_teach_nothing(spark):
