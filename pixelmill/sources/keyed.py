@@ -1,7 +1,7 @@
 """A stored table that holds the newest row of each key, on plain Parquet."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from pixelmill.operators.joins import join_lookup
 from pixelmill.operators.listings import newest
 from pixelmill.sources.outputs import committed, publish
+from pixelmill.sources.retention import Retention
 from pixelmill.sources.storage import read_json, write_json
 
 # Each version names the versions, itself included, whose rows make up the table.
@@ -22,7 +23,8 @@ class KeyedTable:
 
     A load commits only its :meth:`winners`, so it does not rewrite the stored rows. Since recency
     decides, not arrival, loads may come in any order and any number of times. After
-    ``max_commits`` commits the table is compacted. There must be one writer at a time.
+    ``max_commits`` commits the table is compacted, which frees those commits of this object that the
+    compaction before it replaced. There must be one writer at a time.
     ``row_bytes`` is the rough size of a row, for tables that hold whole pictures.
     """
 
@@ -33,6 +35,7 @@ class KeyedTable:
     recency: Sequence[str]
     row_bytes: int | None = None
     max_commits: int = 256
+    _retention: Retention = field(default_factory=lambda: Retention(grace=1), init=False, compare=False)
 
     def read(self) -> DataFrame:
         """The current rows. A key has at most one row per commit, so no key can crowd a task.
@@ -72,6 +75,7 @@ class KeyedTable:
             live = [*self._live(), version.name] if keep_earlier else [version.name]
             version.write("rows", rows.to(StructType.fromDDL(self.schema)), row_bytes=self.row_bytes)
             write_json(self.spark, version.path(_LIVE_FILE), live)
+        self._retention.published(version, replaces_earlier=not keep_earlier)
         return len(live)
 
     def _live(self) -> list[str]:

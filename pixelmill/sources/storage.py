@@ -45,8 +45,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        system, path = _hadoop(spark, folder)
-        system.delete(path, True)
+        remove_own_folder(spark, folder)
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run has named and made itself."""
+    system, path = _hadoop(spark, folder)
+    system.delete(path, True)
 
 
 def pin(frame: DataFrame) -> DataFrame:

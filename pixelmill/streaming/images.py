@@ -16,8 +16,11 @@ def classify_arriving_images(
     The stored table is the only state. Merging a batch twice changes nothing, so a batch that
     is repeated after a stop does no harm.
     """
+    table = None
 
     def merge(batch: DataFrame, _: int) -> None:
-        classified_images(batch.sparkSession, output, network, any_format).merge(batch)
+        nonlocal table
+        table = table or classified_images(batch.sparkSession, output, network, any_format)
+        table.merge(batch)
 
     return start(deliveries.sparkSession, deliveries.writeStream.foreachBatch(merge), output, interval)

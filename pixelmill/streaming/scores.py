@@ -13,6 +13,7 @@ from pixelmill.operators.metrics import accuracy
 from pixelmill.operators.score_log import CELL, confusion_cells, last_epoch_cells, usable_scores
 from pixelmill.sources.keyed import KeyedTable
 from pixelmill.sources.outputs import committed, publish
+from pixelmill.sources.retention import Retention
 from pixelmill.streaming.runner import start
 
 HOURS = "run_id bigint, hour_start timestamp_ntz, scores bigint, accuracy double, loss double"
@@ -34,9 +35,12 @@ def follow_hourly_accuracy(log: DataFrame, output: str, interval: str | None = N
         .groupBy("run_id", hour.alias("hour_start"))
         .agg(F.count("*").alias("scores"), accuracy().alias("accuracy"), F.avg("loss").alias("loss"))
     )
+    table = None
 
     def store(changed: DataFrame, _: int) -> None:
-        hourly_figures(changed.sparkSession, output).append(changed)
+        nonlocal table
+        table = table or hourly_figures(changed.sparkSession, output)
+        table.append(changed)
 
     return start(log.sparkSession, hours.writeStream.outputMode("update").foreachBatch(store), output, interval)
 
@@ -47,14 +51,21 @@ def live_confusion(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(CELLS).parquet(*[version.path("cells") for version in newest])
 
 
-def follow_confusion_counts(log: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Keep :func:`live_confusion` current. It has at most 81 cells per run, so each batch publishes it anew."""
+def follow_confusion_counts(
+    log: DataFrame, output: str, interval: str | None = None, old_versions: int = 100
+) -> StreamingQuery:
+    """Keep :func:`live_confusion` current. It has at most 81 cells per run, so each batch publishes it anew.
+
+    Of the versions that this query wrote and then replaced, the newest ``old_versions`` stay for slow readers.
+    """
+    retention = Retention(old_versions)
 
     def store(changed: DataFrame, _: int) -> None:
         spark = changed.sparkSession
         merged = live_confusion(spark, output).unionByName(changed).groupBy(*CELL).agg(F.max("n").alias("n"))
         with publish(spark, f"{output}/confusion") as version:
             version.write("cells", last_epoch_cells(merged))
+        retention.published(version)
 
     writer = confusion_cells(log).writeStream.outputMode("update").foreachBatch(store)
     return start(log.sparkSession, writer, output, interval)

@@ -65,6 +65,18 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert not Path(folder).exists()
 
 
+def test_compaction_frees_old_commits_of_its_own_run_only(spark, tmp_path):
+    earlier, later = (KeyedTable(spark, str(tmp_path), "id long, at long", ["id"], ["at"]) for _ in range(2))
+    earlier.append(spark.range(2).selectExpr("id", "0L AS at"))
+    later.append(spark.range(1).selectExpr("id", "1L AS at"))
+    slow_reader = later.read()
+    later.compact()
+    assert dict(slow_reader.collect()) == {0: 1, 1: 0}
+    later.compact()
+    assert [Path(version.folder).exists() for version in committed(spark, str(tmp_path))] == [True, False, True, True]
+    assert dict(earlier.read().collect()) == {0: 1, 1: 0}
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
