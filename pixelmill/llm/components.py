@@ -1,11 +1,13 @@
 """Connected components of a graph whose edges are (high, low) pairs of integers, with high > low."""
 
+from contextlib import ExitStack
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelmill.operators.joins import join_lookup
-from pixelmill.sources.storage import pin, pin_and_measure
+from pixelmill.sources.storage import observed, pin, snapshot
 
 
 def spanning_stars(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -29,24 +31,31 @@ def _with_least_neighbour(edges: DataFrame, end: str, other_end: str) -> DataFra
     return join_lookup(edges, least, [end], "left", salt_by=other_end)
 
 
+def _contracted(edges: DataFrame) -> DataFrame:
+    """The edges after a large-star and a small-star step, and whether each has ``moved``."""
+    high, low, least = F.col("high"), F.col("low"), F.col("least")
+    lifted = _with_least_neighbour(edges, "low", "high").select(
+        high, F.coalesce(least, low).alias("low"), least.isNotNull().alias("moved")
+    )
+    merged = _with_least_neighbour(lifted, "high", "low").select(
+        F.when(low == least, high).otherwise(low).alias("high"),
+        least.alias("low"),
+        (F.col("moved") | (low != least)).alias("moved"),
+    )
+    return merged.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, root) for every node but the smallest of its component, which is the root.
 
     Large-star and small-star steps alternate until only stars are left (Kiveris et al., 2014). The edges never
-    grow in number, a chain of n nodes takes about log n passes, and every pass is checkpointed.
+    grow in number, and a chain of n nodes takes about log n passes. Every pass is written as a table: a checkpoint
+    would hand on Spark's size estimate, which each join squares until multiplying it stalls the planning.
     """
-    edges = pin(edges.distinct())
-    high, low, least = F.col("high"), F.col("low"), F.col("least")
-    while True:
-        lifted = _with_least_neighbour(edges, "low", "high").select(
-            high, F.coalesce(least, low).alias("low"), least.isNotNull().alias("moved")
-        )
-        merged = _with_least_neighbour(lifted, "high", "low").select(
-            F.when(low == least, high).otherwise(low).alias("high"),
-            least.alias("low"),
-            (F.col("moved") | (low != least)).alias("moved"),
-        )
-        distinct = merged.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-        edges, found = pin_and_measure(distinct, moved=F.count_if("moved"))
-        if not found["moved"]:
-            return edges.select(high.alias("node"), low.alias("root"))
+    with ExitStack() as passes:
+        edges = passes.enter_context(snapshot(edges.distinct()))
+        while True:
+            contracted, found = observed(_contracted(edges), moved=F.count_if("moved"))
+            edges = passes.enter_context(snapshot(contracted))
+            if not found.get["moved"]:
+                return pin(edges.select("high", "low").toDF("node", "root"))
