@@ -3,6 +3,9 @@
 Cut into b blocks, two fingerprints that differ in at most d bits agree on at least b - d whole blocks. The distinct
 fingerprints are joined on every choice of b - d blocks, the Hamming distance of those that meet is verified, and
 the links are closed into components. No link is missed at any size.
+
+A large group of near copies crowds a few buckets. Those are cut into cells, and the links within the cells already
+connect nearly all of the group. Only the fingerprints left outside are then compared with the whole bucket.
 """
 
 from collections.abc import Iterator
@@ -26,6 +29,7 @@ HASH_SEED = 42
 _SHINGLES_AT_ONCE = 2**15
 _COMPARISONS_AT_ONCE = 2**19
 _ENOUGH_TABLES = 200
+_BUCKET = ["mask", "bits"]
 
 
 def _simhash(text: str, shingle_words: int) -> int:
@@ -63,26 +67,44 @@ def block_masks(count: int, max_distance: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _cell_pairs(prints: DataFrame, masks: list[int], cell_size: int) -> DataFrame:
-    """Join on blocks, giving two lists of fingerprints per row that must be compared with each other.
+def _cells(prints: DataFrame, masks: list[int], cell_size: int) -> DataFrame:
+    """Bring together the fingerprints that are equal under a mask, as ``members`` of one of their bucket's ``cells``.
 
-    A bucket holds the fingerprints that are equal under a mask. A large one is cut into cells of about
-    ``cell_size``, and each pair of its cells has a join key of its own, so no task gets the whole bucket.
+    A cell has about ``cell_size`` members at most, so no task gets the whole of a crowded bucket.
     """
-    bucket = ["mask", "bits"]
     keyed = prints.select("fingerprint", F.explode(constant(masks, "array<long>")).alias("mask"))
     keyed = keyed.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    sizes = keyed.groupBy(*bucket).agg(F.ceil(F.count("*") / cell_size).cast("int").alias("cells"))
-    keyed = join_lookup(keyed, sizes.where("cells > 1"), bucket, "left", salt_by="fingerprint").fillna({"cells": 1})
-    cells = (
-        keyed.groupBy(*bucket, "cells", F.pmod(F.hash("fingerprint"), F.col("cells")).alias("cell"))
+    sizes = keyed.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / cell_size).cast("int").alias("cells"))
+    keyed = join_lookup(keyed, sizes.where("cells > 1"), _BUCKET, "left", salt_by="fingerprint").fillna({"cells": 1})
+    return (
+        keyed.groupBy(*_BUCKET, "cells", F.pmod(F.hash("mask", "fingerprint"), F.col("cells")).alias("cell"))
         .agg(F.collect_list("fingerprint").alias("members"))
         .where((F.col("cells") > 1) | (F.size("members") > 1))
     )
-    offers = pin(cells).withColumn("partner", F.explode(indexes(F.col("cells"))))
-    left = offers.where("cell <= partner").select(*bucket, "cell", "partner", "members").toDF(*bucket, "i", "j", "left")
-    right = offers.where("cell >= partner").select(*bucket, "partner", "cell", "members")
-    return left.join(right.toDF(*bucket, "i", "j", "right").hint("merge"), [*bucket, "i", "j"]).select("left", "right")
+
+
+def _undecided_pairs(cells: DataFrame, roots: DataFrame, cell_size: int) -> DataFrame:
+    """Lists ``left`` and ``right`` that cover all pairs of each bucket, but for those within its largest component.
+
+    The bucket is cut anew, into ``outer`` cells followed by ``inner`` ones for that component. Every outer cell is
+    joined to itself and to each later cell, on a key of their own.
+    """
+    count, cell, outer, inner = F.col("count"), F.col("cell"), F.col("outer"), F.col("inner")
+    nodes = cells.select(*_BUCKET, F.explode("members").alias("node")).join(roots, "node", "left")
+    nodes = pin(nodes.withColumn("root", F.coalesce("root", "node")))
+    components = nodes.groupBy(*_BUCKET, "root").count()
+    cuts = components.groupBy(*_BUCKET).agg(
+        F.max(F.struct("count", "root"))["root"].alias("largest"),
+        F.ceil((F.sum(count) - F.max(count)) / cell_size).cast("int").alias("outer"),
+        F.ceil(F.max(count) / cell_size).cast("int").alias("inner"),
+    )
+    nodes, draw = join_lookup(nodes, cuts.where(outer > 0), _BUCKET, salt_by="node"), F.hash("node")
+    drawn = F.when(F.col("root") == F.col("largest"), outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    cells = nodes.groupBy(*_BUCKET, outer, inner, drawn.alias("cell")).agg(F.collect_list("node").alias("members"))
+    left = cells.where(cell < outer).select(*_BUCKET, cell, F.explode(F.sequence(cell, outer + inner - 1)), "members")
+    right = cells.select(*_BUCKET, F.explode(indexes(F.least(cell + 1, outer))), cell, "members")
+    key = [*_BUCKET, "i", "j"]
+    return left.toDF(*key, "left").join(right.toDF(*key, "right").hint("merge"), key).select("left", "right")
 
 
 def _verified(pairs: pa.RecordBatch, max_distance: int) -> Iterator[pa.RecordBatch]:
@@ -100,19 +122,33 @@ def _verified(pairs: pa.RecordBatch, max_distance: int) -> Iterator[pa.RecordBat
         yield pa.record_batch(list(spanning_stars(first[close], second[close])), names=["high", "low"])
 
 
+def _links(pairs: DataFrame, max_distance: int) -> DataFrame:
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _verified(batch, max_distance)
+
+    return pairs.toDF("left", "right").mapInArrow(verify, "high long, low long")
+
+
+def _roots(prints: DataFrame, count: int, max_distance: int, cell_size: int) -> DataFrame:
+    """(node, root) for those of ``count`` distinct fingerprints that are connected to a smaller one."""
+    cells, crowded = _cells(prints, block_masks(count, max_distance), cell_size), F.col("cells") > 1
+    cells, found = pin_and_measure(cells, crowded=F.count_if(crowded))
+    roots = connected_components(_links(cells.select("members", "members"), max_distance))
+    if not found["crowded"]:
+        return roots
+    across = _links(_undecided_pairs(cells.where(crowded), roots, cell_size), max_distance)
+    across, found = pin_and_measure(across, links=F.count("*"))
+    return connected_components(across.union(roots)) if found["links"] else roots
+
+
 def group_fingerprints(prints: DataFrame, max_distance: int = 4, cell_size: int = 512) -> DataFrame:
     """Give rows of (identity, fingerprint) the ``leader`` of their component, which is its smallest identity."""
     if not 0 <= max_distance < BITS:
         raise ValueError(f"max_distance must be from 0 to {BITS - 1}")
-
-    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _verified(batch, max_distance)
-
     distinct = prints.groupBy("fingerprint").agg(F.min("identity").alias("first"), F.count("*").alias("rows"))
     distinct, found = pin_and_measure(distinct, n=F.count("*"))
-    pairs = _cell_pairs(distinct, block_masks(found["n"], max_distance), cell_size)
-    roots = connected_components(pairs.mapInArrow(links, "high long, low long")).toDF("fingerprint", "root")
+    roots = _roots(distinct, found["n"], max_distance, cell_size).toDF("fingerprint", "root")
     roots = roots.union(roots.select("root", "root").distinct())
     grouped = distinct.join(roots, "fingerprint", "left").where("root IS NOT NULL OR rows > 1")
     grouped = pin(grouped.select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")))

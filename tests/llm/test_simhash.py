@@ -31,7 +31,7 @@ def test_some_mask_avoids_any_four_bits(count):
         assert any(not mask & sum(1 << bit for bit in bits) for mask in masks)
 
 
-@pytest.mark.parametrize("cell_size", [8, 512])
+@pytest.mark.parametrize("cell_size", [1, 8, 512])
 def test_no_link_is_lost_in_a_crowded_bucket_or_along_a_chain(spark, as_if_large, cell_size):
     draw = random.Random(1)
 
@@ -49,9 +49,23 @@ def test_no_link_is_lost_in_a_crowded_bucket_or_along_a_chain(spark, as_if_large
     assert dict(leaders.collect()) == brute_force.components(prints, 4)
 
 
+def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    compared, links = [], simhash._links
+
+    def counting(pairs, max_distance):
+        compared.extend(len(left) * len(right) for left, right in pairs.collect())
+        return links(pairs, max_distance)
+
+    monkeypatch.setattr(simhash, "_links", counting)
+    crowd = [(number, sum((number >> bit & 1) << 5 * bit for bit in range(12))) for number in range(2**12)]
+    leaders = simhash.group_fingerprints(small_table(spark, crowd, "identity long, fingerprint long"), 4, cell_size=32)
+    assert {row.leader for row in leaders.collect()} == {0}
+    assert sum(compared) < 5 * 32 * len(crowd)
+
+
 def test_a_long_path_collapses_to_its_smallest_node(spark):
-    edges = spark.range(1, 200).select(F.col("id").alias("high"), (F.col("id") - 1).alias("low"))
-    assert dict(connected_components(edges).collect()) == dict.fromkeys(range(1, 200), 0)
+    edges = spark.range(1, 10_000).select(F.col("id").alias("high"), (F.col("id") - 1).alias("low"))
+    assert dict(connected_components(edges).collect()) == dict.fromkeys(range(1, 10_000), 0)
 
 
 def test_one_row_of_each_group_stays(spark):
