@@ -5,10 +5,12 @@ fingerprints are joined on every choice of b - d blocks, the Hamming distance of
 the links are closed into components. No link is missed at any size.
 
 A large group of near copies crowds a few buckets. Those are cut into cells, and the links within the cells already
-connect nearly all of the group. Only the fingerprints left outside are then compared with the whole bucket.
+connect nearly all of the group. Only the fingerprints left outside are then compared with the whole bucket. Where
+those are many, the bucket is first narrowed by the same principle, with blocks of the bits that still vary in it.
 """
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 from itertools import combinations, islice, repeat
 
 import numpy as np
@@ -22,7 +24,7 @@ from pixelmill.llm.columns import constant, indexes
 from pixelmill.llm.components import connected_components, spanning_stars
 from pixelmill.llm.survivors import identity, survivors
 from pixelmill.operators.joins import join_lookup
-from pixelmill.sources.storage import pin, pin_and_measure
+from pixelmill.sources.storage import pin, pin_and_measure, snapshot
 
 BITS = 64
 HASH_SEED = 42
@@ -83,20 +85,75 @@ def _cells(prints: DataFrame, masks: list[int], cell_size: int) -> DataFrame:
     )
 
 
-def _undecided_pairs(cells: DataFrame, roots: DataFrame, cell_size: int) -> DataFrame:
+def _census(nodes: DataFrame, *bucket: str) -> DataFrame:
+    """Each bucket's ``largest`` component, its counts of nodes ``inside`` and ``outside``, and the ``varying`` bits."""
+    components = nodes.groupBy(*bucket, "root").agg(
+        F.count("*").alias("count"), F.bit_or("node").alias("in_some"), F.bit_and("node").alias("in_all")
+    )
+    return components.groupBy(*bucket).agg(
+        F.max(F.struct("count", "root"))["root"].alias("largest"),
+        F.max("count").alias("inside"),
+        (F.sum("count") - F.max("count")).alias("outside"),
+        F.bit_or("in_some").bitwiseXOR(F.bit_and("in_all")).alias("varying"),
+    )
+
+
+def _blocks(varying: Column, count: int) -> Column:
+    """Deal the set bits in turn to ``count`` masks."""
+    singles = constant((1 << np.arange(BITS, dtype=np.int64)).tolist(), "array<long>")
+    bits = F.filter(singles, lambda bit: varying.bitwiseAND(bit) != 0)
+
+    def block(number: Column) -> Column:
+        own = F.filter(bits, lambda _, rank: rank % count == number)
+        return F.aggregate(own, F.lit(0).cast("long"), lambda mask, bit: mask.bitwiseOR(bit))
+
+    return F.transform(indexes(F.lit(count)), block)
+
+
+def _worthwhile_blocks(nodes: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
+    """Further ``blocks`` for the buckets whose work they at least halve. Moving a node counts as a cell's worth."""
+    outside = F.col("outside").cast("double")
+    work = (outside + cell_size) * (outside + F.col("inside"))
+    busy = _census(nodes, *_BUCKET).where(outside > cell_size)
+    busy = busy.select(*_BUCKET, work.alias("before"), _blocks(F.col("varying"), max_distance + 1).alias("blocks"))
+    parts = join_lookup(nodes, busy, _BUCKET, salt_by="node").withColumn("block", F.explode("blocks"))
+    parts = _census(parts.withColumn("part", F.col("node").bitwiseAND(F.col("block"))), *busy.columns, "block", "part")
+    trials = parts.groupBy(*busy.columns).agg(F.sum(work).alias("after"))
+    return trials.where("2 * after <= before").select(*_BUCKET, "blocks")
+
+
+def _narrowed(nodes: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
+    """Replace buckets by narrower ones for as long as that saves work. Close nodes still share a bucket.
+
+    Two nodes of a bucket differ only in its varying bits, so they agree on one of ``max_distance + 1`` blocks of those.
+    """
+    wider = F.col("mask").bitwiseOR(F.coalesce("block", F.lit(0)))
+    with ExitStack() as passes:
+        while True:
+            nodes = passes.enter_context(snapshot(nodes))
+            blocks, found = pin_and_measure(_worthwhile_blocks(nodes, max_distance, cell_size), buckets=F.count("*"))
+            if not found["buckets"]:
+                return pin(nodes)
+            nodes = (
+                join_lookup(nodes, blocks, _BUCKET, "left", salt_by="node")
+                .withColumn("block", F.explode_outer("blocks"))
+                .select(wider.alias("mask"), F.col("node").bitwiseAND(wider).alias("bits"), "node", "root")
+                .distinct()
+            )
+
+
+def _undecided_pairs(nodes: DataFrame, cell_size: int) -> DataFrame:
     """Lists ``left`` and ``right`` that cover all pairs of each bucket, but for those within its largest component.
 
     The bucket is cut anew, into ``outer`` cells followed by ``inner`` ones for that component. Every outer cell is
     joined to itself and to each later cell, on a key of their own.
     """
-    count, cell, outer, inner = F.col("count"), F.col("cell"), F.col("outer"), F.col("inner")
-    nodes = cells.select(*_BUCKET, F.explode("members").alias("node")).join(roots, "node", "left")
-    nodes = pin(nodes.withColumn("root", F.coalesce("root", "node")))
-    components = nodes.groupBy(*_BUCKET, "root").count()
-    cuts = components.groupBy(*_BUCKET).agg(
-        F.max(F.struct("count", "root"))["root"].alias("largest"),
-        F.ceil((F.sum(count) - F.max(count)) / cell_size).cast("int").alias("outer"),
-        F.ceil(F.max(count) / cell_size).cast("int").alias("inner"),
+    cell, outer, inner = F.col("cell"), F.col("outer"), F.col("inner")
+    cuts = _census(nodes, *_BUCKET).select(
+        *_BUCKET,
+        "largest",
+        F.ceil(F.col("outside") / cell_size).cast("int").alias("outer"),
+        F.ceil(F.col("inside") / cell_size).cast("int").alias("inner"),
     )
     nodes, draw = join_lookup(nodes, cuts.where(outer > 0), _BUCKET, salt_by="node"), F.hash("node")
     drawn = F.when(F.col("root") == F.col("largest"), outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
@@ -137,7 +194,9 @@ def _roots(prints: DataFrame, count: int, max_distance: int, cell_size: int) ->
     roots = connected_components(_links(cells.select("members", "members"), max_distance))
     if not found["crowded"]:
         return roots
-    across = _links(_undecided_pairs(cells.where(crowded), roots, cell_size), max_distance)
+    nodes = cells.where(crowded).select(*_BUCKET, F.explode("members").alias("node")).join(roots, "node", "left")
+    nodes = _narrowed(nodes.withColumn("root", F.coalesce("root", "node")), max_distance, cell_size)
+    across = _links(_undecided_pairs(nodes, cell_size), max_distance)
     across, found = pin_and_measure(across, links=F.count("*"))
     return connected_components(across.union(roots)) if found["links"] else roots
 

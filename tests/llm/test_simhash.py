@@ -49,14 +49,34 @@ def test_no_link_is_lost_in_a_crowded_bucket_or_along_a_chain(spark, as_if_large
     assert dict(leaders.collect()) == brute_force.components(prints, 4)
 
 
-def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
-    compared, links = [], simhash._links
+@pytest.fixture
+def compared(monkeypatch):
+    """The numbers of distances that the tasks are asked to verify."""
+    counts, links = [], simhash._links
 
     def counting(pairs, max_distance):
-        compared.extend(len(left) * len(right) for left, right in pairs.collect())
+        counts.extend(len(left) * len(right) for left, right in pairs.collect())
         return links(pairs, max_distance)
 
     monkeypatch.setattr(simhash, "_links", counting)
+    return counts
+
+
+def test_a_crowd_of_strangers_is_narrowed_without_losing_a_link(spark, compared):
+    draw, free = random.Random(2), [bit for bit in range(64) if bit % 5]
+    # All share the first block, and half share a block of the other bits too, so one narrowing is not enough.
+    pools = [free, [bit for bit in free if bit not in free[::5]]]
+    values = [sum(draw.getrandbits(1) << bit for bit in pool) for pool in pools * 2000]
+    # These neighbours differ in each of the other four blocks, so they meet only in the crowded bucket.
+    values += [value ^ sum(1 << draw.randrange(block, 64, 5) for block in range(1, 5)) for value in values[:90]]
+    prints = {number: int.from_bytes(value.to_bytes(8), signed=True) for number, value in enumerate(values)}
+    rows = small_table(spark, list(prints.items()), "identity long, fingerprint long")
+    leaders = simhash.group_fingerprints(rows, 4, cell_size=16).select("identity", "leader")
+    assert dict(leaders.collect()) == brute_force.components(prints, 4)
+    assert sum(compared) < 5 * 16 * len(prints)
+
+
+def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, compared):
     crowd = [(number, sum((number >> bit & 1) << 5 * bit for bit in range(12))) for number in range(2**12)]
     leaders = simhash.group_fingerprints(small_table(spark, crowd, "identity long, fingerprint long"), 4, cell_size=32)
     assert {row.leader for row in leaders.collect()} == {0}
