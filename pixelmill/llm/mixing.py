@@ -79,8 +79,8 @@ def plan_mix(
     size), replacing columns of those names. A source's taken words miss its target by at most half a document.
 
     A null source is a source of its own, a null text has size 0, and a source without words gets no copies. The
-    choice depends only on the seed, ids and sizes, so rows that share an id, or have none, are chosen together.
-    No rows give no rows.
+    choice depends only on the seed, ids and texts. Ids may repeat or be null; rows that agree in both id and text
+    are chosen together, like one longer document. No rows give no rows.
     """
     if budget_share < 0 or max_epochs < 0:
         raise ValueError("budget_share and max_epochs must not be negative")
@@ -88,7 +88,7 @@ def plan_mix(
         F.struct("*").alias("row"),
         _source_key(),
         F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("size"),
-        F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1).alias("draw"),
+        F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", text_or_empty()), 1).alias("draw"),
     )
     sizes, corpus = pin_and_measure(rows.drop("row"), words=F.sum("size"))
     wanted = weights.where("weight > 0").groupBy(_source_key()).agg(F.sum("weight").cast("double").alias("weight"))
