@@ -1,7 +1,7 @@
 """Information-theoretic sanitisation of personal data (Sánchez and Batet, 2016), in DataFrame operations alone.
 
 Patterns find the protected entities: e-mail addresses, IP addresses, card numbers and phone numbers. Masking them
-is not enough if a nearby word, such as a rare name, points to the same person. So the corpus is asked how much of
+is not enough if another word, such as a rare name, points to the same person. So the corpus is asked how much of
 an entity's information content a term gives away::
 
     disclosure(entity, term) = PMI(entity; term) / IC(entity) = log(p(entity | term) / p(entity)) / -log p(entity)
@@ -17,9 +17,10 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pixelmill.llm.columns import bind, indexes, running, text_or_empty, unpacked, with_search
+from pixelmill.llm.columns import bind, running, text_or_empty, unpacked, with_search
 from pixelmill.operators.execution import with_evaluated
 from pixelmill.operators.joins import join_lookup
+from pixelmill.session import parallelism
 from pixelmill.sources.storage import pin
 
 TERM = r"[\p{L}\p{N}\p{M}]+"
@@ -111,50 +112,83 @@ def _with_stems(terms: Column) -> Column:
     return bind(terms, lambda own: F.array_union(own, F.transform(own, _stem)))
 
 
-def _contexts(texts: DataFrame, kinds: Sequence[Kind], reach: int) -> DataFrame:
-    """A row per mention of an entity, with the terms and stems up to ``reach`` places before and after it."""
+def _wordings(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
+    """A row per different text with an entity: its ``copies``, its ``entities``, and all its terms and stems.
 
-    def mentions(items: Column) -> Column:
-        def mention(place: Column) -> Column:
-            first = F.greatest(place - reach, F.lit(0))
-            near = F.filter(F.slice(items, first + 1, place + reach + 1 - first), lambda own: own["kind"] == TERM_KIND)
-            terms = _with_stems(F.transform(near, lambda own: F.lower(own["value"])))
-            entity = F.xxhash64(items[place]["kind"], F.lower(items[place]["value"]))
-            return F.struct(entity.alias("entity"), terms.alias("terms"))
+    Those that occur only inside entities are ``covered``, and the others ``exposed``.
+    """
+    text = F.col("text")
+    found = texts.where(F.size(entity_spans(text, kinds)) > 0).groupBy("text").agg(F.count("*").alias("copies"))
+    found = with_evaluated(found, "spans", entity_spans(text, kinds))
+    items = _without_covered_terms(F.concat("spans", _term_spans(text, kinds)))
+    terms = F.transform(F.filter(items, lambda own: own["kind"] == TERM_KIND), lambda own: F.lower(own["value"]))
+    found = with_evaluated(found, "exposed", _with_stems(terms))
+    entities = F.transform("spans", lambda span: F.xxhash64(span["kind"], F.lower(span["value"])))
+    columns = {
+        "wording": F.monotonically_increasing_id(),
+        "entities": F.array_distinct(entities),
+        "covered": F.array_except(_with_stems(_terms(text)), "exposed"),
+    }
+    return pin(found.withColumns(columns).drop("text", "spans"))
+
+
+def _entity_groups(wordings: DataFrame) -> DataFrame:
+    """For each wording, its entities as ``groups`` of (with_entity, group).
+
+    Entities that occur in just the same texts have the same counts with every term, so one group stands for them all.
+    """
+    mentions = wordings.select("wording", "copies", F.explode("entities").alias("entity"))
+    counts = mentions.groupBy("entity").agg(
+        F.sum("copies").alias("with_entity"), F.bit_xor(F.xxhash64("wording")).alias("group")
+    )
+    mentions = join_lookup(mentions, counts, ["entity"], salt_by="wording")
+    return pin(mentions.groupBy("wording").agg(F.collect_set(F.struct("with_entity", "group")).alias("groups")))
 
-        return F.transform(F.filter(indexes(F.size(items)), lambda place: items[place]["kind"] != TERM_KIND), mention)
 
-    found = with_evaluated(texts, "entities", entity_spans(F.col("text"), kinds)).where(F.size("entities") > 0)
-    items = _without_covered_terms(F.concat("entities", _term_spans(F.col("text"), kinds)))
-    numbered = found.withColumns({"document": F.monotonically_increasing_id(), "wording": F.xxhash64("text")})
-    return pin(numbered.select("document", "wording", F.inline(bind(items, mentions))))
+def _pair_counts(texts: DataFrame, kinds: Sequence[Kind], total: int, threshold: float) -> DataFrame:
+    """The document counts and the ``support`` of every entity group and term that could reach the threshold."""
+
+    def could_reveal(with_entity: Column) -> Column:
+        # A commoner term stays below the threshold even if it is in every document of the entity.
+        return F.col("with_term") <= F.ceil(total * F.pow(with_entity / total, threshold))
+
+    wordings = _wordings(texts, kinds)
+    groups = _entity_groups(wordings)
+    terms = F.concat("exposed", "covered")
+    used = texts.select(F.explode(_with_stems(_terms(F.col("text")))).alias("term"))
+    used = used.groupBy("term").agg(F.count("*").alias("with_term"))
+    used = used.join(wordings.select(F.explode(terms).alias("term")).distinct(), "term")
+
+    commonest = groups.select("wording", F.array_max("groups.with_entity").alias("commonest"))
+    uses = join_lookup(wordings, commonest, ["wording"]).withColumn("n_exposed", F.size("exposed"))
+    uses = uses.select("wording", "copies", "commonest", "n_exposed", F.posexplode(terms).alias("place", "term"))
+    uses = join_lookup(uses, used, ["term"], salt_by="wording").where(could_reveal(F.col("commonest")))
+    uses = uses.select("wording", "copies", "term", "with_term", (F.col("place") < F.col("n_exposed")).alias("exposed"))
+    # Dealt by term too, so that the pairs of one long text are not all made by one task.
+    tasks = max(parallelism(texts.sparkSession), wordings.rdd.getNumPartitions())
+    pairs = join_lookup(pin(uses.repartition(tasks, "wording", "term")), groups, ["wording"], salt_by="term")
+    return (
+        pairs.select(*uses.columns, F.inline("groups"))
+        .where(could_reveal(F.col("with_entity")))
+        .groupBy("group", "with_entity", "term", "with_term")
+        .agg(F.sum("copies").alias("with_both"), F.count_if("exposed").alias("support"))
+    )
 
 
 def revealing_terms(
-    documents: DataFrame, kinds: Sequence[Kind] = KINDS, threshold: float = 0.95, reach: int = 10, min_support: int = 1
+    documents: DataFrame, kinds: Sequence[Kind] = KINDS, threshold: float = 0.95, *, min_support: int = 1
 ) -> DataFrame:
     """The terms that give away an entity, as (term, disclosure, replacement), from counts over all documents.
 
-    A term and an entity co-occur in a document if at most ``reach`` terms apart, and must do so in
-    ``min_support`` different texts. One is enough by default, since a name may be written just once, beside its
-    owner's address; more spares the rare words that stand there by chance.
+    A term and an entity co-occur in every document that holds both, however far apart. The term must stand outside
+    the entities in ``min_support`` different texts among those. One is enough by default, since a name may be written
+    just once, in the same text as its owner's address; more spares the rare words that stand there by chance.
     """
     texts = documents.select(text_or_empty().alias("text"))
-    contexts = _contexts(texts, kinds, reach)
-    mentioned = contexts.groupBy("entity").agg(F.count_distinct("document").alias("with_entity"))
-    pairs = (
-        contexts.select("entity", F.explode("terms").alias("term"), "document", "wording")
-        .groupBy("entity", "term")
-        .agg(F.count_distinct("document").alias("with_both"), F.count_distinct("wording").alias("support"))
-        .where(F.col("support") >= min_support)
-    )
-    pairs = join_lookup(pairs, mentioned.where(F.col("with_entity") >= min_support), ["entity"], salt_by="term")
-    used = texts.select(F.explode(_with_stems(_terms(F.col("text")))).alias("term"))
-    used = used.groupBy("term").agg(F.count("*").alias("with_term"))
-    pairs = pin(pairs)
-    pairs = join_lookup(pairs, used.join(pairs.select("term").distinct(), "term"), ["term"], salt_by="entity")
+    total = texts.count()
+    pairs = _pair_counts(texts, kinds, total, threshold).where(F.col("support") >= min_support)
 
-    information = F.log(F.lit(texts.count()) / F.col("with_entity"))
+    information = F.log(F.lit(total) / F.col("with_entity"))
     mutual = F.log(F.col("with_both") / F.col("with_term")) + information
     risky = pairs.groupBy("term").agg(F.max(F.try_divide(mutual, information)).alias("disclosure"))
     risky = pin(risky.where(F.col("disclosure") >= threshold))

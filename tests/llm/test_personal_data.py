@@ -51,6 +51,40 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed_everywhere(reque
     assert sanitised[2:5] == ["find mar*  at [EMAIL]", "then mar* left", "write reach find at the market then left"]
 
 
+@pytest.mark.parametrize("near, far", [(0, 1), (0, 3), (5, 5)])
+def test_a_name_fifty_words_from_its_address_reveals_it(spark, near, far):
+    letters = [f"Zubrin {'and ' * gap}mz@example.com" for gap in [*range(near), *range(50, 50 + far)]]
+    rows = numbered(spark, [*letters, *["and zubat"] * 90])
+    assert list(map(tuple, personal_data.revealing_terms(rows).collect())) == [("zubrin", pytest.approx(1), "zub*")]
+
+
+def test_a_name_inside_its_own_address_counts_as_occurring_with_it(spark):
+    rows = numbered(spark, ["Zubrin at zubrin@example.com", "at zubrin@example.com", *["at"] * 8])
+    assert list(map(tuple, personal_data.revealing_terms(rows).collect())) == [("zubrin", pytest.approx(1), "")]
+
+
+@pytest.mark.parametrize("route", ["spark", "as_if_large"])
+def test_disclosures_equal_those_of_all_pairs_in_whole_documents(request, spark, route):
+    request.getfixturevalue(route)
+    draw, words, addresses = random.Random(0), [f"w{n}" for n in range(900)], [f"a{n}@example.com" for n in range(40)]
+
+    def some(items, count):
+        return draw.choices(items, [1 / rank for rank in range(1, len(items) + 1)], k=count)
+
+    texts = [some(words, 30) + some(addresses, draw.choice([0, 0, 1, 4])) for _ in range(120)]
+    texts += texts[:20]
+    holders = {item: {n for n, text in enumerate(texts) if item in text} for item in words + addresses}
+    expected = {}
+    for word in words:
+        for address in addresses:
+            if both := holders[word] & holders[address]:
+                disclosure = 1 + math.log(len(both) / len(holders[word])) / math.log(len(texts) / len(holders[address]))
+                if disclosure >= 0.7:
+                    expected[word] = max(disclosure, expected.get(word, 0))
+    terms = personal_data.revealing_terms(numbered(spark, [" ".join(text) for text in texts]), threshold=0.7)
+    assert {row.term: row.disclosure for row in terms.collect()} == pytest.approx(expected)
+
+
 def test_a_long_text_full_of_entities_and_revealing_terms(spark):
     rows = numbered(spark, [" ".join(f"name{n} at{n}@example.com" for n in range(5000)), "names"])
     assert in_order(personal_data.sanitise(rows), "sanitised") == [" ".join(["nam* [EMAIL]"] * 5000), "names"]
