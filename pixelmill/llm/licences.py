@@ -3,7 +3,8 @@
 A multinomial logistic regression over the word unigrams and bigrams of known notices gives every paragraph a
 family or the class ``unknown``. It learns the families from damaged copies of the notices, and ``unknown`` from a
 sample of the corpus's own paragraphs. The odds against ``unknown`` are calibrated on held-out examples. A predicted
-family counts as confirmed if the paragraph also resembles one of that family's notices.
+family counts as confirmed if the paragraph also resembles one of that family's notices. Notices are often
+wrapped, so the lines between two blank lines are classified together as well as one by one.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelmill.llm.calibration import Calibration, calibrate
-from pixelmill.llm.columns import bind, constant, text_or_empty, unpacked
+from pixelmill.llm.columns import bind, constant, indexes, running, text_or_empty, unpacked
 from pixelmill.llm.licence_notices import NEAR_MISSES, NOTICES
 from pixelmill.llm.samples import bounded_sample
 from pixelmill.operators.execution import with_evaluated
@@ -24,6 +25,8 @@ from pixelmill.sources.storage import pin, pin_and_measure
 
 UNKNOWN = "unknown"
 PARAGRAPH_BREAK = r"[\r\n]+"
+# A whole paragraph break whose first line end is followed by a blank line.
+BLOCK_BREAK = r"(?<![\r\n])(?=(?>\r\n|\r|\n)\h*+[\r\n])[\r\n]++"
 
 Notices = Mapping[str, Sequence[str]]
 
@@ -73,16 +76,26 @@ def _known_grams(words: Column, grams: Sequence[int]) -> Column:
     return F.array_distinct(F.filter(_grams(words), lambda gram: gram.isin(list(grams))))
 
 
-def _similarity(words: Column, notices: Column) -> Column:
-    """The best share of a notice's bigrams that a paragraph has. A fragment is held only to its own length."""
+def _match(words: Column, notices: Column) -> Column:
+    """The best share of a notice's bigrams that a paragraph has. A fragment is held only to its own length.
 
-    def share(own: Column, notice: Column) -> Column:
+    Gives that ``similarity``, the bigrams ``shared`` with that notice, and those ``covered`` by any of the notices.
+    """
+
+    def compare(own: Column, notice: Column) -> Column:
         expected = F.least(F.size(notice), F.greatest(F.size(own), F.lit(_FRAGMENT_BIGRAMS)))
-        return F.coalesce(F.try_divide(F.size(F.array_intersect(notice, own)), expected), F.lit(0.0))
+        return bind(
+            F.array_intersect(notice, own),
+            lambda shared: F.struct(
+                F.coalesce(F.try_divide(F.size(shared), expected), F.lit(0.0)).alias("similarity"),
+                shared.alias("shared"),
+            ),
+        )
 
     templates = F.transform(notices, lambda notice: F.array_distinct(bind(_words(notice), _bigrams)))
     bigrams = F.array_distinct(_bigrams(words))
-    return bind(bigrams, lambda own: F.array_max(F.transform(templates, lambda notice: share(own, notice))))
+    matches = bind(bigrams, lambda own: F.transform(templates, lambda notice: compare(own, notice)))
+    return bind(matches, lambda own: F.array_max(own).withField("covered", F.flatten(own["shared"])))
 
 
 def _background(documents: DataFrame, notices: Notices, limit: int) -> tuple[DataFrame, int]:
@@ -91,7 +104,8 @@ def _background(documents: DataFrame, notices: Notices, limit: int) -> tuple[Dat
     paragraphs = F.split("text", PARAGRAPH_BREAK)
     chosen = F.get(paragraphs, F.pmod(F.hash("text"), F.size(paragraphs)))
     every_notice = constant([notice for family in notices.values() for notice in family], "array<string>")
-    plain = with_evaluated(texts, "words", _words(chosen)).where(_similarity(F.col("words"), every_notice) < 0.5)
+    similarity = _match(F.col("words"), every_notice)["similarity"]
+    plain = with_evaluated(texts, "words", _words(chosen)).where(similarity < 0.5)
     return pin_and_measure(plain.select("words", F.monotonically_increasing_id().alias("number")), n=F.count("*"))
 
 
@@ -146,40 +160,102 @@ def fit_licence_model(documents: DataFrame, notices: Notices = NOTICES, max_back
     return replace(model, calibration=calibrate(odds, labels > 0, _UNCALIBRATED))
 
 
-def _findings(text: Column, model: LicenceModel, min_similarity: float) -> Column:
-    """Classify every paragraph, and describe those that are more likely a known licence than not."""
+def _candidates(words: Column, model: LicenceModel, min_similarity: float) -> Column:
+    """Every family that is likelier than ``unknown`` for these words, with how they match its notices."""
     families = constant(list(model.notices), "array<string>")
     notices = constant(list(model.notices.values()), "array<array<string>>")
 
-    def describe(words: Column, odds: Column, number: Column) -> Column:
-        best = F.array_max(odds)
-        known = 0.5 + 0.5 * F.tanh((best * model.calibration.slopes[0] + model.calibration.intercept) / 2)
-        family = F.array_position(odds, best).cast("int") - 1
-        rivals = F.aggregate(odds, F.lit(0.0), lambda total, own: total + F.exp(own - best))
-        finding = bind(
-            _similarity(words, F.get(notices, family)),
-            lambda similarity: F.struct(
-                (similarity >= min_similarity).alias("confirmed"),
-                (known / rivals).alias("probability"),
+    def known(odds: Column) -> Column:
+        return 0.5 + 0.5 * F.tanh((odds * model.calibration.slopes[0] + model.calibration.intercept) / 2)
+
+    def describe(odds: Column, family: Column) -> Column:
+        rivals = F.aggregate(odds, F.lit(0.0), lambda total, own: total + F.exp(own - odds[family]))
+        return bind(
+            _match(words, F.get(notices, family)),
+            lambda match: F.struct(
+                (match["similarity"] >= min_similarity).alias("confirmed"),
+                (known(odds[family]) / rivals).alias("probability"),
                 F.get(families, family).alias("family"),
-                similarity.alias("similarity"),
-                number.alias("paragraph"),
+                *[match[name].alias(name) for name in ("similarity", "shared", "covered")],
+                (F.array_position(odds, F.array_max(odds)) == family + 1).alias("likeliest"),
             ),
         )
-        return F.when(known >= 0.5, finding)
 
-    def classify(paragraph: Column, number: Column) -> Column:
-        def from_words(words: Column) -> Column:
-            return bind(model.log_odds(_known_grams(words, model.grams)), lambda odds: describe(words, odds, number))
+    def likely(odds: Column) -> Column:
+        chosen = F.filter(indexes(F.size(odds)), lambda family: known(odds[family]) >= 0.5)
+        return F.transform(chosen, lambda family: describe(odds, family))
+
+    return bind(model.log_odds(_known_grams(words, model.grams)), likely)
+
+
+def _stands_out(own: Column, rivals: Column) -> Column:
+    """Whether a candidate is confirmed by more than the wording of other families that match better.
+
+    Related notices differ in a word or two, so each also resembles its relatives.
+    """
+
+    def rank(one: Column) -> Column:
+        return F.array(one["similarity"], F.size(one["shared"]), one["probability"])
+
+    better = F.filter(rivals, lambda one: one["confirmed"] & (one["family"] != own["family"]) & (rank(one) > rank(own)))
+    unexplained = F.array_except(own["shared"], F.flatten(better["covered"]))
+    return own["confirmed"] & ((F.size(better) == 0) | (F.size(unexplained) > 0))
+
 
-        return bind(_words(paragraph), from_words)
+def _block_findings(lines: Column, first: Column, model: LicenceModel, min_similarity: float) -> Column:
+    """The findings of each line's words, numbered from ``first``, and the families that only all together confirm."""
 
-    return F.array_compact(F.transform(F.split(text, PARAGRAPH_BREAK), classify))
+    def of_line(candidates: Column, place: Column, joined: Column) -> Column:
+        def is_reported(own: Column) -> Column:
+            return _stands_out(own, F.concat(candidates, joined)) | (own["likeliest"] & ~own["confirmed"])
+
+        return F.transform(F.filter(candidates, is_reported), lambda own: own.withField("paragraph", first + place))
+
+    def located(own: Column) -> Column:
+        held = F.transform(lines, lambda words: F.size(F.array_intersect(own["shared"], _bigrams(words))))
+        return own.withField("paragraph", first + F.array_position(held, F.array_max(held)).cast("int") - 1)
+
+    def with_wrapped(found: Column, joined: Column) -> Column:
+        def is_new(own: Column) -> Column:
+            seen = F.exists(found, lambda one: one["confirmed"] & (one["family"] == own["family"]))
+            rivals = F.concat(joined, F.transform(found, lambda one: one.dropFields("paragraph")))
+            return ~seen & _stands_out(own, rivals)
+
+        return F.concat(found, F.transform(F.filter(joined, is_new), located))
+
+    def of_block(joined: Column) -> Column:
+        by_line = F.transform(lines, lambda words: _candidates(words, model, min_similarity))
+        found = F.flatten(F.transform(by_line, lambda candidates, place: of_line(candidates, place, joined)))
+        return bind(found, lambda own: with_wrapped(own, joined))
+
+    together = bind(F.flatten(lines), lambda words: _candidates(words, model, min_similarity))
+    return bind(F.when(F.size(lines) > 1, together).otherwise(F.array()), of_block)
+
+
+def _findings(text: Column, model: LicenceModel, min_similarity: float) -> Column:
+    """The findings of all blocks of lines, by paragraph and then by family."""
+
+    def lines_of(block: Column) -> Column:
+        return F.transform(F.split(block, PARAGRAPH_BREAK), _words)
+
+    def of_blocks(blocks: Column) -> Column:
+        ends = running(F.transform(blocks, lambda lines: F.size(lines)), lambda before, own: before + own)
+        return F.zip_with(blocks, ends, lambda own, end: _block_findings(own, end - F.size(own), model, min_similarity))
+
+    def with_only(findings: Column, *names: str) -> Column:
+        return F.transform(findings, lambda own: F.struct(*[own[name].alias(name) for name in names]))
+
+    found = F.flatten(bind(F.transform(F.split(text, BLOCK_BREAK), lines_of), of_blocks))
+    found = F.sort_array(with_only(found, "paragraph", "family", "confirmed", "probability", "similarity"))
+    return with_only(found, "confirmed", "probability", "family", "similarity", "paragraph")
 
 
 def scan_licences(documents: DataFrame, model: LicenceModel, min_similarity: float = 0.7) -> DataFrame:
     """Classify every paragraph (a run of text between line breaks) of every whole text, without a shuffle.
 
+    A paragraph may confirm several families. One that is confirmed only by the lines between two blank lines taken
+    together is reported at the line that holds most of its notice.
+
     Adds ``findings``, an array of (confirmed, probability, family, similarity, paragraph) in text order;
     ``licences``, the sorted confirmed families; and ``licence``, the likeliest of them (on a tie, the last by
     name) or ``unknown``. Columns of those names are replaced and others kept. A null or empty text has no findings.

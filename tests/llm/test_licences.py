@@ -1,3 +1,5 @@
+from itertools import combinations
+
 import pytest
 
 from pixelmill.llm import licences
@@ -53,3 +55,24 @@ def test_findings_name_their_paragraph_and_need_a_template_to_be_confirmed(spark
         (3, "apache", False),
     ]
     assert all(0.5 < own.probability <= 1 for own in findings)
+
+
+def test_wrapped_notices_are_joined_up_to_a_blank_line(spark, model):
+    cases = {
+        "Licensed under the Apache\nLicense, Version 2.0.": [(0, "apache")],
+        "Intro.\n \nMore.\r\n# Released under the\r\n# MIT License.": [(3, "mit")],
+        "Intro.\n\nAll\nrights\nreserved.\nReleased under the MIT License.": [(1, "proprietary"), (4, "mit")],
+        "This work is licensed under a Creative Commons\nAttribution-ShareAlike 4.0 International License.": [
+            (0, "cc-by-sa")
+        ],
+        "Licensed under the Apache\n\nLicense, Version 2.0.": [],
+        "Licensed under the Apache\r\n \r\nLicense, Version 2.0.": [],
+    }
+    found = in_order(licences.scan_licences(numbered(spark, list(cases)), model), "findings")
+    assert [[(own.paragraph, own.family) for own in row if own.confirmed] for row in found] == list(cases.values())
+
+
+def test_two_notices_on_a_line_are_both_found_but_not_their_relatives(spark, model):
+    family_of = FAMILY_OF_LINE | {"Licensed under CC BY-SA 4.0.": "cc-by-sa"}
+    cases = {" ".join(pair): sorted(map(family_of.get, pair)) for pair in combinations(family_of, 2)}
+    assert in_order(licences.scan_licences(numbered(spark, list(cases)), model), "licences") == list(cases.values())
