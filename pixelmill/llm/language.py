@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pixelmill.llm import kneser_ney
 from pixelmill.llm.batches import runs, text_chunks
 from pixelmill.llm.calibration import Calibration, calibrate
-from pixelmill.llm.columns import text_or_empty, unpacked
+from pixelmill.llm.columns import constant, text_or_empty, unpacked
 from pixelmill.llm.kneser_ney import CharacterModels, gram_hashes, pack
 from pixelmill.llm.samples import bounded_sample
 from pixelmill.operators.joins import join_lookup
@@ -33,6 +33,8 @@ MAX_HELD_GRAMS = 3_000_000
 _PIECE_CHARACTERS = 2**20
 _PENDING_COUNTS = 2**20
 _CALIBRATION_FOLDS = 10
+# A median keeps a count for each different value, so rounding bounds its memory for any number of texts.
+_ENTROPY_DECIMALS = 4
 # Bits per character by which the next language must be behind for a choice to be beyond doubt.
 _CLEAR_LEAD = 2.0
 _DEFAULT_CALIBRATION = Calibration((-1.0, 2.0), 1.0)
@@ -184,20 +186,45 @@ def _estimate(counts: DataFrame, order: int, max_held_grams: int) -> LanguageMod
     return LanguageModel(held, table, Confidence(np.full(len(held.languages), np.nan)))
 
 
-def _fit_confidence(languages: list[str], trial: LanguageModel, reserved: DataFrame) -> Confidence:
-    """The usual entropies and the curve that ``trial``, which never saw these texts, shows on them."""
+def _reserved(examples: DataFrame) -> Column:
+    """Whether a text is kept from the trial model: one fold, or one text of a language that the fold does not split."""
+    digest = F.xxhash64("text")
+    in_fold = F.pmod(digest, F.lit(_CALIBRATION_FOLDS)) == 0
+    unsplit = (F.min(in_fold) == F.max(in_fold)) & (F.min(digest) < F.max(digest))
+    chosen = dict(examples.groupBy("lang").agg(F.when(unsplit, F.min(digest)).alias("digest")).dropna().collect())
+    return F.coalesce(digest == F.try_element_at(constant(chosen, "map<string,long>"), F.col("lang")), in_fold)
+
+
+def _scored(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """(lang, entropies): each text's label, and its entropy under every language of the model."""
 
     def listed(_: list[str], entropies: np.ndarray) -> pa.Array:
         return pa.array(entropies.tolist(), pa.list_(pa.float64()))
 
-    rows, tried = _with_rare_bits(reserved, trial, salt_by="lang"), trial.held.languages
-    scored = sorted(rows.select("lang", _from_entropies(trial.held, listed, "array<double>")).collect())
+    rows = _with_rare_bits(texts, model, salt_by="lang")
+    return rows.select("lang", _from_entropies(model.held, listed, "array<double>").alias("entropies"))
+
+
+def _usual_entropies(trial: LanguageModel, reserved: DataFrame) -> dict[str, float]:
+    """Each language's median entropy over all its reserved texts."""
+    place = F.array_position(constant(trial.held.languages, "array<string>"), F.col("lang")).cast("int") - 1
+    own = F.round(F.get("entropies", place), _ENTROPY_DECIMALS)
+    return dict(_scored(reserved, trial).groupBy("lang").agg(F.median(own)).collect())
+
+
+def _fit_confidence(languages: list[str], trial: LanguageModel, reserved: DataFrame, max_texts: int) -> Confidence:
+    """The usual entropies that ``trial`` shows on all these texts, which it never saw, and the curve on a sample."""
+    usual, tried = _usual_entropies(trial, reserved), trial.held.languages
+    highest = max(usual.values(), default=np.nan)
+    on_trial, fitted = (Confidence(np.array([usual.get(name, highest) for name in own])) for own in (tried, languages))
+    if not usual or len(tried) < 2:
+        return fitted
+    sample = bounded_sample(reserved, max_texts).repartition(parallelism(reserved.sparkSession))
+    scored = sorted(_scored(sample, trial).collect())
+    if not scored:
+        return fitted
     truth = np.array([tried.index(lang) for lang, _ in scored])
     entropies = np.array([own for _, own in scored])
-    usual = {tried[own]: np.median(entropies[truth == own, own]) for own in np.unique(truth)}
-    on_trial, fitted = (Confidence(np.array([usual.get(name, np.nan) for name in own])) for own in (tried, languages))
-    if not scored or len(tried) < 2:
-        return fitted
     best, known = on_trial.measure(entropies)
     entropies[np.arange(len(truth)), truth] = np.inf
     _, unknown = on_trial.measure(entropies)
@@ -210,18 +237,18 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from every n-gram of all rows of ``text`` and ``lang``; rows with a null or without a letter are ignored.
 
-    ``max_held_grams`` bounds what a task holds in memory, and has no effect on scores. The confidence is fitted on at
-    most ``max_calibration_texts`` texts; if there are too few, a default curve applies.
+    ``max_held_grams`` bounds what a task holds in memory, and has no effect on scores. A language's usual entropy
+    comes from all its reserved texts. One with a single text can spare none, and takes the highest of the others.
+    Only the curve is fitted on at most ``max_calibration_texts`` texts; if there are too few, a default curve applies.
     """
-    reserved = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
     examples = examples.select(text_or_empty().alias("text"), F.col("lang").cast("string"))
     examples = examples.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    reserved = _reserved(examples)
     counts = pin(_count_grams(examples.withColumn("reserved", reserved), order))
     model = _estimate(counts, order, max_held_grams)
     trial = _estimate(counts.withColumn("count", F.col("count") - F.col("reserved")), order, max_held_grams)
-    sample = bounded_sample(examples.where(reserved & F.col("lang").isin(trial.held.languages)), max_calibration_texts)
-    sample = sample.repartition(parallelism(examples.sparkSession))
-    return replace(model, confidence=_fit_confidence(model.held.languages, trial, sample))
+    unseen = pin(examples.where(reserved & F.col("lang").isin(trial.held.languages)).distinct())
+    return replace(model, confidence=_fit_confidence(model.held.languages, trial, unseen, max_calibration_texts))
 
 
 def _verdicts(models: CharacterModels, curve: Confidence, min_confidence: float) -> Column:

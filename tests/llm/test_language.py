@@ -67,6 +67,22 @@ def test_a_language_that_was_not_learned_is_rejected(spark, sample, without_span
     assert np.mean([row.language == row.lang for row in rows if row.lang != "es"]) >= 0.98
 
 
+def test_usual_entropies_do_not_depend_on_the_calibration_sample(spark, sample, without_spanish):
+    documents = spark.read.parquet(sample.file("documents")).where("lang != 'es'")
+    usual = language.fit_language_model(documents, max_calibration_texts=1).confidence.usual_entropy
+    assert np.isfinite(usual).all()
+    np.testing.assert_allclose(usual, without_spanish.confidence.usual_entropy)
+
+
+def test_junk_nearest_to_a_language_of_very_few_texts_is_marked_down(spark, sample):
+    # The languages "xx" and "yy" are made up for the test.
+    rare = [("kuku lulu mumu", "xx"), ("lulu mumu kuku", "xx"), ("zizi vivi", "yy")]
+    prose = [(row.text, row.lang) for row in sample.rows("documents")[:40]]
+    model = language.fit_language_model(table(spark, [(0, text, lang, None) for text, lang in prose + rare]))
+    best, measurements = model.confidence.measure(20 - np.eye(len(model.held.languages)))
+    assert {"xx", "yy"} <= {model.held.languages[own] for own in best} and (measurements[:, 0] > 5).all()
+
+
 def test_texts_without_a_letter_are_undetermined(spark, without_spanish):
     rows = language.identify_language(numbered(spark, [None, "", "12 + 3 😀"]), without_spanish).collect()
     assert {(row.nearest_language, row.confidence, row.cross_entropy) for row in rows} == {("und", 0, None)}
