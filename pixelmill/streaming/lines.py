@@ -12,6 +12,7 @@ from pixelmill.conventions import LINE_LENGTH
 from pixelmill.jobs.scoring import score_lines
 from pixelmill.operators.features import encode
 from pixelmill.operators.lines import parse_lines, triage
+from pixelmill.session import default_settings
 from pixelmill.sources.storage import wide_row_options
 from pixelmill.streaming.runner import start
 from pixelmill.training.network import Network
@@ -26,9 +27,11 @@ PREDICTIONS = "line_id bigint, label int, probs array<double>, prediction_index
 def prepare_arriving_lines(lines: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Append good lines, encoded and scaled, to :func:`prepared_lines`; drop headers and quarantine the rest."""
     prepared = encode(triage(parse_lines(lines)), strict=False).to(StructType.fromDDL(EXAMPLES))
-    writer = prepared.writeStream.format("parquet").partitionBy("outcome")
-    writer = writer.options(path=f"{output}/examples", **wide_row_options(8 * LINE_LENGTH))
-    return start(lines.sparkSession, writer, output, interval)
+    options = wide_row_options(8 * LINE_LENGTH)
+    writer = prepared.writeStream.format("parquet").partitionBy("outcome").options(path=f"{output}/examples", **options)
+    # Unlike a batch writer, the file sink takes Parquet's own options only from the session.
+    with default_settings(lines.sparkSession, {name: options[name] for name in options if name.startswith("parquet.")}):
+        return start(lines.sparkSession, writer, output, interval)
 
 
 def prepared_lines(spark: SparkSession, output: str) -> DataFrame:
