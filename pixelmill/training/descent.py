@@ -17,7 +17,7 @@ def descend(samples: DataFrame, network: Network, rate: float, epochs: int) -> t
     The pass that measures one epoch's weights also yields the next epoch's gradient.
     """
     history = []
-    with cached_passes(samples) as passes:
+    with cached_passes(samples, network) as passes:
         figures, gradient = passes.run(network, with_gradient=True)
         while figures.loss is not None and len(history) < epochs:
             network = network.with_weights(network.weights - rate * gradient)
@@ -41,7 +41,7 @@ def descend_resumably(
             raise ValueError(f"the saves under {saves} belong to a run with other settings")
         done, network = state["epoch"], network.with_weights(np.array(state["weights"], network.weights.dtype))
     last = epochs if stop_after is None else min(epochs, done + stop_after)
-    with cached_passes(samples) as passes:
+    with cached_passes(samples, network) as passes:
         for epoch in range(done + 1, last + 1):
             _, gradient = passes.run(network, with_gradient=True)
             network = network.with_weights(network.weights - rate * gradient)
