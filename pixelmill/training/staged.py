@@ -1,50 +1,59 @@
 """Category indexing, standardising and a classifier, fitted and saved as one Spark ML model."""
 
-from pyspark import StorageLevel
+import uuid
+
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import StandardScaler, StringIndexer
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import DenseMatrix, DenseVector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Enough rows for an efficient product. Much larger blocks fill the heap faster than Spark measures it.
-_BLOCK_MB = 1.8
+from pixelmill.session import small_batches
+from pixelmill.training.logistic import fit_regression
 
 
 def _with_vector(examples: DataFrame) -> DataFrame:
     return examples.withColumn("features", array_to_vector("features"))
 
 
+def _as_stage(weights: np.ndarray, **params: object) -> LogisticRegressionModel:
+    """Spark ML's multinomial model with these weights. PySpark does not wrap its constructor."""
+    (inputs, classes), name = weights[:-1].shape, f"LogisticRegression_{uuid.uuid4().hex[:12]}"
+    fields = name, DenseMatrix(classes, inputs, weights[:-1].ravel()), DenseVector(weights[-1]), classes, True
+    model = LogisticRegressionModel(
+        LogisticRegressionModel._new_java_obj("org.apache.spark.ml.classification.LogisticRegressionModel", *fields)
+    )
+    for param, value in params.items():
+        model.set(model.getParam(param), value)
+    return model
+
+
 def fit_stages(training: DataFrame, iterations: int = 20, penalty: float = 0.01) -> PipelineModel | None:
     """Fit the three stages on rows with a ``category`` and ``features``; None if there are no rows.
 
     The classifier learns the category number itself, so predictions and ``index_category`` are
-    in one numbering, which the first stage's ``labels`` map back.
+    in one numbering, which the first stage's ``labels`` map back. The rows are read more than once,
+    so store them first if they are costly to compute.
     """
     stages = [
         StringIndexer(inputCol="category", outputCol="index_category"),
         StandardScaler(inputCol="features", outputCol="scaled_features", withMean=True, withStd=True),
-        LogisticRegression(
-            featuresCol="scaled_features",
-            labelCol="index_category",
-            family="multinomial",
-            maxIter=iterations,
-            regParam=penalty,
-            maxBlockSizeInMB=_BLOCK_MB,
-        ),
     ]
-    # On disk, because the classifier keeps a copy of its own in memory.
-    rows = _with_vector(training.select("category", "features")).persist(StorageLevel.DISK_ONLY)
-    try:
+    rows = training.select("category", "features")
+    with small_batches(rows.sparkSession):
         if not rows.count():
             return None
-        model = Pipeline(stages=stages).fit(rows)
-    finally:
-        rows.unpersist()
+        indexer, scaler = Pipeline(stages=stages).fit(_with_vector(rows)).stages
+        numbered = indexer.transform(rows).select(F.col("index_category").cast("int").alias("label"), "features")
+        spread = scaler.mean.toArray(), scaler.std.toArray()
+        weights = fit_regression(numbered, len(indexer.labels), *spread, iterations, penalty)
+    columns = {"featuresCol": "scaled_features", "labelCol": "index_category"}
+    classifier = _as_stage(weights, family="multinomial", maxIter=iterations, regParam=penalty, **columns)
     # Set only now: during the fit it would give the classifier a class for unseen categories.
-    model.stages[0].setHandleInvalid("keep")
-    return model
+    return PipelineModel([indexer.setHandleInvalid("keep"), scaler, classifier])
 
 
 def apply_stages(model: PipelineModel, examples: DataFrame) -> DataFrame:
