@@ -80,3 +80,14 @@ def test_every_pixel_of_a_large_picture_reaches_the_compact_network_s_weights():
 def test_impossible_schedules_are_refused(settings):
     with pytest.raises(ValueError):
         Schedule(**settings)
+
+
+@pytest.mark.parametrize(("filters", "shape"), [([], (96, 4, 3)), ([2], (16, 24, 3))])
+def test_arranged_pictures_give_the_same_gradient_bit_for_bit(filters, shape):
+    random, network = np.random.default_rng(0), new_network((16, 24, 3), tiles=(4, 8), filters=filters)
+    network = network.with_weights(random.standard_normal(len(network.weights), np.float32) / 20)
+    pictures, gradients = random.random((9, 16, 24, 3), np.float32), np.empty((2, len(network.weights)), np.float32)
+    for inputs, gradient in zip((pictures, network.arrange(pictures)), gradients):
+        network.learn(inputs, np.eye(9, dtype=np.float32), gradient, Noise(np.random.default_rng(1)))
+    assert network.arrange(pictures).shape[1:] == shape and gradients.any()
+    np.testing.assert_array_equal(*gradients)
